@@ -42,8 +42,9 @@ def raw_fields(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """Drop a field's outer quotes and undouble the inner ones."""
-    inner = F.replace(F.regexp_replace(field, _QUOTED_PART, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    inner = F.replace(F.regexp_extract(field, _QUOTED_PART, 1), F.lit('""'), F.lit('"'))
+    trailing = F.regexp_replace(field, _QUOTED_PART, "")
+    return F.when(field.startswith('"'), F.concat(inner, trailing)).otherwise(field)
 
 
 def null_if_missing(text: Column) -> Column:

@@ -31,6 +31,12 @@ class Bands:
         """The colour of a band number."""
         return F.get(F.lit(list(self.colors)), band)
 
+    def label(self, band: Column) -> Column:
+        """The range of a band number in words, such as '2% to 4%'."""
+        edges = [f"{edge * 100:g}%" for edge in self.edges]
+        inner = [f"{low} to {high}" for low, high in zip(edges, edges[1:])]
+        return F.get(F.lit([f"below {edges[0]}", *inner, f"{edges[-1]} or more"]), band)
+
 
 # Growth edges and fill colours of the marker map, from shrinking (blue) to booming (red).
 MARKER_BANDS = Bands(

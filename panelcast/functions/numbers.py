@@ -26,10 +26,9 @@ def finite_or_null(value: Column) -> Column:
 def to_number(text: Column) -> Column:
     """Read a finite decimal such as '+12' or '1.2e2'; '45%', '1,234' and '12f' give null.
 
-    A cast alone would accept '12f' and 'NaN', hence the pattern.
+    The pattern comes first: a cast alone would accept '12f' and 'NaN', and is slow to fail.
     """
-    value = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & is_finite(value), value)
+    return F.when(text.rlike(_DECIMAL), finite_or_null(text.try_cast("double")))
 
 
 def clamp(value: Column, lowest: float, highest: float) -> Column:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.markets import price_index, segments, summaries
+from panelcast.plans.shared import load_year_ends
 from panelcast.prices.annual import city_year_ends
-from panelcast.prices.queries import load_year_ends
 from panelcast.prices.wide import WideLayout
 from panelcast.sources.tables import HOME_VALUES
 

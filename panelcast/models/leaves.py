@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from panelcast.models.split import per_horizon
 from panelcast.operators.skew import salted_lookup
+from panelcast.sources.scratch import materialize
 
 MAX_LOCAL_LEAVES = 200_000
 MAX_GRID_CELLS = 4_000_000
@@ -88,7 +89,7 @@ class LeafModel:
             "coalesce(price_level, 0d) + 0d AS _price",
             "coalesce(price_momentum_3y, 0d) + 0d AS _momentum",
         )
-        scored = self._look_up(filled) if self._grids else self._join_leaves(filled)
+        scored = self._look_up(filled) if self._grids else self._join_leaves(materialize(filled))
         return scored.selectExpr(*rows.columns, "coalesce(_sum, 0d) AS predicted_cagr")
 
     def _tabulate_grids(self) -> DataFrame:

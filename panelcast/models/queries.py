@@ -3,42 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.models import accuracy, backtest, experiments, inspection, jobs, split
-from panelcast.models.leaves import LeafModel
-from panelcast.prices.queries import load_matrices, stage_matrices
+from panelcast.plans.shared import (
+    load_matrices,
+    load_result_index,
+    load_saved_model,
+    load_scored,
+    load_scored_split,
+    load_split,
+    stage_matrices,
+)
 from panelcast.prices.snapshots import FEATURES, LABEL
 from panelcast.schools.enrichment import with_known_education
-from panelcast.schools.queries import weighted_school_scores
 from panelcast.sources.scratch import materialize, new_folder
 from panelcast.sources.tables import MODEL_LEAVES
 
 _SNAPSHOT = ("horizon", "city_norm", "snapshot_year")
 
 
-def load_saved_model(spark: SparkSession, data_dir: str) -> LeafModel:
-    """The model that the serving queries use."""
-    return LeafModel(MODEL_LEAVES.load(spark, data_dir))
-
-
-def load_scored(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
-    """The matrices with the saved model's `predicted_cagr`."""
-    return load_saved_model(spark, data_dir).score(load_matrices(spark, data_dir, *carry))
-
-
-def _load_split(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
-    return split.split_by_year(load_matrices(spark, data_dir, *carry))
-
-
-def _load_scored_split(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
-    return load_saved_model(spark, data_dir).score(_load_split(spark, data_dir, *carry))
-
-
 def _load_five_year_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.split_by_year(load_matrices(spark, data_dir).where("horizon = 5"))
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each horizon's complete rows, divided into early training years and later test years."""
-    return _load_split(spark, data_dir).select(*_SNAPSHOT, "side", *FEATURES, LABEL)
+    return load_split(spark, data_dir).select(*_SNAPSHOT, "side", *FEATURES, LABEL)
 
 
 def gapped_temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +37,7 @@ def gapped_temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far features and label shift between training years and test years."""
-    return split.drift_between_sides(_load_split(spark, data_dir))
+    return split.drift_between_sides(load_split(spark, data_dir))
 
 
 def score_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,29 +47,29 @@ def score_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's errors on the test years, beside those of continuing momentum."""
-    return accuracy.errors_by_horizon(_load_scored_split(spark, data_dir))
+    return accuracy.errors_by_horizon(load_scored_split(spark, data_dir))
 
 
 def forecast_error_by_metro(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metros and cities where the saved model misses most."""
-    return accuracy.errors_by_metro(_load_scored_split(spark, data_dir, "metro"))
+    return accuracy.errors_by_metro(load_scored_split(spark, data_dir, "metro"))
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 90% range around each test-year forecast, learned from the training years' misses."""
-    return accuracy.with_intervals(_load_scored_split(spark, data_dir)).select(
+    return accuracy.with_intervals(load_scored_split(spark, data_dir)).select(
         *_SNAPSHOT, "predicted_cagr", LABEL, "half_width", "covered"
     )
 
 
 def holdout_error_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How uncertain the saved model's test error is, by resampling whole cities."""
-    return accuracy.bootstrap_mae(_load_scored_split(spark, data_dir))
+    return accuracy.bootstrap_mae(load_scored_split(spark, data_dir))
 
 
 def metro_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """One straight line per metro, as a local benchmark for the trees."""
-    return accuracy.metro_lines(_load_split(spark, data_dir, "metro"))
+    return accuracy.metro_lines(load_split(spark, data_dir, "metro"))
 
 
 def ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,13 +85,13 @@ def growth_band_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the saved model relies on each feature."""
     model = load_saved_model(spark, data_dir)
-    return inspection.feature_reliance(_load_split(spark, data_dir), model)
+    return inspection.feature_reliance(load_split(spark, data_dir), model)
 
 
 def boosting_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's test error as its trees are added."""
     leaves = MODEL_LEAVES.load(spark, data_dir)
-    return inspection.error_by_tree_count(_load_split(spark, data_dir), leaves)
+    return inspection.error_by_tree_count(load_split(spark, data_dir), leaves)
 
 
 def train_growth_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +101,7 @@ def train_growth_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test rows scored by each new model as fitted, and as loaded from storage."""
-    rows = _load_split(spark, data_dir)
+    rows = load_split(spark, data_dir)
     return experiments.score_before_and_after_saving(rows, new_folder(spark, "models")).select(
         *_SNAPSHOT, LABEL, "fitted_cagr", "loaded_cagr"
     )
@@ -121,7 +109,7 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_with_education(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-year model with and without the education index, on the rows that have one."""
-    index = weighted_school_scores(spark, data_dir)
+    index = load_result_index(spark, data_dir)
     rows = with_known_education(_load_five_year_split(spark, data_dir), index)
     return experiments.compare_feature_sets(
         materialize(rows.where("edu_index IS NOT NULL")),

@@ -1,5 +1,6 @@
 """Saved models: one MLlib folder per horizon, or one table of leaves for all horizons."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -16,6 +17,8 @@ from panelcast.prices.snapshots import HORIZONS
 from panelcast.sources import files
 from panelcast.sources.tables import MODEL_LEAVES
 
+logger = logging.getLogger(__name__)
+
 _SAVED_MARKER = "_SUCCESS"
 
 
@@ -64,13 +67,12 @@ def load_fitted(spark: SparkSession, model_dir: str, horizon: int) -> PipelineMo
 
 
 def load_model(spark: SparkSession, path: str, horizons: Sequence[int] = HORIZONS) -> GrowthModel:
-    """Load a folder of trained models or a table of leaves; it must cover all the horizons."""
+    """Load the given horizons from a folder of trained models or from a table of leaves."""
     files.require_input(spark, path, "the saved model")
     if files.file_size(spark, path) is None and not files.count_entries(spark, path, "*.parquet"):
         fitted = run_each(spark, lambda horizon: load_fitted(spark, path, horizon), horizons)
         return FittedModels(fitted)
-    model = LeafModel(MODEL_LEAVES.read(spark, path))
-    missing = sorted(set(horizons) - model.horizons())
-    if missing:
-        raise FileNotFoundError(f"Cannot find a saved {missing[0]}-year model at {path}")
+    model = LeafModel(MODEL_LEAVES.read(spark, path).where(F.col("horizon").isin(*horizons)))
+    for horizon in sorted(set(horizons) - model.horizons()):
+        logger.warning("%s has no leaves for %d years, so those forecasts are 0", path, horizon)
     return model

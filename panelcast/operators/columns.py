@@ -1,14 +1,17 @@
 """Control over how often a costly expression is evaluated."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+
+from panelcast.functions.names import quoted
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns so that later filters use their values instead of repeating their work.
+    """Set columns so that later filters use their values instead of repeating their work.
 
     Catalyst moves a filter below a projection by copying the projected expressions into it. It
     doesn't do that with the output of a generator, which here yields exactly one row.
     """
-    values = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return rows.select("*", F.inline(F.array(values)))
+    others = [quoted(name) for name in rows.columns if name not in columns]
+    return rows.withColumns(columns).selectExpr(
+        *others, f"inline(array(struct({', '.join(columns)})))"
+    )

@@ -40,7 +40,7 @@ def file_records(lines: DataFrame, describe: Callable[[DataFrame], DataFrame]) -
         return describe(_with_names(headers)).where("status = 'ok'").drop("names", "status")
 
     headed = with_group_stats(lines, ["file_path"], ["line_no"], _first_line(), refine=usable_files)
-    records = headed.where("line_no > header.line_no AND line_text <> ''")
+    records = headed.where("if(line_text = '', NULL, line_no) > header.line_no")
     return compute_once(records, fields=raw_fields(F.col("line_text")))
 
 

@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.models.queries import load_saved_model
 from panelcast.places import coordinates, identities, matching, neighbors
-from panelcast.prices.queries import load_year_ends
+from panelcast.plans.shared import load_result_index, load_saved_model, load_year_ends
 from panelcast.prices.snapshots import snapshots
-from panelcast.schools.queries import weighted_school_scores
 from panelcast.serving.outlook import forecast_latest
 from panelcast.sources.tables import (
     CITY_COORDS,
@@ -30,7 +28,7 @@ def city_name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which cities have prices, school results and coordinates."""
-    annual, index = load_year_ends(spark, data_dir), weighted_school_scores(spark, data_dir)
+    annual, index = load_year_ends(spark, data_dir), load_result_index(spark, data_dir)
     return matching.source_coverage(annual, index, CITY_COORDS.load(spark, data_dir))
 
 
@@ -62,6 +60,6 @@ def neighbor_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def growth_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contiguous groups of cities with a high current five-year forecast."""
-    model = load_saved_model(spark, data_dir)
+    model = load_saved_model(spark, data_dir, [5])
     forecasts = forecast_latest(load_year_ends(spark, data_dir), model, horizons=[5])
     return neighbors.hotspots(forecasts, CITY_COORDS.load(spark, data_dir))

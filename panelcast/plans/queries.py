@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.plans.audit import count_stages
-from panelcast.plans.ranking_run import RankingRun
-from panelcast.schools.queries import load_file_index
+from panelcast.plans.ranking_run import run_ranking
+from panelcast.plans.shared import load_file_index
 from panelcast.sources.scratch import new_folder
 from panelcast.sources.tables import HOME_VALUES
 
 
 def prices_to_ranking_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cities of 2015 ranked by models trained from the raw prices, in scratch space."""
-    return RankingRun(spark, HOME_VALUES.path(data_dir), new_folder(spark, "run")).run()
+    return run_ranking(spark, HOME_VALUES.path(data_dir), new_folder(spark, "run"))
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,25 @@ _RANKING_SCHEMA = (
 )
 
 
+def run_ranking(
+    spark: SparkSession,
+    prices_path: str,
+    work_dir: str,
+    year: int = 2015,
+    horizons: Sequence[int] = HORIZONS,
+    rules: EligibilityRules = DEFAULT_RULES,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Do the stages that are still due, and return all cities of `year` ranked per horizon.
+
+    `work_dir` receives filtered, panel, matrices, models, errors, ranking and receipts. A horizon
+    that fails is left out and shows in the errors; the run fails only if all horizons do.
+    """
+    files.require_input(spark, prices_path, "the price table")
+    files.require_apart(spark, work_dir, prices_path)
+    return _Run(spark, prices_path, work_dir, year, horizons, rules, settings).finish()
+
+
 @dataclass(frozen=True)
 class Receipt:
     """Proof that a stage finished. `stamp` is new each time, which outdates later stages."""
@@ -45,41 +64,32 @@ class Receipt:
 
 
 @dataclass(frozen=True)
-class RankingRun:
-    """A restartable run that keeps all of its output under `work_dir`."""
-
+class _Run:
     spark: SparkSession
     prices_path: str
     work_dir: str
-    year: int = 2015
-    horizons: Sequence[int] = HORIZONS
-    rules: EligibilityRules = DEFAULT_RULES
-    settings: BoostingSettings = DEFAULT_SETTINGS
-
-    def run(self) -> DataFrame:
-        """Do the stages that are still due, and return all cities of `year` ranked per horizon.
+    year: int
+    horizons: Sequence[int]
+    rules: EligibilityRules
+    settings: BoostingSettings
 
-        A horizon that fails is left out and shows in the stored error summary. The run as a whole
-        fails only if all horizons do.
-        """
+    def finish(self) -> DataFrame:
         spark = self.spark
-        files.require_input(spark, self.prices_path, "the price table")
-        files.require_apart(spark, self.work_dir, self.prices_path)
         filtered = self._stage(
             "filtered",
             [files.fingerprint(spark, self.prices_path), self.rules],
-            lambda: filter_prices(spark, self.prices_path, self.path("filtered"), self.rules),
+            lambda: filter_prices(spark, self.prices_path, self._path("filtered"), self.rules),
         )
         panel = self._stage(
             "panel",
             [filtered.stamp],
-            lambda: build_panel(spark, self.path("filtered"), self.path("panel")),
+            lambda: build_panel(spark, self._path("filtered"), self._path("panel")),
         )
         models = attempt_each(
             spark, lambda horizon: self._model(horizon, panel), self.horizons, "Horizon"
         )
         errors = {horizon: HoldoutErrors(**done.result) for horizon, done in models.results.items()}
-        write_parquet(error_summary(spark, Outcomes(errors, models.errors)), self.path("errors"))
+        write_parquet(error_summary(spark, Outcomes(errors, models.errors)), self._path("errors"))
         if not errors:
             models.all_results()
 
@@ -88,19 +98,18 @@ class RankingRun:
         self._stage(
             "ranking",
             [self.year, stamps],
-            lambda: write_parquet(self._ranking(trained), self.path("ranking")),
+            lambda: write_parquet(self._ranking(trained), self._path("ranking")),
         )
-        return spark.read.schema(_RANKING_SCHEMA).parquet(self.path("ranking"))
+        return spark.read.schema(_RANKING_SCHEMA).parquet(self._path("ranking"))
 
-    def path(self, *names: str) -> str:
-        """Where the run keeps filtered, panel, matrices, models, errors, ranking and receipts."""
+    def _path(self, *names: str) -> str:
         return files.join_path(self.work_dir, *names)
 
     def _model(self, horizon: int, panel: Receipt) -> Receipt:
-        matrix_dir, model_dir = self.path("matrices"), self.path("models")
+        matrix_dir, model_dir = self._path("matrices"), self._path("models")
 
         def build() -> int:
-            built = build_matrices(self.spark, self.path("panel"), matrix_dir, [horizon])
+            built = build_matrices(self.spark, self._path("panel"), matrix_dir, [horizon])
             return built.all_results()[horizon]
 
         def train() -> dict[str, Any]:
@@ -112,14 +121,14 @@ class RankingRun:
     def _ranking(self, horizons: Sequence[int]) -> DataFrame:
         if not horizons:
             return summary_table(self.spark, [], _RANKING_SCHEMA)
-        matrices = read_matrices(self.spark, self.path("matrices"), horizons)
+        matrices = read_matrices(self.spark, self._path("matrices"), horizons)
         rows = matrices.where(F.col("snapshot_year") == self.year).drop("snapshot_year")
-        scored = load_model(self.spark, self.path("models"), horizons).score(rows)
+        scored = load_model(self.spark, self._path("models"), horizons).score(rows)
         order = [-F.col("predicted_cagr"), "city_norm"]
         return OrderedGroups.of(scored, ["horizon"], order).number("rank_no").result()
 
     def _stage(self, name: str, inputs: list[object], work: Callable[[], Any]) -> Receipt:
-        path = self.path("receipts", f"{name}.json")
+        path = self._path("receipts", f"{name}.json")
         earlier = self._read_receipt(path)
         if earlier and earlier.inputs == repr(inputs):
             logger.info("Stage %s is already finished", name)

@@ -86,7 +86,8 @@ def store_filtered_exports(
 def build_panel(spark: SparkSession, filtered_path: str, output_path: str) -> int:
     """Write the long panel of a stored filtered table and count its rows."""
     files.require_apart(spark, output_path, filtered_path)
-    return store_panel(read_wide(spark, filtered_path), output_path)
+    # The filter stage has settled what is missing, so a city that is really named 'NA' stays.
+    return store_panel(read_wide(spark, filtered_path, verbatim=True), output_path)
 
 
 def store_panel(wide: DataFrame, output_path: str) -> int:

@@ -5,32 +5,15 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.dates import month_label
 from panelcast.functions.numbers import is_finite
+from panelcast.plans.shared import load_matrices, load_year_ends, stage_matrices
 from panelcast.prices import annual, eligibility, exports, jobs, quality, snapshots
-from panelcast.prices.snapshots import FEATURES, LABEL, MATRIX_COLUMNS
+from panelcast.prices.snapshots import FEATURES, LABEL
 from panelcast.prices.wide import WideLayout, read_wide
 from panelcast.sources.outputs import write_csv
 from panelcast.sources.scratch import materialize, new_folder
 from panelcast.sources.tables import HOME_VALUES, PRICE_LINES
 
 
-def load_year_ends(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
-    """Yearly prices of the eligible cities, with the `carry` columns of the winning rows."""
-    return annual.city_year_ends(HOME_VALUES.load(spark, data_dir), carry=carry)
-
-
-def load_matrices(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
-    """The snapshot matrices of both horizons, with the `carry` columns of each snapshot year."""
-    year_ends = load_year_ends(spark, data_dir, *carry)
-    return snapshots.snapshots(year_ends).select(*MATRIX_COLUMNS, *carry)
-
-
-def stage_matrices(spark: SparkSession, data_dir: str) -> str:
-    """Store the matrices of both horizons in scratch space and return their folder."""
-    matrix_dir = new_folder(spark, "matrices")
-    jobs.store_matrices(load_year_ends(spark, data_dir), matrix_dir).all_results()
-    return matrix_dir
-
-
 def filter_eligible_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texas metro cities with enough history in a large enough metro, also written as CSV."""
     eligible = materialize(
@@ -89,7 +72,7 @@ def region_snapshot_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Momentum and forward growth at every month rather than at year ends."""
-    wide = HOME_VALUES.load(spark, data_dir)
+    wide = HOME_VALUES.load(spark, data_dir, spread=True)
     return snapshots.snapshots_by_month(eligibility.eligible_cities(wide))
 
 
@@ -122,12 +105,12 @@ def price_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes inside each price series."""
-    return quality.series_gaps(HOME_VALUES.load(spark, data_dir))
+    return quality.series_gaps(HOME_VALUES.load(spark, data_dir, spread=True))
 
 
 def suspect_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-positive prices and sudden jumps."""
-    return quality.suspect_cells(HOME_VALUES.load(spark, data_dir))
+    return quality.suspect_cells(HOME_VALUES.load(spark, data_dir, spread=True))
 
 
 def city_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

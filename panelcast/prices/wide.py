@@ -23,6 +23,7 @@ from panelcast.sources.tables import HOME_VALUES
 
 _STORED_MONTH = re.compile(r"m_([0-9]{4})_([0-9]{2})")
 _EXPORTED_MONTH = re.compile(r"[0-9]{4}-[0-9]{2}")
+_ID_COLUMNS = {"row_no", "region_id"}
 
 
 @dataclass(frozen=True)
@@ -129,11 +130,14 @@ def merge_years(by_year: DataFrame, key: str) -> DataFrame:
     return by_year.groupBy(key, "year").agg(F.expr(f"array({', '.join(months)})").alias("prices"))
 
 
-def read_wide(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_wide(
+    spark: SparkSession, path: str, schema: StructType | None = None, verbatim: bool = False
+) -> DataFrame:
     """Read a wide table from Parquet or CSV, with its months as numbers.
 
-    In CSV, missing-value tokens and junk prices become null; a `schema` makes reading trusted
-    files faster. A table without `row_no` gets one, since later rows win over earlier ones.
+    In CSV, junk prices become null, and so do missing-value tokens unless the text is wanted
+    `verbatim`. A `schema` makes reading trusted files faster. A table without `row_no` gets one,
+    since later rows win over earlier ones.
     """
     files.require_input(spark, path, "the price table")
     if files.file_size(spark, path) is None:
@@ -143,20 +147,20 @@ def read_wide(spark: SparkSession, path: str, schema: StructType | None = None)
     wide = read_csv(spark, path, schema) if is_csv else HOME_VALUES.read(spark, path)
     if "row_no" not in wide.columns:
         wide = number_in_file_order(wide, "row_no")
-    return _clean_text(wide) if is_csv else wide
+    return _convert_text(wide, verbatim) if is_csv else wide
 
 
-def _clean_text(wide: DataFrame) -> DataFrame:
-    months = WideLayout.of(wide).month_labels
-    text = [field.name for field in wide.schema if field.dataType == StringType()]
-    cleaned = wide.withColumns(
-        {name: null_if_missing(F.col(quoted(name))) for name in text if name not in months}
-    )
-    unread = [name for name in text if name in months]
+def _convert_text(wide: DataFrame, verbatim: bool) -> DataFrame:
+    layout = WideLayout.of(wide)
+    text = {field.name for field in wide.schema if field.dataType == StringType()}
+    converted = {name: F.col(name).cast("long") for name in _ID_COLUMNS & text}
+    if not verbatim:
+        labels = text.intersection(layout.other_columns) - _ID_COLUMNS
+        converted |= {name: null_if_missing(F.col(quoted(name))) for name in labels}
+    unread = [name for name in layout.month_labels if name in text]
     if not unread:
-        return cleaned
+        return wide.withColumns(converted)
     cells = F.expr(f"array({', '.join(map(quoted, unread))})")
-    numbers = {name: f"_numbers[{place}] AS " for place, name in enumerate(unread)}
-    return compute_once(cleaned, _numbers=F.transform(cells, to_number)).selectExpr(
-        *[numbers.get(name, "") + quoted(name) for name in wide.columns]
-    )
+    parsed = compute_once(wide.withColumns(converted), _numbers=F.transform(cells, to_number))
+    numbers = {name: f"_numbers[{place}] AS {quoted(name)}" for place, name in enumerate(unread)}
+    return parsed.selectExpr(*[numbers.get(name, quoted(name)) for name in wide.columns])

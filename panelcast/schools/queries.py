@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.prices.queries import load_matrices
+from panelcast.plans.shared import load_file_index, load_matrices, load_result_index
 from panelcast.schools import deliveries, enrichment, jobs, scores
 from panelcast.schools.corrections import SchoolStore
 from panelcast.sources.replay import as_deliveries
@@ -10,12 +10,6 @@ from panelcast.sources.scratch import new_folder
 from panelcast.sources.tables import HOME_VALUES, SCHOOL_LINES, SCHOOL_RESULTS
 
 
-def load_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The education index of the raw school files, without storing it."""
-    lines = SCHOOL_LINES.load(spark, data_dir, spread=True)
-    return scores.weighted_index(deliveries.judged_records(lines))
-
-
 def school_header_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every school file's headers beside their standard names."""
     return deliveries.header_map(SCHOOL_LINES.load(spark, data_dir))
@@ -40,8 +34,7 @@ def build_education_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_school_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index per city and year from the loaded school results."""
-    results = SCHOOL_RESULTS.load(spark, data_dir, spread=True)
-    return scores.weighted_index(scores.clean_results(results))
+    return load_result_index(spark, data_dir)
 
 
 def campus_district_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +68,7 @@ def panel_with_education(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshots_with_education(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot with the newest index known by its year."""
-    index = weighted_school_scores(spark, data_dir)
+    index = load_result_index(spark, data_dir)
     return enrichment.with_known_education(load_matrices(spark, data_dir), index)
 
 

@@ -15,6 +15,7 @@ from panelcast.places.coordinates import read_coordinates
 from panelcast.prices.jobs import read_matrices
 from panelcast.prices.snapshots import HORIZONS
 from panelcast.serving import maps, rankings, requests
+from panelcast.sources import files
 from panelcast.sources.outputs import write_lines
 from panelcast.sources.scratch import materialize
 from panelcast.sources.tables import BATCH_REQUESTS, FORECAST_REQUESTS
@@ -61,6 +62,14 @@ def predict_batches(
     return requests.answer_batches(log, read_scored(spark, matrix_dir, model_path))
 
 
+def answer_rank_log(
+    spark: SparkSession, requests_path: str, matrix_dir: str, model_path: str
+) -> DataFrame:
+    """Answer the ranking requests of a stored log."""
+    log = FORECAST_REQUESTS.read(spark, requests_path)
+    return requests.answer_rankings(log, read_scored(spark, matrix_dir, model_path))
+
+
 def rank(
     spark: SparkSession,
     matrix_dir: str,
@@ -87,7 +96,35 @@ def map_markers(
     return maps.marker_layer(rank(spark, matrix_dir, model_path, years, horizons, length), coords)
 
 
-def publish_json(ranking: DataFrame, output_path: str) -> DataFrame:
+def map_heat(
+    spark: SparkSession,
+    matrix_dir: str,
+    model_path: str,
+    coords_path: str,
+    years: Sequence[int] | None = None,
+    horizons: Sequence[int] = HORIZONS,
+    length: int = maps.MAP_LENGTH,
+) -> DataFrame:
+    """The heat points for each of the years and horizons."""
+    coords = read_coordinates(spark, coords_path)
+    return maps.heat_layer(rank(spark, matrix_dir, model_path, years, horizons, length), coords)
+
+
+def publish_rankings(
+    spark: SparkSession,
+    matrix_dir: str,
+    model_path: str,
+    output_path: str,
+    years: Sequence[int] | None = None,
+    horizons: Sequence[int] = HORIZONS,
+    length: int = rankings.RANKING_LENGTH,
+) -> DataFrame:
+    """Write the rankings of the years and horizons as JSON lines."""
+    files.require_apart(spark, output_path, matrix_dir, model_path)
+    return store_json(rank(spark, matrix_dir, model_path, years, horizons, length), output_path)
+
+
+def store_json(ranking: DataFrame, output_path: str) -> DataFrame:
     """Write a ranking as JSON lines, and return it with each row's `record`."""
     records = materialize(rankings.with_json_records(ranking))
     written = write_lines(records.select("record"), output_path)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.display import percent_text
-from panelcast.functions.growth import HEAT_BANDS, MARKER_BANDS
+from panelcast.functions.growth import HEAT_BANDS, MARKER_BANDS, Bands
 from panelcast.functions.numbers import clamp
 from panelcast.places.coordinates import with_coordinates
 from panelcast.serving.rankings import LIST_KEYS
@@ -45,6 +45,25 @@ def heat_layer(ranking: DataFrame, coords: DataFrame) -> DataFrame:
     )
 
 
+def legend(points: DataFrame, bands: Bands = MARKER_BANDS) -> DataFrame:
+    """For each list, all bands with label and colour, and how many of its points lie in each."""
+    band = bands.number(F.col("predicted_cagr"))
+    counts = F.array(*[F.count_if(F.col("band") == number) for number in range(len(bands.colors))])
+    return (
+        points.withColumn("band", band)
+        .groupBy(*LIST_KEYS)
+        .agg(counts.alias("counts"))
+        .select(*LIST_KEYS, F.posexplode("counts").alias("band", "markers"))
+        .select(
+            *LIST_KEYS,
+            "band",
+            bands.label(F.col("band")).alias("label"),
+            bands.color(F.col("band")).alias("color"),
+            "markers",
+        )
+    )
+
+
 def layer_bounds(points: DataFrame, padding: float = 0.2) -> DataFrame:
     """The box around each list's points, each side moved out by `padding` times the span."""
     sides = []

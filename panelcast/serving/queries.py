@@ -2,12 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.models.queries import load_saved_model, load_scored
 from panelcast.places.coordinates import with_coordinates
-from panelcast.prices.queries import load_matrices, load_year_ends, stage_matrices
-from panelcast.serving import jobs, maps, outlook, rankings, requests
+from panelcast.plans.shared import (
+    load_matrices,
+    load_saved_model,
+    load_scored,
+    load_year_ends,
+    stage_matrices,
+)
+from panelcast.serving import jobs, maps, misses, outlook, rankings, requests
 from panelcast.sources.scratch import new_folder
-from panelcast.sources.tables import BATCH_REQUESTS, CITY_COORDS, FORECAST_REQUESTS, MODEL_LEAVES
+from panelcast.sources.tables import (
+    BATCH_REQUESTS,
+    CITY_COORDS,
+    FORECAST_REQUESTS,
+    HOME_VALUES,
+    MODEL_LEAVES,
+)
 
 
 def predict_city_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +34,13 @@ def predict_city_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.predict_batches(spark, log, stage_matrices(spark, data_dir), model)
 
 
+def unanswered_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why single-city requests found no forecast, per city, with a likely spelling if unknown."""
+    return misses.explain_misses(
+        FORECAST_REQUESTS.load(spark, data_dir), HOME_VALUES.load(spark, data_dir)
+    )
+
+
 def answer_rank_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every ranking request, each with its own year, horizon and length."""
     log = FORECAST_REQUESTS.load(spark, data_dir)
@@ -42,7 +60,7 @@ def ranking_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranking_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rankings as JSON records, also written as JSON lines."""
     ranking = rankings.top_predicted(load_scored(spark, data_dir))
-    return jobs.publish_json(ranking, new_folder(spark, "rankings"))
+    return jobs.store_json(ranking, new_folder(spark, "rankings"))
 
 
 def realized_growth_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +81,8 @@ def current_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolled_price_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's projected price for each of the next ten years."""
-    return outlook.roll_forward(load_year_ends(spark, data_dir), load_saved_model(spark, data_dir))
+    model = load_saved_model(spark, data_dir, [5])
+    return outlook.roll_forward(load_year_ends(spark, data_dir), model, horizon=5)
 
 
 def growth_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +102,12 @@ def map_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.layer_bounds(with_coordinates(_load_map_ranking(spark, data_dir), coords))
 
 
+def map_legend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The legend of each marker layer: every band's label and colour, and its marker count."""
+    coords = CITY_COORDS.load(spark, data_dir)
+    return maps.legend(with_coordinates(_load_map_ranking(spark, data_dir), coords))
+
+
 def growth_heat_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """All forecasts condensed into cells of a quarter of a degree."""
     return maps.heat_grid(load_scored(spark, data_dir), CITY_COORDS.load(spark, data_dir))

@@ -15,10 +15,17 @@ _SNAPSHOT = ["city_norm", "snapshot_year", "horizon"]
 _RANKS_PER_PAGE = 100
 
 
+def predict_requests(requests: DataFrame) -> DataFrame:
+    """The distinct 'predict' requests with their `city_norm`, and a `fault` if they have one."""
+    fault = _first_fault(F.col("city").isNull() | F.col("snapshot_year").isNull())
+    return _distinct_requests(requests, "predict").withColumns(
+        {"city_norm": city_key("city"), "fault": fault}
+    )
+
+
 def answer_predictions(requests: DataFrame, scored: DataFrame) -> DataFrame:
     """Answer each distinct 'predict' request, with the features as the model saw them."""
-    asked = _distinct_requests(requests, "predict").withColumn("city_norm", city_key("city"))
-    fault = _first_fault(F.col("city").isNull() | F.col("snapshot_year").isNull())
+    asked, fault = predict_requests(requests), F.col("fault")
     forecasts = scored.fillna(0.0, list(FEATURES)).select(*_SNAPSHOT, "predicted_cagr", *FEATURES)
     answered = salted_lookup(asked, forecasts, _SNAPSHOT, ["request_id"])
     return answered.select(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.prices.queries import stage_matrices
+from panelcast.plans.shared import stage_matrices
 from panelcast.sources.scratch import new_folder
 from panelcast.sources.tables import (
     FORECAST_REQUESTS,
