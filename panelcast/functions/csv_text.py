@@ -47,14 +47,19 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(inner, trailing)).otherwise(field)
 
 
+def is_present(text: Column) -> Column:
+    """False for empty text and the missing-value tokens, null for null."""
+    return ~text.isin(*MISSING_TOKENS)
+
+
 def null_if_missing(text: Column) -> Column:
-    """Null for empty text and the missing-value tokens."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    """The text if it `is_present`, else null."""
+    return F.when(is_present(text), text)
 
 
 def field_at(fields: Column, position: Column) -> Column:
-    """The text at a position (from 0) of `raw_fields`; null if it is absent or missing."""
-    return null_if_missing(unquote(F.get(fields, position)))
+    """The text at a position (from 0) of `raw_fields`; null if the line is too short."""
+    return unquote(F.get(fields, position))
 
 
 def header_names(line: Column) -> Column:

@@ -28,7 +28,7 @@ def approx_metro_city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate spread of monthly home values per state and year."""
-    return summaries.state_price_spread(HOME_VALUES.load(spark, data_dir, spread=True))
+    return summaries.state_price_spread(HOME_VALUES.load(spark, data_dir))
 
 
 def city_growth_segments(spark: SparkSession, data_dir: str) -> DataFrame:

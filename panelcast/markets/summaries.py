@@ -7,6 +7,7 @@ from panelcast.functions.growth import compound_growth
 from panelcast.functions.names import has_text
 from panelcast.functions.numbers import is_finite
 from panelcast.operators.ordering import OrderedGroups, has_large_group
+from panelcast.operators.skew import spread
 from panelcast.prices.annual import summarize_rows
 from panelcast.prices.wide import WideLayout, pack_series, split_years
 from panelcast.sources.scratch import materialize
@@ -68,7 +69,7 @@ def state_price_spread(wide: DataFrame, accuracy: int = 1000) -> DataFrame:
 
     Each quantile is an actual price whose rank is off by at most the count over `accuracy`.
     """
-    packed = pack_series(wide.where("state_code IS NOT NULL")).select("state_code", "prices")
+    packed = pack_series(spread(wide, "row_no").where("state_code IS NOT NULL"))
     price = F.col("price")
     prices = (
         split_years(packed, WideLayout.of(wide).years)

@@ -16,6 +16,7 @@ from panelcast.operators.ordering import OrderedGroups
 from panelcast.operators.skew import with_group_stats
 
 _HASH_RANGE = 2**53
+_MAX_DRAWS = 17
 
 
 def error() -> Column:
@@ -79,10 +80,11 @@ def bootstrap_mae(scored: DataFrame, resamples: int = 200, seed: int = 42) -> Da
     )
     # Resample 0 is the data as it is.
     is_original = F.col("resample") == 0
-    draws = F.when(is_original, 1).otherwise(_poisson_draw(seed, "horizon", "city_norm", "resample"))
     per_resample = (
-        cities.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("draws", draws)
+        cities.withColumn("city_hash", F.xxhash64(F.lit(seed), "horizon", "city_norm"))
+        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+        .withColumn("chance", F.expr(f"pmod(xxhash64(city_hash, resample), {_HASH_RANGE})"))
+        .withColumn("draws", F.when(is_original, 1).otherwise(_poisson_draw("chance")))
         .groupBy("horizon", "resample")
         .agg(
             F.sum("draws").alias("cities"),
@@ -128,9 +130,11 @@ def _error_measures() -> list[Column]:
     ]
 
 
-def _poisson_draw(seed: int, *columns: str) -> Column:
-    """A Poisson number with mean 1, by inverting its distribution at a hash of the columns."""
-    uniform = f"pmod(xxhash64({seed}, {', '.join(columns)}), {_HASH_RANGE})"
-    at_most = accumulate(math.exp(-1) / math.factorial(count) for count in range(16))
-    steps = [f"int({uniform} >= {int(share * _HASH_RANGE)})" for share in at_most]
-    return F.expr(" + ".join(steps))
+def _poisson_draw(chance: str) -> Column:
+    """A Poisson number with mean 1, from a column that is uniform over the hash range."""
+    at_most = accumulate(math.exp(-1) / math.factorial(count) for count in range(_MAX_DRAWS))
+    cases = [
+        f"WHEN {chance} < {int(share * _HASH_RANGE)} THEN {count}"
+        for count, share in enumerate(at_most)
+    ]
+    return F.expr(f"CASE {' '.join(cases)} ELSE {_MAX_DRAWS} END")

@@ -78,7 +78,6 @@ def fit_trees(
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(float(settings.feature_share)),
         seed=settings.seed,
-        checkpointInterval=5,
     )
     return PipelineModel([binner, assembler, booster.fit(materialize(vectors))])
 

@@ -5,14 +5,13 @@ as data, so the plan is the same for ten files or ten million.
 """
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.csv_text import header_names, raw_fields
 from panelcast.operators.columns import compute_once
-from panelcast.operators.skew import with_group_stats
+from panelcast.operators.skew import join_groups, spread, summarize_groups
 
 logger = logging.getLogger(__name__)
 
@@ -23,30 +22,33 @@ class RefusedFilesError(ValueError):
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: its `header` line, the `names` in it and its count of `data_lines`."""
-    filled = F.count_if(F.col("line_text") != "")
-    headers = lines.groupBy("file_path").agg(_first_line(), filled.alias("data_lines"))
-    own_line = (F.col("header.line_text") != "").cast("long")
-    return _with_names(headers.withColumn("data_lines", F.col("data_lines") - own_line))
-
-
-def file_records(lines: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    headers = summarize_groups(
+        lines,
+        ["file_path"],
+        [_run_of_lines()],
+        F.min(F.struct("line_no", "line_text")).alias("header"),
+        F.expr("count_if(line_text <> '')").alias("data_lines"),
+    )
+    return compute_once(headers, names=header_names(F.col("header.line_text"))).withColumn(
+        "data_lines", F.expr("data_lines - int(header.line_text <> '')")
+    )
+
+
+def file_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """The non-empty lines below the headers of usable files, split into `fields`.
 
-    `describe` gets each file's `names` and adds a `status`, 'ok' for a usable file, along with
-    whatever its records need to know, such as positions of columns.
+    `layouts` is the `file_headers` of the same lines with a `status`, 'ok' for a usable file, and
+    whatever else its records need to know, such as positions of columns.
     """
-
-    def usable_files(headers: DataFrame) -> DataFrame:
-        return describe(_with_names(headers)).where("status = 'ok'").drop("names", "status")
-
-    headed = with_group_stats(lines, ["file_path"], ["line_no"], _first_line(), refine=usable_files)
-    records = headed.where("if(line_text = '', NULL, line_no) > header.line_no")
+    usable = layouts.where("status = 'ok'").drop("names", "status")
+    headed = join_groups(spread(lines, "file_path", "line_no"), usable, ["file_path"], [_run_of_lines()])
+    records = headed.where("line_no > header.line_no AND line_text <> ''")
     return compute_once(records, fields=raw_fields(F.col("line_text")))
 
 
-def report_refused_files(checked: DataFrame, strict: bool) -> int:
+def report_refused_files(layouts: DataFrame, strict: bool) -> int:
     """Log each file whose `status` isn't 'ok' and count them. With `strict`, any is an error."""
-    refused = checked.where("status <> 'ok'").select("file_path", "status")
+    refused = layouts.where("status <> 'ok'").select("file_path", "status")
     count, example = 0, None
     for count, (file_path, status) in enumerate(refused.toLocalIterator(), start=1):
         logger.warning("Refused %s: %s", file_path, status)
@@ -56,9 +58,6 @@ def report_refused_files(checked: DataFrame, strict: bool) -> int:
     return count
 
 
-def _first_line() -> Column:
-    return F.min(F.struct("line_no", "line_text")).alias("header")
-
-
-def _with_names(headers: DataFrame) -> DataFrame:
-    return compute_once(headers, names=header_names(F.col("header.line_text")))
+def _run_of_lines() -> Column:
+    # Salting by runs of lines spreads a long file, yet needs one copy of a short file's layout.
+    return F.expr("line_no div 256")

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import Generic, TypeVar
+from typing import Any, Generic, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -38,6 +38,11 @@ def run_each(
     return _run(spark, work, items).all_results()
 
 
+def together(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
+    """Run different tasks at once and return their results in the same order."""
+    return list(run_each(spark, lambda place: tasks[place](), range(len(tasks))).values())
+
+
 def attempt_each(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], subject: str
 ) -> Outcomes[Item, Result]:

@@ -1,16 +1,18 @@
-"""Joins that spread a hot key over many tasks.
+"""Even work for all tasks, above all in joins with a hot key.
 
 Each row gets a salt from columns that differ within a key. The other side of the join is copied
 only for the salts that really occur with a key, so a rare key costs one copy.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SALT = "_salt"
 _MAX_SALTS = 4096
+_MIN_BYTES_PER_TASK = 256 * 1024
+_FULL_TASK_BYTES = 64 * 1024 * 1024
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -18,24 +20,46 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(scan: DataFrame, *id_columns: str) -> DataFrame:
+    """Deal out a scan that has too few files to keep the cores busy, ahead of costly row work.
+
+    A Parquet row group is read by one task. Tables with enough of them are returned as they are.
+    """
+    if scan.isStreaming:
+        return scan
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+    if size > cores * _FULL_TASK_BYTES or not 0 < len(scan.inputFiles()) <= tasks // 2:
+        return scan
+    return scan.repartition(tasks, *id_columns)
+
+
 def with_group_stats(
-    rows: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    *aggregates: Column,
-    refine: Callable[[DataFrame], DataFrame] | None = None,
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], *aggregates: Column
 ) -> DataFrame:
     """Put aggregates of its group on every row, without sending a group to one task.
 
-    This replaces `aggregate.over(Window.partitionBy(keys))`; null keys form a group as they do
-    there. `refine` may add columns to the aggregated groups, or drop groups and so their rows.
+    This replaces `aggregate.over(Window.partitionBy(keys))`; null keys form a group as there.
     """
-    salted = rows.withColumns({"_group": F.struct(*keys), _SALT: _salt(rows, spread_by)})
-    groups = salted.groupBy(*keys).agg(F.collect_set(_SALT).alias(_SALT), *aggregates)
-    if refine:
-        groups = refine(groups)
-    copies = groups.withColumn("_group", F.struct(*keys)).drop(*map(F.col, keys))
-    copies = copies.withColumn(_SALT, F.explode(_SALT))
+    return join_groups(rows, summarize_groups(rows, keys, spread_by, *aggregates), keys, spread_by)
+
+
+def summarize_groups(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str], *aggregates: Column
+) -> DataFrame:
+    """One row of aggregates per group, which also notes the group's salts for `join_groups`."""
+    salts = F.collect_set(_salt(rows, spread_by)).alias(_SALT)
+    return rows.groupBy(*keys).agg(salts, *aggregates)
+
+
+def join_groups(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str]
+) -> DataFrame:
+    """Join rows to what became of their `summarize_groups`; a dropped group drops its rows."""
+    group = F.struct(*keys)
+    salted = rows.withColumns({"_group": group, _SALT: _salt(rows, spread_by)})
+    copies = groups.withColumns({"_group": group, _SALT: F.explode(_SALT)}).drop(*keys)
     return salted.join(copies, ["_group", _SALT]).drop("_group", _SALT)
 
 
@@ -58,6 +82,6 @@ def salted_lookup(
     return rows.select("*", salt).join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
-def _salt(rows: DataFrame, spread_by: Sequence[str]) -> Column:
+def _salt(rows: DataFrame, spread_by: Sequence[Column | str]) -> Column:
     salts = min(_MAX_SALTS, 2 * shuffle_width(rows.sparkSession))
     return F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int")

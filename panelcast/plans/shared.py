@@ -1,15 +1,16 @@
 """The intermediate results that many named queries start from, built from a folder of tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.models.split import split_by_year
 from panelcast.models.store import GrowthModel, load_model
+from panelcast.operators.side_by_side import together
 from panelcast.prices.annual import city_year_ends
 from panelcast.prices.jobs import store_matrices
 from panelcast.prices.snapshots import HORIZONS, MATRIX_COLUMNS, snapshots
-from panelcast.schools.deliveries import judged_records
+from panelcast.schools.deliveries import judged_records, school_layouts
 from panelcast.schools.scores import clean_results, weighted_index
 from panelcast.sources.scratch import new_folder
 from panelcast.sources.tables import HOME_VALUES, MODEL_LEAVES, SCHOOL_LINES, SCHOOL_RESULTS
@@ -46,19 +47,25 @@ def load_saved_model(
 
 def load_scored(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
     """The matrices with the saved model's `predicted_cagr`."""
-    return load_saved_model(spark, data_dir).score(load_matrices(spark, data_dir, *carry))
+    return _scored(spark, data_dir, lambda: load_matrices(spark, data_dir, *carry))
 
 
 def load_scored_split(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
     """The split with the saved model's `predicted_cagr`."""
-    return load_saved_model(spark, data_dir).score(load_split(spark, data_dir, *carry))
+    return _scored(spark, data_dir, lambda: load_split(spark, data_dir, *carry))
 
 
 def load_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The education index of the raw school files."""
-    return weighted_index(judged_records(SCHOOL_LINES.load(spark, data_dir, spread=True)))
+    lines = SCHOOL_LINES.load(spark, data_dir)
+    return weighted_index(judged_records(lines, school_layouts(lines)))
 
 
 def load_result_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The education index of the loaded school results."""
-    return weighted_index(clean_results(SCHOOL_RESULTS.load(spark, data_dir, spread=True)))
+    return weighted_index(clean_results(SCHOOL_RESULTS.load(spark, data_dir)))
+
+
+def _scored(spark: SparkSession, data_dir: str, load_rows: Callable[[], DataFrame]) -> DataFrame:
+    rows, model = together(spark, load_rows, lambda: load_saved_model(spark, data_dir))
+    return model.score(rows)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.names import has_text, latin_upper
 from panelcast.operators.columns import compute_once
-from panelcast.operators.skew import with_group_stats
+from panelcast.operators.skew import spread, with_group_stats
 from panelcast.prices.wide import WideLayout, count_prices
 from panelcast.sources.scratch import materialize
 
@@ -58,7 +58,7 @@ def apply_thresholds(
 def eligible_cities(wide: DataFrame, rules: EligibilityRules = DEFAULT_RULES) -> DataFrame:
     """The eligible rows with all their columns, plus `months_present` and `metro_cities`."""
     layout = WideLayout.of(wide)
-    candidates = wide.where(in_state(layout, rules) & in_metro(layout))
+    candidates = spread(wide, "row_no").where(in_state(layout, rules) & in_metro(layout))
     counted = candidates.withColumn("months_present", count_prices(layout.cells()))
     return apply_thresholds(counted, layout, rules)
 

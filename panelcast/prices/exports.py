@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.csv_text import field_at, position_of
+from panelcast.functions.csv_text import field_at, is_present, null_if_missing, position_of
 from panelcast.functions.dates import label_year
 from panelcast.functions.names import has_text, latin_upper
 from panelcast.functions.numbers import to_number
@@ -17,8 +17,30 @@ _MONTH_PREFIX = r"\A[0-9]{4}-[0-9]{2}"
 
 
 def export_layouts(lines: DataFrame) -> DataFrame:
-    """One row per file: its state, metro and month columns, and whether it can be used."""
-    return _describe(file_headers(lines)).select(
+    """One row per file: where its state, metro, name and months are, and its `status`."""
+    names = F.col("names")
+    state_column = F.when(F.array_contains(names, "State"), "State").when(
+        F.array_contains(names, "StateName"), "StateName"
+    )
+    layouts = compute_once(
+        file_headers(lines),
+        state_column=state_column,
+        state_at=position_of(names, state_column),
+        metro_at=position_of(names, "Metro"),
+        region_name_at=position_of(names, "RegionName"),
+        months=_month_columns(names),
+    )
+    status = (
+        F.when(F.col("state_at").isNull(), "no_state")
+        .when(F.size("months") == 0, "no_months")
+        .when(F.col("region_name_at").isNull(), "no_name")
+    )
+    return layouts.withColumn("status", status.otherwise("ok"))
+
+
+def layout_report(layouts: DataFrame) -> DataFrame:
+    """`export_layouts` for people: which columns each file has, and which months it covers."""
+    return layouts.select(
         "file_path",
         "state_column",
         F.col("metro_at").isNotNull().alias("has_metro"),
@@ -30,40 +52,34 @@ def export_layouts(lines: DataFrame) -> DataFrame:
     )
 
 
-def export_observations(lines: DataFrame) -> DataFrame:
+def export_observations(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """One row per record and month of the usable files, telling missing cells from junk."""
-    records = compute_once(file_records(lines, _describe), region_name=_field("name_at"))
-    cells = records.select("file_path", "line_no", "region_name", "fields", F.inline("months"))
-    cells = cells.withColumn("cell", _field("month_at")).withColumn("zhvi", to_number(F.col("cell")))
-    kind = F.when(F.col("cell").isNull(), "missing").when(F.col("zhvi").isNull(), "junk")
-    return cells.select(
-        "file_path",
-        "line_no",
-        "month_label",
-        label_year(F.col("month_label")).alias("year"),
-        "region_name",
-        "zhvi",
-        kind.otherwise("number").alias("cell_kind"),
+    records = _with_fields(file_records(lines, layouts), "region_name")
+    cell = F.col("cell")
+    kind = F.when(F.col("zhvi").isNotNull(), "number").when(is_present(cell), "junk")
+    return (
+        records.select("file_path", "line_no", "region_name", "fields", F.inline("months"))
+        .withColumn("cell", field_at(F.col("fields"), F.col("month_at")))
+        .withColumn("zhvi", to_number(cell))
+        .withColumn("cell_kind", kind.otherwise("missing"))
+        .select("file_path", "line_no", "month_label", "year", "region_name", "zhvi", "cell_kind")
     )
 
 
-def eligible_records(lines: DataFrame, rules: EligibilityRules = DEFAULT_RULES) -> DataFrame:
+def eligible_records(
+    lines: DataFrame, layouts: DataFrame, rules: EligibilityRules = DEFAULT_RULES
+) -> DataFrame:
     """The records that pass the eligibility rules within their own file, with their `line_text`.
 
     Months are counted before they are read as numbers, so junk counts as present. A file without
     a Metro column skips both metro rules.
     """
-    records = compute_once(
-        file_records(lines, _describe),
-        state=_field("state_at"),
-        metro=_field("metro_at"),
-        region_name=_field("name_at"),
-    )
-    in_state = F.when(F.col("state_column") == "State", F.col("state") == rules.state_code).otherwise(
-        latin_upper("state") == rules.state_name.upper()
-    )
+    records = _with_fields(file_records(lines, layouts), "state", "metro", "region_name")
+    has_code = F.col("state") == rules.state_code
+    has_name = latin_upper("state") == rules.state_name.upper()
+    in_state = F.when(F.col("state_column") == "State", has_code).otherwise(has_name)
     in_metro = F.col("metro_at").isNull() | has_text(F.col("metro"))
-    present = F.filter("months.month_at", lambda at: field_at(F.col("fields"), at).isNotNull())
+    present = F.filter("months.month_at", lambda at: is_present(field_at(F.col("fields"), at)))
     survivors = (
         compute_once(records.where(in_state & in_metro), months_present=F.size(present))
         .where(F.col("months_present") >= rules.min_months)
@@ -75,33 +91,22 @@ def eligible_records(lines: DataFrame, rules: EligibilityRules = DEFAULT_RULES)
     return sized.where(large_enough).drop("metro_cities")
 
 
-def _describe(headers: DataFrame) -> DataFrame:
-    names = F.col("names")
+def _month_columns(names: Column) -> Column:
+    """The columns named YYYY-MM or, only if there are none, those whose names begin so."""
     distinct = F.array_distinct(names)
     exact = F.filter(distinct, lambda name: name.rlike(_MONTH_PREFIX + r"\z"))
     prefixed = F.filter(distinct, lambda name: name.rlike(_MONTH_PREFIX))
-    months = F.transform(
+    return F.transform(
         F.when(F.size(exact) > 0, exact).otherwise(prefixed),
-        lambda name: F.struct(name.alias("month_label"), position_of(names, name).alias("month_at")),
-    )
-    state_column = F.when(F.array_contains(names, "State"), "State").when(
-        F.array_contains(names, "StateName"), "StateName"
-    )
-    described = compute_once(
-        headers,
-        state_column=state_column,
-        state_at=position_of(names, state_column),
-        metro_at=position_of(names, "Metro"),
-        name_at=position_of(names, "RegionName"),
-        months=months,
-    )
-    status = (
-        F.when(F.col("state_at").isNull(), "no_state")
-        .when(F.size("months") == 0, "no_months")
-        .when(F.col("name_at").isNull(), "no_name")
+        lambda name: F.struct(
+            name.alias("month_label"),
+            label_year(name).alias("year"),
+            position_of(names, name).alias("month_at"),
+        ),
     )
-    return described.withColumn("status", status.otherwise("ok"))
 
 
-def _field(position: str) -> Column:
-    return field_at(F.col("fields"), F.col(position))
+def _with_fields(records: DataFrame, *names: str) -> DataFrame:
+    texts = {name: field_at(F.col("fields"), F.col(f"{name}_at")) for name in names}
+    present = {name: null_if_missing(F.col(name)) for name in names}
+    return compute_once(records.withColumns(texts), **present)

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.headed_lines import file_headers, report_refused_files
+from panelcast.operators.headed_lines import report_refused_files
 from panelcast.operators.side_by_side import Outcomes, attempt_each, run_each
 from panelcast.prices.annual import panel_year_ends
 from panelcast.prices.eligibility import DEFAULT_RULES, EligibilityRules, eligible_cities
@@ -67,16 +67,17 @@ def store_filtered_exports(
 
     A long file is written in parallel, as one CSV file per `file_path=.../chunk=...` folder.
     """
-    doubtful = materialize(export_layouts(lines).where("status <> 'ok' OR NOT has_metro"))
-    report_refused_files(doubtful, strict)
-    for layout in doubtful.where("status = 'ok'").toLocalIterator():
-        logger.warning("%s has no Metro column, so both metro rules are skipped", layout.file_path)
+    layouts = materialize(export_layouts(lines))
+    report_refused_files(layouts, strict)
+    without_metro = layouts.where("status = 'ok' AND metro_at IS NULL").select("file_path")
+    for (file_path,) in without_metro.toLocalIterator():
+        logger.warning("%s has no Metro column, so both metro rules are skipped", file_path)
 
-    kept = eligible_records(lines, rules)
+    kept = eligible_records(lines, layouts, rules)
     chunk = F.floor(F.col("line_no") / lines_per_chunk).alias("chunk")
     body = kept.select("file_path", chunk, "line_no", "line_text")
     chunks = body.select("file_path", "chunk").distinct()
-    heads = chunks.join(file_headers(lines), "file_path").select("file_path", "chunk", "header.*")
+    heads = chunks.join(layouts, "file_path").select("file_path", "chunk", "header.*")
     folders = ["file_path", "chunk"]
     ordered = body.union(heads).repartition(*folders).sortWithinPartitions(*folders, "line_no")
     write_lines(ordered.drop("line_no"), output_path, folders)
@@ -108,17 +109,17 @@ def build_matrices(
 ) -> Outcomes[int, int]:
     """Write one training matrix per horizon from a stored panel, and count the rows of each."""
     files.require_apart(spark, matrix_dir, panel_path)
-    return store_matrices(panel_year_ends(read_panel(spark, panel_path)), matrix_dir, horizons)
+    annual = materialize(panel_year_ends(read_panel(spark, panel_path)))
+    return store_matrices(annual, matrix_dir, horizons)
 
 
 def store_matrices(
     annual: DataFrame, matrix_dir: str, horizons: Sequence[int] = HORIZONS
 ) -> Outcomes[int, int]:
     """Write one matrix per horizon from yearly prices. A failed horizon doesn't stop the others."""
-    prices = materialize(annual.select("city_norm", "year", "price_level"))
 
     def store(horizon: int) -> int:
-        matrix = snapshots(prices, horizons=[horizon]).select(*MATRIX_COLUMNS).drop("horizon")
+        matrix = snapshots(annual, horizons=[horizon]).select(*MATRIX_COLUMNS).drop("horizon")
         rows = write_parquet(matrix, matrix_path(matrix_dir, horizon))
         logger.info("Wrote %d rows of the %d-year matrix to %s", rows, horizon, matrix_dir)
         return rows

@@ -1,9 +1,10 @@
 """The long form of a price table: one row per source row and month."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.dates import label_year
 from panelcast.functions.names import city_key
 from panelcast.functions.numbers import finite_or_null
 from panelcast.prices.wide import WideLayout
@@ -16,16 +17,19 @@ def to_panel(wide: DataFrame) -> DataFrame:
     months keep their row, and repeated regions are not merged.
     """
     layout = WideLayout.of(wide)
-    labels = F.split(F.lit("\n".join(layout.month_labels.values())), "\n")
+    labels = list(layout.month_labels.values())
     packed = wide.select(
         *layout.others(), city_key(layout.name).alias("_city"), layout.cells().alias("_cells")
     )
-    cells = packed.select("*", F.posexplode_outer("_cells").alias("_place", "_cell"))
-    label = F.get(labels, F.col("_place"))
-    return cells.select(
+    return packed.selectExpr("*", "posexplode_outer(_cells) AS (_place, _cell)").select(
         *layout.others(),
-        label.alias("month_label"),
+        F.get(_constants(labels), "_place").alias("month_label"),
         finite_or_null(F.col("_cell")).alias("zhvi"),
-        label_year(label).alias("year"),
+        F.get(_constants(label[:4] for label in labels).cast("array<int>"), "_place").alias("year"),
         F.col("_city").alias("city_norm"),
     )
+
+
+def _constants(texts: Iterable[str]) -> Column:
+    """A constant array, handed to Spark as one text rather than as hundreds of literals."""
+    return F.split(F.lit("\0".join(texts)), "\0")

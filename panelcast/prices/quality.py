@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.dates import month_label
 from panelcast.functions.numbers import is_finite
 from panelcast.operators.columns import compute_once
+from panelcast.operators.skew import spread
 from panelcast.prices.annual import eligible_summaries, merge_year_ends
 from panelcast.prices.eligibility import DEFAULT_RULES, EligibilityRules
 from panelcast.prices.wide import WideLayout, count_prices, pack_series
@@ -82,7 +83,7 @@ def key_collisions(wide: DataFrame, rules: EligibilityRules = DEFAULT_RULES) ->
 
 
 def _priced_cells(wide: DataFrame) -> DataFrame:
-    cells = pack_series(wide).select(
+    cells = pack_series(spread(wide, "row_no")).select(
         "row_no", "region_id", "prices", F.posexplode_outer("prices").alias("slot", "zhvi")
     )
     return cells.where(is_finite(F.col("zhvi"))).withColumn(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.dates import month_label
 from panelcast.functions.numbers import is_finite
+from panelcast.operators.skew import spread
 from panelcast.plans.shared import load_matrices, load_year_ends, stage_matrices
 from panelcast.prices import annual, eligibility, exports, jobs, quality, snapshots
 from panelcast.prices.snapshots import FEATURES, LABEL
@@ -17,7 +18,7 @@ from panelcast.sources.tables import HOME_VALUES, PRICE_LINES
 def filter_eligible_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texas metro cities with enough history in a large enough metro, also written as CSV."""
     eligible = materialize(
-        eligibility.eligible_cities(HOME_VALUES.load(spark, data_dir, spread=True))
+        eligibility.eligible_cities(HOME_VALUES.load(spark, data_dir))
     )
     jobs.store_eligible(eligible, new_folder(spark, "eligible"))
     return eligible.select(
@@ -38,7 +39,7 @@ def eligibility_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame
 
 def build_price_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored long panel: one row per eligible source row and month."""
-    eligible = eligibility.eligible_cities(HOME_VALUES.load(spark, data_dir, spread=True))
+    eligible = eligibility.eligible_cities(HOME_VALUES.load(spark, data_dir))
     path = new_folder(spark, "panel")
     jobs.store_panel(eligible.drop("months_present", "metro_cities"), path)
     return jobs.read_panel(spark, path)
@@ -72,7 +73,7 @@ def region_snapshot_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Momentum and forward growth at every month rather than at year ends."""
-    wide = HOME_VALUES.load(spark, data_dir, spread=True)
+    wide = HOME_VALUES.load(spark, data_dir)
     return snapshots.snapshots_by_month(eligibility.eligible_cities(wide))
 
 
@@ -87,9 +88,9 @@ def sorted_snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table as it comes back from CSV, with a count and a sum of each row's prices."""
-    wide = HOME_VALUES.load(spark, data_dir, spread=True)
+    wide = HOME_VALUES.load(spark, data_dir)
     path = new_folder(spark, "prices")
-    write_csv(wide, path)
+    write_csv(spread(wide, "row_no"), path)
     layout = WideLayout.of(wide)
     prices = F.filter(layout.cells(), is_finite).alias("prices")
     return (
@@ -105,12 +106,12 @@ def price_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes inside each price series."""
-    return quality.series_gaps(HOME_VALUES.load(spark, data_dir, spread=True))
+    return quality.series_gaps(HOME_VALUES.load(spark, data_dir))
 
 
 def suspect_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-positive prices and sudden jumps."""
-    return quality.suspect_cells(HOME_VALUES.load(spark, data_dir, spread=True))
+    return quality.suspect_cells(HOME_VALUES.load(spark, data_dir))
 
 
 def city_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,15 +121,16 @@ def city_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layout of each raw price file, and whether it can be used."""
-    return exports.export_layouts(PRICE_LINES.load(spark, data_dir))
+    return exports.layout_report(exports.export_layouts(PRICE_LINES.load(spark, data_dir)))
 
 
 def price_file_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """All usable raw price files as one typed long table."""
-    return exports.export_observations(PRICE_LINES.load(spark, data_dir, spread=True))
+    lines = PRICE_LINES.load(spark, data_dir)
+    return exports.export_observations(lines, exports.export_layouts(lines))
 
 
 def filter_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eligible records of each raw price file, also written under that file's header."""
-    lines = PRICE_LINES.load(spark, data_dir, spread=True)
+    lines = PRICE_LINES.load(spark, data_dir)
     return jobs.store_filtered_exports(lines, new_folder(spark, "filtered-files"))

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.dates import month_label
 from panelcast.functions.growth import compound_growth
 from panelcast.functions.names import city_key
-from panelcast.prices.wide import WideLayout, merge_years, pack_series, split_years
+from panelcast.prices.wide import WideLayout, merge_years, pack_series, split_months, split_years
 
 HORIZONS = (5, 10)
 MOMENTUM_YEARS = 3
@@ -86,15 +85,15 @@ def snapshots_by_month(eligible: DataFrame, horizons: Sequence[int] = HORIZONS)
             **{f"after_{horizon}": F.lead("prices", horizon).over(by_year) for horizon in horizons},
         }
     )
-    months = shifted.select("*", F.posexplode_outer("prices").alias("slot", "price_level"))
     slot, price = F.col("slot"), F.col("price_level")
     labels = {
         f"{LABEL}_{horizon}y": compound_growth(price, F.get(f"after_{horizon}", slot), horizon)
         for horizon in horizons
     }
-    return months.where(price.isNotNull()).select(
+    months = split_months(shifted).withColumnRenamed("zhvi", "price_level")
+    return months.select(
         "city_norm",
-        month_label(F.col("year"), slot + 1).alias("month_label"),
+        "month_label",
         "price_level",
         momentum(F.get("before", slot)).alias("price_momentum_3y"),
         *[label.alias(name) for name, label in labels.items()],

@@ -130,6 +130,17 @@ def merge_years(by_year: DataFrame, key: str) -> DataFrame:
     return by_year.groupBy(key, "year").agg(F.expr(f"array({', '.join(months)})").alias("prices"))
 
 
+def split_months(by_year: DataFrame) -> DataFrame:
+    """Cut `merge_years` rows into their priced months: `slot` (from 0), `month_label`, `zhvi`."""
+    endings = ", ".join(f"'-{month:02d}'" for month in range(1, 13))
+    return (
+        by_year.withColumn("month_label", F.lpad(F.col("year").cast("string"), 4, "0"))
+        .selectExpr("*", "posexplode_outer(prices) AS (slot, zhvi)")
+        .where("zhvi IS NOT NULL")
+        .withColumn("month_label", F.expr(f"month_label || array({endings})[slot]"))
+    )
+
+
 def read_wide(
     spark: SparkSession, path: str, schema: StructType | None = None, verbatim: bool = False
 ) -> DataFrame:

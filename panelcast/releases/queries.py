@@ -4,6 +4,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.operators.side_by_side import together
 from panelcast.releases import jobs, updates
 from panelcast.releases.stores import PriceStore
 from panelcast.sources.replay import as_deliveries
@@ -17,9 +18,13 @@ REPORTING_DATES = (datetime.date(2025, 10, 1), datetime.date(2026, 4, 1), dateti
 def merge_price_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored long price table after all releases, revisions and withdrawals."""
     store = PriceStore(spark, new_folder(spark, "prices"))
-    store.store_base(HOME_VALUES.load(spark, data_dir))
-    for name, rows in as_deliveries(PRICE_UPDATES.load(spark, data_dir), "published_at").items():
-        store.apply(name, rows)
+    releases = as_deliveries(PRICE_UPDATES.load(spark, data_dir), "published_at")
+
+    def apply_in_turn() -> None:
+        for name, release in releases.items():
+            store.apply(name, release)
+
+    together(spark, lambda: store.store_base(HOME_VALUES.load(spark, data_dir)), apply_in_turn)
     return store.read()
 
 

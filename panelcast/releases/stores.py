@@ -5,8 +5,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.dates import month_label
+from panelcast.operators.side_by_side import together
 from panelcast.prices.snapshots import FEATURES, LABEL, snapshots
+from panelcast.prices.wide import split_months
 from panelcast.releases.updates import (
     CHANGE_SCHEMA,
     PRICE_KEYS,
@@ -50,14 +51,15 @@ class PriceStore:
 
     def store_base(self, wide: DataFrame) -> None:
         """Store a wide table's prices by region and month, unless there is a base already."""
-        cells = base_years(wide).select("*", F.posexplode_outer("prices").alias("slot", "zhvi"))
-        label = month_label(F.col("year"), F.col("slot") + 1)
-        self.base.apply(BASE, cells.where("zhvi IS NOT NULL").withColumn("month_label", label))
+        self.base.apply(BASE, split_months(base_years(wide)))
 
     def apply(self, delivery: str, updates: DataFrame) -> None:
         """Merge a delivery's inserts, replacements and deletions, and set invalid rows aside."""
-        self.quarantine.apply(delivery, updates.where(~is_valid()).distinct())
-        self.changes.apply(delivery, winning_changes(updates))
+        together(
+            updates.sparkSession,
+            lambda: self.changes.apply(delivery, winning_changes(updates)),
+            lambda: self.quarantine.apply(delivery, updates.where(~is_valid()).distinct()),
+        )
 
     def read(self) -> DataFrame:
         """The current prices, with the `update_id` behind those that aren't from the base."""

@@ -22,6 +22,7 @@ VERSION = ("published_at", "update_id")
 CHANGE_SCHEMA = (
     "region_id bigint, month_label string, zhvi double, published_at timestamp, update_id bigint"
 )
+_REGION_YEAR = ["region_id", "year"]
 
 
 def is_valid() -> Column:
@@ -50,21 +51,9 @@ def base_years(wide: DataFrame) -> DataFrame:
     return merge_years(split_years(packed, WideLayout.of(wide).years), "region_id")
 
 
-def patch_years(
-    base: DataFrame, winners: DataFrame, keys: Sequence[str] = ("region_id",)
-) -> DataFrame:
+def patch_years(base: DataFrame, winners: DataFrame) -> DataFrame:
     """Apply winning changes to `base_years`, adding the regions and years that are new."""
-    label = F.col("month_label")
-    patches = winners.groupBy(*keys, label_year(label).alias("year")).agg(
-        F.map_from_entries(F.collect_list(F.struct(label_month(label), "zhvi"))).alias("patch")
-    )
-    months = ", ".join(
-        f"if(map_contains_key(patch, {month}), patch[{month}], prices[{month - 1}])"
-        for month in range(1, 13)
-    )
-    return base.join(patches, [*keys, "year"], "full").selectExpr(
-        *keys, "year", f"if(patch IS NULL, prices, array({months})) AS prices"
-    )
+    return _apply_patch(base.join(_patches(winners), _REGION_YEAR, "full"))
 
 
 def revision_history(updates: DataFrame) -> DataFrame:
@@ -102,6 +91,32 @@ def features_known_on(
         .where(utc_day(F.col("published_at")) < F.col("known_on"))
     )
     winners = latest_per_key(published, [*keys, "month_label"], VERSION)
-    annual = last_prices(patch_years(base_years(wide).withColumn("known_on", known_on), winners, keys))
+    # All dates share one join, so the base is shuffled no more for many dates than for one.
+    by_date = F.map_from_entries(F.collect_list(F.struct("known_on", "patch"))).alias("by_date")
+    patches = _patches(winners, "known_on").groupBy(*_REGION_YEAR).agg(by_date)
+    restated = (
+        base_years(wide)
+        .join(patches, _REGION_YEAR, "full")
+        .withColumn("known_on", known_on)
+        .withColumn("patch", F.try_element_at("by_date", "known_on"))
+    )
     label = month_label(F.col("snapshot_year"), F.col("month")).alias("month_label")
-    return latest_snapshots(annual, keys).select(*keys, label, *FEATURES)
+    latest = latest_snapshots(last_prices(_apply_patch(restated)), keys)
+    return latest.select(*keys, label, *FEATURES)
+
+
+def _patches(winners: DataFrame, *more_keys: str) -> DataFrame:
+    """Per region and year, the `patch` that maps changed months to their new price or null."""
+    label = F.col("month_label")
+    patch = F.map_from_entries(F.collect_list(F.struct(label_month(label), "zhvi")))
+    year = label_year(label).alias("year")
+    return winners.groupBy("region_id", year, *more_keys).agg(patch.alias("patch"))
+
+
+def _apply_patch(years: DataFrame) -> DataFrame:
+    months = ", ".join(
+        f"if(map_contains_key(patch, {month}), patch[{month}], prices[{month - 1}])"
+        for month in range(1, 13)
+    )
+    patched = F.expr(f"if(patch IS NULL, prices, array({months}))")
+    return years.withColumn("prices", patched).drop("patch")

@@ -17,18 +17,19 @@ def school_header_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def school_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each school file is usable, and where its year comes from."""
-    return deliveries.check_files(SCHOOL_LINES.load(spark, data_dir))
+    layouts = deliveries.school_layouts(SCHOOL_LINES.load(spark, data_dir))
+    return layouts.select("file_path", "name_year", "year_source", "data_lines", "status")
 
 
 def school_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all usable files with a verdict each, also stored and quarantined."""
-    lines = SCHOOL_LINES.load(spark, data_dir, spread=True)
+    lines = SCHOOL_LINES.load(spark, data_dir)
     return jobs.store_records(lines, new_folder(spark, "records"), new_folder(spark, "quarantine"))
 
 
 def build_education_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index per city and year from the raw school files, also written as CSV."""
-    lines = SCHOOL_LINES.load(spark, data_dir, spread=True)
+    lines = SCHOOL_LINES.load(spark, data_dir)
     return jobs.store_index(lines, new_folder(spark, "education"))
 
 
@@ -39,7 +40,7 @@ def weighted_school_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campus_district_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campus and district figures per city and year, showing where pupils count twice."""
-    return scores.reconcile_levels(SCHOOL_RESULTS.load(spark, data_dir, spread=True))
+    return scores.reconcile_levels(SCHOOL_RESULTS.load(spark, data_dir))
 
 
 def upsert_school_results(spark: SparkSession, data_dir: str) -> DataFrame:

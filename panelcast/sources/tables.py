@@ -6,9 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.sources import files
 
-_MIN_BYTES_PER_TASK = 256 * 1024
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class Table:
@@ -16,32 +13,19 @@ class Table:
 
     name: str
     schema: str | None
-    id_columns: tuple[str, ...]
 
     def path(self, data_dir: str) -> str:
         """Where the table lies in a folder of tables."""
         return files.join_path(data_dir, f"{self.name}.parquet")
 
-    def load(self, spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the table from a folder of tables."""
-        return self.read(spark, self.path(data_dir), spread)
-
-    def read(self, spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
-        """Read the table from its own path.
+        return self.read(spark, self.path(data_dir))
 
-        Pass `spread` ahead of costly work per row. A lone file with fewer row groups than there
-        are cores is then dealt out to them; larger tables are never shuffled for this.
-        """
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """Read the table from its own path."""
         files.require_input(spark, path, f"the {self.name} table")
-        rows = (spark.read.schema(self.schema) if self.schema else spark.read).parquet(path)
-        size = files.file_size(spark, path) if spread else None
-        if size is None:
-            return rows
-        cores = spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-        if tasks < 2 or size > cores * _ROW_GROUP_BYTES / 2:
-            return rows
-        return rows.repartition(tasks, *self.id_columns)
+        return (spark.read.schema(self.schema) if self.schema else spark.read).parquet(path)
 
     def stream(
         self, spark: SparkSession, path: str, files_per_batch: int | None = None
@@ -64,37 +48,31 @@ class Table:
 _LINES = "file_path string, line_no bigint, line_text string"
 
 # The wide table gains a column every month, so its schema comes from the files.
-HOME_VALUES = Table("home_values", None, ("row_no",))
-PRICE_LINES = Table("price_lines", _LINES, ("file_path", "line_no"))
-SCHOOL_LINES = Table("school_lines", _LINES, ("file_path", "line_no"))
+HOME_VALUES = Table("home_values", None)
+PRICE_LINES = Table("price_lines", _LINES)
+SCHOOL_LINES = Table("school_lines", _LINES)
 PRICE_UPDATES = Table(
     "price_updates",
     "update_id bigint, region_id bigint, region_name string, state_code string, metro string,"
     " month_label string, zhvi double, published_at timestamp",
-    ("update_id",),
 )
 SCHOOL_RESULTS = Table(
     "school_results",
     "result_id bigint, school_id bigint, org_level string, city string, school_year int,"
     " enrollment string, pct_meets string, pct_masters string, loaded_at timestamp",
-    ("result_id",),
 )
-CITY_COORDS = Table("city_coords", "city_key string, lat double, lon double", ("city_key",))
+CITY_COORDS = Table("city_coords", "city_key string, lat double, lon double")
 MODEL_LEAVES = Table(
     "model_leaves",
     "leaf_id bigint, horizon int, tree_no int, price_from double, price_to double,"
     " momentum_from double, momentum_to double, leaf_value double",
-    ("leaf_id",),
 )
 FORECAST_REQUESTS = Table(
     "forecast_requests",
     "request_id bigint, endpoint string, city string, snapshot_year int, horizon int, top_n int,"
     " received_at timestamp",
-    ("request_id",),
-)
-BATCH_REQUESTS = Table(
-    "batch_requests", "batch_id bigint, payload string, received_at timestamp", ("batch_id",)
 )
+BATCH_REQUESTS = Table("batch_requests", "batch_id bigint, payload string, received_at timestamp")
 
 ALL_TABLES = (
     HOME_VALUES,
