@@ -93,7 +93,8 @@ def main(argv: Sequence[str] | None = None) -> int:
             files.require_apart(spark, options.save_as, *paths)
         result = job(spark, **arguments)
         if options.save_as:
-            logger.info("Wrote %d rows to %s", write_parquet(result, options.save_as), options.save_as)
+            rows = write_parquet(result, options.save_as)
+            logger.info("Wrote %d rows to %s", rows, options.save_as)
         elif isinstance(result, DataFrame):
             result.show(truncate=60)
     except (FileNotFoundError, FileExistsError, ValueError) as error:
@@ -125,8 +126,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
-    flag = "--" + name.replace("_", "-")
-    command.add_argument(flag, default=default, help=f"default: {default}", **_OPTIONS_BY_TYPE[kind])
+    flag, parsing = "--" + name.replace("_", "-"), _OPTIONS_BY_TYPE[kind]
+    command.add_argument(flag, default=default, help=f"default: {default}", **parsing)
 
 
 def _arguments(job: Callable[..., Any], options: argparse.Namespace) -> dict[str, Any]:

@@ -20,9 +20,8 @@ def growth_paths(annual: DataFrame, periods: int = 4) -> DataFrame:
         annual.groupBy("city_norm").agg(by_year.alias("prices"), F.max("year").alias("last_year"))
     )
     last_year = F.lit(cities.agg(F.max("last_year")).first()[0]).cast("int")
-    prices = [
-        F.try_element_at("prices", last_year - MOMENTUM_YEARS * ago) for ago in range(periods, -1, -1)
-    ]
+    years = [last_year - MOMENTUM_YEARS * ago for ago in range(periods, -1, -1)]
+    prices = [F.try_element_at("prices", year) for year in years]
     growths = [
         compound_growth(start, end, MOMENTUM_YEARS).alias(f"growth_{period}")
         for period, (start, end) in enumerate(zip(prices, prices[1:]), start=1)

@@ -50,10 +50,10 @@ def with_intervals(scored: DataFrame, coverage: Fraction = Fraction(9, 10)) -> D
     The width is an exact order statistic. `covered` tells whether it held the row's own miss.
     """
     order = ["half_width", "city_norm", "snapshot_year"]
-    misses = scored.where(IS_TRAIN).withColumn("half_width", F.abs(error())).select("horizon", *order)
+    misses = scored.where(IS_TRAIN).withColumn("half_width", F.abs(error()))
     needed = f"(misses * {coverage.numerator} - 1) div {coverage.denominator} + 1"
     one_width_per_horizon = (
-        OrderedGroups.of(misses, ["horizon"], order)
+        OrderedGroups.of(misses.select("horizon", *order), ["horizon"], order)
         .number("place")
         .totals(misses=F.lit(1))
         .result()

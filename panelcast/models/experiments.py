@@ -93,7 +93,8 @@ def tune(
     early, late = inner.where(IS_TRAIN), inner.where(IS_TEST)
 
     def try_depth(depth: int) -> list[dict[str, object]]:
-        model = fit_trees(early, settings=replace(settings, max_depth=depth, trees=max(tree_counts)))
+        longest = replace(settings, max_depth=depth, trees=max(tree_counts))
+        model = fit_trees(early, settings=longest)
         if model is None:
             return []
         errors, curve = holdout_errors(model, early, late), rmse_by_tree_count(model, late)

@@ -42,7 +42,8 @@ class LeafGrid:
         """Add up leaves in one fixed order, so cells under the same leaves are exactly equal."""
         price_cuts, momentum_cuts = _cuts(leaves, "price"), _cuts(leaves, "momentum")
         sums = np.zeros((len(price_cuts) + 1, len(momentum_cuts) + 1))
-        rows, columns = _spans(leaves, "price", price_cuts), _spans(leaves, "momentum", momentum_cuts)
+        rows = _spans(leaves, "price", price_cuts)
+        columns = _spans(leaves, "momentum", momentum_cuts)
         for row_span, column_span, value in zip(rows, columns, leaves["leaf_value"]):
             sums[row_span, column_span] += value
         return cls(price_cuts, momentum_cuts, sums)
@@ -110,13 +111,14 @@ class LeafModel:
             for feature, cuts in (("_price", grid.price_cuts), ("_momentum", grid.momentum_cuts))
         ]
         inputs, outputs, splits = map(list, zip(*searches))
-        located = Bucketizer(inputCols=inputs, outputCols=outputs, splitsArray=splits).transform(rows)
+        search = Bucketizer(inputCols=inputs, outputCols=outputs, splitsArray=splits)
         row, column = (
             per_horizon(dict(zip(self._grids, map(F.col, names)))).cast("int")
             for names in (outputs[0::2], outputs[1::2])
         )
         return (
-            located.withColumn("_row", row)
+            search.transform(rows)
+            .withColumn("_row", row)
             .join(F.broadcast(self._grid_rows), ["horizon", "_row"], "left")
             .withColumn("_sum", F.get("_sums", column))
         )

@@ -53,8 +53,8 @@ def model_path(model_dir: str, horizon: int) -> str:
 def save_fitted(spark: SparkSession, model: PipelineModel, model_dir: str, horizon: int) -> None:
     """Save a horizon's model in place of the earlier one, and mark it as whole."""
     path = model_path(model_dir, horizon)
-    files.require_replaceable(spark, path)
-    model.write().overwrite().save(path)
+    files.make_room(spark, path)
+    model.save(path)
     files.write_text(spark, files.join_path(path, _SAVED_MARKER), "")
 
 
@@ -69,7 +69,7 @@ def load_fitted(spark: SparkSession, model_dir: str, horizon: int) -> PipelineMo
 def load_model(spark: SparkSession, path: str, horizons: Sequence[int] = HORIZONS) -> GrowthModel:
     """Load the given horizons from a folder of trained models or from a table of leaves."""
     files.require_input(spark, path, "the saved model")
-    if files.file_size(spark, path) is None and not files.count_entries(spark, path, "*.parquet"):
+    if files.count_entries(spark, path, "model_[0-9]*y") or not files.first_data_file(spark, path):
         fitted = run_each(spark, lambda horizon: load_fitted(spark, path, horizon), horizons)
         return FittedModels(fitted)
     model = LeafModel(MODEL_LEAVES.read(spark, path).where(F.col("horizon").isin(*horizons)))

@@ -16,6 +16,7 @@ from panelcast.operators.proximity import (
     EARTH_RADIUS_KM,
     MAX_COMPARED_SITES,
     chord_km,
+    is_on_globe,
     within_reach,
 )
 from panelcast.operators.skew import salted_lookup
@@ -28,7 +29,7 @@ _BITS_PER_STEP = 6
 def with_clusters(
     rows: DataFrame, link_km: float, row_id: str, max_compared: int = MAX_COMPARED_SITES
 ) -> DataFrame:
-    """Add a `cluster` number, equal for rows whose `site`s are connected by links.
+    """Add a `cluster` key, equal for rows whose `site`s are connected by links.
 
     `rows` is read several times, so it should be materialized.
     """
@@ -53,16 +54,16 @@ def with_clusters(
         merged = roots if merged is None else _renamed(merged, "root", roots).unionByName(roots)
 
     placed = salted_lookup(rows.withColumn("cell", _cell("site", edge)), merged, ["cell"], [row_id])
-    return placed.withColumn("cluster", F.coalesce("root", "cell")).drop("cell", "root")
+    alone = F.when(~is_on_globe(), F.col(row_id)).alias("alone")
+    cluster = F.struct(F.coalesce("root", "cell").alias("root"), alone)
+    return placed.withColumn("cluster", cluster).drop("cell", "root")
 
 
 def _cell(site: str, edge: float) -> Column:
     """A site's cell, with its three indices packed into one number."""
-    indices = [
-        f"shiftleft(floor(({site}.{axis} + {EARTH_RADIUS_KM}d) / {edge!r}d), {place * _BITS_PER_AXIS})"
-        for place, axis in enumerate("xyz")
-    ]
-    return F.expr(" + ".join(indices))
+    indices = [f"floor(({site}.{axis} + {EARTH_RADIUS_KM}d) / {edge!r}d)" for axis in "xyz"]
+    packed = [f"shiftleft({index}, {at * _BITS_PER_AXIS})" for at, index in enumerate(indices)]
+    return F.expr(" + ".join(packed))
 
 
 def _tile(cell: str, tile_bits: int) -> Column:

@@ -28,11 +28,10 @@ def close_pairs(
     """
     if not 0 <= max_edits <= 3:
         raise ValueError(f"Can match within 0 to 3 edits, not {max_edits}")
-    sides = [
-        side.toDF("text").selectExpr(f"{is_probe} AS is_probe", "text", "text AS rest", "0L AS block")
-        for side, is_probe in ((probes, True), (targets, False))
-    ]
-    texts = materialize(reduce(DataFrame.union, sides))
+    sides = probes.selectExpr("*", "true").union(targets.selectExpr("*", "false"))
+    texts = materialize(
+        sides.toDF("text", "is_probe").selectExpr("*", "text AS rest", "0L AS block")
+    )
     # A target's length decides its method, so probes near the limit take part in both.
     slack = f"if(is_probe, {max_edits}, 0)"
     candidates = []

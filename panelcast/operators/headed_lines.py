@@ -41,7 +41,8 @@ def file_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     whatever else its records need to know, such as positions of columns.
     """
     usable = layouts.where("status = 'ok'").drop("names", "status")
-    headed = join_groups(spread(lines, "file_path", "line_no"), usable, ["file_path"], [_run_of_lines()])
+    dealt_out = spread(lines, "file_path", "line_no")
+    headed = join_groups(dealt_out, usable, ["file_path"], [_run_of_lines()])
     records = headed.where("line_no > header.line_no AND line_text <> ''")
     return compute_once(records, fields=raw_fields(F.col("line_text")))
 

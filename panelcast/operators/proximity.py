@@ -31,6 +31,11 @@ def site(lat: str = "lat", lon: str = "lon") -> Column:
     )
 
 
+def is_on_globe() -> Column:
+    """False for a `site` made from coordinates that aren't finite. It is near nothing."""
+    return ~F.isnan("site.x")
+
+
 def chord_km(surface_km: float) -> float:
     """The straight distance between two points that lie `surface_km` apart on the surface."""
     if not 0 < surface_km <= math.pi * EARTH_RADIUS_KM:
@@ -53,10 +58,10 @@ def within_reach(
     reach = chord_km(radius_km)
     covered, unsettled = [], None
     for level in count():
-        members = sites.withColumn("cube", _cube(reach, level))
+        members = sites.where(is_on_globe()).withColumn("cube", _cube(reach, level))
         cubes = _summarize(members, amounts)
         candidates = _adjacent(cubes) if unsettled is None else _halves(unsettled, cubes)
-        pairs = materialize(_judge(candidates, reach, max_compared))
+        pairs = materialize(_classify(candidates, reach, max_compared))
         verdicts = pairs.agg(F.collect_set("verdict")).first()[0]
 
         others = members.selectExpr("cube AS other_cube", "site AS other", *amounts)
@@ -118,7 +123,7 @@ def _halves(unsettled: DataFrame, cubes: DataFrame) -> DataFrame:
     )
 
 
-def _judge(candidates: DataFrame, reach: float, max_compared: int) -> DataFrame:
+def _classify(candidates: DataFrame, reach: float, max_compared: int) -> DataFrame:
     """Drop the pairs of cubes that are out of reach, and say what to do with each of the rest."""
     nearest = [
         f"greatest(box.low.{axis} - other_box.high.{axis},"

@@ -96,8 +96,8 @@ def _region_mentions(wide: DataFrame, updates: DataFrame) -> DataFrame:
         .withColumn("key", _compact("raw_name"))
     )
     newest_name = F.max_by("raw_name", F.when(F.col("key") != "", F.col("seen")))
-    place = _place(F.concat(F.lit("region:"), F.col("source_id").cast("string")), newest_name)
-    return with_group_stats(materialize(mentions), ["source_id"], ["raw_name"], place.alias("place"))
+    place = _place(F.expr("'region:' || source_id"), newest_name).alias("place")
+    return with_group_stats(materialize(mentions), ["source_id"], ["raw_name"], place)
 
 
 def _coordinate_mentions(points: DataFrame, names: DataFrame, regions: DataFrame) -> DataFrame:

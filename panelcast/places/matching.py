@@ -36,7 +36,7 @@ def distinct_keys(names: DataFrame) -> DataFrame:
 
 
 def source_coverage(annual: DataFrame, index: DataFrame, coords: DataFrame) -> DataFrame:
-    """Per city key: its years with prices, with school results and with both, and if it is mapped."""
+    """Per city key: its years with prices, school results or both, and whether it is mapped."""
     mentions = (
         annual.selectExpr("city_norm", "year", "'prices' AS source")
         .union(index.selectExpr("city_norm", "year", "'schools'"))

@@ -10,7 +10,9 @@ from panelcast.places.coordinates import with_coordinates
 from panelcast.sources.scratch import materialize
 
 
-def surrounding_momentum(matrix: DataFrame, coords: DataFrame, radius_km: float = 25.0) -> DataFrame:
+def surrounding_momentum(
+    matrix: DataFrame, coords: DataFrame, radius_km: float = 25.0
+) -> DataFrame:
     """Per mapped snapshot of one horizon, the count and mean momentum of the cities around it.
 
     Geography is the same in all years, so distances are worked out once and a city's years
@@ -39,11 +41,12 @@ def surrounding_momentum(matrix: DataFrame, coords: DataFrame, radius_km: float
     )
     slot = F.array_position(F.lit(years).cast("array<int>"), F.col("snapshot_year")).cast("int") - 1
     # A site reaches itself, so the city's own share is taken out again.
+    others = F.expr("bigint(totals[2 * slot]) - int(own IS NOT NULL)")
     return (
         salted_lookup(cities, around, ["site"], ["city_norm"])
         .selectExpr("city_norm", "totals", "explode(momentum) AS (snapshot_year, own)")
         .withColumn("slot", slot)
-        .withColumn("neighbors", F.expr("zeroifnull(bigint(totals[2 * slot]) - int(own IS NOT NULL))"))
+        .withColumn("neighbors", F.zeroifnull(others))
         .selectExpr(
             "city_norm",
             "snapshot_year",

@@ -19,7 +19,8 @@ def count_stages(
     """
     layout = WideLayout.of(wide)
     eligible = eligible_summaries(wide, rules)
-    matrices = snapshots(merge_year_ends(eligible.where("city_norm <> ''"), layout.years, "city_norm"))
+    named = eligible.where("city_norm <> ''")
+    matrices = snapshots(merge_year_ends(named, layout.years, "city_norm"))
     stages = ["raw", "eligible", "panel", *[f"matrix_{years}y" for years in HORIZONS], "education"]
     per_row = f"map('eligible', 1, 'panel', {len(layout.month_labels)})"
     contributions = (

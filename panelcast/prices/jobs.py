@@ -27,11 +27,18 @@ _LINES_PER_CHUNK = 250_000
 
 
 def filter_prices(
-    spark: SparkSession, input_path: str, output_path: str, rules: EligibilityRules = DEFAULT_RULES
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    rules: EligibilityRules = DEFAULT_RULES,
+    one_line_records: bool = False,
 ) -> int:
-    """Write the eligible rows of a wide table as CSV with all source columns; count them."""
+    """Write the eligible rows of a wide table as CSV with all source columns; count them.
+
+    The input is Parquet or CSV. With `one_line_records`, a large CSV file is read in parallel.
+    """
     files.require_apart(spark, output_path, input_path)
-    wide = read_wide(spark, input_path)
+    wide = read_wide(spark, input_path, one_line_records=one_line_records)
     if WideLayout.of(wide).metro is None:
         logger.warning("%s has no metro column, so both metro rules are skipped", input_path)
     return store_eligible(eligible_cities(wide, rules), output_path)
@@ -77,7 +84,8 @@ def store_filtered_exports(
     chunk = F.floor(F.col("line_no") / lines_per_chunk).alias("chunk")
     body = kept.select("file_path", chunk, "line_no", "line_text")
     chunks = body.select("file_path", "chunk").distinct()
-    heads = chunks.join(layouts, "file_path").select("file_path", "chunk", "header.*")
+    usable = layouts.where("status = 'ok'").join(chunks, "file_path", "left")
+    heads = usable.select("file_path", F.zeroifnull("chunk"), "header.*")
     folders = ["file_path", "chunk"]
     ordered = body.union(heads).repartition(*folders).sortWithinPartitions(*folders, "line_no")
     write_lines(ordered.drop("line_no"), output_path, folders)
@@ -175,9 +183,11 @@ def read_sorted_csv(
     """Read exported matrices back, with each row's place in its folder as `export_no`."""
 
     def read(horizon: int) -> DataFrame:
-        label = f"{LABEL}_{horizon}y"
-        scan = read_csv(spark, matrix_path(export_dir, horizon), f"{_MATRIX_FIELDS}, {label} double")
-        rows = scan.select(F.lit(horizon).alias("horizon"), "*")
-        return number_in_file_order(rows, "export_no").withColumnRenamed(label, LABEL)
+        path, label = matrix_path(export_dir, horizon), f"{LABEL}_{horizon}y"
+        scan = read_csv(spark, path, f"{_MATRIX_FIELDS}, {label} double", one_line_records=True)
+        folder = F.regexp_replace("_metadata.file_path", r"[^/]*\z", "")
+        numbered = number_in_file_order(scan.withColumn("folder", folder), "export_no", ["folder"])
+        rows = numbered.drop("folder").withColumnRenamed(label, LABEL)
+        return rows.withColumn("horizon", F.lit(horizon))
 
     return reduce(DataFrame.union, map(read, horizons))

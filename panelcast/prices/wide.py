@@ -142,23 +142,29 @@ def split_months(by_year: DataFrame) -> DataFrame:
 
 
 def read_wide(
-    spark: SparkSession, path: str, schema: StructType | None = None, verbatim: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    verbatim: bool = False,
+    one_line_records: bool = False,
 ) -> DataFrame:
     """Read a wide table from Parquet or CSV, with its months as numbers.
 
     In CSV, junk prices become null, and so do missing-value tokens unless the text is wanted
-    `verbatim`. A `schema` makes reading trusted files faster. A table without `row_no` gets one,
-    since later rows win over earlier ones.
+    `verbatim`. `schema` and `one_line_records` speed up `read_csv`. A table without `row_no` gets
+    one, since later rows win over earlier ones.
     """
     files.require_input(spark, path, "the price table")
-    if files.file_size(spark, path) is None:
-        is_csv = files.count_entries(spark, path, "*.{csv,csv.gz}") > 0
-    else:
-        is_csv = path.endswith((".csv", ".csv.gz"))
-    wide = read_csv(spark, path, schema) if is_csv else HOME_VALUES.read(spark, path)
-    if "row_no" not in wide.columns:
-        wide = number_in_file_order(wide, "row_no")
-    return _convert_text(wide, verbatim) if is_csv else wide
+    some_file = files.first_data_file(spark, path)
+    if some_file is None:
+        raise FileNotFoundError(f"The price table at {path} has no files")
+    if some_file.endswith(".parquet"):
+        return _numbered(HOME_VALUES.read(spark, path))
+    return _convert_text(_numbered(read_csv(spark, path, schema, one_line_records)), verbatim)
+
+
+def _numbered(scan: DataFrame) -> DataFrame:
+    return scan if "row_no" in scan.columns else number_in_file_order(scan, "row_no")
 
 
 def _convert_text(wide: DataFrame, verbatim: bool) -> DataFrame:

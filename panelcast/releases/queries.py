@@ -1,6 +1,6 @@
 """Named release queries over a folder of tables. Their stores are kept in scratch space."""
 
-import datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,7 @@ from panelcast.sources.scratch import new_folder
 from panelcast.sources.tables import HOME_VALUES, PRICE_UPDATES
 
 # The half-yearly dates for which features are restated.
-REPORTING_DATES = (datetime.date(2025, 10, 1), datetime.date(2026, 4, 1), datetime.date(2026, 10, 1))
+REPORTING_DATES = (date(2025, 10, 1), date(2026, 4, 1), date(2026, 10, 1))
 
 
 def merge_price_updates(spark: SparkSession, data_dir: str) -> DataFrame:

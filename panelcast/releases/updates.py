@@ -5,6 +5,7 @@ rule looks only at the rows themselves, so arrival order, batching and repeats n
 """
 
 import datetime
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -52,7 +53,7 @@ def base_years(wide: DataFrame) -> DataFrame:
 
 
 def patch_years(base: DataFrame, winners: DataFrame) -> DataFrame:
-    """Apply winning changes to `base_years`, adding the regions and years that are new."""
+    """Apply winning changes to `base_years`. New years are added; withdrawn prices become NaN."""
     return _apply_patch(base.join(_patches(winners), _REGION_YEAR, "full"))
 
 
@@ -106,17 +107,14 @@ def features_known_on(
 
 
 def _patches(winners: DataFrame, *more_keys: str) -> DataFrame:
-    """Per region and year, the `patch` that maps changed months to their new price or null."""
-    label = F.col("month_label")
-    patch = F.map_from_entries(F.collect_list(F.struct(label_month(label), "zhvi")))
+    """Per region and year, the `patch` that maps changed months to a price, NaN if withdrawn."""
+    label, price = F.col("month_label"), F.coalesce("zhvi", F.lit(math.nan))
+    patch = F.map_from_entries(F.collect_list(F.struct(label_month(label), price)))
     year = label_year(label).alias("year")
     return winners.groupBy("region_id", year, *more_keys).agg(patch.alias("patch"))
 
 
 def _apply_patch(years: DataFrame) -> DataFrame:
-    months = ", ".join(
-        f"if(map_contains_key(patch, {month}), patch[{month}], prices[{month - 1}])"
-        for month in range(1, 13)
-    )
+    months = ", ".join(f"coalesce(patch[{month}], prices[{month - 1}])" for month in range(1, 13))
     patched = F.expr(f"if(patch IS NULL, prices, array({months}))")
     return years.withColumn("prices", patched).drop("patch")

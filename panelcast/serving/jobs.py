@@ -79,7 +79,8 @@ def rank(
     length: int = rankings.RANKING_LENGTH,
 ) -> DataFrame:
     """The `length` best forecasts for each of the years and horizons."""
-    return rankings.top_predicted(read_scored(spark, matrix_dir, model_path, years, horizons), length)
+    scored = read_scored(spark, matrix_dir, model_path, years, horizons)
+    return rankings.top_predicted(scored, length)
 
 
 def map_markers(

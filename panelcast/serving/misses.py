@@ -27,7 +27,8 @@ def explain_misses(
         .groupBy("city_norm", "snapshot_year", "horizon")
         .agg(F.count("*").alias("requests"))
     )
-    priced = city_year_ends(wide, rules).groupBy("city_norm").agg(F.collect_list("year").alias("years"))
+    annual = city_year_ends(wide, rules)
+    priced = annual.groupBy("city_norm").agg(F.collect_list("year").alias("years"))
     reason = (
         F.when(F.col("years").isNull(), "not_eligible")
         .when(F.expr("NOT array_contains(years, snapshot_year)"), "no_price")

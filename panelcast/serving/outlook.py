@@ -17,7 +17,10 @@ from panelcast.prices.snapshots import (
 
 
 def forecast_latest(
-    annual: DataFrame, model: GrowthModel, horizons: Sequence[int] = HORIZONS, key: str = "city_norm"
+    annual: DataFrame,
+    model: GrowthModel,
+    horizons: Sequence[int] = HORIZONS,
+    key: str = "city_norm",
 ) -> DataFrame:
     """Forecast each key from its own latest year, with the price that the forecast leads to."""
     latest = latest_snapshots(annual, [key]).select(
@@ -35,7 +38,7 @@ def roll_forward(
     A city stays one row that gains a price per step, so the steps need no shuffle.
     """
     by_year = F.map_from_entries(F.collect_list(F.struct("year", "price_level")))
-    recent = [f"try_element_at(by_year, last_year - {ago})" for ago in range(MOMENTUM_YEARS, -1, -1)]
+    recent = [f"by_year[last_year - {ago}]" for ago in range(MOMENTUM_YEARS, -1, -1)]
     prices = [f"price_{place}" for place in range(len(recent))]
     paths = (
         annual.groupBy("city_norm")

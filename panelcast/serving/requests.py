@@ -26,14 +26,15 @@ def predict_requests(requests: DataFrame) -> DataFrame:
 def answer_predictions(requests: DataFrame, scored: DataFrame) -> DataFrame:
     """Answer each distinct 'predict' request, with the features as the model saw them."""
     asked, fault = predict_requests(requests), F.col("fault")
-    forecasts = scored.fillna(0.0, list(FEATURES)).select(*_SNAPSHOT, "predicted_cagr", *FEATURES)
+    answer = ["predicted_cagr", *FEATURES]
+    forecasts = scored.fillna(0.0, list(FEATURES)).select(*_SNAPSHOT, *answer)
     answered = salted_lookup(asked, forecasts, _SNAPSHOT, ["request_id"])
     return answered.select(
         "request_id",
         "received_at",
         *_SNAPSHOT,
         F.coalesce(fault, _found("predicted_cagr")).alias("status"),
-        *[F.when(fault.isNull(), F.col(name)).alias(name) for name in ("predicted_cagr", *FEATURES)],
+        *[F.when(fault.isNull(), F.col(name)).alias(name) for name in answer],
     )
 
 

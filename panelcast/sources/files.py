@@ -1,5 +1,8 @@
 """Small file operations on any file system that Spark can reach. Nothing here deletes."""
 
+from collections.abc import Iterator
+from datetime import UTC, datetime
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -24,11 +27,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The size of a file in bytes, or None for a folder."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a single file rather than a folder."""
     system, location = locate(spark, path)
-    status = system.getFileStatus(location)
-    return status.getLen() if status.isFile() else None
+    return system.isFile(location)
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
@@ -40,18 +42,29 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 
 def count_entries(spark: SparkSession, folder: str, pattern: str) -> int:
-    """How many entries directly in a folder match a glob pattern."""
+    """How many entries directly in a folder match a glob pattern; 0 if it is missing."""
     system, location = locate(spark, folder)
+    if not system.exists(location):
+        return 0
     matcher = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
     return len(system.listStatus(location, matcher))
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly in a folder; none if the folder is missing."""
-    system, location = locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly in a folder, last first and fetched on demand; none if it is missing."""
+    system, everything = locate(spark, join_path(folder, "*"))
+    entries = system.globStatus(everything) or []
+    return (entries[place].getPath().getName() for place in reversed(range(len(entries))))
+
+
+def first_data_file(spark: SparkSession, path: str) -> str | None:
+    """The name of some file at or below a path that isn't a marker, which tells the format."""
+    system, location = locate(spark, path)
+    if system.isFile(location):
+        return location.getName()
+    visible = (name for name in names_descending(spark, path) if not name.startswith(("_", ".")))
+    found = (first_data_file(spark, join_path(path, name)) for name in visible)
+    return next(filter(None, found), None)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -85,26 +98,36 @@ def require_input(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"Cannot use {what} at {path}: it is only half written")
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse an output path that holds anything other than the earlier output of a job."""
-    if not exists(spark, path):
+def make_room(spark: SparkSession, path: str) -> None:
+    """Free an output path by moving the earlier output to a `_replaced` folder beside it.
+
+    A path that holds anything other than the output of a job is refused, and left alone.
+    """
+    system, location = locate(spark, path)
+    entries = count_entries(spark, path, "*")
+    if not entries:
         return
-    is_folder = file_size(spark, path) is None
-    if not is_folder or count_entries(spark, path, "*") > count_entries(
-        spark, path, _WRITTEN_BY_SPARK
-    ):
+    if system.isFile(location) or entries > count_entries(spark, path, _WRITTEN_BY_SPARK):
         raise FileExistsError(f"Will not replace {path}: it holds files that no job wrote")
+    earlier = system.makeQualified(location)
+    name = f"{earlier.getName()}-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+    _, kept = locate(spark, join_path(earlier.getParent().toString(), "_replaced", name))
+    if not (system.mkdirs(kept.getParent()) and system.rename(earlier, kept)):
+        raise OSError(f"Cannot move the earlier output at {path} to {kept.toString()}")
 
 
 def require_apart(spark: SparkSession, output_path: str, *input_paths: str) -> None:
     """Refuse an output path that is, contains or lies in one of the inputs."""
-    output = _qualified_folder(spark, output_path)
     for input_path in input_paths:
-        source = _qualified_folder(spark, input_path)
-        if source.startswith(output) or output.startswith(source):
+        if lies_in(spark, input_path, output_path) or lies_in(spark, output_path, input_path):
             raise ValueError(f"The output {output_path} overlaps the input {input_path}")
 
 
+def lies_in(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether a path is the folder or somewhere below it."""
+    return _qualified_folder(spark, path).startswith(_qualified_folder(spark, folder))
+
+
 def _qualified_folder(spark: SparkSession, path: str) -> str:
     system, location = locate(spark, path)
     return system.makeQualified(location).toString().rstrip("/") + "/"

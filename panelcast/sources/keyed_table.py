@@ -19,7 +19,7 @@ from panelcast.sources import files
 
 _PART_NO = "_part_no"
 _MARKERS = "_applied"
-_COMPACTED = "+compacted"
+_COMPACTED = "=compacted"
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,8 @@ class KeyedTable:
     """One row per key: that with the highest `version`, and then that applied last.
 
     A row for which the SQL condition `live` isn't true deletes its key. It stays stored, so that
-    an older version which arrives late can't bring the key back.
+    an older version which arrives late can't bring the key back. Without keys, rows are only
+    ever appended.
     """
 
     spark: SparkSession
@@ -39,12 +40,12 @@ class KeyedTable:
 
     def has(self, delivery: str) -> bool:
         """Whether the delivery of this name has been applied."""
-        return quote(delivery, safe="") in {_label(part) for part in self._parts()}
+        return files.count_entries(self.spark, self._markers, f"*+{_label(delivery)}") > 0
 
     def apply(self, delivery: str, rows: DataFrame) -> None:
         """Upsert rows with distinct keys, unless this delivery has been applied before."""
         if not self.has(delivery):
-            self._add_part(quote(delivery, safe=""), rows)
+            self._add_part(_label(delivery), rows)
 
     def read(self) -> DataFrame:
         """The table as it stands."""
@@ -58,39 +59,47 @@ class KeyedTable:
         if len(self._parts_in_use()) > beyond_parts:
             self._add_part(_COMPACTED, self._latest())
 
+    def unused_folders(self) -> list[str]:
+        """Folded and half-written parts, which their owner may delete while no job runs."""
+        needed = {_MARKERS, *self._parts_in_use()}
+        names = files.names_descending(self.spark, self.path)
+        return [files.join_path(self.path, name) for name in names if name not in needed]
+
     def _latest(self) -> DataFrame:
-        parts = [files.join_path(self.path, _folder(part)) for part in self._parts_in_use()]
+        parts = [files.join_path(self.path, part) for part in self._parts_in_use()]
         schema = f"{self.schema}, {_PART_NO} int"
         if not parts:
             fields = StructType.fromDDL(self.schema)
             blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
             return self.spark.range(0).select(*blanks).limit(0)
         rows = self.spark.read.schema(schema).parquet(*parts)
-        if len(parts) > 1:
+        if self.keys and len(parts) > 1:
             rows = latest_per_key(rows, self.keys, [*self.version, _PART_NO])
         return rows.drop(_PART_NO)
 
     def _add_part(self, label: str, rows: DataFrame) -> None:
-        part_no = len(self._parts()) + 1
+        part_no = files.count_entries(self.spark, self._markers, "*") + 1
         folder = f"{part_no:09d}-{uuid.uuid4().hex}"
         columns = StructType.fromDDL(self.schema).names
         rows.select(*columns, F.lit(part_no).alias(_PART_NO)).write.parquet(
             files.join_path(self.path, folder)
         )
-        files.write_text(self.spark, files.join_path(self.path, _MARKERS, f"{folder}.{label}"), "")
-
-    def _parts(self) -> list[str]:
-        return files.list_names(self.spark, files.join_path(self.path, _MARKERS))
+        files.write_text(self.spark, files.join_path(self._markers, f"{folder}+{label}"), "")
 
     def _parts_in_use(self) -> list[str]:
-        parts = self._parts()
-        compacted = [place for place, part in enumerate(parts) if _label(part) == _COMPACTED]
-        return parts[max(compacted, default=0) :]
-
-
-def _folder(marker: str) -> str:
-    return marker.partition(".")[0]
-
-
-def _label(marker: str) -> str:
-    return marker.partition(".")[2]
+        """The folders of the finished parts, back to the last one that folded all before it."""
+        parts = []
+        for marker in files.names_descending(self.spark, self._markers):
+            folder, label = marker.split("+")
+            parts.append(folder)
+            if label == _COMPACTED:
+                break
+        return parts
+
+    @property
+    def _markers(self) -> str:
+        return files.join_path(self.path, _MARKERS)
+
+
+def _label(delivery: str) -> str:
+    return quote(delivery, safe="")

@@ -1,4 +1,7 @@
-"""Writers for job output. Each creates missing folders and replaces the job's earlier output."""
+"""Writers for job output. Each creates missing folders and replaces the job's earlier output.
+
+The earlier output is moved aside rather than deleted, so a wrong path never costs data.
+"""
 
 from collections.abc import Sequence
 
@@ -27,8 +30,8 @@ def write_lines(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> int:
 def _replace(
     rows: DataFrame, path: str, file_format: str, folders: Sequence[str] = (), **options: str
 ) -> int:
-    files.require_replaceable(rows.sparkSession, path)
+    files.make_room(rows.sparkSession, path)
     written = Observation()
     counted = rows.observe(written, F.count(F.lit(1)).alias("rows"))
-    counted.write.save(path, file_format, "overwrite", list(folders) or None, **options)
+    counted.write.save(path, file_format, "append", list(folders) or None, **options)
     return written.get["rows"]

@@ -16,11 +16,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on a single machine may leave that setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and context.master.split("[")[0] != "local":
+    configured, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if not (in_use and files.lies_in(spark, in_use, configured)):
+            context.setCheckpointDir(configured)
+    elif not in_use:
+        if context.master.split("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="panelcast-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="panelcast-"))
     return context.getCheckpointDir()
 
 

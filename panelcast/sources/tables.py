@@ -38,7 +38,7 @@ class Table:
         reader = spark.readStream.schema(self.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if files.file_size(spark, path) is not None:
+        if files.is_file(spark, path):
             # A file source takes folders and patterns only, so name the file by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
         # By default the source would skip files dated a week before the newest one.

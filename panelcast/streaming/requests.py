@@ -18,7 +18,7 @@ def answer_table(spark: SparkSession, store_path: str) -> KeyedTable:
         join_path(store_path, "answers"),
         "request_id bigint, received_at timestamp, city_norm string, snapshot_year int,"
         " horizon int, status string, predicted_cagr double",
-        ["request_id"],
+        keys=(),
     )
 
 

@@ -254,7 +254,7 @@ def _requests() -> list[tuple]:
 
 def _batches() -> list[tuple]:
     payloads = [
-        '{"cities": ["alder", "Nowhere", "\\u0041lder", null, 7, ["Alder"], {}, true], "year": 2015}',
+        '{"cities": ["alder", "Oz", "\\u0041lder", null, 7, ["Alder"], {}, true], "year": 2015}',
         ' {"h": 10, "cities": ["NA"], "year": 2010, "client": {"year": "x", "h": 7}} ',
         '{"cities": [], "year": 2015}',
         '{"year": 2015}',

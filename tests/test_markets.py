@@ -76,7 +76,7 @@ def test_cities_lie_nearest_to_their_own_segment(spark, data_dir):
     found = queries.city_growth_segments(spark, data_dir).toPandas().set_index("city_norm")
     features = defined_result("yearly_features", data_dir).to_pandas()
     last = features.snapshot_year.max()
-    momentum = features.pivot(index="city_norm", columns="snapshot_year", values="price_momentum_3y")
+    momentum = features.set_index(["city_norm", "snapshot_year"]).price_momentum_3y.unstack()
     expected = momentum[[last - 9, last - 6, last - 3, last]].dropna()
     paths = found.drop(columns="segment").sort_index()
     assert list(paths.index) == list(expected.index)

@@ -114,7 +114,8 @@ def test_saving_changes_no_prediction_and_test_rows_change_no_model(planted, tmp
 
     scored = score(planted)
     assert len(scored) == 450 and all(row[2] == row[3] for row in scored)
-    assert score(planted.withColumn("y_cagr", F.expr("if(snapshot_year > 2006, 9, y_cagr)"))) == scored
+    other_test_labels = F.expr("if(snapshot_year > 2006, 9, y_cagr)")
+    assert score(planted.withColumn("y_cagr", other_test_labels)) == scored
 
 
 def test_a_telling_feature_wins_the_comparison(planted):
@@ -138,7 +139,8 @@ def test_tuning_measures_short_models_as_if_fitted_alone(planted):
     best = min(trials, key=lambda trial: trial.validation_rmse)
     assert [trial for trial in trials if trial.chosen] == [best] and best.max_depth == 4
 
-    early, late = split.where("snapshot_year < 2004"), split.where("snapshot_year IN (2004, 2005, 2006)")
+    early = split.where("snapshot_year < 2004")
+    late = split.where("snapshot_year BETWEEN 2004 AND 2006")
     alone = holdout_errors(fit_trees(early, settings=replace(FEW_TREES, trees=2)), early, late)
     short = next(trial for trial in trials if (trial.max_depth, trial.trees) == (4, 2))
     assert (short.fit_rows, short.validation_rmse) == (600, pytest.approx(alone.rmse))

@@ -47,7 +47,8 @@ def test_group_stats_equal_a_window_but_spread_the_hot_key(lopsided, shuffled_jo
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_lookup_equals_a_join_but_spreads_the_hot_key(spark, lopsided, shuffled_joins, how):
-    table = frame(spark, "key string, label int", [("hot", 1), ("key 3", 2), ("key 3", 3), (None, 4)])
+    labels = [("hot", 1), ("key 3", 2), ("key 3", 3), (None, 4)]
+    table = frame(spark, "key string, label int", labels)
     salted = salted_lookup(lopsided, table, ["key"], ["id"], how)
     assert rows_of(salted) == rows_of(lopsided.join(table, "key", how))
     assert fullest_partition(salted) < 200
@@ -134,10 +135,16 @@ def test_no_close_pair_is_missed(spark, max_edits, max_partners):
 def scattered_points():
     """Loose and dense clouds, also around a pole and across the date line."""
     chance = random.Random(9)
-    clouds = [(30, -97, 0.5), (30.1, -97.1, 0.01), (0, 180, 0.3), (89.7, 0, 0.25), (-45, 10, 2)]
+    clouds = [
+        (30, -97, 0.5, 0.5),
+        (30.1, -97.1, 0.01, 0.01),
+        (0, 180, 0.3, 0.3),
+        (89.7, 0, 0.25, 175),
+        (-45, 10, 2, 2),
+    ]
     return [
-        (lat + chance.uniform(-size, size), lon + chance.uniform(-size, size) * (700 if lat > 80 else 1))
-        for lat, lon, size in clouds
+        (lat + chance.uniform(-height, height), lon + chance.uniform(-width, width))
+        for lat, lon, height, width in clouds
         for _ in range(60)
     ]
 
@@ -149,7 +156,8 @@ def great_circle_km(points):
 
 
 def sites_of(spark, points):
-    rows = frame(spark, "id bigint, lat double, lon double", [(no, *p) for no, p in enumerate(points)])
+    numbered = [(no, *point) for no, point in enumerate(points)]
+    rows = frame(spark, "id bigint, lat double, lon double", numbered)
     return rows.select("id", F.lit(1).alias("one"), site().alias("site"))
 
 
@@ -175,3 +183,9 @@ def test_clusters_follow_chains_of_any_length(spark, max_compared):
     clustered = with_clusters(sites_of(spark, points), 15, "id", max_compared)
     smallest = F.min("id").over(Window.partitionBy("cluster"))
     assert rows_of(clustered.select("id", smallest)) == list(enumerate(labels))
+
+
+def test_points_off_the_globe_stay_alone(spark):
+    points = [(math.nan, 0.0), (math.nan, 0.0), (90.0, math.inf), (90.0, 0.0), (90.0, 50.0)]
+    sizes = with_clusters(sites_of(spark, points), 15, "id").groupBy("cluster").count()
+    assert rows_of(sizes, "count") == [(1,), (1,), (1,), (2,)]

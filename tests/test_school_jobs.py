@@ -68,7 +68,8 @@ def test_unusable_records_are_quarantined_as_written(spark, drop_folder, tmp_pat
 @pytest.mark.parametrize("order", [("first", "fix", "first"), ("fix", "first", "fix")])
 def test_a_correction_moves_a_school_and_empties_its_city(spark, tmp_path, order):
     def result(no, school, city, year):
-        return (no, school, "campus", city, 2020, "10", "50", "30", datetime(year, 1, 1, tzinfo=UTC))
+        loaded_at = datetime(year, 1, 1, tzinfo=UTC)
+        return (no, school, "campus", city, 2020, "10", "50", "30", loaded_at)
 
     deliveries = {
         "first": [result(1, 7, "Wrong", 2020), result(2, None, "Right", 2020)],
@@ -76,7 +77,8 @@ def test_a_correction_moves_a_school_and_empties_its_city(spark, tmp_path, order
     }
     store = str(tmp_path / "store")
     for place, name in enumerate(order):
-        path = save(arrow_table(SCHOOL_RESULTS.schema, deliveries[name]), tmp_path / f"{place}.parquet")
+        results = arrow_table(SCHOOL_RESULTS.schema, deliveries[name])
+        path = save(results, tmp_path / f"{place}.parquet")
         jobs.upsert_results(spark, path, store, f"{name}-{place}")
     assert rows_of(SchoolStore(spark, store).index.read()) == [("RIGHT", 2020, 40, 50, 30, 30, 3)]
     assert rows_of(SchoolStore(spark, store).results.read(), "result_id") == [(2,), (3,), (4,)]

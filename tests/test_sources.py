@@ -1,5 +1,6 @@
 """Reading files in order, replacing output safely, and tables that take deliveries."""
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from panelcast.sources import files, scratch
-from panelcast.sources.csv_files import read_lines
+from panelcast.sources.csv_files import read_csv, read_lines
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.outputs import write_csv, write_parquet
 from tests.builders import frame
@@ -41,7 +42,8 @@ def test_earlier_output_is_replaced_but_other_files_are_not(spark, tmp_path):
     output = tmp_path / "new" / "folder"
     assert write_csv(spark.range(9), str(output)) == 9
     assert write_parquet(spark.range(0), str(output)) == 0
-    assert not list(output.glob("*.csv"))
+    assert not list(output.rglob("*.csv"))
+    assert list(tmp_path.glob("new/_replaced/folder-*/*.csv"))
     (output / "notes.txt").write_text("mine")
     for path in (output, output / "notes.txt", tmp_path):
         with pytest.raises(FileExistsError):
@@ -49,6 +51,16 @@ def test_earlier_output_is_replaced_but_other_files_are_not(spark, tmp_path):
     assert (output / "notes.txt").read_text() == "mine"
 
 
+def test_any_text_survives_the_way_through_csv(spark, tmp_path):
+    # Deliberately corrupted text, made up for this test.
+    chance = random.Random(6)
+    letters = 'a,"\\ \t\n\r#\0\x1a\x85\N{LINE SEPARATOR}\N{HOUSE BUILDING}'
+    texts = ["".join(chance.choices(letters, k=chance.randint(1, 5))) for _ in range(4000)]
+    rows = frame(spark, "first string, last string", zip(texts, reversed(texts)))
+    write_csv(rows, str(tmp_path))
+    assert rows_of(read_csv(spark, str(tmp_path))) == rows_of(rows)
+
+
 def test_output_must_not_overlap_input(spark):
     files.require_apart(spark, "/data/prices-out", "/data/prices")
     for output in ("/data", "file:/data/prices/", "/data/prices/out"):
@@ -62,6 +74,12 @@ def test_half_written_input_is_refused(spark, tmp_path):
         files.require_input(spark, str(tmp_path), "the panel")
 
 
+def test_scratch_space_lies_in_the_configured_folder(spark):
+    assert files.lies_in(
+        spark, scratch.new_folder(spark, "trial"), spark.conf.get(scratch.CHECKPOINT_SETTING)
+    )
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -82,6 +100,7 @@ def test_the_highest_version_wins_and_deletions_last(spark, table):
     table.apply("second/try.1", frame(spark, PRICES, [("d", 9, 90)]))
     assert rows_of(table.read()) == [("a", 3, 30), ("c", 1, 10)]
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert len(table.unused_folders()) == 2
 
 
 def test_a_stopped_delivery_leaves_the_table_as_it_was(spark, table):
