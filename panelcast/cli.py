@@ -43,6 +43,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "build-matrices": prices.build_matrices,
     "export-matrices": prices.export_matrices,
     "train": models.train_models,
+    "predict-city": serving.predict_city,
     "predict": serving.predict_cities,
     "predict-batches": serving.predict_batches,
     "answer-rank-log": serving.answer_rank_log,
@@ -55,6 +56,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "upsert-school-results": schools.upsert_results,
     "merge-release": releases.merge_release,
     "refresh-matrices": releases.refresh_matrices,
+    "republish-prices": releases.republish_prices,
     "stream-year-ends": track_year_ends,
     "stream-forecasts": track_forecasts,
     "stream-release-counts": monitor_releases,
@@ -114,7 +116,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
         for parameter in _parameters(job):
             if parameter.default is parameter.empty:
-                command.add_argument(parameter.name)
+                command.add_argument(parameter.name, **_OPTIONS_BY_TYPE[parameter.annotation])
             elif dataclasses.is_dataclass(parameter.default):
                 for field in dataclasses.fields(parameter.default):
                     _add_option(command, field.name, field.type, field.default)

@@ -27,6 +27,7 @@ def export_layouts(lines: DataFrame) -> DataFrame:
         state_column=state_column,
         state_at=position_of(names, state_column),
         metro_at=position_of(names, "Metro"),
+        region_id_at=position_of(names, "RegionID"),
         region_name_at=position_of(names, "RegionName"),
         months=_month_columns(names),
     )
@@ -54,18 +55,38 @@ def layout_report(layouts: DataFrame) -> DataFrame:
 
 def export_observations(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """One row per record and month of the usable files, telling missing cells from junk."""
-    records = _with_fields(file_records(lines, layouts), "region_name")
-    cell = F.col("cell")
-    kind = F.when(F.col("zhvi").isNotNull(), "number").when(is_present(cell), "junk")
+    kind = F.when(F.col("zhvi").isNotNull(), "number").when(is_present(F.col("cell")), "junk")
     return (
-        records.select("file_path", "line_no", "region_name", "fields", F.inline("months"))
-        .withColumn("cell", field_at(F.col("fields"), F.col("month_at")))
-        .withColumn("zhvi", to_number(cell))
+        _month_cells(_with_fields(file_records(lines, layouts), "region_name"))
         .withColumn("cell_kind", kind.otherwise("missing"))
         .select("file_path", "line_no", "month_label", "year", "region_name", "zhvi", "cell_kind")
     )
 
 
+def consolidated_prices(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """One price per `region` and month from overlapping exports, and how far they disagree.
+
+    The export that reaches furthest in time is taken as the newest and wins; within it, the last
+    line does. A region is its RegionID or, lacking that, its name.
+    """
+    dated = layouts.withColumn("last_month", F.array_max("months.month_label"))
+    records = _with_fields(file_records(lines, dated), "region_id", "region_name")
+    named = records.withColumn("region", F.coalesce("region_id", "region_name"))
+    winner = F.max(F.struct("last_month", "file_path", "line_no", "month_at", "zhvi"))
+    return (
+        _month_cells(named.where("region IS NOT NULL"))
+        .where("zhvi IS NOT NULL")
+        .groupBy("region", F.substring("month_label", 1, 7).alias("month_label"))
+        .agg(
+            winner["zhvi"].alias("zhvi"),
+            winner["file_path"].alias("file_path"),
+            F.count("*").alias("times_listed"),
+            F.min("zhvi").alias("lowest"),
+            F.max("zhvi").alias("highest"),
+        )
+    )
+
+
 def eligible_records(
     lines: DataFrame, layouts: DataFrame, rules: EligibilityRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -106,6 +127,12 @@ def _month_columns(names: Column) -> Column:
     )
 
 
+def _month_cells(records: DataFrame) -> DataFrame:
+    cells = records.select("*", F.inline("months"))
+    cells = cells.withColumn("cell", field_at(F.col("fields"), F.col("month_at")))
+    return compute_once(cells, zhvi=to_number(F.col("cell")))
+
+
 def _with_fields(records: DataFrame, *names: str) -> DataFrame:
     texts = {name: field_at(F.col("fields"), F.col(f"{name}_at")) for name in names}
     present = {name: null_if_missing(F.col(name)) for name in names}

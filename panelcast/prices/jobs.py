@@ -185,8 +185,8 @@ def read_sorted_csv(
     def read(horizon: int) -> DataFrame:
         path, label = matrix_path(export_dir, horizon), f"{LABEL}_{horizon}y"
         scan = read_csv(spark, path, f"{_MATRIX_FIELDS}, {label} double", one_line_records=True)
-        folder = F.regexp_replace("_metadata.file_path", r"[^/]*\z", "")
-        numbered = number_in_file_order(scan.withColumn("folder", folder), "export_no", ["folder"])
+        folder = F.regexp_replace("_path", r"[^/]*\z", "")
+        numbered = number_in_file_order(scan, "export_no", folder=folder)
         rows = numbered.drop("folder").withColumnRenamed(label, LABEL)
         return rows.withColumn("horizon", F.lit(horizon))
 

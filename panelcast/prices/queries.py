@@ -130,6 +130,12 @@ def price_file_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.export_observations(lines, exports.export_layouts(lines))
 
 
+def consolidate_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One price per region and month from the overlapping raw files, the newest file winning."""
+    lines = PRICE_LINES.load(spark, data_dir)
+    return exports.consolidated_prices(lines, exports.export_layouts(lines))
+
+
 def filter_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eligible records of each raw price file, also written under that file's header."""
     lines = PRICE_LINES.load(spark, data_dir)

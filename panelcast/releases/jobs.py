@@ -1,14 +1,22 @@
 """Entry points for price releases. Running one again with the same input changes nothing."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.operators.side_by_side import together
 from panelcast.prices.annual import last_prices
 from panelcast.prices.wide import read_wide
+from panelcast.releases.republish import current_wide_table
 from panelcast.releases.stores import BASE, MatrixStore, PriceStore
-from panelcast.releases.updates import base_years, patch_years, valid_changes, winning_changes
+from panelcast.releases.updates import base_years, patch_years, winning_changes
+from panelcast.sources import files
+from panelcast.sources.outputs import write_parquet
 from panelcast.sources.scratch import materialize
 from panelcast.sources.tables import PRICE_UPDATES
 
+logger = logging.getLogger(__name__)
+
 
 def merge_release(
     spark: SparkSession, base_path: str, release_path: str, store_path: str, delivery: str
@@ -29,10 +37,25 @@ def refresh_matrices(
     The first call stores the matrices of the wide base. Regions without updates aren't rebuilt.
     """
     updates = PRICE_UPDATES.read(spark, updates_path)
-    base = materialize(base_years(read_wide(spark, base_path)))
+    base, winners = together(
+        spark,
+        lambda: materialize(base_years(read_wide(spark, base_path))),
+        lambda: materialize(winning_changes(updates)),
+    )
     store = MatrixStore(spark, store_path)
     store.store_base(last_prices(base))
 
-    regions = valid_changes(updates).select("region_id").distinct()
-    patched = patch_years(base.join(regions, "region_id", "left_semi"), winning_changes(updates))
+    regions = winners.select("region_id").distinct()
+    patched = patch_years(base.join(regions, "region_id", "left_semi"), winners)
     return store.refresh(last_prices(patched), regions)
+
+
+def republish_prices(
+    spark: SparkSession, base_path: str, updates_path: str, output_path: str
+) -> int:
+    """Write the wide table as it stands after all updates, for a new run to start from."""
+    files.require_apart(spark, output_path, base_path, updates_path)
+    base, updates = read_wide(spark, base_path), PRICE_UPDATES.read(spark, updates_path)
+    regions = write_parquet(current_wide_table(base, updates), output_path)
+    logger.info("Wrote %d regions to %s", regions, output_path)
+    return regions

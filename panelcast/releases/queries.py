@@ -34,6 +34,13 @@ def refresh_snapshot_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.refresh_matrices(spark, base, feed, new_folder(spark, "region-matrices"))
 
 
+def republish_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored wide table after all releases: one row per region, with the new months."""
+    path = new_folder(spark, "home-values")
+    jobs.republish_prices(spark, HOME_VALUES.path(data_dir), PRICE_UPDATES.path(data_dir), path)
+    return HOME_VALUES.read(spark, path)
+
+
 def price_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every published version of each monthly price, with the time during which it held."""
     return updates.revision_history(PRICE_UPDATES.load(spark, data_dir))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.dates import label_month, label_year, month_label, utc_day
 from panelcast.functions.numbers import finite_or_null
 from panelcast.operators.ordering import OrderedGroups, has_large_group, latest_per_key
+from panelcast.operators.skew import spread
 from panelcast.prices.annual import last_prices
 from panelcast.prices.snapshots import FEATURES, latest_snapshots
 from panelcast.prices.wide import WideLayout, merge_years, pack_series, split_years
@@ -48,7 +49,7 @@ def winning_changes(updates: DataFrame) -> DataFrame:
 
 def base_years(wide: DataFrame) -> DataFrame:
     """The prices that updates apply to: twelve `prices` per region and year of a wide table."""
-    packed = pack_series(wide).select("region_id", "row_no", "prices")
+    packed = pack_series(spread(wide, "row_no")).select("region_id", "row_no", "prices")
     return merge_years(split_years(packed, WideLayout.of(wide).years), "region_id")
 
 
@@ -87,7 +88,7 @@ def features_known_on(
     keys = ["known_on", "region_id"]
     known_on = F.explode(F.array(*[F.lit(day.isoformat()).cast("date") for day in set(dates)]))
     published = (
-        valid_changes(updates)
+        valid_changes(spread(updates, "update_id"))
         .withColumn("known_on", known_on)
         .where(utc_day(F.col("published_at")) < F.col("known_on"))
     )

@@ -10,10 +10,11 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.names import city_key
 from panelcast.models.store import load_model
 from panelcast.places.coordinates import read_coordinates
 from panelcast.prices.jobs import read_matrices
-from panelcast.prices.snapshots import HORIZONS
+from panelcast.prices.snapshots import FEATURES, HORIZONS, LABEL
 from panelcast.serving import maps, rankings, requests
 from panelcast.sources import files
 from panelcast.sources.outputs import write_lines
@@ -46,6 +47,20 @@ def read_scored(
     return model.score(matrices)
 
 
+def predict_city(
+    spark: SparkSession,
+    matrix_dir: str,
+    model_path: str,
+    city: str,
+    year: int,
+    horizon: int = requests.DEFAULT_HORIZON,
+) -> DataFrame:
+    """The forecast for one city and year with the features it used; no row if there is none."""
+    scored = read_scored(spark, matrix_dir, model_path, [year], [horizon])
+    found = scored.withColumn("city", F.lit(city)).where(F.col("city_norm") == city_key("city"))
+    return found.fillna(0.0, list(FEATURES)).drop("city", LABEL)
+
+
 def predict_cities(
     spark: SparkSession, requests_path: str, matrix_dir: str, model_path: str
 ) -> DataFrame:

@@ -63,6 +63,11 @@ def ranking_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.store_json(ranking, new_folder(spark, "rankings"))
 
 
+def ranking_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cities that entered, stayed in and left each ranking since the year before."""
+    return rankings.turnover(rankings.top_predicted(load_scored(spark, data_dir)))
+
+
 def realized_growth_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 cities that really grew fastest after each year."""
     return rankings.top_realized(load_matrices(spark, data_dir))

@@ -39,6 +39,28 @@ def metro_shortlists(scored: DataFrame, length: int = 3) -> DataFrame:
     return best.select(*keys, "rank_no", "city_norm", "predicted_cagr").join(metros, keys)
 
 
+def turnover(ranking: DataFrame) -> DataFrame:
+    """How each list differs from that of the year before: who 'entered', 'stayed' and 'left'.
+
+    A list that changes wholesale every year follows noise, and is costly to act on. Years
+    without a list of the year before are left out.
+    """
+    keys = [*LIST_KEYS, "city_norm"]
+    current = materialize(ranking.select(*keys, "rank_no"))
+    previous = current.withColumn("snapshot_year", F.col("snapshot_year") + 1)
+    one_row_per_list = current.select(*LIST_KEYS).intersect(previous.select(*LIST_KEYS))
+    move = (
+        F.when(F.col("previous_rank_no").isNull(), "entered")
+        .when(F.col("rank_no").isNull(), "left")
+        .otherwise("stayed")
+    )
+    return (
+        current.join(previous.withColumnRenamed("rank_no", "previous_rank_no"), keys, "full")
+        .join(F.broadcast(one_row_per_list), list(LIST_KEYS), "left_semi")
+        .withColumn("move", move)
+    )
+
+
 def as_report(ranking: DataFrame) -> DataFrame:
     """A ranking with its numbers as the text that readers see."""
     return ranking.select(

@@ -4,8 +4,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from panelcast.prices.annual import last_prices
+from panelcast.prices.panel import to_panel
 from panelcast.prices.snapshots import snapshots
 from panelcast.releases import jobs
+from panelcast.releases.queries import republish_price_table
 from panelcast.releases.stores import MatrixStore, PriceStore
 from panelcast.releases.updates import base_years, patch_years, winning_changes
 from panelcast.sources.tables import HOME_VALUES, PRICE_UPDATES
@@ -47,3 +49,19 @@ def test_refreshing_step_by_step_equals_a_rebuild(spark, data_dir, tmp_path):
     before = sorted(store.rglob("*"))
     assert jobs.refresh_matrices(spark, base, str(feed), str(store)).count() == 0
     assert sorted(store.rglob("*")) == before
+
+
+@pytest.mark.parametrize("tables", ["data_dir", "sample_dir"])
+def test_the_republished_table_holds_exactly_the_merged_prices(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    wide = republish_price_table(spark, folder)
+    prices = to_panel(wide).where("zhvi IS NOT NULL").select("region_id", "month_label", "zhvi")
+    merged = defined_result("merge_price_updates", folder).drop_columns("update_id")
+    assert_same_table(prices.toArrow(), merged)
+    assert wide.select("row_no").distinct().count() == wide.count()
+
+
+def test_republished_regions_keep_their_order_and_take_their_newest_name(spark, data_dir):
+    regions = rows_of(republish_price_table(spark, data_dir), "row_no", "region_id", "region_name")
+    assert regions[:3] == [(1, 101, "Alder"), (2, 102, " alder! "), (3, 103, "Renamed")]
+    assert [region_id for _, region_id, _ in regions[-4:]] == [111, 900, 901, 902]

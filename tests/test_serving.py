@@ -28,6 +28,14 @@ def test_ranking_takes_years_horizons_and_length(spark, stored, caplog):
     assert "no rows for 1990" in caplog.text
 
 
+def test_one_city_gets_the_forecast_that_its_ranking_shows(spark, stored):
+    (answer,) = jobs.predict_city(spark, *stored, " große föhre!", 2004).collect()
+    ranked = jobs.rank(spark, *stored, [2004], [5]).where("city_norm = 'GROSSE FHRE'").first()
+    assert answer.predicted_cagr == ranked.predicted_cagr
+    assert (answer.price_momentum_3y, ranked.price_momentum_3y) == (0.0, None)
+    assert jobs.predict_city(spark, *stored, "Nowhere", 2004).count() == 0
+
+
 def test_other_horizons_and_missing_artefacts_are_refused(spark, stored, tmp_path):
     matrices, model = stored
     with pytest.raises(ValueError, match="Horizons"):
