@@ -9,6 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.sources.scratch import materialize
+
+MAX_BROADCAST_SETTING = "spark.panelcast.maxBroadcastBytes"
+_DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _SALT = "_salt"
 _MAX_SALTS = 4096
 _MIN_BYTES_PER_TASK = 256 * 1024
@@ -27,14 +31,19 @@ def spread(scan: DataFrame, *id_columns: str) -> DataFrame:
     """
     if scan.isStreaming:
         return scan
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    cores, size = scan.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(scan)
     tasks = min(cores, size // _MIN_BYTES_PER_TASK)
     if size > cores * _FULL_TASK_BYTES or not 0 < len(scan.inputFiles()) <= tasks // 2:
         return scan
     return scan.repartition(tasks, *id_columns)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is small enough to broadcast. It is computed to measure its size as text."""
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= _broadcast_limit(table.sparkSession)
+
+
 def with_group_stats(
     rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], *aggregates: Column
 ) -> DataFrame:
@@ -56,10 +65,19 @@ def summarize_groups(
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str]
 ) -> DataFrame:
-    """Join rows to what became of their `summarize_groups`; a dropped group drops its rows."""
-    group = F.struct(*keys)
-    salted = rows.withColumns({"_group": group, _SALT: _salt(rows, spread_by)})
-    copies = groups.withColumns({"_group": group, _SALT: F.explode(_SALT)}).drop(*keys)
+    """Join rows to what became of their `summarize_groups`; a dropped group drops its rows.
+
+    Before many rows are shuffled, the groups are measured, and broadcast instead if they fit.
+    """
+    rows_are_many = _estimated_bytes(rows) > _broadcast_limit(rows.sparkSession)
+    rows = rows.withColumn("_group", F.struct(*keys))
+    groups = groups.withColumn("_group", F.struct(*keys)).drop(*keys)
+    if rows_are_many:
+        groups = materialize(groups)
+        if fits_broadcast(groups.drop(_SALT)):
+            return rows.join(F.broadcast(groups.drop(_SALT)), "_group").drop("_group")
+    salted = rows.withColumn(_SALT, _salt(rows, spread_by))
+    copies = groups.withColumn(_SALT, F.explode(_SALT))
     return salted.join(copies, ["_group", _SALT]).drop("_group", _SALT)
 
 
@@ -85,3 +103,11 @@ def salted_lookup(
 def _salt(rows: DataFrame, spread_by: Sequence[Column | str]) -> Column:
     salts = min(_MAX_SALTS, 2 * shuffle_width(rows.sparkSession))
     return F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int")
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_BROADCAST_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES)))

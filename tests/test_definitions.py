@@ -4,6 +4,7 @@ import pytest
 
 from panelcast.catalog import named_queries
 from panelcast.definitions import definitions
+from panelcast.operators.skew import MAX_BROADCAST_SETTING
 from tests.awkward_tables import write_tables
 from tests.comparison import assert_same_table, defined_result
 
@@ -60,6 +61,14 @@ def test_undefined_queries_survive_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).count() == summary_rows.get(name, 0)
 
 
+@pytest.mark.parametrize("limit", ["0", "100000"])
+@pytest.mark.parametrize("name", ["filter_eligible_cities", "filter_price_files"])
+def test_with_groups_measured_before_the_join(spark, sample_dir, configure, name, limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure(MAX_BROADCAST_SETTING, limit)
+    check(spark, name, sample_dir)
+
+
 @pytest.mark.parametrize("name", ORDERED)
 def test_with_groups_cut_into_slices(spark, sample_dir, slice_all_groups, name):
     check(spark, name, sample_dir)

@@ -14,7 +14,7 @@ from panelcast.operators.edit_distance import close_pairs
 from panelcast.operators.ordering import OrderedGroups, as_of_join, has_large_group, top_per_group
 from panelcast.operators.proximity import EARTH_RADIUS_KM, site, within_reach
 from panelcast.operators.side_by_side import attempt_each, run_each
-from panelcast.operators.skew import salted_lookup, with_group_stats
+from panelcast.operators.skew import MAX_BROADCAST_SETTING, salted_lookup, with_group_stats
 from tests.builders import frame
 from tests.comparison import rows_of
 
@@ -38,11 +38,17 @@ def fullest_partition(rows):
     return max(Counter(row[0] for row in rows.select(F.spark_partition_id()).collect()).values())
 
 
-def test_group_stats_equal_a_window_but_spread_the_hot_key(lopsided, shuffled_joins):
+@pytest.mark.parametrize("limit, is_broadcast", [("0", False), ("5000", True), ("9999999", False)])
+def test_group_stats_equal_a_window_but_spread_the_hot_key(
+    lopsided, shuffled_joins, configure, capsys, limit, is_broadcast
+):
+    configure(MAX_BROADCAST_SETTING, limit)
     salted = with_group_stats(lopsided, ["key"], ["id"], F.sum("value").alias("total"))
     windowed = lopsided.withColumn("total", F.sum("value").over(Window.partitionBy("key")))
     assert rows_of(salted) == rows_of(windowed)
     assert fullest_partition(salted) < 200
+    salted.explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
