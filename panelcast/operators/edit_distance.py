@@ -3,12 +3,13 @@
 Short texts meet on what is left after deleting up to `max_edits` characters: two texts within
 that distance always share such a remainder. Long texts have too many remainders. They are cut
 into `max_edits + 1` pieces instead, one of which the edits must have spared, and meet on that.
-Where many long texts share a piece, it is cut out, and they are told apart by what is left.
+Where many long texts share a piece, it is cut out along with their common ends, and they are told
+apart by what is left.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.skew import salted_lookup, with_group_stats
@@ -47,9 +48,10 @@ def close_pairs(
         few = _sides(shared.where(F.col("partners") <= max_partners))
         candidates.append(salted_lookup(*few, ["block"], ["probe"], "inner"))
 
-        texts = shared.where(F.col("partners") > max_partners).drop("partners").distinct()
-        if texts.isEmpty():
+        crowded = shared.where(F.col("partners") > max_partners)
+        if crowded.isEmpty():
             break
+        texts = materialize(_without_common_ends(crowded).distinct())
     pairs = reduce(DataFrame.union, [found.select("probe", "target") for found in candidates])
     measured = pairs.withColumn("distance", F.levenshtein("probe", "target", max_edits))
     return measured.where("distance >= 0").distinct()
@@ -101,3 +103,20 @@ def _without_a_piece(texts: DataFrame, max_edits: int) -> DataFrame:
             "xxhash64(block, size, piece, substr(rest, start, width)) AS block",
         )
     )
+
+
+def _without_common_ends(blocks: DataFrame) -> DataFrame:
+    """Shorten each `rest` at both ends by as much as all targets of its block agree on.
+
+    Taking equally many characters off the same end of two texts never adds to their distance.
+    """
+
+    def agreed_length(text: str) -> Column:
+        first, last = (f"{extreme}(if(is_probe, NULL, {text}))" for extreme in ("min", "max"))
+        agrees = f"n -> left({first}, n) = left({last}, n)"
+        return F.expr(f"array_max(filter(sequence(0, length({first})), {agrees}))")
+
+    head, tail = agreed_length("rest").alias("head"), agreed_length("reverse(rest)").alias("tail")
+    return with_group_stats(blocks, ["block"], ["text"], head, tail).selectExpr(
+        "is_probe", "text", "substr(rest, head + 1, length(rest) - head - tail) AS rest", "block"
+    )

@@ -22,7 +22,7 @@ from panelcast.sources.scratch import materialize
 def summarize_rows(wide: DataFrame) -> DataFrame:
     """Replace each row's months by `months_present` and one `year_ends` entry per year.
 
-    This shrinks the table about twelvefold before anything is shuffled.
+    This leaves one price in twelve before anything is shuffled.
     """
     years = WideLayout.of(wide).years
     year_ends = F.expr(

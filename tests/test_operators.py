@@ -130,6 +130,8 @@ def test_no_close_pair_is_missed(spark, max_edits, max_partners):
     sizes = [1, 2, 3, 5, 8, 22, 23, 24, 25, 26, 27, 40] * 8
     targets = {"".join(chance.choices("ABC", k=size)) for size in sizes}
     targets |= {text[:4] + " CONSOLIDATED INDEPENDENT SCHOOL DISTRICT" for text in targets}
+    filler = " AND THE PARISHES OF THE VALLEY OF "
+    targets |= {f"{filler}{text[:2]}{filler}{text[2:3]}{filler}" for text in targets}
     probes = {mistype(chance, text, edits) for text in sorted(targets) for edits in range(4)}
     left = frame(spark, "probe string", [(text,) for text in probes])
     right = frame(spark, "target string", [(text,) for text in targets])
