@@ -74,7 +74,8 @@ def fit_trees(
         maxIter=settings.trees,
         maxDepth=settings.max_depth,
         maxBins=settings.bins + 1,
-        stepSize=settings.learning_rate,
+        # MLlib fits each tree to twice the residual, which would double the rate.
+        stepSize=settings.learning_rate / 2,
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(float(settings.feature_share)),
         seed=settings.seed,

@@ -83,6 +83,15 @@ def test_trees_find_a_planted_signal_however_the_rows_are_partitioned(planted):
     assert rows_of(predict(refitted, test)) == rows_of(predict(model, test))
 
 
+def test_each_tree_corrects_the_error_by_the_learning_rate(spark):
+    # The first stump can follow only the price, which leaves the second the momentum's 0.01.
+    rows = [(5, "A", 2000, price, past, price + past) for price in (1, 2) for past in (-0.01, 0.01)]
+    matrix = frame(spark, MATRIX, rows)
+    model = fit_trees(matrix, settings=BoostingSettings(trees=2, max_depth=1, row_share=1.0))
+    for *_, price, past, _, predicted in rows_of(predict(model, matrix)):
+        assert predicted == pytest.approx(price + 0.05 * past, abs=1e-9)
+
+
 def test_a_single_odd_row_can_be_learned(spark):
     row = frame(spark, MATRIX, [(5, "A", 2000, 5e-324, 0.0, 0.25)])
     unseen = frame(spark, MATRIX, [(5, "B", 2001, -999.0, None, None)])
