@@ -4,17 +4,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelcast.functions.numbers import root_mean_square
 from panelcast.models.accuracy import error
-from panelcast.models.leaves import MAX_LOCAL_LEAVES, LeafGrid, collect_leaves
+from panelcast.models.leaves import MAX_GRID_CELLS, LeafGrid, leaf_share, local_grids
 from panelcast.models.split import IS_TEST, IS_TRAIN
 from panelcast.models.store import GrowthModel
+from panelcast.operators.skew import salted_lookup
 from panelcast.prices.snapshots import FEATURES, LABEL
 
-_PARTIAL_SUMS = "horizon bigint, tree_no bigint, rows bigint, squared double, absolute double"
+_PARTIAL_SUMS = pa.schema(
+    {
+        "horizon": pa.int32(),
+        "tree_no": pa.int32(),
+        "rows": pa.int64(),
+        "squared": pa.float64(),
+        "absolute": pa.float64(),
+    }
+)
 
 
 def feature_reliance(split: DataFrame, model: GrowthModel) -> DataFrame:
@@ -43,19 +53,25 @@ def feature_reliance(split: DataFrame, model: GrowthModel) -> DataFrame:
     )
 
 
-def error_by_tree_count(split: DataFrame, leaves: DataFrame) -> DataFrame:
-    """The test error of a leaf table after each of its trees.
+def error_by_tree_count(
+    split: DataFrame, leaves: DataFrame, max_cells: int = MAX_GRID_CELLS
+) -> DataFrame:
+    """The test error of a leaf table after each of its trees."""
+    test = split.where(IS_TEST)
+    grids = local_grids(leaves, ["horizon", "tree_no"], max_cells)
+    partial = _errors_from_grids(test, grids) if grids else _errors_from_join(test, leaves)
+    return partial.groupBy("horizon", "tree_no").agg(
+        F.sqrt(F.sum("squared") / F.sum("rows")).alias("rmse"),
+        (F.sum("absolute") / F.sum("rows")).alias("mae"),
+    )
+
 
-    Every Arrow batch of rows walks through the trees once and leaves one partial sum per tree,
-    so the rows are neither multiplied by the trees nor shuffled.
-    """
-    local = collect_leaves(leaves)
-    if local is None:
-        raise ValueError(f"Cannot trace a model of more than {MAX_LOCAL_LEAVES} leaves")
+def _errors_from_grids(test: DataFrame, grids: dict[tuple[int, ...], LeafGrid]) -> DataFrame:
+    """Walk each Arrow batch through the trees, so rows are neither multiplied nor shuffled."""
     by_horizon: dict[int, dict[int, dict[str, np.ndarray]]] = {}
-    for (horizon, tree_no), tree in local.groupby(["horizon", "tree_no"]):
-        by_horizon.setdefault(int(horizon), {})[int(tree_no)] = vars(LeafGrid.of(tree))
-    shared = split.sparkSession.sparkContext.broadcast(by_horizon)
+    for (horizon, tree_no), grid in sorted(grids.items()):
+        by_horizon.setdefault(horizon, {})[tree_no] = vars(grid)
+    shared = test.sparkSession.sparkContext.broadcast(by_horizon)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,17 +85,20 @@ def error_by_tree_count(split: DataFrame, leaves: DataFrame) -> DataFrame:
                     predicted += grid["sums"][row, column]
                     miss = np.abs(predicted - growth)
                     sums.append((horizon, tree_no, len(miss), np.square(miss).sum(), miss.sum()))
-                names = ["horizon", "tree_no", "rows", "squared", "absolute"]
-                yield pa.record_batch([pa.array(values) for values in zip(*sums)], names)
+                yield pa.record_batch(list(zip(*sums)), schema=_PARTIAL_SUMS)
+
+    labelled = test.select("horizon", *FEATURES, LABEL)
+    return labelled.mapInArrow(partial_sums, from_arrow_schema(_PARTIAL_SUMS))
 
+
+def _errors_from_join(test: DataFrame, leaves: DataFrame) -> DataFrame:
+    """The same sums by shuffling, for a model that is too large to broadcast."""
+    snapshot = ["horizon", "city_norm", "snapshot_year", LABEL]
+    predicted = F.sum("share").over(Window.partitionBy(*snapshot).orderBy("tree_no"))
     return (
-        split.where(IS_TEST)
-        .select("horizon", *FEATURES, LABEL)
-        .mapInArrow(partial_sums, _PARTIAL_SUMS)
-        .groupBy(F.col("horizon").cast("int"), F.col("tree_no").cast("int"))
-        .agg(
-            F.sqrt(F.sum("squared") / F.sum("rows")).alias("rmse"),
-            (F.sum("absolute") / F.sum("rows")).alias("mae"),
-        )
-        .toDF("horizon", "tree_no", "rmse", "mae")
+        salted_lookup(test, leaves, ["horizon"], snapshot, "inner")
+        .groupBy(*snapshot, "tree_no")
+        .agg(F.sum(leaf_share(*FEATURES)).alias("share"))
+        .withColumn("absolute", F.abs(predicted - F.col(LABEL)))
+        .withColumns({"squared": F.col("absolute") ** 2, "rows": F.lit(1)})
     )

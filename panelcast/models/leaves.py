@@ -6,6 +6,7 @@ cell, and a row is scored by two binary searches and a lookup instead of hundred
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -13,20 +14,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.models.split import per_horizon
 from panelcast.operators.skew import salted_lookup
 from panelcast.sources.scratch import materialize
 
-MAX_LOCAL_LEAVES = 200_000
 MAX_GRID_CELLS = 4_000_000
-
-_FITS_LEAF = (
-    "(price_from <= _price) IS NOT FALSE AND (_price < price_to) IS NOT FALSE AND"
-    " (momentum_from <= _momentum) IS NOT FALSE AND (_momentum < momentum_to) IS NOT FALSE"
-)
+_MAX_LOCAL_LEAVES = 200_000
 
 
 @dataclass(frozen=True)
@@ -62,13 +58,33 @@ def _spans(leaves: pd.DataFrame, feature: str, cuts: np.ndarray) -> list[slice]:
     return [slice(*span) for span in zip(first, stop)]
 
 
-def collect_leaves(leaves: DataFrame) -> pd.DataFrame | None:
-    """The leaves in id order with infinities for open bounds, or None if there are too many."""
+def local_grids(
+    leaves: DataFrame, keys: Sequence[str], max_cells: int = MAX_GRID_CELLS
+) -> dict[tuple[int, ...], LeafGrid]:
+    """One grid per value of the keys; none at all if they would be too large to broadcast."""
     closed = leaves.fillna(-math.inf, ["price_from", "momentum_from"]).fillna(
         math.inf, ["price_to", "momentum_to"]
     )
-    local = closed.limit(MAX_LOCAL_LEAVES + 1).toArrow()
-    return local.sort_by("leaf_id").to_pandas() if local.num_rows <= MAX_LOCAL_LEAVES else None
+    local = closed.limit(_MAX_LOCAL_LEAVES + 1).toArrow()
+    if local.num_rows > _MAX_LOCAL_LEAVES:
+        return {}
+    groups = list(local.sort_by("leaf_id").to_pandas().groupby(list(keys)))
+    cells = sum(
+        (len(_cuts(group, "price")) + 1) * (len(_cuts(group, "momentum")) + 1)
+        for _, group in groups
+    )
+    if cells > max_cells:
+        return {}
+    return {tuple(map(int, key)): LeafGrid.of(group) for key, group in groups}
+
+
+def leaf_share(price: str, momentum: str) -> Column:
+    """On a row joined to a leaf: the leaf's value if it holds the two features, else 0."""
+    bounds = [
+        f"({feature}_from <= {value}) IS NOT FALSE AND ({value} < {feature}_to) IS NOT FALSE"
+        for feature, value in (("price", price), ("momentum", momentum))
+    ]
+    return F.expr(f"if({' AND '.join(bounds)}, leaf_value, 0d)")
 
 
 class LeafModel:
@@ -76,7 +92,8 @@ class LeafModel:
 
     def __init__(self, leaves: DataFrame, max_cells: int = MAX_GRID_CELLS) -> None:
         self.leaves = leaves
-        self._grids = _grids_within(collect_leaves(leaves), max_cells)
+        grids = local_grids(leaves, ["horizon"], max_cells)
+        self._grids = {horizon: grid for (horizon,), grid in grids.items()}
         self._grid_rows = self._tabulate_grids() if self._grids else None
 
     def horizons(self) -> set[int]:
@@ -127,24 +144,11 @@ class LeafModel:
         point = ["horizon", "_price", "_momentum"]
         points = rows.select(*point).distinct()
         # Decimals add up the same in any order, so points under the same leaves still tie.
+        share = leaf_share("_price", "_momentum")
         sums = (
             salted_lookup(points, self.leaves, ["horizon"], point, "inner")
-            .where(_FITS_LEAF)
+            .where(share != 0)
             .groupBy(*point)
-            .agg(F.sum(F.col("leaf_value").cast("decimal(28, 22)")).cast("double").alias("_sum"))
+            .agg(F.sum(share.cast("decimal(28, 22)")).cast("double").alias("_sum"))
         )
         return salted_lookup(rows, sums, point, rows.columns)
-
-
-def _grids_within(leaves: pd.DataFrame | None, max_cells: int) -> dict[int, LeafGrid]:
-    """One grid per horizon, or none at all if together they would exceed `max_cells`."""
-    if leaves is None:
-        return {}
-    by_horizon = {int(horizon): group for horizon, group in leaves.groupby("horizon")}
-    cells = sum(
-        (len(_cuts(group, "price")) + 1) * (len(_cuts(group, "momentum")) + 1)
-        for group in by_horizon.values()
-    )
-    if cells > max_cells:
-        return {}
-    return {horizon: LeafGrid.of(group) for horizon, group in by_horizon.items()}

@@ -61,7 +61,7 @@ def within_reach(
         members = sites.where(is_on_globe()).withColumn("cube", _cube(reach, level))
         cubes = _summarize(members, amounts)
         candidates = _adjacent(cubes) if unsettled is None else _halves(unsettled, cubes)
-        pairs = materialize(_classify(candidates, reach, max_compared))
+        pairs = materialize(_classify(candidates, reach, max_compared, level))
         verdicts = pairs.agg(F.collect_set("verdict")).first()[0]
 
         others = members.selectExpr("cube AS other_cube", "site AS other", *amounts)
@@ -123,7 +123,7 @@ def _halves(unsettled: DataFrame, cubes: DataFrame) -> DataFrame:
     )
 
 
-def _classify(candidates: DataFrame, reach: float, max_compared: int) -> DataFrame:
+def _classify(candidates: DataFrame, reach: float, max_compared: int, level: int) -> DataFrame:
     """Drop the pairs of cubes that are out of reach, and say what to do with each of the rest."""
     nearest = [
         f"greatest(box.low.{axis} - other_box.high.{axis},"
@@ -134,13 +134,12 @@ def _classify(candidates: DataFrame, reach: float, max_compared: int) -> DataFra
         f"greatest(box.high.{axis} - other_box.low.{axis}, other_box.high.{axis} - box.low.{axis})"
         for axis in _AXES
     ]
-    verdict = (
-        F.when(F.greatest("box.sites", "other_box.sites") <= max_compared, "compare")
-        .when(_no_longer_than(farthest, reach), "whole")
-        .otherwise("halve")
-    )
+    thin = F.greatest("box.sites", "other_box.sites") <= max_compared
+    whole = _no_longer_than(farthest, reach)
+    # Summing whole cubes takes further joins, which pay only in areas that are crowded.
+    verdict = F.when(whole if level else whole & ~thin, "whole").when(thin, "compare")
     in_reach = candidates.where(_no_longer_than(nearest, reach))
-    return in_reach.select("cube", "other_cube", verdict.alias("verdict"))
+    return in_reach.select("cube", "other_cube", verdict.otherwise("halve").alias("verdict"))
 
 
 def _no_longer_than(components: Sequence[str], reach: float) -> Column:

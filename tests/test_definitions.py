@@ -1,5 +1,8 @@
 """Every query that has an SQL definition returns what the definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
 import pytest
 
 from panelcast.catalog import named_queries
@@ -21,44 +24,84 @@ ORDERED = [
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@contextmanager
+def started(request, spark, data_dir):
+    """Start the queries that the selected tests ask this fixture for, a few at a time.
+
+    On small tables a query mostly waits for its stages to be scheduled, so they overlap well.
+    """
+
+    def run(name):
+        result = QUERIES[name](spark, data_dir)
+        return result, result.toArrow()
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_dir):
+    with started(request, spark, sample_dir) as running:
+        yield running
+
+
 @pytest.fixture(scope="module")
 def awkward_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_dir):
+    far_from_utc = spark.newSession()
+    far_from_utc.conf.set("spark.sql.session.timeZone", "Pacific/Honolulu")
+    with started(request, far_from_utc, awkward_dir) as running:
+        yield running
+
+
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), empty=True)
 
 
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dir):
+    with started(request, spark, empty_dir) as running:
+        yield running
+
+
 def check(spark, name, data_dir):
-    result = QUERIES[name](spark, data_dir)
-    assert_same_table(result.toArrow(), defined_result(name, data_dir))
-    return result
+    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), defined_result(name, data_dir))
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, sample_dir, capsys, name):
-    check(spark, name, sample_dir).explain()
+def test_on_sample_tables(on_sample, sample_dir, capsys, name):
+    result, rows = on_sample[name].result()
+    assert_same_table(rows, defined_result(name, sample_dir))
+    result.explain()
     plan = capsys.readouterr().out
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables_far_from_utc(spark, awkward_dir, configure, name):
-    configure("spark.sql.session.timeZone", "Pacific/Honolulu")
-    check(spark, name, awkward_dir)
+def test_on_awkward_tables(on_awkward, awkward_dir, name):
+    _, rows = on_awkward[name].result()
+    assert_same_table(rows, defined_result(name, awkward_dir))
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_on_empty_tables(on_empty, empty_dir, name):
+    _, rows = on_empty[name].result()
+    assert_same_table(rows, defined_result(name, empty_dir))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])
-def test_undefined_queries_survive_empty_tables(spark, empty_dir, name):
+def test_undefined_queries_survive_empty_tables(on_empty, name):
+    _, rows = on_empty[name].result()
     summary_rows = {"train_growth_models": 2, "train_with_education": 2}
-    assert QUERIES[name](spark, empty_dir).count() == summary_rows.get(name, 0)
+    assert rows.num_rows == summary_rows.get(name, 0)
 
 
 @pytest.mark.parametrize("limit", ["0", "100000"])

@@ -17,14 +17,16 @@ from panelcast.models.boosting import (
     holdout_errors,
     predict,
 )
+from panelcast.models.inspection import error_by_tree_count
 from panelcast.models.leaves import LeafModel
 from panelcast.models.split import IS_TEST, IS_TRAIN, split_by_year
 from panelcast.models.store import load_fitted, load_model
-from panelcast.plans.shared import load_matrices, load_scored_split
+from panelcast.plans.shared import load_matrices, load_scored_split, load_split
 from panelcast.prices.jobs import matrix_path
 from panelcast.sources.tables import MODEL_LEAVES
+from tests.awkward_tables import write_tables
 from tests.builders import frame
-from tests.comparison import assert_same_table, rows_of
+from tests.comparison import assert_same_table, defined_result, rows_of
 
 MATRIX = (
     "horizon int, city_norm string, snapshot_year int, price_level double,"
@@ -63,6 +65,13 @@ def test_a_model_too_large_for_a_grid_scores_the_same(spark, sample_dir):
     assert_same_table(joined.toArrow(), LeafModel(leaves).score(rows).toArrow())
 
 
+def test_a_model_too_large_for_grids_has_the_same_error_curve(spark, tmp_path):
+    data_dir = write_tables(tmp_path)
+    split, leaves = load_split(spark, data_dir), MODEL_LEAVES.load(spark, data_dir)
+    curve = error_by_tree_count(split, leaves, max_cells=0)
+    assert_same_table(curve.toArrow(), defined_result("boosting_error_curve", data_dir))
+
+
 @pytest.mark.parametrize("max_cells", [0, 100])
 def test_a_leaf_holds_its_lower_bound_but_not_its_upper(spark, max_cells):
     leaves = [(1, 5, 0, 10.0, 20.0, None, None, 1.0), (2, 5, 1, None, None, 0.0, None, 0.25)]
