@@ -1,6 +1,6 @@
 """How wrong a model's forecasts are on the test years, where, and how surely.
 
-The functions take scored rows of `split_by_year`, unless they need no model at all.
+`scored` is the result of `split_by_year` with a model's `predicted_cagr`.
 """
 
 import math

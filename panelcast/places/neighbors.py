@@ -1,5 +1,7 @@
 """What goes on around a city: its neighbours' momentum, and belts of high forecast growth."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,26 +21,10 @@ def surrounding_momentum(
     travel side by side. Cities at the same point are added up before any distance is taken.
     """
     by_year = F.map_from_entries(F.collect_list(F.struct("snapshot_year", "price_momentum_3y")))
-    cities = materialize(
-        with_coordinates(matrix.groupBy("city_norm").agg(by_year.alias("momentum")), coords).select(
-            "city_norm", "momentum", site().alias("site")
-        )
-    )
+    mapped = with_coordinates(matrix.groupBy("city_norm").agg(by_year.alias("momentum")), coords)
+    cities = materialize(mapped.select("city_norm", "momentum", site().alias("site")))
     years = cities.select(F.explode("momentum")).agg(F.collect_set("key")).first()[0]
-    per_site = {
-        f"{measure}_{slot}": f"double(zeroifnull({measure}(try_element_at(momentum, {year}))))"
-        for slot, year in enumerate(years)
-        for measure in ("count", "sum")
-    }
-    sites = cities.groupBy("site").agg(
-        F.count("*"), *[F.expr(f"{value} AS {name}") for name, value in per_site.items()]
-    )
-    totals = ", ".join(f"sum({name})" for name in per_site)
-    around = (
-        within_reach(materialize(sites), radius_km, list(per_site))
-        .groupBy("site")
-        .agg(F.expr(f"array({totals})").cast("array<double>").alias("totals"))
-    )
+    around = _totals_within(cities, years, radius_km)
     slot = F.array_position(F.lit(years).cast("array<int>"), F.col("snapshot_year")).cast("int") - 1
     # A site reaches itself, so the city's own share is taken out again.
     others = F.expr("bigint(totals[2 * slot]) - int(own IS NOT NULL)")
@@ -74,3 +60,20 @@ def hotspots(
         F.count("*").alias("hotspot_cities"),
         F.avg("predicted_cagr").alias("hotspot_cagr"),
     ).drop("cluster")
+
+
+def _totals_within(cities: DataFrame, years: Sequence[int], radius_km: float) -> DataFrame:
+    """Per site, `totals`: for each year in turn, the count and sum of the momentums in reach."""
+    amounts = {
+        f"{measure}_{slot}": f"double(zeroifnull({measure}(momentum[{year}])))"
+        for slot, year in enumerate(years)
+        for measure in ("count", "sum")
+    }
+    per_site = [F.expr(f"{amount} AS {name}") for name, amount in amounts.items()]
+    sites = materialize(cities.groupBy("site").agg(F.count("*").alias("cities"), *per_site))
+    totals = F.expr("array(" + ", ".join(f"sum({name})" for name in amounts) + ")")
+    return (
+        within_reach(sites, radius_km, list(amounts))
+        .groupBy("site")
+        .agg(totals.cast("array<double>").alias("totals"))
+    )

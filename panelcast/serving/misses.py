@@ -7,7 +7,7 @@ from panelcast.places.matching import closest_keys, distinct_keys
 from panelcast.prices.annual import city_year_ends
 from panelcast.prices.eligibility import DEFAULT_RULES, EligibilityRules
 from panelcast.prices.wide import WideLayout
-from panelcast.serving.requests import predict_requests
+from panelcast.serving.requests import single_city_requests
 from panelcast.sources.scratch import materialize
 
 
@@ -22,7 +22,7 @@ def explain_misses(
     - 'outcome_unknown': it has none at the end of the horizon, so the matrices lack that year.
     """
     asked = (
-        predict_requests(requests)
+        single_city_requests(requests)
         .where("fault IS NULL")
         .groupBy("city_norm", "snapshot_year", "horizon")
         .agg(F.count("*").alias("requests"))

@@ -15,7 +15,7 @@ _SNAPSHOT = ["city_norm", "snapshot_year", "horizon"]
 _RANKS_PER_PAGE = 100
 
 
-def predict_requests(requests: DataFrame) -> DataFrame:
+def single_city_requests(requests: DataFrame) -> DataFrame:
     """The distinct 'predict' requests with their `city_norm`, and a `fault` if they have one."""
     fault = _first_fault(F.col("city").isNull() | F.col("snapshot_year").isNull())
     return _distinct_requests(requests, "predict").withColumns(
@@ -25,7 +25,7 @@ def predict_requests(requests: DataFrame) -> DataFrame:
 
 def answer_predictions(requests: DataFrame, scored: DataFrame) -> DataFrame:
     """Answer each distinct 'predict' request, with the features as the model saw them."""
-    asked, fault = predict_requests(requests), F.col("fault")
+    asked, fault = single_city_requests(requests), F.col("fault")
     answer = ["predicted_cagr", *FEATURES]
     forecasts = scored.fillna(0.0, list(FEATURES)).select(*_SNAPSHOT, *answer)
     answered = salted_lookup(asked, forecasts, _SNAPSHOT, ["request_id"])

@@ -28,7 +28,7 @@ class KeyedTable:
 
     A row for which the SQL condition `live` isn't true deletes its key. It stays stored, so that
     an older version which arrives late can't bring the key back. Without keys, rows are only
-    ever appended.
+    ever appended. Beyond `max_parts` deliveries the table is compacted, which keeps reads quick.
     """
 
     spark: SparkSession
@@ -37,6 +37,7 @@ class KeyedTable:
     keys: Sequence[str]
     version: Sequence[str] = ()
     live: str = "true"
+    max_parts: int = 32
 
     def has(self, delivery: str) -> bool:
         """Whether the delivery of this name has been applied."""
@@ -46,6 +47,7 @@ class KeyedTable:
         """Upsert rows with distinct keys, unless this delivery has been applied before."""
         if not self.has(delivery):
             self._add_part(_label(delivery), rows)
+            self.compact(beyond_parts=self.max_parts)
 
     def read(self) -> DataFrame:
         """The table as it stands."""

@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 from panelcast.sources import files
 from panelcast.sources.keyed_table import KeyedTable
 
-_MAX_PARTS = 32
 _WAIT_SECONDS = 1
 
 # No row is ever too late for these jobs, so state is never dropped. It is kept on disk.
@@ -63,14 +62,13 @@ def start(
 
 
 def into(table: KeyedTable) -> Callable[[str, DataFrame], None]:
-    """A batch handler that upserts into a table and keeps its number of parts low."""
+    """A batch handler that upserts into a table."""
 
     def apply_batch(name: str, rows: DataFrame) -> None:
         if table.has(name):
             # A replayed batch must still be computed for its state to be saved.
             rows.write.format("noop").mode("append").save()
         table.apply(name, rows)
-        table.compact(beyond_parts=_MAX_PARTS)
 
     return apply_batch
 

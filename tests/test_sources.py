@@ -103,6 +103,14 @@ def test_the_highest_version_wins_and_deletions_last(spark, table):
     assert len(table.unused_folders()) == 2
 
 
+def test_a_table_of_many_deliveries_compacts_itself(spark, tmp_path):
+    log = KeyedTable(spark, str(tmp_path), "id bigint", keys=(), max_parts=2)
+    for no in (0, 1, 2, 1, 3):
+        log.apply(f"delivery-{no}", spark.range(no, no + 1))
+    assert rows_of(log.read()) == [(0,), (1,), (2,), (3,)]
+    assert len(log.unused_folders()) == 3
+
+
 def test_a_stopped_delivery_leaves_the_table_as_it_was(spark, table):
     table.apply("first", frame(spark, PRICES, [("a", 1, 10)]))
     second = frame(spark, PRICES, [("a", 2, 20)]).repartition(2)
