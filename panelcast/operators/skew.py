@@ -45,13 +45,18 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def with_group_stats(
-    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], *aggregates: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    *aggregates: Column,
+    few_groups: bool = True,
 ) -> DataFrame:
     """Put aggregates of its group on every row, without sending a group to one task.
 
     This replaces `aggregate.over(Window.partitionBy(keys))`; null keys form a group as there.
     """
-    return join_groups(rows, summarize_groups(rows, keys, spread_by, *aggregates), keys, spread_by)
+    groups = summarize_groups(rows, keys, spread_by, *aggregates)
+    return join_groups(rows, groups, keys, spread_by, few_groups)
 
 
 def summarize_groups(
@@ -63,16 +68,21 @@ def summarize_groups(
 
 
 def join_groups(
-    rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str]
+    rows: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[Column | str],
+    few_groups: bool = True,
 ) -> DataFrame:
     """Join rows to what became of their `summarize_groups`; a dropped group drops its rows.
 
     Before many rows are shuffled, the groups are measured, and broadcast instead if they fit.
+    Pass `few_groups=False` to skip that where the groups are nearly as many as the rows.
     """
-    rows_are_many = _estimated_bytes(rows) > _broadcast_limit(rows.sparkSession)
+    worth_measuring = few_groups and _estimated_bytes(rows) > _broadcast_limit(rows.sparkSession)
     rows = rows.withColumn("_group", F.struct(*keys))
     groups = groups.withColumn("_group", F.struct(*keys)).drop(*keys)
-    if rows_are_many:
+    if worth_measuring:
         groups = materialize(groups)
         if fits_broadcast(groups.drop(_SALT)):
             return rows.join(F.broadcast(groups.drop(_SALT)), "_group").drop("_group")

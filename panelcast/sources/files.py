@@ -69,10 +69,15 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, creating its folders."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, creating its folders."""
     system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
@@ -125,9 +130,11 @@ def require_apart(spark: SparkSession, output_path: str, *input_paths: str) -> N
 
 def lies_in(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether a path is the folder or somewhere below it."""
-    return _qualified_folder(spark, path).startswith(_qualified_folder(spark, folder))
+    inner, outer = (join_path(qualified(spark, name), "") for name in (path, folder))
+    return inner.startswith(outer)
 
 
-def _qualified_folder(spark: SparkSession, path: str) -> str:
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with the scheme of its file system."""
     system, location = locate(spark, path)
-    return system.makeQualified(location).toString().rstrip("/") + "/"
+    return system.makeQualified(location).toString()

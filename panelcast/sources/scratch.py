@@ -40,3 +40,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, for results that are read more than once."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """As `materialize`, but as a Parquet table: compressed, read by column and of known size."""
+    path = files.join_path(new_folder(rows.sparkSession, label), "rows")
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
