@@ -1,8 +1,8 @@
 """An interpolated modified Kneser-Ney n-gram model (Chen and Goodman, 1998), held in shards.
 
 The probability of a word draws on counts of every order. Above the first order they all involve
-the word before it, so the counts are sharded by that word and one shard can answer for a whole
-n-gram (Brants et al., 2007). Only the vocabulary, unigram probabilities and discounts are
+the word before it, so the counts are sharded by that routing word and one shard can answer for a
+whole n-gram (Brants et al., 2007). Only the vocabulary, unigram probabilities and discounts are
 broadcast. To score a corpus, its n-grams are joined with the shards, which return one partial sum
 per document. Texts are never shuffled.
 
@@ -119,7 +119,8 @@ class LanguageModel:
         """Count every n-gram of a `text` column without nulls. No text gives a uniform model."""
         spark, folds = texts.sparkSession, settings.folds
         vocabulary = Vocabulary.fit(texts, settings.vocabulary_size)
-        shards = max(_MIN_SHARDS, math.ceil(_size(texts) / folds / _TRAINING_BYTES_PER_SHARD))
+        needed = math.ceil(_size(texts) / folds / _TRAINING_BYTES_PER_SHARD)
+        shards = max(_MIN_SHARDS, min(needed, len(vocabulary) - 1))
         router = _Router(vocabulary, settings, shards)
         schema = f"shard int, block {PACKED_SQL}"
         counts = materialize(
@@ -205,16 +206,18 @@ class _Router:
         blocks = {}
         for shard, ngrams, owners in self._route(rows, fold_shift=1):
             shares = run_offsets(owners)
-            words = ngrams.view("<u2").reshape(-1, 4).T[: self.settings.order]
+            last, routing, *earlier = ngrams.view("<u2").reshape(-1, 4).T[: self.settings.order]
+            # The routing words of a text are sorted, and their shard is known: steps say enough.
+            steps = np.diff(routing // self.shards, prepend=np.uint16(0))
             askers = (key[owners[shares[:-1]]] for key in keys)
-            blocks[shard] = pack(*askers, np.diff(shares), *words)
+            blocks[shard] = pack(*askers, np.diff(shares), last, steps, *earlier)
         return _block_rows(blocks)
 
     def answers(
         self, batches: Iterator[pa.RecordBatch], smoothings: Sequence[Smoothing]
     ) -> Iterator[pa.RecordBatch]:
         """Read cell after cell: first the counts of its shard, then the requests as they come."""
-        rows = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+        rows = (batch.slice(no, 1).to_pylist()[0] for batch in batches for no in range(len(batch)))
         nothing = np.zeros(0, np.uint64)
         for (_, number), cell in groupby(rows, lambda row: (row["cell"], row["shard"])):
             smoothing = smoothings[number // self.shards]
@@ -223,12 +226,13 @@ class _Router:
                 if row["side"] == 0:
                     shard = Shard(*_unpack_counts(row["block"]), smoothing)
                 else:
-                    yield self._costs(shard, row["block"])
+                    yield self._costs(shard, number, row["block"])
 
-    def _costs(self, shard: Shard, request: list[list[bytes]]) -> pa.RecordBatch:
-        hashes, sizes, counts, *words = unpack(request)
-        ngrams = sum(word << ID_BITS * place for place, word in enumerate(words))
-        is_class = (words[0] >= ECHO) & (words[0] < FIRST_WORD_ID)
+    def _costs(self, shard: Shard, number: int, request: list[list[bytes]]) -> pa.RecordBatch:
+        hashes, sizes, counts, last, steps, *earlier = unpack(request)
+        routing = _last_words(np.cumsum(steps), 1) * self.shards + number % self.shards
+        ngrams = sum(word << ID_BITS * n for n, word in enumerate([last, routing, *earlier]))
+        is_class = (last >= ECHO) & (last < FIRST_WORD_ID)
         nats = is_class * math.log(self.settings.words_per_class)
         nats -= np.log(shard.probabilities(ngrams))
         costs = list_sums(np.rint(nats / _COST_UNIT).astype(np.uint64), counts)
@@ -244,17 +248,15 @@ class _Router:
     def _route(
         self, rows: pa.RecordBatch, fold_shift: int
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each shard with its n-grams and the rows that they come from, in row order."""
+        """Each shard with its n-grams and the rows they come from, by row and routing word."""
         ngrams, counts = self.vocabulary.ngrams(rows["text"], self.settings.order)
         folds = (rows["text_key"].to_numpy() % 2 + fold_shift) % self.settings.folds
-        shard_of_word = (np.arange(len(self.vocabulary)) % self.shards).astype(np.int32)
-        homes = shard_of_word[_last_words(ngrams >> ID_BITS, 1)]
-        homes += np.repeat((folds * self.shards).astype(np.int32), counts)
-        homes = homes.astype(np.min_scalar_type(self.settings.folds * self.shards))
-
-        order = np.argsort(homes, kind="stable")
-        homes, ngrams = homes[order], ngrams[order]
-        owners = np.repeat(np.arange(len(counts), dtype=np.int32), counts)[order]
+        routing = (ngrams >> ID_BITS).astype(np.uint16)
+        homes = np.repeat(folds * self.shards, counts) + routing % self.shards
+        owners = np.repeat(np.arange(len(counts)), counts)
+
+        order = np.argsort((homes * len(counts) + owners) << ID_BITS | routing)
+        homes, ngrams, owners = homes[order], ngrams[order], owners[order]
         for first, end in pairwise(run_offsets(homes)):
             yield int(homes[first]), ngrams[first:end], owners[first:end]
 
