@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.documents import keep_rows, text_key, texts_of, whole_text
@@ -95,12 +95,8 @@ def drop_low_quality(
 
 
 def _cutoffs(scored: DataFrame, cutoff: Cutoff) -> DataFrame:
-    """Each language's cutoff. Its window holds a histogram of bounded size, not its documents."""
-    texts = scored.where("perplexity IS NOT NULL").select("language", *TEXT_KEY, "perplexity")
-    step = (F.floor(F.ln("perplexity") / _STEP) + 1).alias("step")
-    histogram = texts.distinct().groupBy("language", step).count()
-    language = Window.partitionBy("language")
-    share = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
-    reached = histogram.withColumn("share", share).where(F.col("share") >= cutoff.quantile)
-    limit = F.exp(F.min("step") * _STEP) * cutoff.tolerance
-    return reached.groupBy("language").agg(limit.alias("max_perplexity"))
+    """Each language's cutoff. Spark takes the exact quantile from a histogram of the steps."""
+    texts = scored.select("language", *TEXT_KEY, "perplexity").distinct()
+    step = F.percentile(F.floor(F.ln("perplexity") / _STEP) + 1, cutoff.quantile)
+    limit = F.exp(step * _STEP) * cutoff.tolerance
+    return texts.groupBy("language").agg(limit.alias("max_perplexity"))
