@@ -23,9 +23,10 @@ from panelcast.llm.arrays import offsets_of
 from panelcast.llm.documents import texts_of
 from panelcast.llm.memo import ID_LISTS, MEMO_SLICE_BYTES, PieceMemo, join_pieces
 from panelcast.llm.perfect_hash import PerfectHash
-from panelcast.llm.tasks import map_slices, supply_package
+from panelcast.llm.tasks import map_slices
+from panelcast.sources.code import supply_package
 
-# The pre-tokens of GPT-2: English endings, letters, digits or signs after an optional space, spaces.
+# The pre-tokens of GPT-2: English endings; letters, digits or signs, maybe after a space; spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 

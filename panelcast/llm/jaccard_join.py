@@ -110,7 +110,7 @@ class JaccardJoin:
         return cls(members, nodes, stored(prefixes, "prefixes"), similarity, tile_side)
 
     def membership(self) -> DataFrame:
-        """Each `doc_id` with `class_id`, the smallest id of the documents with the same shingles."""
+        """Each `doc_id` with `class_id`, the smallest id among those with the same shingles."""
         first = F.min("doc_id").alias("first")
         rows = with_group_stats(self.members, SET_KEY, ["row_no"], first, few_groups=False)
         return rows.selectExpr("doc_id", "IF(size = 0, doc_id, first) AS class_id")

@@ -15,11 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import binary_column, flat_values, offsets_of, ranges
+from panelcast.llm.arrays import binary_column, flat_values, offsets_of, ranges, run_offsets
 from panelcast.llm.pruned_graph import Graph, GraphSettings
-from panelcast.llm.tasks import supply_package
 from panelcast.operators.ordering import top_per_group
 from panelcast.operators.skew import shuffle_width
+from panelcast.sources.code import supply_package
 from panelcast.sources.scratch import stored
 
 _NODES = (
@@ -118,7 +118,8 @@ def _from_binary(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
 
 
 def _build_shard(rows: pa.Table, settings: GraphSettings) -> pa.Table:
-    vectors, nodes, counts = np.unique(_matrix(rows), axis=0, return_inverse=True, return_counts=True)
+    vectors, nodes = np.unique(_matrix(rows), axis=0, return_inverse=True)
+    counts = np.bincount(nodes)
     graph, numbers = Graph.build(vectors, settings), np.arange(len(vectors), dtype=np.int32)
     ids = rows["vec_id"].to_numpy()
     ids_by_node = ids[np.lexsort((ids, nodes))]
@@ -157,8 +158,10 @@ def _search_shard(nodes: pa.Table, queries: pa.Table, count: int, beam: int) ->
         askers, scores = np.repeat(askers, copies), np.repeat(scores, copies)
         query_ids, vec_ids = some["vec_id"].to_numpy()[askers], holders.flatten().to_numpy()
 
-        order = np.lexsort((vec_ids, -scores, askers))
-        order = order[query_ids[order] != vec_ids[order]]
+        by_id = np.lexsort((-scores, vec_ids, askers))
+        once = by_id[run_offsets(askers[by_id], vec_ids[by_id])[:-1]]
+        others = once[query_ids[once] != vec_ids[once]]
+        order = others[np.lexsort((-scores[others], askers[others]))]
         top = order[ranges(0, np.bincount(askers[order])) < count]
         matches.append(pa.table([query_ids[top], vec_ids[top], scores[top]], schema=_NO_MATCHES))
     return pa.concat_tables(matches)

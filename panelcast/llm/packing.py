@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from panelcast.llm.arrays import binary_column, offsets_of, ranges
 from panelcast.llm.documents import texts_of
 from panelcast.llm.memo import MEMO_SLICE_BYTES
-from panelcast.llm.tasks import map_slices, supply_package
+from panelcast.llm.tasks import map_slices
 from panelcast.llm.tokenizing import DocumentEncoder
+from panelcast.sources.code import supply_package
 from panelcast.sources.scratch import stored
 
 SEQUENCE_LENGTH = 2048

@@ -27,7 +27,12 @@ from panelcast.sources.scratch import new_folder, stored
 
 _LABELLED = "part long, kind string, values array<double>, label double"
 _LABELLED_ARROW = pa.struct(
-    {"part": pa.int64(), "kind": pa.string(), "values": pa.list_(pa.float64()), "label": pa.float64()}
+    {
+        "part": pa.int64(),
+        "kind": pa.string(),
+        "values": pa.list_(pa.float64()),
+        "label": pa.float64(),
+    }
 )
 _CANDIDATES_PER_STEP = 8192
 _EVEN_ODDS = 0.5

@@ -3,7 +3,6 @@
 Those that tokenize take the folder of tokenizer files, by default the one in `TOKENIZER_DIR`.
 """
 
-import os
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.documents import whole_text
-from panelcast.llm.tasks import slices, supply_package
+from panelcast.llm.tasks import slices
+from panelcast.sources.code import supply_package
 
 _SPANS_SQL = "array<struct<kind: string, start: int, end: int, by_rule: boolean>>"
 _SPANS_ARROW = pa.list_(

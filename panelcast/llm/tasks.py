@@ -1,27 +1,17 @@
 """Running this package's Python inside Spark tasks, on bounded amounts of text at a time."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
-from threading import Lock
-from weakref import WeakSet
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from panelcast.llm.arrays import offsets_of, run_offsets
-from panelcast.sources import files
-from panelcast.sources.scratch import new_folder
+from panelcast.sources.code import supply_package
 
 SLICE_BYTES = 2 * 1024 * 1024
 
-_supplied: WeakSet[SparkContext] = WeakSet()
-_supplying = Lock()
-
 
 def map_slices(
     rows: DataFrame,
@@ -54,22 +44,3 @@ def slices(
         starts = offsets_of(pc.binary_length(batch[sized_by]).fill_null(0).to_numpy())[:-1]
         for first, end in pairwise(run_offsets(starts // slice_bytes)):
             yield batch.slice(first, end - first)
-
-
-def supply_package(spark: SparkSession) -> None:
-    """Send the library's source to the executors, once per application.
-
-    Nothing is sent if the library runs from an archive, which `--py-files` has handed out already.
-    """
-    package = Path(__file__).resolve().parents[1]
-    with _supplying:
-        if spark.sparkContext in _supplied or not package.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-            for source in package.rglob("*.py"):
-                archive.write(source, source.relative_to(package.parent))
-        path = files.join_path(new_folder(spark, "code"), f"{package.name}-source.zip")
-        files.write_bytes(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
-        _supplied.add(spark.sparkContext)

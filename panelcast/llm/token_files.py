@@ -77,7 +77,7 @@ def write_token_files(
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """A row per `file`: the ids before it (`start`), `n_tokens`, `n_docs`, `first_id`, `last_id`."""
+    """Each `file` with the ids before it (`start`), its size, and its range of document ids."""
     path = files.join_path(folder, _MANIFEST)
     files.require_input(spark, path, "the manifest of the token files")
     return spark.read.parquet(path)
