@@ -54,7 +54,7 @@ CUES = {
     "email": "email mail contact write schreiben courriel écrire correo escribe".split(),
     "ip": "ip ipv address client host login adresse dirección".split(),
     "card": "card visa mastercard amex credit kreditkarte karte carte tarjeta".split(),
-    "phone": "phone tel call mobile cell fax telefon handy téléphone portable teléfono móvil".split(),
+    "phone": "phone tel call mobile cell fax telefon handy téléphone teléfono móvil".split(),
     "national_id": "ssn social security taxpayer passport ausweis sécu dni".split(),
     "iban": "iban account bank konto compte cuenta".split(),
     "birth_date": "born birth birthday dob geboren geburtsdatum né née naissance nacido".split(),
@@ -159,7 +159,8 @@ def _passes_rule(kind: str, value: str) -> bool:
 _LAYOUTS = {
     "card": regex.compile(r"[2-6]\d{3}(?:(?:\D?\d{4}){3}|\D?\d{6}\D?\d{5})"),
     "phone": regex.compile(
-        r"(?:1[ .-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[.-])\d{3}[ .-]\d{4}|0[1-9](?:[ .]\d\d){4}|\+.{10,}"
+        r"(?:1[ .-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[.-])\d{3}[ .-]\d{4}"
+        r"|0[1-9](?:[ .]\d\d){4}|\+.{10,}"
     ),
     "national_id": regex.compile(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}"),
     "birth_date": regex.compile(r"(?:19|20)\d\d\D.*|.*\D(?:19|20)\d\d"),
@@ -181,8 +182,12 @@ def _is_well_formed(kind: str, value: str) -> bool:
 
 
 def _attachment(outwards: str) -> int:
-    """2 if a letter or digit touches the span, 1 if its number goes on after one sign, else 0."""
-    return 2 if outwards[:1].isalnum() else int(outwards[1:].isdigit() or outwards[1:] in ("(", ")"))
+    """3 if a word touches the span; 2 or 1 if a number follows a sign or a space; else 0."""
+    if outwards[:1].isalnum():
+        return 3
+    if outwards[1:].isdigit() or outwards[1:] in ("(", ")"):
+        return 1 if outwards[0].isspace() else 2
+    return 0
 
 
 def _distance(words: list[str], cues: list[str]) -> int:

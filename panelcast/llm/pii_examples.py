@@ -25,24 +25,55 @@ _DISTINCTIVE = {
     "email": ["W.W [at] W [dot] com", "W(at)W.org", "W at W dot net", "W## @ W.de", "Wé@W.fr"],
     "ip": ["2###:H:H:H:H:H:H:H", "2a0#:H::H", "2###:H:H::N", "fe80::H:H:H:H"],
     "phone": [
-        *["(N##) ###-####", "N##-###-####", "N##.###.####", "1-N##-###-####", "+N# ###/#######"],
-        *["0N ## ## ## ##", "0N.##.##.##.##", "+1 (###) ###-####", "+N# ## #### ####"],
+        "(N##) ###-####",
+        "N##-###-####",
+        "N##.###.####",
+        "1-N##-###-####",
+        "+N# ###/#######",
+        "0N ## ## ## ##",
+        "0N.##.##.##.##",
+        "+1 (###) ###-####",
+        "+N# ## #### ####",
     ],
     "national_id": ["1##-N#-N###", "4##-N#-###N", "5##-#N-N###"],
 }
 _AMBIGUOUS = {
     "card": ["4### #### #### ####", "5###############", "3###-######-#####"],
-    "phone": ["N#########", "N##-####", "0N# #######", "0N##/######", "N## ### ###", "N## ### ####"],
+    "phone": ["N#########", "N##-####", "0N# #######", "0N##/######", "N## ### ####"],
     "national_id": ["N########", "1## ## ####"],
     "birth_date": _DATES,
 }
 _HARMLESS = [
-    *["W at W.com", "W at W.W.org", "W @ N.##", "W@N.#.#", "1#:##:##", "N:##:##", "add::face"],
-    *["978-#-###-#####-#", "N.#.##", "N.##.####", "N## ### ### ###", "N.###.###", "19##-20##"],
-    *["## ## ## ## ## ## ##", "#### #### #### #### #### ####", "19## 19## 20## 20##", "#####-####"],
-    *["1############", "N#.#######", "W#########W", "HH####H########H", "AB##############"],
-    *["N#.###.##.###", "1##.#.1##.##", "### ## ### # ####", "N###############", "+N #.###"],
+    "W at W.com",
+    "W at W.W.org",
+    "W @ N.##",
+    "W@N.#.#",
+    "1#:##:##",
+    "N:##:##",
+    "add::face",
+    "978-#-###-#####-#",
+    "N.#.##",
+    "N.##.####",
+    "N## ### ### ###",
+    "N.###.###",
+    "19##-20##",
+    "## ## ## ## ## ## ##",
+    "#### #### #### #### #### ####",
+    "19## 19## 20## 20##",
+    "#####-####",
+    "1############",
+    "N#.#######",
+    "W#########W",
+    "HH####H########H",
+    "AB##############",
+    "N#.###.##.###",
+    "1##.#.1##.##",
+    "### ## ### # ####",
+    "N###############",
+    "+N #.###",
 ]
+# Numbers that happen to stand beside a value, such as a card's expiry date.
+_NEIGHBOURS = ["#", "##", "###", "20##", "0N/2#", "N#.##"]
 _LINKS = [" ", ": ", " is ", " no. ", " number ", " me on ", " = "]
 
 
@@ -65,6 +96,10 @@ def _sentence(draw: random.Random) -> tuple[str, list[tuple[str, int, int]]]:
     if cue:
         lead += draw.choice([cue, cue.title(), cue.upper()]) + draw.choice(_LINKS)
     tail = draw.choice([" ", " ", ". ", ", ", "\n"]) + " ".join(_word(draw) for _ in range(4))
+    if draw.random() < 0.15:
+        lead += _fill(draw.choice(_NEIGHBOURS), draw) + " "
+    if draw.random() < 0.15:
+        tail = " " + _fill(draw.choice(_NEIGHBOURS), draw) + tail
     return lead + value + tail, [(kind, len(lead), len(lead) + len(value))] if kind else []
 
 
