@@ -52,10 +52,9 @@ def model_path(model_dir: str, horizon: int) -> str:
 
 def save_fitted(spark: SparkSession, model: PipelineModel, model_dir: str, horizon: int) -> None:
     """Save a horizon's model in place of the earlier one, and mark it as whole."""
-    path = model_path(model_dir, horizon)
-    files.make_room(spark, path)
-    model.save(path)
-    files.write_text(spark, files.join_path(path, _SAVED_MARKER), "")
+    with files.replacing(spark, model_path(model_dir, horizon)) as draft:
+        model.save(draft)
+        files.write_text(spark, files.join_path(draft, _SAVED_MARKER), "")
 
 
 def load_fitted(spark: SparkSession, model_dir: str, horizon: int) -> PipelineModel:

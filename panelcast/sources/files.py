@@ -1,6 +1,8 @@
-"""Small file operations on any file system that Spark can reach. Nothing here deletes."""
+"""Small file operations on any file system that Spark can reach."""
 
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
@@ -50,6 +52,24 @@ def count_entries(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(system.listStatus(location, matcher))
 
 
+def matching_names(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """The names directly in a folder that match a glob pattern; none if it is missing."""
+    system, location = locate(spark, path)
+    if not system.exists(location):
+        return []
+    hadoop = spark._jvm.org.apache.hadoop
+    entries = system.listStatus(location, hadoop.fs.GlobFilter(pattern))
+    # One text comes back in a single call, where the entries would each need several.
+    paths = spark._jvm.scala.Predef.genericWrapArray(hadoop.fs.FileUtil.stat2Paths(entries))
+    return [entry.rpartition("/")[2] for entry in paths.mkString("\0").split("\0") if entry]
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names directly in a folder, last first and fetched on demand; none if it is missing."""
     system, everything = locate(spark, join_path(folder, "*"))
@@ -103,22 +123,47 @@ def require_input(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"Cannot use {what} at {path}: it is only half written")
 
 
-def make_room(spark: SparkSession, path: str) -> None:
-    """Free an output path by moving the earlier output to a `_replaced` folder beside it.
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Where to write output so that it is at `path` once the block has ended without an error.
 
-    A path that holds anything other than the output of a job is refused, and left alone.
+    Earlier output stays readable until then, as the new one is written beside it. A path that
+    holds anything other than the output of a job is refused, and left alone.
     """
-    system, location = locate(spark, path)
-    entries = count_entries(spark, path, "*")
-    if not entries:
+    if not _holds_output(spark, path):
+        yield path
         return
-    if system.isFile(location) or entries > count_entries(spark, path, _WRITTEN_BY_SPARK):
-        raise FileExistsError(f"Will not replace {path}: it holds files that no job wrote")
+    system, location = locate(spark, path)
+    draft = f"{qualified(spark, path)}.writing-{uuid.uuid4().hex}"
+    _, written = locate(spark, draft)
+    try:
+        yield draft
+    except BaseException:
+        system.delete(written, True)
+        raise
+    set_aside(spark, path)
+    if not system.rename(written, location):
+        raise OSError(f"Cannot move the new output at {draft} to {path}")
+
+
+def set_aside(spark: SparkSession, path: str) -> bool:
+    """Move a job's output to a `_replaced` folder beside it. Tells whether there was any."""
+    if not _holds_output(spark, path):
+        return False
+    system, location = locate(spark, path)
     earlier = system.makeQualified(location)
     name = f"{earlier.getName()}-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
     _, kept = locate(spark, join_path(earlier.getParent().toString(), "_replaced", name))
     if not (system.mkdirs(kept.getParent()) and system.rename(earlier, kept)):
         raise OSError(f"Cannot move the earlier output at {path} to {kept.toString()}")
+    return True
+
+
+def _holds_output(spark: SparkSession, path: str) -> bool:
+    entries = count_entries(spark, path, "*")
+    if entries > count_entries(spark, path, _WRITTEN_BY_SPARK) or is_file(spark, path):
+        raise FileExistsError(f"Will not replace {path}: it holds files that no job wrote")
+    return entries > 0
 
 
 def require_apart(spark: SparkSession, output_path: str, *input_paths: str) -> None:

@@ -1,6 +1,7 @@
 """Writers for job output. Each creates missing folders and replaces the job's earlier output.
 
-The earlier output is moved aside rather than deleted, so a wrong path never costs data.
+The earlier output stays in place until the new one is whole. It is then moved aside rather than
+deleted, so neither a failed write nor a wrong path costs data.
 """
 
 from collections.abc import Sequence
@@ -30,8 +31,8 @@ def write_lines(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> int:
 def _replace(
     rows: DataFrame, path: str, file_format: str, folders: Sequence[str] = (), **options: str
 ) -> int:
-    files.make_room(rows.sparkSession, path)
     written = Observation()
     counted = rows.observe(written, F.count(F.lit(1)).alias("rows"))
-    counted.write.save(path, file_format, "append", list(folders) or None, **options)
+    with files.replacing(rows.sparkSession, path) as draft:
+        counted.write.save(draft, file_format, "append", list(folders) or None, **options)
     return written.get["rows"]
