@@ -1,35 +1,33 @@
-"""Gradient-boosted growth models, fitted by MLlib on a condensed training set.
-
-Boosting reads its input once per tree level, 1,200 times with the default settings. Trees see a
-row only through the bins of its features, however, and under squared error the rows of one bin
-combination weigh on every split exactly like one row with their count and mean label. So the
-training rows are read twice, to find the bins and to condense them, and boosting then runs on a
-table whose size depends on the settings rather than on the data.
-"""
+"""Gradient-boosted growth models, fitted by MLlib on every training row."""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.numbers import is_finite, root_mean_square
+from panelcast.functions.numbers import root_mean_square
 from panelcast.prices.snapshots import FEATURES, LABEL
 from panelcast.sources.scratch import materialize
 
 PREDICTION = "predicted_cagr"
-_BUNDLES_PER_TASK = 25_000
-_STEPS_PER_OCTAVE = 128
+
+# Boosting runs a job per tree level, so a task needs enough rows to be worth starting that often.
+_MIN_ROWS_PER_TASK = 5_000
+_MAX_ROWS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Hyperparameters. The rows of a bin combination are dealt into `bundles`, sampled whole."""
+    """Hyperparameters.
+
+    Each tree sees `row_share` of the rows. Each split chooses among `feature_share` of the
+    features, rounded down but at least one, and among the edges of `bins` bins per feature.
+    """
 
     trees: int = 300
     max_depth: int = 4
@@ -37,8 +35,7 @@ class BoostingSettings:
     row_share: float = 0.8
     feature_share: float = 0.8
     seed: int = 42
-    bins: int = 32
-    bundles: int = 8
+    bins: int = 256
 
 
 DEFAULT_SETTINGS = BoostingSettings()
@@ -54,33 +51,31 @@ def fit_trees(
     The model takes the raw feature columns, records their order and adds `predicted_cagr`. The
     same rows give the same model however they are partitioned.
     """
-    edges = _bin_edges(train, features, settings.bins)
-    if not edges:
+    rows = train.count()
+    if not rows:
         return None
-    bins = [f"_{feature}_bin" for feature in features]
-    binner = Bucketizer(
-        inputCols=list(features), outputCols=bins, splitsArray=edges, handleInvalid="keep"
+    assembler = VectorAssembler(
+        inputCols=list(features), outputCol="_features", handleInvalid="keep"
     )
-    assembler = VectorAssembler(inputCols=bins, outputCol="_features")
-    bundles = _condense(binner.transform(train), bins, features, settings)
-    # Without Bucketizer's metadata the bins are ordered numbers rather than categories.
-    vectors = assembler.transform(bundles).withMetadata("_features", {})
+    # Sampling goes by position, so the layout may depend on nothing but the rows themselves.
+    dealt = train.repartition(_task_count(rows), *train.columns).select(*features, LABEL)
+    vectors = assembler.transform(dealt.sortWithinPartitions(*features, LABEL))
     booster = GBTRegressor(
         featuresCol="_features",
         labelCol=LABEL,
-        weightCol="_rows",
         predictionCol=PREDICTION,
         lossType="squared",
         maxIter=settings.trees,
         maxDepth=settings.max_depth,
-        maxBins=settings.bins + 1,
+        maxBins=settings.bins,
         # MLlib fits each tree to twice the residual, which would double the rate.
         stepSize=settings.learning_rate / 2,
         subsamplingRate=settings.row_share,
-        featureSubsetStrategy=str(float(settings.feature_share)),
+        # As a count, because MLlib would round a share of few features up to all of them.
+        featureSubsetStrategy=str(max(1, int(settings.feature_share * len(features)))),
         seed=settings.seed,
     )
-    return PipelineModel([binner, assembler, booster.fit(materialize(vectors))])
+    return PipelineModel([assembler, booster.fit(materialize(vectors.select("_features", LABEL)))])
 
 
 def predict(model: PipelineModel, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
@@ -97,8 +92,8 @@ def feature_order(model: PipelineModel) -> list[str]:
 
 def rmse_by_tree_count(model: PipelineModel, rows: DataFrame) -> list[float]:
     """The error on labelled rows after each tree, from one pass over them."""
-    *preparation, trees = model.stages
-    prepared = PipelineModel(preparation).transform(rows).withColumn("_rows", F.lit(1.0))
+    assembler, trees = model.stages
+    prepared = assembler.transform(rows)
     return [math.sqrt(error) for error in trees.evaluateEachIteration(prepared, "squared")]
 
 
@@ -131,42 +126,6 @@ def holdout_errors(model: PipelineModel | None, train: DataFrame, test: DataFram
     return HoldoutErrors(train_rows, *measured.first())
 
 
-def _bin_edges(train: DataFrame, features: Sequence[str], bins: int) -> list[list[float]]:
-    """Per feature, edges that give bins of about equal row counts; none if there are no rows.
-
-    Values are counted in steps of under 1% of their size. The range of a double bounds that
-    histogram, and unlike a quantile sketch it doesn't depend on the order of the rows.
-    """
-    value = F.col("value")
-    step = F.pow(2.0, F.floor(F.log2(F.abs(value)))) / _STEPS_PER_OCTAVE
-    coarse = F.when(is_finite(value), F.floor(F.try_divide(value, step)) * step)
-    histogram = (
-        train.unpivot([], list(features), "feature", "value")
-        .groupBy("feature", F.coalesce(coarse, F.lit(0.0)))
-        .count()
-        .collect()
-    )
-    if not histogram:
-        return []
-    edges = []
-    for feature in features:
-        values, counts = np.array(sorted(row[1:] for row in histogram if row[0] == feature)).T
-        reached = np.searchsorted(np.cumsum(counts), counts.sum() * np.arange(1, bins) / bins)
-        # An edge opens the step after the one in which a quantile is reached.
-        inner = np.unique(values[np.minimum(reached + 1, len(values) - 1)])
-        edges.append([-math.inf, *inner.tolist(), math.inf])
-    return edges
-
-
-def _condense(
-    binned: DataFrame, bins: list[str], features: Sequence[str], settings: BoostingSettings
-) -> DataFrame:
-    """One weighted row per bin combination and bundle, in a layout that makes sampling repeat."""
-    bundle = F.pmod(F.xxhash64(F.lit(settings.seed), *features, LABEL), F.lit(settings.bundles))
-    # The last digits of a mean depend on the order of summing, and could tip a tied split.
-    label = F.round(F.avg(LABEL), 12).alias(LABEL)
-    bundles = materialize(
-        binned.groupBy(*bins, bundle.alias("_bundle")).agg(label, F.count("*").alias("_rows"))
-    )
-    tasks = math.ceil(bundles.count() / _BUNDLES_PER_TASK)
-    return bundles.repartition(tasks, *bins).sortWithinPartitions(*bins, "_bundle")
+def _task_count(rows: int) -> int:
+    """Tasks grow in number and in size alike, until they are full."""
+    return math.ceil(max(math.sqrt(rows / _MIN_ROWS_PER_TASK), rows / _MAX_ROWS_PER_TASK))
