@@ -4,16 +4,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelcast.functions.numbers import root_mean_square
 from panelcast.models.accuracy import error
-from panelcast.models.leaves import MAX_GRID_CELLS, LeafGrid, leaf_share, local_grids
+from panelcast.models.leaves import MAX_GRID_CELLS, LeafGrid, leaf_grids
 from panelcast.models.split import IS_TEST, IS_TRAIN
 from panelcast.models.store import GrowthModel
-from panelcast.operators.skew import salted_lookup
 from panelcast.prices.snapshots import FEATURES, LABEL
 
 _PARTIAL_SUMS = pa.schema(
@@ -57,20 +56,19 @@ def error_by_tree_count(
     split: DataFrame, leaves: DataFrame, max_cells: int = MAX_GRID_CELLS
 ) -> DataFrame:
     """The test error of a leaf table after each of its trees."""
-    test = split.where(IS_TEST)
-    grids = local_grids(leaves, ["horizon", "tree_no"], max_cells)
-    partial = _errors_from_grids(test, grids) if grids else _errors_from_join(test, leaves)
+    grids = leaf_grids(leaves, ["horizon", "tree_no"], max_cells)
+    partial = _errors_from_grids(split.where(IS_TEST), grids)
     return partial.groupBy("horizon", "tree_no").agg(
         F.sqrt(F.sum("squared") / F.sum("rows")).alias("rmse"),
         (F.sum("absolute") / F.sum("rows")).alias("mae"),
     )
 
 
-def _errors_from_grids(test: DataFrame, grids: dict[tuple[int, ...], LeafGrid]) -> DataFrame:
+def _errors_from_grids(test: DataFrame, grids: dict[tuple[int, ...], list[LeafGrid]]) -> DataFrame:
     """Walk each Arrow batch through the trees, so rows are neither multiplied nor shuffled."""
-    by_horizon: dict[int, dict[int, dict[str, np.ndarray]]] = {}
-    for (horizon, tree_no), grid in sorted(grids.items()):
-        by_horizon.setdefault(horizon, {})[tree_no] = vars(grid)
+    by_horizon: dict[int, dict[int, list[dict[str, np.ndarray]]]] = {}
+    for (horizon, tree_no), blocks in sorted(grids.items()):
+        by_horizon.setdefault(horizon, {})[tree_no] = [vars(grid) for grid in blocks]
     shared = test.sparkSession.sparkContext.broadcast(by_horizon)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,26 +77,14 @@ def _errors_from_grids(test: DataFrame, grids: dict[tuple[int, ...], LeafGrid])
             for horizon in shared.value.keys() & set(np.unique(horizons).tolist()):
                 price, momentum, growth = (column[horizons == horizon] for column in columns)
                 predicted, sums = np.zeros(len(growth)), []
-                for tree_no, grid in shared.value[horizon].items():
-                    row = np.searchsorted(grid["price_cuts"], price, "right")
-                    column = np.searchsorted(grid["momentum_cuts"], momentum, "right")
-                    predicted += grid["sums"][row, column]
+                for tree_no, blocks in shared.value[horizon].items():
+                    for grid in blocks:
+                        row = np.searchsorted(grid["price_cuts"], price, "right")
+                        column = np.searchsorted(grid["momentum_cuts"], momentum, "right")
+                        predicted += grid["sums"][row, column]
                     miss = np.abs(predicted - growth)
                     sums.append((horizon, tree_no, len(miss), np.square(miss).sum(), miss.sum()))
                 yield pa.record_batch(list(zip(*sums)), schema=_PARTIAL_SUMS)
 
     labelled = test.select("horizon", *FEATURES, LABEL)
     return labelled.mapInArrow(partial_sums, from_arrow_schema(_PARTIAL_SUMS))
-
-
-def _errors_from_join(test: DataFrame, leaves: DataFrame) -> DataFrame:
-    """The same sums by shuffling, for a model that is too large to broadcast."""
-    snapshot = ["horizon", "city_norm", "snapshot_year", LABEL]
-    predicted = F.sum("share").over(Window.partitionBy(*snapshot).orderBy("tree_no"))
-    return (
-        salted_lookup(test, leaves, ["horizon"], snapshot, "inner")
-        .groupBy(*snapshot, "tree_no")
-        .agg(F.sum(leaf_share(*FEATURES)).alias("share"))
-        .withColumn("absolute", F.abs(predicted - F.col(LABEL)))
-        .withColumns({"squared": F.col("absolute") ** 2, "rows": F.lit(1)})
-    )

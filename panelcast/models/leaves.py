@@ -3,10 +3,13 @@
 A prediction is the sum of the leaves whose ranges hold the price level and the momentum. The
 bounds of all leaves cut that plane into cells of equal prediction, so the sums are taken once per
 cell, and a row is scored by two binary searches and a lookup instead of hundreds of trees.
+
+Cells grow with the square of the bounds. The leaves are therefore taken in blocks, each with a
+grid of bounded size, and a row adds up its cells block by block.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -14,15 +17,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.models.split import per_horizon
-from panelcast.operators.skew import salted_lookup
 from panelcast.sources.scratch import materialize
 
-MAX_GRID_CELLS = 4_000_000
-_MAX_LOCAL_LEAVES = 200_000
+MAX_GRID_CELLS = 250_000
+_GRIDS_PER_PASS = 16
 
 
 @dataclass(frozen=True)
@@ -36,84 +38,96 @@ class LeafGrid:
     @classmethod
     def of(cls, leaves: pd.DataFrame) -> Self:
         """Add up leaves in one fixed order, so cells under the same leaves are exactly equal."""
-        price_cuts, momentum_cuts = _cuts(leaves, "price"), _cuts(leaves, "momentum")
+        price_cuts, momentum_cuts = feature_cuts(leaves, "price"), feature_cuts(leaves, "momentum")
         sums = np.zeros((len(price_cuts) + 1, len(momentum_cuts) + 1))
-        rows = _spans(leaves, "price", price_cuts)
-        columns = _spans(leaves, "momentum", momentum_cuts)
+        rows = cell_spans(leaves, "price", price_cuts)
+        columns = cell_spans(leaves, "momentum", momentum_cuts)
         for row_span, column_span, value in zip(rows, columns, leaves["leaf_value"]):
             sums[row_span, column_span] += value
         return cls(price_cuts, momentum_cuts, sums)
 
 
-def _cuts(leaves: pd.DataFrame, feature: str) -> np.ndarray:
+def feature_cuts(leaves: pd.DataFrame, feature: str) -> np.ndarray:
+    """The finite bounds that the leaves set on 'price' or 'momentum', in ascending order."""
     # The extra cut at zero gives an unused feature the two cells that Bucketizer needs.
     bounds = np.concatenate([leaves[f"{feature}_from"], leaves[f"{feature}_to"], [0.0]])
     return np.unique(bounds[np.isfinite(bounds)] + 0.0)
 
 
-def _spans(leaves: pd.DataFrame, feature: str, cuts: np.ndarray) -> list[slice]:
+def cell_spans(leaves: pd.DataFrame, feature: str, cuts: np.ndarray) -> list[slice]:
+    """For each leaf, the cells of a feature that it holds."""
     cell_starts = np.concatenate([[-math.inf], cuts])
     first = np.searchsorted(cell_starts, leaves[f"{feature}_from"].to_numpy())
     stop = np.searchsorted(cell_starts, leaves[f"{feature}_to"].to_numpy())
     return [slice(*span) for span in zip(first, stop)]
 
 
-def local_grids(
-    leaves: DataFrame, keys: Sequence[str], max_cells: int = MAX_GRID_CELLS
-) -> dict[tuple[int, ...], LeafGrid]:
-    """One grid per value of the keys; none at all if they would be too large to broadcast."""
+def local_leaves(leaves: DataFrame) -> pd.DataFrame:
+    """The leaves in the order of their trees, with infinities for open bounds."""
     closed = leaves.fillna(-math.inf, ["price_from", "momentum_from"]).fillna(
         math.inf, ["price_to", "momentum_to"]
     )
-    local = closed.limit(_MAX_LOCAL_LEAVES + 1).toArrow()
-    if local.num_rows > _MAX_LOCAL_LEAVES:
-        return {}
-    groups = list(local.sort_by("leaf_id").to_pandas().groupby(list(keys)))
-    cells = sum(
-        (len(_cuts(group, "price")) + 1) * (len(_cuts(group, "momentum")) + 1)
-        for _, group in groups
-    )
-    if cells > max_cells:
-        return {}
-    return {tuple(map(int, key)): LeafGrid.of(group) for key, group in groups}
+    return closed.toArrow().to_pandas().sort_values(["tree_no", "leaf_id"])
 
 
-def leaf_share(price: str, momentum: str) -> Column:
-    """On a row joined to a leaf: the leaf's value if it holds the two features, else 0."""
-    bounds = [
-        f"({feature}_from <= {value}) IS NOT FALSE AND ({value} < {feature}_to) IS NOT FALSE"
-        for feature, value in (("price", price), ("momentum", momentum))
-    ]
-    return F.expr(f"if({' AND '.join(bounds)}, leaf_value, 0d)")
+def leaf_grids(
+    leaves: DataFrame, keys: Sequence[str], max_cells: int = MAX_GRID_CELLS
+) -> dict[tuple[int, ...], list[LeafGrid]]:
+    """For each value of the keys, the grids whose cells add up to its leaves."""
+    return {
+        tuple(map(int, key)): [LeafGrid.of(block) for block in _blocks(group, max_cells)]
+        for key, group in local_leaves(leaves).groupby(list(keys))
+    }
+
+
+def _blocks(leaves: pd.DataFrame, max_cells: int) -> Iterator[pd.DataFrame]:
+    """Cut before each leaf that would take the grid of a block beyond `max_cells`."""
+    bounds = leaves[["price_from", "price_to", "momentum_from", "momentum_to"]].to_numpy()
+    always = {-math.inf, 0.0, math.inf}
+    first, prices, momenta = 0, set(always), set(always)
+    for place, leaf in enumerate(bounds.tolist()):
+        prices.update(leaf[:2])
+        momenta.update(leaf[2:])
+        if place > first and (len(prices) - 1) * (len(momenta) - 1) > max_cells:
+            yield leaves.iloc[first:place]
+            first, prices, momenta = place, always.union(leaf[:2]), always.union(leaf[2:])
+    yield leaves.iloc[first:]
 
 
 class LeafModel:
-    """Scores rows by broadcast grids, or by a shuffled range join if those would be too large."""
+    """Scores rows without a shuffle, by one broadcast grid per block of leaves and horizon."""
 
     def __init__(self, leaves: DataFrame, max_cells: int = MAX_GRID_CELLS) -> None:
         self.leaves = leaves
-        grids = local_grids(leaves, ["horizon"], max_cells)
-        self._grids = {horizon: grid for (horizon,), grid in grids.items()}
-        self._grid_rows = self._tabulate_grids() if self._grids else None
+        blocks: dict[int, dict[int, LeafGrid]] = {}
+        for (horizon,), grids in leaf_grids(leaves, ["horizon"], max_cells).items():
+            for block_no, grid in enumerate(grids):
+                blocks.setdefault(block_no, {})[horizon] = grid
+        self._blocks = [(grids, self._tabulate(grids)) for grids in blocks.values()]
 
     def horizons(self) -> set[int]:
         """The horizons that the model has leaves for."""
-        return set(self._grids or self.leaves.agg(F.collect_set("horizon")).first()[0])
+        return {horizon for grids, _ in self._blocks for horizon in grids}
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_cagr` by each row's horizon and features. A null feature counts as 0."""
-        filled = rows.selectExpr(
+        scored = rows.selectExpr(
             "*",
             "coalesce(price_level, 0d) + 0d AS _price",
             "coalesce(price_momentum_3y, 0d) + 0d AS _momentum",
+            "0d AS _sum",
         )
-        scored = self._look_up(filled) if self._grids else self._join_leaves(materialize(filled))
-        return scored.selectExpr(*rows.columns, "coalesce(_sum, 0d) AS predicted_cagr")
-
-    def _tabulate_grids(self) -> DataFrame:
+        for block_no, (grids, table) in enumerate(self._blocks):
+            if block_no and block_no % _GRIDS_PER_PASS == 0:
+                # Keeps the plan short, and bounds the grids that an executor holds at once.
+                scored = materialize(scored)
+            scored = _add_block(scored, grids, table)
+        return scored.selectExpr(*rows.columns, "_sum AS predicted_cagr")
+
+    def _tabulate(self, grids: Mapping[int, LeafGrid]) -> DataFrame:
         rows = [
             {"horizon": horizon, "_row": row, "_sums": sums}
-            for horizon, grid in self._grids.items()
+            for horizon, grid in grids.items()
             for row, sums in enumerate(grid.sums)
         ]
         schema = pa.schema(
@@ -121,34 +135,23 @@ class LeafModel:
         )
         return self.leaves.sparkSession.createDataFrame(pa.Table.from_pylist(rows, schema))
 
-    def _look_up(self, rows: DataFrame) -> DataFrame:
-        searches = [
-            (feature, f"{feature}_cell_{place}", [-math.inf, *cuts.tolist(), math.inf])
-            for place, grid in enumerate(self._grids.values())
-            for feature, cuts in (("_price", grid.price_cuts), ("_momentum", grid.momentum_cuts))
-        ]
-        inputs, outputs, splits = map(list, zip(*searches))
-        search = Bucketizer(inputCols=inputs, outputCols=outputs, splitsArray=splits)
-        row, column = (
-            per_horizon(dict(zip(self._grids, map(F.col, names)))).cast("int")
-            for names in (outputs[0::2], outputs[1::2])
-        )
-        return (
-            search.transform(rows)
-            .withColumn("_row", row)
-            .join(F.broadcast(self._grid_rows), ["horizon", "_row"], "left")
-            .withColumn("_sum", F.get("_sums", column))
-        )
 
-    def _join_leaves(self, rows: DataFrame) -> DataFrame:
-        point = ["horizon", "_price", "_momentum"]
-        points = rows.select(*point).distinct()
-        # Decimals add up the same in any order, so points under the same leaves still tie.
-        share = leaf_share("_price", "_momentum")
-        sums = (
-            salted_lookup(points, self.leaves, ["horizon"], point, "inner")
-            .where(share != 0)
-            .groupBy(*point)
-            .agg(F.sum(share.cast("decimal(28, 22)")).cast("double").alias("_sum"))
-        )
-        return salted_lookup(rows, sums, point, rows.columns)
+def _add_block(rows: DataFrame, grids: Mapping[int, LeafGrid], table: DataFrame) -> DataFrame:
+    searches = [
+        (feature, f"{feature}_cell_{place}", [-math.inf, *cuts.tolist(), math.inf])
+        for place, grid in enumerate(grids.values())
+        for feature, cuts in (("_price", grid.price_cuts), ("_momentum", grid.momentum_cuts))
+    ]
+    inputs, outputs, splits = map(list, zip(*searches))
+    search = Bucketizer(inputCols=inputs, outputCols=outputs, splitsArray=splits)
+    row, column = (
+        per_horizon(dict(zip(grids, map(F.col, names)))).cast("int")
+        for names in (outputs[0::2], outputs[1::2])
+    )
+    return (
+        search.transform(rows)
+        .withColumn("_row", row)
+        .join(F.broadcast(table), ["horizon", "_row"], "left")
+        .withColumn("_sum", F.col("_sum") + F.zeroifnull(F.get("_sums", column)))
+        .drop("_row", "_sums", *outputs)
+    )
