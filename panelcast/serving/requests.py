@@ -8,6 +8,7 @@ from panelcast.operators.columns import compute_once
 from panelcast.operators.skew import salted_lookup
 from panelcast.prices.snapshots import FEATURES, HORIZONS
 from panelcast.serving.rankings import LIST_KEYS, RANKING_LENGTH, top_predicted
+from panelcast.session import temporary_settings
 from panelcast.sources.scratch import materialize
 
 DEFAULT_HORIZON = 5
@@ -69,7 +70,7 @@ def answer_rankings(requests: DataFrame, scored: DataFrame) -> DataFrame:
 
 def answer_batches(batches: DataFrame, scored: DataFrame) -> DataFrame:
     """Answer each city of each distinct JSON batch in order; a faulty batch gets one row."""
-    items = materialize(batch_items(batches))
+    items = batch_items(batches)
     forecasts = scored.select(*_SNAPSHOT, "predicted_cagr")
     return salted_lookup(items, forecasts, _SNAPSHOT, ["batch_id", "item_no"]).select(
         "batch_id",
@@ -84,8 +85,15 @@ def batch_items(batches: DataFrame) -> DataFrame:
     """One row per city listed in a valid payload, and one with a `fault` per other payload.
 
     A payload looks like {"cities": ["A", "B"], "year": 2015, "h": 5}. It is read as a variant,
-    which keeps apart what a fixed schema would blur: 5 and "5", or null and absent.
+    which keeps apart what a fixed schema would blur: 5 and "5", or null and absent. Of members
+    with the same name, the last one counts.
     """
+    # The parser takes this from the session, so the payloads are read while it holds.
+    with temporary_settings(batches.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        return materialize(_parsed_items(batches))
+
+
+def _parsed_items(batches: DataFrame) -> DataFrame:
     bodies = compute_once(
         batches.select("batch_id", "payload").distinct(), body=_json_members(F.col("payload"))
     )

@@ -1,6 +1,8 @@
-"""The Spark session that the command line runs on."""
+"""The Spark session that the command line runs on, and settings that hold for a moment."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_changing_settings = RLock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -28,3 +32,24 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(
+    spark: SparkSession, settings: Mapping[str, str], defaults: Mapping[str, str] | None = None
+) -> Iterator[None]:
+    """Apply `settings`, and those `defaults` that the user hasn't set, for one block at a time."""
+    with _changing_settings:
+        before = {key: spark.conf.get(key, None) for key in [*settings, *(defaults or ())]}
+        changes = {key: value for key, value in (defaults or {}).items() if before[key] is None}
+        changes.update(settings)
+        try:
+            for key, value in changes.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key in changes:
+                if before[key] is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, before[key])

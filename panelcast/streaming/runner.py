@@ -4,17 +4,18 @@ Spark replays an unfinished micro-batch under its old number and with the same r
 applied to a `KeyedTable` under that number, so a replay completes what is missing and no more.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from panelcast.session import temporary_settings
 from panelcast.sources import files
 from panelcast.sources.keyed_table import KeyedTable
 
 _WAIT_SECONDS = 1
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # No row is ever too late for these jobs, so state is never dropped. It is kept on disk.
 _STATE_SETTINGS = {
@@ -22,6 +23,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # State can't be coalesced at run time, so Spark's default of 200 would be slow to start.
+    _PARTITIONS: "16",
 }
 
 
@@ -30,10 +33,14 @@ class Pace:
     """How a stream runs.
 
     Without an `interval`, such as '5 minutes', it works off the files that are there and ends.
+    Its state has `state_partitions` parts; by default the session's shuffle partitions if those are
+    set, and otherwise 16. The first start fixes that number for good, so choose it for the size
+    that the state will reach.
     """
 
     interval: str | None = None
     files_per_batch: int = 1000
+    state_partitions: int | None = None
 
 
 CATCH_UP = Pace()
@@ -57,7 +64,9 @@ def start(
         .option("checkpointLocation", files.join_path(store_path, "progress", name))
         .trigger(**trigger)
     )
-    with _default_settings(rows.sparkSession, _state_settings(rows.sparkSession)):
+    width = {_PARTITIONS: str(pace.state_partitions)} if pace.state_partitions else {}
+    # A stream copies the session's settings when it starts.
+    with temporary_settings(rows.sparkSession, width, defaults=_STATE_SETTINGS):
         return writer.start()
 
 
@@ -82,22 +91,3 @@ def wait_for(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    # State can't be coalesced at run time, so it gets a partition per core rather than 200.
-    cores = spark.sparkContext.defaultParallelism
-    return {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Set what the user hasn't for a moment. A stream copies the settings when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
