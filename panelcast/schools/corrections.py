@@ -1,14 +1,21 @@
 """Stored school results that later deliveries correct, with an index kept in step."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.names import city_key
 from panelcast.operators.ordering import latest_per_key
 from panelcast.schools.scores import INDEX_KEYS, INDEX_SCHEMA, clean_results, weighted_index
 from panelcast.sources import files
-from panelcast.sources.keyed_table import KeyedTable
+from panelcast.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable
+from panelcast.sources.scratch import materialize
 from panelcast.sources.tables import SCHOOL_RESULTS
 
+# A result without a school can't be corrected, so its own id completes its key.
+_RESULT_KEYS = ("school_id", "school_year", "unassigned_id")
+_VERSION = ("loaded_at", "result_id")
+_CITY_YEAR = ("city_norm", "school_year")
+
 
 def index_table(spark: SparkSession, path: str) -> KeyedTable:
     """A stored education index that is updated by city and year."""
@@ -16,37 +23,54 @@ def index_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 class SchoolStore:
-    """The current result of each school and year in `results`, and their index in `index`."""
+    """The current result of each school and year in `results`, and their index in `index`.
+
+    The results are kept twice, in `buckets` by school and by city and year. A delivery reads only
+    the buckets of its schools, and of the city years that these leave or enter.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        # A result without a school can't be corrected, so its own id completes its key.
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+        schema = f"{SCHOOL_RESULTS.schema}, unassigned_id bigint, city_norm string"
         self.results = KeyedTable(
             spark,
             files.join_path(path, "results"),
-            f"{SCHOOL_RESULTS.schema}, unassigned_id bigint",
-            keys=("school_id", "school_year", "unassigned_id"),
-            version=("loaded_at", "result_id"),
+            schema,
+            _RESULT_KEYS,
+            _VERSION,
+            bucket_by=_RESULT_KEYS,
+            buckets=buckets,
+        )
+        self.by_city = KeyedTable(
+            spark,
+            files.join_path(path, "results_by_city"),
+            f"{schema}, is_current boolean",
+            ("city_norm", *_RESULT_KEYS),
+            live="is_current",
+            bucket_by=_CITY_YEAR,
+            buckets=buckets,
         )
         self.index = index_table(spark, files.join_path(path, "index"))
 
     def apply(self, delivery: str, results: DataFrame) -> None:
-        """Upsert a delivery and recompute the index for the school years that it touches.
+        """Upsert a delivery and recompute the index for the city years that it touches.
 
         Deliveries may come in any order. After a stop, apply the same delivery again.
         """
-        if self.index.has(delivery):
+        if self.results.has(delivery):
             return
-        keyed = results.withColumn(
-            "unassigned_id", F.when(F.col("school_id").isNull(), F.col("result_id"))
-        )
-        self.results.apply(delivery, latest_per_key(keyed, self.results.keys, self.results.version))
-
-        years = results.agg(F.collect_set("school_year")).first()[0]
-
-        def touched(year: str) -> Column:
-            return F.col(year).isin(years)
+        unassigned_id = F.when(F.col("school_id").isNull(), F.col("result_id"))
+        keyed = results.withColumns({"unassigned_id": unassigned_id, "city_norm": city_key("city")})
+        earlier = self.results.matching(keyed.select(*_RESULT_KEYS))
+        # The newest result of a school in each of its cities, of which only one is current.
+        versions = latest_per_key(earlier.unionByName(keyed), self.by_city.keys, _VERSION)
+        newest_first = Window.partitionBy(*_RESULT_KEYS).orderBy(*map(F.desc, _VERSION))
+        is_current = F.row_number().over(newest_first) == 1
+        changes = materialize(versions.withColumn("is_current", is_current))
+        self.by_city.apply(delivery, changes)
 
-        fresh = weighted_index(clean_results(self.results.read().where(touched("school_year"))))
-        stored = self.index.read().where(touched("year")).select(*INDEX_KEYS)
-        # A stored city year without fresh figures gets a row of nulls, which deletes it.
-        self.index.apply(delivery, fresh.join(stored, list(INDEX_KEYS), "full"))
+        touched = changes.select(*_CITY_YEAR).where("school_year IS NOT NULL").distinct()
+        fresh = weighted_index(clean_results(self.by_city.matching(touched)))
+        # A touched city year without fresh figures gets a row of nulls, which deletes it.
+        self.index.apply(delivery, fresh.join(touched.toDF(*INDEX_KEYS), list(INDEX_KEYS), "right"))
+        # Last, so that a repeat after a stop still sees where the schools were before.
+        self.results.apply(delivery, changes.where("is_current"))

@@ -8,18 +8,23 @@ and a delivery whose marker exists is not applied twice. One writer at a time is
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.operators.ordering import latest_per_key
 from panelcast.sources import files
 
+DEFAULT_BUCKETS = 16
+
 _PART_NO = "_part_no"
+_BUCKET = "bucket"
+_BUCKET_COUNT = "_buckets"
 _MARKERS = "_applied"
-_COMPACTED = "=compacted"
+_FOLDS = "=compacted"
 
 
 @dataclass(frozen=True)
@@ -28,7 +33,10 @@ class KeyedTable:
 
     A row for which the SQL condition `live` isn't true deletes its key. It stays stored, so that
     an older version which arrives late can't bring the key back. Without keys, rows are only
-    ever appended. Beyond `max_parts` deliveries the table is compacted, which keeps reads quick.
+    ever appended. Beyond `max_parts` parts the newest are folded into one, which keeps reads quick.
+
+    With `bucket_by`, some of the keys, each part has a folder per hash bucket of those columns,
+    and `matching` reads only the buckets that it needs. The first write fixes their number.
     """
 
     spark: SparkSession
@@ -38,6 +46,8 @@ class KeyedTable:
     version: Sequence[str] = ()
     live: str = "true"
     max_parts: int = 32
+    bucket_by: Sequence[str] = ()
+    buckets: int = DEFAULT_BUCKETS
 
     def has(self, delivery: str) -> bool:
         """Whether the delivery of this name has been applied."""
@@ -47,34 +57,49 @@ class KeyedTable:
         """Upsert rows with distinct keys, unless this delivery has been applied before."""
         if not self.has(delivery):
             self._add_part(_label(delivery), rows)
-            self.compact(beyond_parts=self.max_parts)
+            parts = self._parts_in_use()
+            if len(parts) > self.max_parts:
+                self._fold(parts, self._count_small(parts))
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        return self._latest().where(self.live)
-
-    def compact(self, beyond_parts: int = 1) -> None:
-        """Fold the parts into one if reading needs more than `beyond_parts` of them.
-
-        The folded parts are left in place for readers that still use them.
-        """
-        if len(self._parts_in_use()) > beyond_parts:
-            self._add_part(_COMPACTED, self._latest())
+        return self._latest(self._parts_in_use()).where(self.live)
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows that equal a wanted row in all its columns, among which `bucket_by` must be."""
+        buckets = wanted.agg(F.collect_set(self._bucket())).first()[0]
+        rows = self._latest(self._parts_in_use(), buckets).where(self.live)
+        # As a struct, null equals null.
+        keys = wanted.select(F.struct("*").alias("_wanted")).distinct()
+        return rows.join(keys, F.struct(*wanted.columns) == F.col("_wanted"), "left_semi")
+
+    def compact(self) -> None:
+        """Fold all parts into one. They are left in place for readers that still use them."""
+        parts = self._parts_in_use()
+        if len(parts) > 1:
+            self._fold(parts, len(parts))
 
     def unused_folders(self) -> list[str]:
         """Folded and half-written parts, which their owner may delete while no job runs."""
-        needed = {_MARKERS, *self._parts_in_use()}
+        needed = {_MARKERS, _BUCKET_COUNT, *self._parts_in_use()}
         names = files.names_descending(self.spark, self.path)
         return [files.join_path(self.path, name) for name in names if name not in needed]
 
-    def _latest(self) -> DataFrame:
-        parts = [files.join_path(self.path, part) for part in self._parts_in_use()]
-        schema = f"{self.schema}, {_PART_NO} int"
-        if not parts:
+    def _latest(self, parts: Sequence[str], buckets: Sequence[int] | None = None) -> DataFrame:
+        folders = [files.join_path(self.path, part) for part in parts]
+        if buckets is not None:
+            wanted = {f"{_BUCKET}={bucket}" for bucket in buckets}
+            folders = [
+                files.join_path(folder, name)
+                for folder in folders
+                for name in wanted.intersection(files.matching_names(self.spark, folder, "*"))
+            ]
+        if not folders:
             fields = StructType.fromDDL(self.schema)
             blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
             return self.spark.range(0).select(*blanks).limit(0)
-        rows = self.spark.read.schema(schema).parquet(*parts)
+        reader = self.spark.read.schema(f"{self.schema}, {_PART_NO} int")
+        rows = reader.parquet(*folders, recursiveFileLookup=True)
         if self.keys and len(parts) > 1:
             rows = latest_per_key(rows, self.keys, [*self.version, _PART_NO])
         return rows.drop(_PART_NO)
@@ -82,22 +107,53 @@ class KeyedTable:
     def _add_part(self, label: str, rows: DataFrame) -> None:
         part_no = files.count_entries(self.spark, self._markers, "*") + 1
         folder = f"{part_no:09d}-{uuid.uuid4().hex}"
-        columns = StructType.fromDDL(self.schema).names
-        rows.select(*columns, F.lit(part_no).alias(_PART_NO)).write.parquet(
-            files.join_path(self.path, folder)
-        )
+        rows = rows.select(*StructType.fromDDL(self.schema).names, F.lit(part_no).alias(_PART_NO))
+        if self.bucket_by:
+            if part_no == 1:
+                files.write_text(self.spark, self._bucket_count_file, str(self.buckets))
+            rows = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+        subfolders = [_BUCKET] if self.bucket_by else None
+        rows.write.parquet(files.join_path(self.path, folder), partitionBy=subfolders)
         files.write_text(self.spark, files.join_path(self._markers, f"{folder}+{label}"), "")
 
+    def _bucket(self) -> Column:
+        stored = files.read_text(self.spark, self._bucket_count_file)
+        if not stored and self._parts_in_use():
+            raise ValueError(f"The table at {self.path} was written without buckets")
+        types = StructType.fromDDL(self.schema)
+        values = [F.col(name).cast(types[name].dataType) for name in self.bucket_by]
+        return F.pmod(F.xxhash64(*values), F.lit(int(stored or self.buckets)))
+
+    def _count_small(self, parts: Sequence[str]) -> int:
+        """How many parts to fold: back to the oldest that those after it outweigh; at least two.
+
+        A large part is thus rewritten only when that doubles it, so the cost of a row over the
+        table's life grows with the logarithm of the table's size.
+        """
+        sizes = [files.total_bytes(self.spark, files.join_path(self.path, part)) for part in parts]
+        outweighed = [size <= newer for size, newer in zip(sizes[1:], accumulate(sizes))]
+        return 2 + max((no for no, small in enumerate(outweighed) if small), default=0)
+
+    def _fold(self, parts: Sequence[str], count: int) -> None:
+        """Fold the newest parts. The marker names the first part number that it stands for."""
+        first = _number(parts[count]) + 1 if count < len(parts) else 1
+        self._add_part(f"{_FOLDS}{first}", self._latest(parts[:count]))
+
     def _parts_in_use(self) -> list[str]:
-        """The folders of the finished parts, back to the last one that folded all before it."""
-        parts = []
-        for marker in files.names_descending(self.spark, self._markers):
+        """The folders of the finished parts that no later one has folded, the newest first."""
+        parts, folded_from = [], None
+        for marker in sorted(files.matching_names(self.spark, self._markers, "*"), reverse=True):
             folder, label = marker.split("+")
-            parts.append(folder)
-            if label == _COMPACTED:
-                break
+            if folded_from is None or _number(folder) < folded_from:
+                parts.append(folder)
+                if label.startswith(_FOLDS):
+                    folded_from = int(label.removeprefix(_FOLDS) or 1)
         return parts
 
+    @property
+    def _bucket_count_file(self) -> str:
+        return files.join_path(self.path, _BUCKET_COUNT)
+
     @property
     def _markers(self) -> str:
         return files.join_path(self.path, _MARKERS)
@@ -105,3 +161,7 @@ class KeyedTable:
 
 def _label(delivery: str) -> str:
     return quote(delivery, safe="")
+
+
+def _number(part: str) -> int:
+    return int(part.partition("-")[0])

@@ -1,5 +1,7 @@
 """Streams over the feed of price releases. Every row counts, however late it comes."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from panelcast.releases.updates import (
 )
 from panelcast.serving.outlook import forecast_latest
 from panelcast.sources.files import join_path
-from panelcast.sources.keyed_table import KeyedTable
+from panelcast.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable
+from panelcast.sources.scratch import materialize
 from panelcast.sources.tables import PRICE_UPDATES
 from panelcast.streaming.runner import CATCH_UP, Pace, into, start, wait_for
 
@@ -100,20 +103,24 @@ def track_forecasts(
     store_path: str,
     horizon: int = 5,
     pace: Pace = CATCH_UP,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep one forecast per region current, starting from those of a wide base table.
 
     A batch forecasts only the regions it touches, and removes those it leaves without a price.
+    Prices are stored in `buckets` by region, of which it reads only those that hold its regions.
     """
     feed = PRICE_UPDATES.stream(spark, feed_path, pace.files_per_batch)
     model = load_model(spark, model_path, [horizon])
     forecasts = forecast_table(spark, store_path)
-    changes = change_table(spark, join_path(store_path, "changes"))
+    by_region = {"bucket_by": ["region_id"], "buckets": buckets}
+    changes = replace(change_table(spark, join_path(store_path, "changes")), **by_region)
     base = KeyedTable(
         spark,
         join_path(store_path, BASE),
         "region_id bigint, year int, prices array<double>",
         ["region_id", "year"],
+        **by_region,
     )
 
     def forecast(years: DataFrame) -> DataFrame:
@@ -121,11 +128,8 @@ def track_forecasts(
 
     def apply_batch(name: str, updates: DataFrame) -> None:
         into(changes)(name, winning_changes(updates))
-        regions = valid_changes(updates).select("region_id").distinct()
-        own_base, own_changes = (
-            table.read().join(regions, "region_id", "left_semi") for table in (base, changes)
-        )
-        fresh = forecast(patch_years(own_base, own_changes))
+        regions = materialize(valid_changes(updates).select("region_id").distinct())
+        fresh = forecast(patch_years(base.matching(regions), changes.matching(regions)))
         into(forecasts)(name, fresh.join(regions, "region_id", "right"))
 
     if not forecasts.has(BASE):

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.serving.jobs import read_scored
-from panelcast.serving.requests import answer_predictions
+from panelcast.serving.requests import answer_predictions, single_city_requests
 from panelcast.sources.files import join_path
-from panelcast.sources.keyed_table import KeyedTable
-from panelcast.sources.scratch import materialize
+from panelcast.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable
+from panelcast.sources.scratch import materialize, new_folder
 from panelcast.sources.tables import FORECAST_REQUESTS
 from panelcast.streaming.runner import CATCH_UP, Pace, into, start, wait_for
 
@@ -29,15 +29,31 @@ def answer_stream(
     model_path: str,
     store_path: str,
     pace: Pace = CATCH_UP,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Answer each 'predict' request exactly once, however late or often it is logged."""
+    """Answer each 'predict' request exactly once, however late or often it is logged.
+
+    The matrices are scored once per start, into `buckets` by city. A batch reads only those of the
+    cities that it asks for.
+    """
     feed = FORECAST_REQUESTS.stream(spark, feed_path, pace.files_per_batch)
-    scored = read_scored(spark, matrix_dir, model_path)
+    scored = KeyedTable(
+        spark,
+        new_folder(spark, "scored"),
+        "city_norm string, snapshot_year int, horizon int, price_level double,"
+        " price_momentum_3y double, predicted_cagr double",
+        ["city_norm", "snapshot_year", "horizon"],
+        bucket_by=["city_norm"],
+        buckets=buckets,
+    )
+    scored.apply("scored", read_scored(spark, matrix_dir, model_path))
     answers = answer_table(spark, store_path)
 
     def apply_batch(name: str, requests: DataFrame) -> None:
-        # The lookup reads the batch twice, and the state behind it must be updated only once.
-        into(answers)(name, answer_predictions(materialize(requests), scored))
+        # The batch is read several times, and the state behind it must be updated only once.
+        requests = materialize(requests)
+        forecasts = scored.matching(single_city_requests(requests).select(*scored.keys))
+        into(answers)(name, answer_predictions(requests, forecasts))
 
     unanswered = feed.where("endpoint = 'predict'").dropDuplicates(["request_id"])
     wait_for(start(unanswered, apply_batch, store_path, "answers", pace))
