@@ -53,6 +53,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "map-heat": serving.map_heat,
     "build-education-index": schools.build_index,
     "combine-school-files": schools.combine_files,
+    "take-in-school-files": schools.take_in_folder,
     "upsert-school-results": schools.upsert_results,
     "merge-release": releases.merge_release,
     "refresh-matrices": releases.refresh_matrices,
@@ -68,6 +69,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
 _OPTIONS_BY_TYPE = {
     bool: {"action": "store_true"},
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     str: {},
     str | None: {},
@@ -92,7 +94,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         if options.save_as:
             paths = [path for name, path in arguments.items() if name.endswith(("_path", "_dir"))]
-            files.require_apart(spark, options.save_as, *paths)
+            files.require_apart(spark, options.save_as, *filter(None, paths))
         result = job(spark, **arguments)
         if options.save_as:
             rows = write_parquet(result, options.save_as)

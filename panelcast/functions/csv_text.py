@@ -31,6 +31,7 @@ MISSING_TOKENS = (
 )
 
 _COMMA_AND_FIELD = r',((?:"[^"]*+"?)*+[^,]*+)'
+_ENDS_IN_QUOTES = r'\A\x{FEFF}?+(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 _QUOTED_PART = r'\A"((?:[^"]++|"")*+)"?'
 
 
@@ -40,6 +41,14 @@ def raw_fields(line: Column) -> Column:
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that begins a record leaves a quoted field open.
+
+    Only a quote at the start of a field opens one; the quote in `5" pipe` is data.
+    """
+    return line.contains('"') & line.rlike(_ENDS_IN_QUOTES)
+
+
 def unquote(field: Column) -> Column:
     """Drop a field's outer quotes and undouble the inner ones."""
     inner = F.replace(F.regexp_extract(field, _QUOTED_PART, 1), F.lit('""'), F.lit('"'))

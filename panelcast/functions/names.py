@@ -1,44 +1,26 @@
 """Keys under which differently written city names meet."""
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every non-ASCII character whose Unicode upper case contains a letter from A to Z.
-_UPPER_CASE_IS_LATIN = "ßıŉſǰẖẗẘẙẚﬀﬁﬂﬃﬄﬅﬆ"
-
 
 def quoted(column: str) -> str:
     """The column name as an SQL identifier, safe with dots, hyphens and spaces."""
     return "`" + column.replace("`", "``") + "`"
 
 
-def latin_upper(column: str) -> Column:
-    """Upper-case every character that yields a letter from A to Z, by full Unicode rules.
-
-    The built-in `upper` gives the same letters, but its first call makes each executor build
-    case tables for all of Unicode, which takes several seconds.
-    """
-    text = expanded = quoted(column)
-    for letter in _UPPER_CASE_IS_LATIN:
-        expanded = f"replace({expanded}, '{letter}', '{letter.upper()}')"
-    special = F.expr(f"if(length({text}) = octet_length({text}), {text}, {expanded})")
-    return F.translate(special, string.ascii_lowercase, string.ascii_uppercase)
-
-
 def city_key(column: str) -> Column:
     """The key that joins prices, schools and requests: 'Cedar-Vale' gives 'CEDARVALE'.
 
     Only capitals, digits and single inner spaces remain. A null name gives the empty key.
     """
-    kept = F.regexp_replace(latin_upper(column), "[^A-Z0-9 ]+", "")
+    kept = F.regexp_replace(F.upper(quoted(column)), "[^A-Z0-9 ]+", "")
     return F.coalesce(F.trim(F.regexp_replace(kept, " {2,}", " ")), F.lit(""))
 
 
 def search_key(column: str) -> Column:
     """The key of the coordinate table, where punctuation parts words: 'CEDAR VALE'."""
-    words = F.regexp_replace(latin_upper(column), "[^A-Z0-9]+", " ")
+    words = F.regexp_replace(F.upper(quoted(column)), "[^A-Z0-9]+", " ")
     return F.coalesce(F.trim(words), F.lit(""))
 
 

@@ -1,7 +1,8 @@
 """Tables of raw lines from many CSV files, each of which has its own header.
 
-A line table has `file_path`, `line_no` and `line_text`. Headers are interpreted once per file,
-as data, so the plan is the same for ten files or ten million.
+A line table has `file_path`, `line_no` and `line_text`, and may name a `fault` that makes a file
+unusable. Headers are interpreted once per file, as data, so the plan is the same for ten files or
+ten million.
 """
 
 import logging
@@ -11,23 +12,29 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.csv_text import header_names, raw_fields
 from panelcast.operators.columns import compute_once
+from panelcast.operators.side_by_side import together
 from panelcast.operators.skew import join_groups, spread, summarize_groups
+from panelcast.sources.outputs import write_parquet
 
 logger = logging.getLogger(__name__)
 
+_LOGGED_FILES = 20
+
 
 class RefusedFilesError(ValueError):
     """Some input files can't be used, and the caller asked to fail on that."""
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its `header` line, the `names` in it and its count of `data_lines`."""
+    """One row per file: its `header` line, the `names` in it, its `data_lines` and `fault`."""
+    fault = F.col("fault") if "fault" in lines.columns else F.lit(None).cast("string")
     headers = summarize_groups(
         lines,
         ["file_path"],
         [_run_of_lines()],
         F.min(F.struct("line_no", "line_text")).alias("header"),
         F.expr("count_if(line_text <> '')").alias("data_lines"),
+        F.max(fault).alias("fault"),
     )
     return compute_once(headers, names=header_names(F.col("header.line_text"))).withColumn(
         "data_lines", F.expr("data_lines - int(header.line_text <> '')")
@@ -40,23 +47,41 @@ def file_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     `layouts` is the `file_headers` of the same lines with a `status`, 'ok' for a usable file, and
     whatever else its records need to know, such as positions of columns.
     """
-    usable = layouts.where("status = 'ok'").drop("names", "status")
+    usable = layouts.where("status = 'ok'").drop("names", "status", "fault")
     dealt_out = spread(lines, "file_path", "line_no")
     headed = join_groups(dealt_out, usable, ["file_path"], [_run_of_lines()])
     records = headed.where("line_no > header.line_no AND line_text <> ''")
     return compute_once(records, fields=raw_fields(F.col("line_text")))
 
 
-def report_refused_files(layouts: DataFrame, strict: bool) -> int:
-    """Log each file whose `status` isn't 'ok' and count them. With `strict`, any is an error."""
-    refused = layouts.where("status <> 'ok'").select("file_path", "status")
-    count, example = 0, None
-    for count, (file_path, status) in enumerate(refused.toLocalIterator(), start=1):
-        logger.warning("Refused %s: %s", file_path, status)
-        example = f"{file_path} ({status})"
-    if count and strict:
-        raise RefusedFilesError(f"Refused {count} file(s), among them {example}")
-    return count
+def report_path_for(output_path: str) -> str:
+    """Where a job stores the report on its input files: beside its output."""
+    return output_path.rstrip("/") + "_report"
+
+
+def report_files(
+    layouts: DataFrame, output_path: str, strict: bool, caveat: Column | None = None
+) -> None:
+    """Store a row for each refused file, and for each usable one that has a `caveat`.
+
+    The table has `file_path`, `refused` and `reason`; the log shows only its first rows. With
+    `strict`, a refused file is an error once the report is stored.
+    """
+    refused = F.col("status") != "ok"
+    reason = F.when(refused, F.col("status")).otherwise(caveat)
+    report = layouts.select("file_path", refused.alias("refused"), reason.alias("reason"))
+    report, path = report.where("reason IS NOT NULL"), report_path_for(output_path)
+    count, first = together(
+        layouts.sparkSession,
+        lambda: write_parquet(report, path),
+        lambda: report.orderBy(F.desc("refused"), "file_path").take(_LOGGED_FILES),
+    )
+    for row in first:
+        logger.warning("%s %s: %s", "Refused" if row.refused else "Used", row.file_path, row.reason)
+    if count:
+        logger.warning("%s lists all %d files that need attention", path, count)
+    if strict and first and first[0].refused:
+        raise RefusedFilesError(f"Refused {first[0].file_path} ({first[0].reason}); see {path}")
 
 
 def _run_of_lines() -> Column:

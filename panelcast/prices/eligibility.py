@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.names import has_text, latin_upper
+from panelcast.functions.names import has_text
 from panelcast.operators.columns import compute_once
 from panelcast.operators.skew import spread, with_group_stats
 from panelcast.prices.wide import WideLayout, count_prices
@@ -31,7 +31,7 @@ def in_state(layout: WideLayout, rules: EligibilityRules) -> Column:
     if layout.state_code:
         return F.col(layout.state_code).eqNullSafe(rules.state_code)
     if layout.state_name:
-        return latin_upper(layout.state_name).eqNullSafe(rules.state_name.upper())
+        return F.upper(layout.state_name).eqNullSafe(rules.state_name.upper())
     raise ValueError("The price table has no state column (state_code, State or StateName)")
 
 
@@ -56,11 +56,14 @@ def apply_thresholds(
 
 
 def eligible_cities(wide: DataFrame, rules: EligibilityRules = DEFAULT_RULES) -> DataFrame:
-    """The eligible rows with all their columns, plus `months_present` and `metro_cities`."""
+    """The eligible rows with all their columns, plus `months_present` and `metro_cities`.
+
+    The months are read once. The rows of the state are kept while the metros are sized.
+    """
     layout = WideLayout.of(wide)
     candidates = spread(wide, "row_no").where(in_state(layout, rules) & in_metro(layout))
     counted = candidates.withColumn("months_present", count_prices(layout.cells()))
-    return apply_thresholds(counted, layout, rules)
+    return apply_thresholds(materialize(counted), layout, rules)
 
 
 def eligibility_verdicts(wide: DataFrame, rules: EligibilityRules = DEFAULT_RULES) -> DataFrame:

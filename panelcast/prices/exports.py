@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.csv_text import field_at, is_present, null_if_missing, position_of
 from panelcast.functions.dates import label_year
-from panelcast.functions.names import has_text, latin_upper
-from panelcast.functions.numbers import to_number
+from panelcast.functions.names import has_text
+from panelcast.functions.numbers import to_number, varies
 from panelcast.operators.columns import compute_once
 from panelcast.operators.headed_lines import file_headers, file_records
-from panelcast.operators.skew import with_group_stats
+from panelcast.operators.skew import salted_lookup, with_group_stats
 from panelcast.prices.eligibility import DEFAULT_RULES, EligibilityRules
 from panelcast.sources.scratch import materialize
 
@@ -32,7 +32,8 @@ def export_layouts(lines: DataFrame) -> DataFrame:
         months=_month_columns(names),
     )
     status = (
-        F.when(F.col("state_at").isNull(), "no_state")
+        F.when(F.col("fault").isNotNull(), F.col("fault"))
+        .when(F.col("state_at").isNull(), "no_state")
         .when(F.size("months") == 0, "no_months")
         .when(F.col("region_name_at").isNull(), "no_name")
     )
@@ -67,11 +68,17 @@ def consolidated_prices(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """One price per `region` and month from overlapping exports, and how far they disagree.
 
     The export that reaches furthest in time is taken as the newest and wins; within it, the last
-    line does. A region is its RegionID or, lacking that, its name.
+    line does. A region is its RegionID. A record without one takes the id that other records give
+    its name in its state, if they agree on one, and is otherwise the region 'Name, STATE'.
     """
-    dated = layouts.withColumn("last_month", F.array_max("months.month_label"))
-    records = _with_fields(file_records(lines, dated), "region_id", "region_name")
-    named = records.withColumn("region", F.coalesce("region_id", "region_name"))
+    dated = layouts.withColumns(
+        {
+            "last_month": F.array_max("months.month_label"),
+            "state_name_at": position_of(F.col("names"), "StateName"),
+        }
+    )
+    fields = "region_id", "region_name", "state", "state_name"
+    named = _with_regions(_with_fields(file_records(lines, materialize(dated)), *fields))
     winner = F.max(F.struct("last_month", "file_path", "line_no", "month_at", "zhvi"))
     return (
         _month_cells(named.where("region IS NOT NULL"))
@@ -97,7 +104,7 @@ def eligible_records(
     """
     records = _with_fields(file_records(lines, layouts), "state", "metro", "region_name")
     has_code = F.col("state") == rules.state_code
-    has_name = latin_upper("state") == rules.state_name.upper()
+    has_name = F.upper("state") == rules.state_name.upper()
     in_state = F.when(F.col("state_column") == "State", has_code).otherwise(has_name)
     in_metro = F.col("metro_at").isNull() | has_text(F.col("metro"))
     present = F.filter("months.month_at", lambda at: is_present(field_at(F.col("fields"), at)))
@@ -112,6 +119,28 @@ def eligible_records(
     return sized.where(large_enough).drop("metro_cities")
 
 
+def _with_regions(records: DataFrame) -> DataFrame:
+    def place(state: str) -> Column:
+        return F.when(
+            F.col("region_name").isNotNull(), F.concat_ws(", ", "region_name", F.upper(state))
+        )
+
+    numbered = records.where("region_id IS NOT NULL")
+    # Files without state codes spell the state out, so an id is offered under both forms.
+    spelt_out = F.when(F.col("state_name").isNotNull(), place("state_name"))
+    places = F.explode(F.array(place("state"), spelt_out))
+    known = (
+        numbered.select("region_id", places.alias("place"))
+        .groupBy("place")
+        .agg(F.when(~varies(F.col("region_id")), F.min("region_id")).alias("known_id"))
+    )
+    unnumbered = records.where("region_id IS NULL").withColumn("place", place("state"))
+    matched = salted_lookup(unnumbered, known, ["place"], ["file_path", "line_no"])
+    return numbered.withColumn("region", F.col("region_id")).union(
+        matched.select(*records.columns, F.coalesce("known_id", "place"))
+    )
+
+
 def _month_columns(names: Column) -> Column:
     """The columns named YYYY-MM or, only if there are none, those whose names begin so."""
     distinct = F.array_distinct(names)

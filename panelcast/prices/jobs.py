@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.headed_lines import report_refused_files
+from panelcast.operators.headed_lines import report_files
 from panelcast.operators.side_by_side import Outcomes, attempt_each, run_each
 from panelcast.prices.annual import panel_year_ends
 from panelcast.prices.eligibility import DEFAULT_RULES, EligibilityRules, eligible_cities
@@ -16,7 +16,7 @@ from panelcast.prices.panel import to_panel
 from panelcast.prices.snapshots import HORIZONS, LABEL, MATRIX_COLUMNS, snapshots
 from panelcast.prices.wide import WideLayout, read_wide
 from panelcast.sources import files
-from panelcast.sources.csv_files import number_in_file_order, read_csv, read_lines
+from panelcast.sources.csv_files import number_in_file_order, read_csv, read_records
 from panelcast.sources.outputs import write_csv, write_lines, write_parquet
 from panelcast.sources.scratch import materialize
 
@@ -35,10 +35,11 @@ def filter_prices(
 ) -> int:
     """Write the eligible rows of a wide table as CSV with all source columns; count them.
 
-    The input is Parquet or CSV. With `one_line_records`, a large CSV file is read in parallel.
+    The input is Parquet or CSV. A large CSV file is read in parallel unless it has quoted line
+    breaks; promising `one_line_records` spares the scan that looks for them.
     """
     files.require_apart(spark, output_path, input_path)
-    wide = read_wide(spark, input_path, one_line_records=one_line_records)
+    wide = read_wide(spark, input_path, one_line_records=one_line_records or None)
     if WideLayout.of(wide).metro is None:
         logger.warning("%s has no metro column, so both metro rules are skipped", input_path)
     return store_eligible(eligible_cities(wide, rules), output_path)
@@ -58,9 +59,13 @@ def filter_exports(
     rules: EligibilityRules = DEFAULT_RULES,
     strict: bool = False,
 ) -> DataFrame:
-    """Filter raw CSV exports, each under its own header. With `strict`, a refused file fails."""
+    """Filter raw CSV exports, each under its own header.
+
+    Refused files, and those without metros, are listed in a table at the output path plus
+    `_report`. With `strict`, a refused file fails the job.
+    """
     files.require_apart(spark, output_path, input_path)
-    return store_filtered_exports(read_lines(spark, input_path), output_path, rules, strict)
+    return store_filtered_exports(read_records(spark, input_path), output_path, rules, strict)
 
 
 def store_filtered_exports(
@@ -75,12 +80,10 @@ def store_filtered_exports(
     A long file is written in parallel, as one CSV file per `file_path=.../chunk=...` folder.
     """
     layouts = materialize(export_layouts(lines))
-    report_refused_files(layouts, strict)
-    without_metro = layouts.where("status = 'ok' AND metro_at IS NULL").select("file_path")
-    for (file_path,) in without_metro.toLocalIterator():
-        logger.warning("%s has no Metro column, so both metro rules are skipped", file_path)
+    no_metro = F.when(F.col("metro_at").isNull(), "no Metro column, so the metro rules are skipped")
+    report_files(layouts, output_path, strict, no_metro)
 
-    kept = eligible_records(lines, layouts, rules)
+    kept = materialize(eligible_records(lines, layouts, rules))
     chunk = F.floor(F.col("line_no") / lines_per_chunk).alias("chunk")
     body = kept.select("file_path", chunk, "line_no", "line_text")
     chunks = body.select("file_path", "chunk").distinct()
@@ -117,17 +120,20 @@ def build_matrices(
 ) -> Outcomes[int, int]:
     """Write one training matrix per horizon from a stored panel, and count the rows of each."""
     files.require_apart(spark, matrix_dir, panel_path)
-    annual = materialize(panel_year_ends(read_panel(spark, panel_path)))
-    return store_matrices(annual, matrix_dir, horizons)
+    return store_matrices(panel_year_ends(read_panel(spark, panel_path)), matrix_dir, horizons)
 
 
 def store_matrices(
     annual: DataFrame, matrix_dir: str, horizons: Sequence[int] = HORIZONS
 ) -> Outcomes[int, int]:
     """Write one matrix per horizon from yearly prices. A failed horizon doesn't stop the others."""
+    possible = [horizon for horizon in horizons if horizon > 0]
+    matrices = materialize(snapshots(annual, horizons=possible or horizons).select(*MATRIX_COLUMNS))
 
     def store(horizon: int) -> int:
-        matrix = snapshots(annual, horizons=[horizon]).select(*MATRIX_COLUMNS).drop("horizon")
+        if horizon not in possible:
+            raise ValueError(f"A horizon must be a positive number of years, not {horizon}")
+        matrix = matrices.where(F.col("horizon") == horizon).drop("horizon")
         rows = write_parquet(matrix, matrix_path(matrix_dir, horizon))
         logger.info("Wrote %d rows of the %d-year matrix to %s", rows, horizon, matrix_dir)
         return rows

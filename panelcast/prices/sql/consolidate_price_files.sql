@@ -1,13 +1,22 @@
-WITH listed AS (
+WITH records AS (
     SELECT
-        *,
-        coalesce(
-            max(cell) FILTER (name = 'RegionID') OVER record,
-            max(cell) FILTER (name = 'RegionName') OVER record
-        ) AS region,
-        name[:7] AS month_label
+        file_path, line_no,
+        max(cell) FILTER (name = 'RegionID') AS region_id,
+        max(cell) FILTER (name = 'RegionName') AS region_name,
+        region_name || coalesce(', ' || upper(max(cell) FILTER (name = state_column)), '') AS place,
+        region_name || ', ' || upper(max(cell) FILTER (name = 'StateName')) AS spelt_out
     FROM price_file_cells
-    WINDOW record AS (PARTITION BY file_path, line_no)
+    GROUP BY file_path, line_no
+), known AS (
+    SELECT place, min(region_id) AS known_id
+    FROM (SELECT region_id, unnest([place, spelt_out]) AS place FROM records)
+    GROUP BY place
+    HAVING count(DISTINCT region_id) = 1
+), listed AS (
+    SELECT *, coalesce(region_id, known_id, place) AS region, name[:7] AS month_label
+    FROM price_file_cells
+    JOIN records USING (file_path, line_no)
+    LEFT JOIN known USING (place)
 )
 SELECT
     region, month_label, number AS zhvi, file_path,
