@@ -9,7 +9,7 @@ from panelcast.functions.numbers import is_finite
 from panelcast.operators.ordering import OrderedGroups, has_large_group
 from panelcast.operators.skew import spread
 from panelcast.prices.annual import summarize_rows
-from panelcast.prices.wide import WideLayout, pack_series, split_years
+from panelcast.prices.wide import WideLayout, pack_series, split_years, year_at
 from panelcast.sources.scratch import materialize
 
 _METRO_YEAR = ["metro", "year"]
@@ -51,7 +51,6 @@ def reporting_cities(wide: DataFrame, sketch_bits: int = 14) -> DataFrame:
 
     A HyperLogLog sketch of 2 ** 14 registers errs by about 1%, and stays tiny for small metros.
     """
-    first_year = WideLayout.of(wide).years[0]
     named = wide.where(F.col("region_name").isNotNull() & has_text(F.col("metro")))
     # Sketches skip empty text, so they are given a hash of the name.
     priced = (
@@ -59,7 +58,7 @@ def reporting_cities(wide: DataFrame, sketch_bits: int = 14) -> DataFrame:
         .select("metro", F.xxhash64("region_name").alias("name"), F.posexplode_outer("year_ends"))
         .where("col IS NOT NULL")
     )
-    return priced.groupBy("metro", (F.col("pos") + first_year).alias("year")).agg(
+    return priced.groupBy("metro", year_at(WideLayout.of(wide).years, "pos").alias("year")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("name", sketch_bits)).alias("approx_cities")
     )
 

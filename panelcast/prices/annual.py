@@ -15,7 +15,7 @@ from panelcast.prices.eligibility import (
     in_metro,
     in_state,
 )
-from panelcast.prices.wide import WideLayout, count_prices, pack_series
+from panelcast.prices.wide import WideLayout, count_prices, pack_series, year_at
 from panelcast.sources.scratch import materialize
 
 
@@ -44,7 +44,7 @@ def eligible_summaries(wide: DataFrame, rules: EligibilityRules = DEFAULT_RULES)
 
 
 def merge_year_ends(
-    summaries: DataFrame, years: range, key: str, carry: Sequence[str] = ()
+    summaries: DataFrame, years: Sequence[int], key: str, carry: Sequence[str] = ()
 ) -> DataFrame:
     """One row per key and priced year: `month`, `row_no`, `price_level` and the `carry` columns.
 
@@ -62,7 +62,7 @@ def merge_year_ends(
         .agg(F.expr(f"array({', '.join(winners)})").alias("winners"))
         .selectExpr(key, "posexplode_outer(winners) AS (slot, winner)")
         .where("winner IS NOT NULL")
-        .selectExpr(key, f"{years[0]} + slot AS year", "winner.*")
+        .select(key, year_at(years, "slot").alias("year"), "winner.*")
     )
 
 

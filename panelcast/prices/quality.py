@@ -4,7 +4,7 @@ A series is examined inside its own row, so gaps and jumps are found without a s
 look at the month before rules out most cells; only the rest search further back.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,23 +15,28 @@ from panelcast.operators.columns import compute_once
 from panelcast.operators.skew import spread
 from panelcast.prices.annual import eligible_summaries, merge_year_ends
 from panelcast.prices.eligibility import DEFAULT_RULES, EligibilityRules
-from panelcast.prices.wide import WideLayout, count_prices, pack_series
+from panelcast.prices.wide import WideLayout, count_prices, pack_series, year_at
 from panelcast.sources.scratch import materialize
 
 
 def series_gaps(wide: DataFrame) -> DataFrame:
     """Runs of unpriced months between two priced ones, and the whole years they swallow."""
-    first_year = WideLayout.of(wide).years[0]
-    resumed = _priced_cells(wide).where(~is_finite(F.col("month_before")).eqNullSafe(True))
-    gaps = compute_once(resumed, start=_last_slot_before(is_finite) + 1)
-    start, stop = F.col("start"), F.col("slot")
+    years, slot = WideLayout.of(wide).years, F.col("slot")
+    follows_on = _month_no(slot, years) == _month_no(slot - 1, years) + 1
+    unbroken = follows_on & is_finite(F.col("month_before"))
+    gaps = compute_once(
+        _priced_cells(wide).where(~unbroken.eqNullSafe(True)),
+        start=_month_no(_last_slot_before(is_finite), years) + 1,
+        stop=_month_no(slot, years),
+    )
+    start, stop = F.col("start"), F.col("stop")
     return gaps.where(start.isNotNull()).select(
         "row_no",
         "region_id",
-        _slot_label(start, first_year).alias("gap_start"),
-        _slot_label(stop - 1, first_year).alias("gap_end"),
+        _label(start).alias("gap_start"),
+        _label(stop - 1).alias("gap_end"),
         (stop - start).alias("gap_months"),
-        F.expr("int(greatest(slot div 12 - (start + 11) div 12, 0))").alias("years_lost"),
+        F.expr("int(greatest(stop div 12 - (start + 11) div 12, 0))").alias("years_lost"),
     )
 
 
@@ -40,8 +45,7 @@ def suspect_cells(wide: DataFrame, jump_factor: float = 2.0) -> DataFrame:
 
     `year_end` marks those that would become a yearly price.
     """
-    first_year = WideLayout.of(wide).years[0]
-    price = F.col("zhvi")
+    years, price = WideLayout.of(wide).years, F.col("zhvi")
 
     def jumps_from(earlier: Column) -> Column:
         return (price > earlier * jump_factor) | (price < earlier / jump_factor)
@@ -56,7 +60,7 @@ def suspect_cells(wide: DataFrame, jump_factor: float = 2.0) -> DataFrame:
     reason = F.when(price <= 0, "non_positive").when(jumps_from(F.col("previous_price")), "jump")
     return examined.select(
         "row_no",
-        _slot_label(F.col("slot"), first_year).alias("month_label"),
+        _label(_month_no(F.col("slot"), years)).alias("month_label"),
         "zhvi",
         "previous_price",
         reason.alias("reason"),
@@ -100,5 +104,10 @@ def _last_slot_before(wanted: Callable[[Column], Column]) -> Column:
     return F.array_max(F.transform(earlier, lambda price, slot: F.when(wanted(price), slot)))
 
 
-def _slot_label(slot: Column, first_year: int) -> Column:
-    return month_label(first_year + F.floor(slot / 12), slot % 12 + 1)
+def _month_no(slot: Column, years: Sequence[int]) -> Column:
+    """The month of a place in a packed series, counted from January of the year 0."""
+    return 12 * year_at(years, F.floor(slot / 12).cast("int")) + slot % 12
+
+
+def _label(month_no: Column) -> Column:
+    return month_label(F.floor(month_no / 12), month_no % 12 + 1)

@@ -70,8 +70,7 @@ def latest_snapshots(annual: DataFrame, keys: Sequence[str] = ("city_norm",)) ->
 def snapshots_by_month(eligible: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Momentum and forward growth per city and priced month, between equal calendar months.
 
-    A year travels as one row of twelve prices and is only cut into months at the end. Every
-    city has a row for every year, priced or not, so row offsets are year offsets.
+    A year travels as one row of twelve prices and is only cut into months at the end.
     """
     layout = WideLayout.of(eligible)
     series = pack_series(eligible).select(
@@ -79,12 +78,12 @@ def snapshots_by_month(eligible: DataFrame, horizons: Sequence[int] = HORIZONS)
     )
     years = merge_years(split_years(series.where("city_norm <> ''"), layout.years), "city_norm")
     by_year = Window.partitionBy("city_norm").orderBy("year")
-    shifted = years.withColumns(
-        {
-            "before": F.lag("prices", MOMENTUM_YEARS).over(by_year),
-            **{f"after_{horizon}": F.lead("prices", horizon).over(by_year) for horizon in horizons},
-        }
-    )
+
+    def prices_in(offset: int) -> Column:
+        return F.first("prices").over(by_year.rangeBetween(offset, offset))
+
+    later = {f"after_{horizon}": prices_in(horizon) for horizon in horizons}
+    shifted = years.withColumns({"before": prices_in(-MOMENTUM_YEARS), **later})
     slot, price = F.col("slot"), F.col("price_level")
     labels = {
         f"{LABEL}_{horizon}y": compound_growth(price, F.get(f"after_{horizon}", slot), horizon)

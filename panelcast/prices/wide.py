@@ -69,10 +69,9 @@ class WideLayout:
         return self._first_of("metro", "Metro")
 
     @property
-    def years(self) -> range:
-        """The calendar years from the first month to the last."""
-        years = [int(label[:4]) for label in self.month_labels.values()]
-        return range(min(years), max(years) + 1)
+    def years(self) -> list[int]:
+        """The years that have a month column, in order. They need not be consecutive."""
+        return sorted({int(label[:4]) for label in self.month_labels.values()})
 
     def others(self) -> list[str]:
         """The columns that aren't months, ready for `select`."""
@@ -83,7 +82,7 @@ class WideLayout:
         return F.expr(f"array({', '.join(map(quoted, self.month_labels))})").cast("array<double>")
 
     def series(self) -> Column:
-        """A row's prices as an array of twelve per year, null where the table has no column."""
+        """A row's prices as twelve for each of its `years`, null where the table has no column."""
         columns = {label[:7]: quoted(column) for column, label in self.month_labels.items()}
         calendar = [f"{year:04d}-{month:02d}" for year in self.years for month in range(1, 13)]
         if len(columns.keys() & calendar) < len(self.month_labels):
@@ -115,10 +114,19 @@ def pack_series(wide: DataFrame) -> DataFrame:
     return wide.select(*layout.others(), layout.series().alias("prices"))
 
 
-def split_years(packed: DataFrame, years: range) -> DataFrame:
+def year_at(years: Sequence[int], place: Column | str) -> Column:
+    """The year at a place of `WideLayout.years`, counted from 0; null outside them."""
+    return F.get(_year_array(years), place)
+
+
+def split_years(packed: DataFrame, years: Sequence[int]) -> DataFrame:
     """Cut packed series into one row per `year`, whose `prices` hold its twelve months."""
-    by_year = packed.withColumn("year", F.explode(F.sequence(F.lit(years[0]), F.lit(years[-1]))))
-    return by_year.withColumn("prices", F.expr(f"slice(prices, (year - {years[0]}) * 12 + 1, 12)"))
+    by_year = packed.select("*", F.posexplode(_year_array(years)).alias("_place", "year"))
+    return by_year.withColumn("prices", F.expr("slice(prices, _place * 12 + 1, 12)")).drop("_place")
+
+
+def _year_array(years: Sequence[int]) -> Column:
+    return F.expr(f"array({', '.join(map(str, years))})")
 
 
 def merge_years(by_year: DataFrame, key: str) -> DataFrame:
@@ -146,7 +154,7 @@ def read_wide(
     path: str,
     schema: StructType | None = None,
     verbatim: bool = False,
-    one_line_records: bool = False,
+    one_line_records: bool | None = False,
 ) -> DataFrame:
     """Read a wide table from Parquet or CSV, with its months as numbers.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.names import quoted
+from panelcast.functions.names import has_text, quoted
 from panelcast.operators.ordering import OrderedGroups
 from panelcast.prices.wide import WideLayout
 from panelcast.releases.updates import VERSION, base_years, is_valid, patch_years, winning_changes
@@ -30,13 +30,13 @@ def current_wide_table(wide: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def _region_details(listed: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each region's newest known names. New regions get row numbers after all listed ones."""
+    """Each region's newest names that aren't blank. New regions are numbered after all others."""
     mentions = listed.unionByName(updates.where(is_valid()), allowMissingColumns=True)
     age = F.struct(*VERSION, "row_no")
+    details = {name: F.col(quoted(name)) for name in listed.columns if name != "region_id"}
     newest = [
-        F.max_by(quoted(name), F.when(F.col(quoted(name)).isNotNull(), age)).alias(name)
-        for name in listed.columns
-        if name != "region_id"
+        F.max_by(value, F.when(has_text(value.cast("string")), age)).alias(name)
+        for name, value in details.items()
     ]
     regions = materialize(mentions.groupBy("region_id").agg(*newest))
     last_row_no = regions.agg(F.max("row_no")).first()[0] or 0
