@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.names import city_key
-from panelcast.prices.annual import eligible_summaries, merge_year_ends
-from panelcast.prices.eligibility import DEFAULT_RULES, EligibilityRules
+from panelcast.prices.annual import panel_year_ends
+from panelcast.prices.eligibility import DEFAULT_RULES, EligibilityRules, eligible_cities
+from panelcast.prices.panel import to_panel
 from panelcast.prices.snapshots import HORIZONS, snapshots
 from panelcast.prices.wide import WideLayout
 
@@ -15,17 +16,17 @@ def count_stages(
 ) -> DataFrame:
     """Rows and distinct non-empty city keys per stage; zeros for an empty stage.
 
-    The panel is counted without being built, as one row per eligible row and month column.
+    Each stage is built from the one before it, as in a run, so a loss shows where it happens.
     """
-    layout = WideLayout.of(wide)
-    eligible = eligible_summaries(wide, rules)
-    named = eligible.where("city_norm <> ''")
-    matrices = snapshots(merge_year_ends(named, layout.years, "city_norm"))
+    key = city_key(WideLayout.of(wide).name)
+    eligible = eligible_cities(wide, rules)
+    panel = to_panel(eligible)
+    matrices = snapshots(panel_year_ends(panel))
     stages = ["raw", "eligible", "panel", *[f"matrix_{years}y" for years in HORIZONS], "education"]
-    per_row = f"map('eligible', 1, 'panel', {len(layout.month_labels)})"
     contributions = (
-        wide.select(city_key(layout.name), F.lit("raw"), F.lit(1))
-        .union(eligible.selectExpr("city_norm", f"explode({per_row})"))
+        wide.select(key, F.lit("raw"), F.lit(1))
+        .union(eligible.select(key, F.lit("eligible"), F.lit(1)))
+        .union(panel.selectExpr("city_norm", "'panel'", "1"))
         .union(matrices.selectExpr("city_norm", "concat('matrix_', horizon, 'y')", "1"))
         .union(index.selectExpr("city_norm", "'education'", "1"))
         .union(wide.sparkSession.range(1).select(F.lit(""), F.explode(F.lit(stages)), F.lit(0)))

@@ -20,8 +20,15 @@ from panelcast.models.jobs import error_summary, train_horizon
 from panelcast.models.store import load_model
 from panelcast.operators.ordering import OrderedGroups
 from panelcast.operators.side_by_side import Outcomes, attempt_each
+from panelcast.prices.annual import panel_year_ends
 from panelcast.prices.eligibility import DEFAULT_RULES, EligibilityRules
-from panelcast.prices.jobs import build_matrices, build_panel, filter_prices, read_matrices
+from panelcast.prices.jobs import (
+    build_panel,
+    filter_prices,
+    read_matrices,
+    read_panel,
+    store_matrices,
+)
 from panelcast.prices.snapshots import HORIZONS
 from panelcast.sources import files
 from panelcast.sources.outputs import write_parquet
@@ -46,8 +53,8 @@ def run_ranking(
 ) -> DataFrame:
     """Do the stages that are still due, and return all cities of `year` ranked per horizon.
 
-    `work_dir` receives filtered, panel, matrices, models, errors, ranking and receipts. A horizon
-    that fails is left out and shows in the errors; the run fails only if all horizons do.
+    `work_dir` receives filtered, panel, year_ends, matrices, models, errors, ranking and receipts.
+    A horizon that fails is left out and shows in the errors; the run fails only if all horizons do.
     """
     files.require_input(spark, prices_path, "the price table")
     files.require_apart(spark, work_dir, prices_path)
@@ -85,8 +92,9 @@ class _Run:
             [filtered.stamp],
             lambda: build_panel(spark, self._path("filtered"), self._path("panel")),
         )
+        year_ends = self._stage("year_ends", [panel.stamp], self._store_year_ends)
         models = attempt_each(
-            spark, lambda horizon: self._model(horizon, panel), self.horizons, "Horizon"
+            spark, lambda horizon: self._model(horizon, year_ends), self.horizons, "Horizon"
         )
         errors = {horizon: HoldoutErrors(**done.result) for horizon, done in models.results.items()}
         write_parquet(error_summary(spark, Outcomes(errors, models.errors)), self._path("errors"))
@@ -105,17 +113,21 @@ class _Run:
     def _path(self, *names: str) -> str:
         return files.join_path(self.work_dir, *names)
 
-    def _model(self, horizon: int, panel: Receipt) -> Receipt:
+    def _store_year_ends(self) -> int:
+        panel = read_panel(self.spark, self._path("panel"))
+        return write_parquet(panel_year_ends(panel), self._path("year_ends"))
+
+    def _model(self, horizon: int, year_ends: Receipt) -> Receipt:
         matrix_dir, model_dir = self._path("matrices"), self._path("models")
 
         def build() -> int:
-            built = build_matrices(self.spark, self._path("panel"), matrix_dir, [horizon])
-            return built.all_results()[horizon]
+            annual = self.spark.read.parquet(self._path("year_ends"))
+            return store_matrices(annual, matrix_dir, [horizon]).all_results()[horizon]
 
         def train() -> dict[str, Any]:
             return asdict(train_horizon(self.spark, matrix_dir, model_dir, horizon, self.settings))
 
-        matrix = self._stage(f"matrix_{horizon}y", [panel.stamp], build)
+        matrix = self._stage(f"matrix_{horizon}y", [year_ends.stamp], build)
         return self._stage(f"model_{horizon}y", [matrix.stamp, self.settings], train)
 
     def _ranking(self, horizons: Sequence[int]) -> DataFrame:

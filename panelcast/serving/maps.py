@@ -1,6 +1,6 @@
 """Tables that a map draws as they are: markers, heat points, frames and grid cells."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.display import percent_text
@@ -8,6 +8,7 @@ from panelcast.functions.growth import HEAT_BANDS, MARKER_BANDS, Bands
 from panelcast.functions.numbers import clamp
 from panelcast.places.coordinates import with_coordinates
 from panelcast.serving.rankings import LIST_KEYS
+from panelcast.sources.scratch import materialize
 
 MAP_LENGTH = 200
 _POINT = (*LIST_KEYS, "rank_no", "city_norm", "predicted_cagr", "lat", "lon")
@@ -33,9 +34,11 @@ def marker_layer(ranking: DataFrame, coords: DataFrame) -> DataFrame:
 
 def heat_layer(ranking: DataFrame, coords: DataFrame) -> DataFrame:
     """Heat points relative to the list's best forecast, even if that city can't be drawn."""
-    growth = F.col("predicted_cagr")
-    scale = F.greatest(F.lit(_MIN_HEAT_SCALE), F.max(growth).over(Window.partitionBy(*LIST_KEYS)))
-    scaled = ranking.withColumns({"heat_scale": scale, "band": HEAT_BANDS.number(growth)})
+    growth, ranking = F.col("predicted_cagr"), materialize(ranking)
+    scale = F.greatest(F.lit(_MIN_HEAT_SCALE), growth).alias("heat_scale")
+    one_row_per_list = ranking.where("rank_no = 1").select(*LIST_KEYS, scale)
+    scaled = ranking.join(F.broadcast(one_row_per_list), list(LIST_KEYS))
+    scaled = scaled.withColumn("band", HEAT_BANDS.number(growth))
     return with_coordinates(scaled, coords).select(
         *_POINT,
         "heat_scale",
