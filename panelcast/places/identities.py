@@ -6,6 +6,7 @@ without spaces and punctuation. `matched_by` tells on what evidence a mention go
 
 - 'region_id': it is a price row.
 - 'name': exactly one region has or had its name.
+- 'county': of several namesakes, only this region lies in the state and county of the mention.
 - 'location': of several namesakes, this region's metro lies nearest to the coordinates.
 - 'school': its name is blank or mistyped, and the same school usually gives this one.
 - 'spelling': its name is unknown, and exactly one known name is a single edit away.
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.names import city_key, has_text
+from panelcast.functions.numbers import varies
 from panelcast.operators.proximity import site
 from panelcast.operators.skew import salted_lookup, with_group_stats
 from panelcast.places.matching import MAX_EDITS, closest_keys
@@ -27,11 +29,16 @@ _MIN_CORRECTED_LENGTH = 6
 
 
 def resolve_places(
-    wide: DataFrame, updates: DataFrame, results: DataFrame, coords: DataFrame
+    wide: DataFrame,
+    updates: DataFrame,
+    results: DataFrame,
+    coords: DataFrame,
+    counties: DataFrame | None = None,
 ) -> DataFrame:
     """One row per source, `source_id` (region or school) and `raw_name`, with its place.
 
     `place_id` is 'region:<id>' or 'name:<key>', and a region's `place_name` is its newest name.
+    `counties` is the result of `mention_counties`, if there are directories to make it from.
     """
     regions = materialize(_region_mentions(wide, updates))
     names = materialize(
@@ -53,9 +60,46 @@ def resolve_places(
             _school_mentions(results, names, materialize(known_keys)), allowMissingColumns=True
         )
     )
+    if counties is not None:
+        mentions = _settle_namesakes(materialize(mentions), counties, wide, regions)
     return mentions.select("*", "place.*").select(*_COLUMNS)
 
 
+def mention_counties(school_locations: DataFrame, coord_locations: DataFrame) -> DataFrame:
+    """The `county` that the directories give to each school id and each coordinate key."""
+    school = F.col("school_id").cast("string")
+    schools = school_locations.select(F.lit("school_results"), school, _county())
+    points = coord_locations.select(F.lit("city_coords"), "city_key", _county())
+    return schools.union(points).toDF("source", "listed_as", "county")
+
+
+def _county() -> Column:
+    """State and county without case, punctuation or a closing 'County'; null if either is blank."""
+    name = F.replace(F.regexp_replace(city_key("county_name"), " (COUNTY|CO)$", ""), F.lit(" "))
+    state = _compact("state_code")
+    return F.when((state != "") & (name != ""), F.concat_ws(" ", state, name)).alias("county")
+
+
+def _settle_namesakes(
+    mentions: DataFrame, counties: DataFrame, wide: DataFrame, regions: DataFrame
+) -> DataFrame:
+    homes = wide.select(F.col("region_id").alias("source_id"), _county()).distinct()
+    only_one = (
+        regions.join(homes, "source_id")
+        .groupBy("key", "county")
+        .agg(F.when(~varies(F.col("source_id")), F.min("place")).alias("in_county"))
+    )
+    has_namesakes = F.col("matched_by").isin("ambiguous", "location")
+    listed_as = F.coalesce(F.col("source_id").cast("string"), "raw_name")
+    unsure = mentions.where(has_namesakes).withColumn("listed_as", listed_as)
+    for table, keys in ((counties, ["source", "listed_as"]), (only_one, ["key", "county"])):
+        unsure = materialize(salted_lookup(unsure, table, keys, ["source_id", "raw_name"]))
+    evidence = F.when(F.col("in_county").isNull(), F.col("matched_by")).otherwise("county")
+    place = F.coalesce("in_county", "place")
+    settled = unsure.withColumns({"place": place, "matched_by": evidence})
+    return mentions.where(~has_namesakes).union(settled.select(*mentions.columns))
+
+
 def _compact(column: str) -> Column:
     return F.replace(city_key(column), F.lit(" "), F.lit(""))
 
@@ -125,6 +169,7 @@ def _coordinate_mentions(points: DataFrame, names: DataFrame, regions: DataFrame
         F.lit("city_coords").alias("source"),
         "raw_name",
         F.lit(1).alias("row_count"),
+        "key",
         F.coalesce("nearest", "place").alias("place"),
         F.when(is_located, "location").otherwise(F.col("matched_by")).alias("matched_by"),
     )
@@ -169,6 +214,7 @@ def _school_mentions(results: DataFrame, names: DataFrame, known_keys: DataFrame
         F.lit("school_results").alias("source"),
         *mention,
         "row_count",
+        "key",
         "place",
         F.coalesce(correction, "matched_by").alias("matched_by"),
     )

@@ -8,9 +8,11 @@ from panelcast.prices.snapshots import snapshots
 from panelcast.serving.outlook import forecast_latest
 from panelcast.sources.tables import (
     CITY_COORDS,
+    COORD_LOCATIONS,
     FORECAST_REQUESTS,
     HOME_VALUES,
     PRICE_UPDATES,
+    SCHOOL_LOCATIONS,
     SCHOOL_RESULTS,
 )
 
@@ -43,7 +45,10 @@ def fuzzy_city_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_city_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place behind every name in the price, school and coordinate data."""
     tables = (HOME_VALUES, PRICE_UPDATES, SCHOOL_RESULTS, CITY_COORDS)
-    return identities.resolve_places(*[table.load(spark, data_dir) for table in tables])
+    counties = identities.mention_counties(
+        SCHOOL_LOCATIONS.load(spark, data_dir), COORD_LOCATIONS.load(spark, data_dir)
+    )
+    return identities.resolve_places(*[table.load(spark, data_dir) for table in tables], counties)
 
 
 def geocode_searches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,7 @@ class Table:
 
 
 _LINES = "file_path string, line_no bigint, line_text string"
+_COUNTY = "state_code string, county_name string"
 
 # The wide table gains a column every month, so its schema comes from the files.
 HOME_VALUES = Table("home_values", None)
@@ -62,6 +63,8 @@ SCHOOL_RESULTS = Table(
     " enrollment string, pct_meets string, pct_masters string, loaded_at timestamp",
 )
 CITY_COORDS = Table("city_coords", "city_key string, lat double, lon double")
+SCHOOL_LOCATIONS = Table("school_locations", f"school_id bigint, {_COUNTY}")
+COORD_LOCATIONS = Table("coord_locations", f"city_key string, {_COUNTY}")
 MODEL_LEAVES = Table(
     "model_leaves",
     "leaf_id bigint, horizon int, tree_no int, price_from double, price_to double,"
@@ -81,6 +84,8 @@ ALL_TABLES = (
     PRICE_UPDATES,
     SCHOOL_RESULTS,
     CITY_COORDS,
+    SCHOOL_LOCATIONS,
+    COORD_LOCATIONS,
     MODEL_LEAVES,
     FORECAST_REQUESTS,
     BATCH_REQUESTS,
