@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators.side_by_side import together
-from panelcast.releases import jobs, updates
+from panelcast.prices.wide import split_months
+from panelcast.releases import drawdowns, jobs, updates
 from panelcast.releases.stores import PriceStore
 from panelcast.sources.replay import as_deliveries
 from panelcast.sources.scratch import new_folder
@@ -50,3 +51,10 @@ def features_as_published(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's features as they were known on the reporting dates."""
     wide, feed = HOME_VALUES.load(spark, data_dir), PRICE_UPDATES.load(spark, data_dir)
     return updates.features_known_on(wide, feed, REPORTING_DATES)
+
+
+def price_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's worst fall from a price peak, its recovery, and how far down it is now."""
+    winners = updates.winning_changes(PRICE_UPDATES.load(spark, data_dir))
+    years = updates.patch_years(updates.base_years(HOME_VALUES.load(spark, data_dir)), winners)
+    return drawdowns.region_drawdowns(split_months(years))

@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.models import attribution
+from panelcast.models.leaves import LeafModel
+from panelcast.models.split import IS_TRAIN, complete_rows, split_by_year
 from panelcast.places.coordinates import with_coordinates
 from panelcast.plans.shared import (
     load_matrices,
@@ -10,8 +13,9 @@ from panelcast.plans.shared import (
     load_year_ends,
     stage_matrices,
 )
-from panelcast.serving import jobs, maps, misses, outlook, rankings, requests
-from panelcast.sources.scratch import new_folder
+from panelcast.prices.snapshots import latest_snapshots, snapshots
+from panelcast.serving import comparables, jobs, maps, misses, outlook, rankings, requests
+from panelcast.sources.scratch import materialize, new_folder
 from panelcast.sources.tables import (
     BATCH_REQUESTS,
     CITY_COORDS,
@@ -84,6 +88,21 @@ def current_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlook.forecast_latest(load_year_ends(spark, data_dir), model)
 
 
+def explain_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each current forecast is due to the city's price, and how much to momentum."""
+    annual = materialize(load_year_ends(spark, data_dir))
+    model = LeafModel(MODEL_LEAVES.load(spark, data_dir))
+    background = split_by_year(snapshots(annual)).where(IS_TRAIN)
+    return attribution.explain(outlook.forecast_latest(annual, model), background, model)
+
+
+def historical_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten past cases most like each city today, with their growth over the next five years."""
+    annual = materialize(load_year_ends(spark, data_dir))
+    cases = materialize(complete_rows(snapshots(annual, horizons=[5])))
+    return comparables.nearest_cases(latest_snapshots(annual), cases, horizon=5)
+
+
 def rolled_price_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's projected price for each of the next ten years."""
     model = load_saved_model(spark, data_dir, [5])
