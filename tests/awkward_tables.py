@@ -25,6 +25,8 @@ def write_tables(folder: Path, empty: bool = False) -> str:
         tables.PRICE_UPDATES: _price_updates(),
         tables.SCHOOL_RESULTS: _school_results(),
         tables.CITY_COORDS: _coordinates(),
+        tables.SCHOOL_LOCATIONS: [(1, "tx", "Elm Co."), (2, "?", None)],
+        tables.COORD_LOCATIONS: [("ALDER", "TX", " "), ("UNPLACED", None, "Elm County")],
         tables.MODEL_LEAVES: _leaves(),
         tables.FORECAST_REQUESTS: _requests(),
         tables.BATCH_REQUESTS: _batches(),

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import functions as F
 
 from panelcast.places import queries
-from panelcast.places.identities import resolve_places
+from panelcast.places.identities import mention_counties, resolve_places
 from panelcast.sources import tables
 from tests.builders import city, frame, wide_table
 from tests.comparison import rows_of
@@ -71,6 +71,28 @@ def test_spellings_unite_and_namesakes_stay_apart(spark):
     ]
 
 
+def test_a_county_tells_namesakes_apart_if_only_one_lies_there(spark):
+    homes = enumerate(["Red Oak County", "Elm County", "Elm County"], start=1)
+    regions = [city("Springfield", {}, region_id=no, county_name=name) for no, name in homes]
+    directory = [(10, " tx", "REDOAK co."), (11, "TX", "Elm"), (12, "OK", "Red Oak"), (13, "?", "")]
+    places = resolve_places(
+        spark.createDataFrame(wide_table(regions, range(2020, 2021))),
+        frame(spark, tables.PRICE_UPDATES.schema, []),
+        frame(spark, "school_id bigint, city string", [(n, "Springfield") for n in range(10, 15)]),
+        frame(spark, tables.CITY_COORDS.schema, [("SPRINGFIELD", 30.0, -97.0)]),
+        mention_counties(
+            frame(spark, tables.SCHOOL_LOCATIONS.schema, directory),
+            frame(spark, tables.COORD_LOCATIONS.schema, [("SPRINGFIELD", "T.X.", "Red-Oak")]),
+        ),
+    )
+    others = places.where("matched_by <> 'region_id'")
+    assert rows_of(others, "source_id", "place_id", "matched_by") == [
+        (None, "region:1", "county"),
+        (10, "region:1", "county"),
+        *((school, None, "ambiguous") for school in range(11, 15)),
+    ]
+
+
 def test_every_sample_row_is_accounted_for_and_most_get_a_place(spark, sample_dir):
     placed = F.sum(F.when(F.col("place_id").isNotNull(), F.col("row_count")))
     totals = queries.resolve_city_identities(spark, sample_dir).groupBy("source")

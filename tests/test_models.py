@@ -1,12 +1,13 @@
 """Splitting, fitting, saving and scoring. Most fits here use few trees, to take seconds."""
 
 import math
-import os
 import random
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from panelcast.models import experiments, jobs, queries
@@ -20,10 +21,11 @@ from panelcast.models.boosting import (
 from panelcast.models.inspection import error_by_tree_count
 from panelcast.models.leaves import LeafModel
 from panelcast.models.split import IS_TEST, IS_TRAIN, split_by_year
-from panelcast.models.store import load_fitted, load_model
+from panelcast.models.store import load_fitted, load_model, save_fitted
+from panelcast.plans.ranking_run import run_ranking
 from panelcast.plans.shared import load_matrices, load_scored_split, load_split
 from panelcast.prices.jobs import matrix_path
-from panelcast.sources.tables import MODEL_LEAVES
+from panelcast.sources.tables import HOME_VALUES, MODEL_LEAVES
 from tests.awkward_tables import write_tables
 from tests.builders import frame
 from tests.comparison import assert_same_table, defined_result, rows_of
@@ -32,7 +34,8 @@ MATRIX = (
     "horizon int, city_norm string, snapshot_year int, price_level double,"
     " price_momentum_3y double, y_cagr double"
 )
-FEW_TREES = BoostingSettings(trees=4)
+# So few trees can only learn if every split sees every feature.
+FEW_TREES = BoostingSettings(trees=4, feature_share=1.0)
 
 
 @pytest.fixture(scope="module")
@@ -58,14 +61,31 @@ def test_the_split_counts_years_in_double_precision(spark):
     assert rows_of(training_years) == [(1, 0), (2, 1), (3, 7), (4, 9), (5, 62)]
 
 
-def test_a_model_too_large_for_a_grid_scores_the_same(spark, sample_dir):
+def test_a_model_cut_into_many_blocks_scores_the_same(spark, sample_dir):
     leaves, rows = MODEL_LEAVES.load(spark, sample_dir), load_matrices(spark, sample_dir)
     rows = rows.where("snapshot_year IN (2002, 2012)")
-    joined = LeafModel(leaves, max_cells=0).score(rows)
-    assert_same_table(joined.toArrow(), LeafModel(leaves).score(rows).toArrow())
+    in_blocks = LeafModel(leaves, max_cells=4000).score(rows)
+    assert_same_table(in_blocks.toArrow(), LeafModel(leaves).score(rows).toArrow())
 
 
-def test_a_model_too_large_for_grids_has_the_same_error_curve(spark, tmp_path):
+def test_a_model_with_thousands_of_cuts_equals_brute_force(spark, capsys):
+    chance = np.random.default_rng(3)
+    bounds, values = np.sort(chance.random((1200, 2, 2)), axis=2), chance.normal(size=1200)
+    boxes = enumerate(np.c_[bounds.reshape(-1, 4), values].tolist())
+    leaves = frame(spark, MODEL_LEAVES.schema, [(no, 5, no // 16, *box) for no, box in boxes])
+    points = np.r_[chance.random((200, 2)), bounds[:50, :, 0], bounds[:50, :, 1]]
+    schema = "no int, horizon int, price_level double, price_momentum_3y double"
+    rows = frame(spark, schema, [(no, 5, *point) for no, point in enumerate(points.tolist())])
+
+    scored = LeafModel(leaves).score(rows)
+    holds = ((bounds[..., 0] <= points[:, None]) & (points[:, None] < bounds[..., 1])).all(axis=2)
+    np.testing.assert_allclose([row[-1] for row in rows_of(scored)], holds @ values, atol=1e-12)
+    scored.explain()
+    joins = [step for step in capsys.readouterr().out.splitlines() if "Join" in step]
+    assert joins and all("BroadcastHashJoin" in step and "_row" in step for step in joins)
+
+
+def test_trees_cut_into_blocks_have_the_same_error_curve(spark, tmp_path):
     data_dir = write_tables(tmp_path)
     split, leaves = load_split(spark, data_dir), MODEL_LEAVES.load(spark, data_dir)
     curve = error_by_tree_count(split, leaves, max_cells=0)
@@ -92,11 +112,26 @@ def test_trees_find_a_planted_signal_however_the_rows_are_partitioned(planted):
     assert rows_of(predict(refitted, test)) == rows_of(predict(model, test))
 
 
+def test_the_learner_gets_every_row_in_several_tasks_and_samples_features(spark, monkeypatch):
+    seen = {}
+
+    def record(learner, rows):
+        seen.update({param.name: value for param, value in learner.extractParamMap().items()})
+        seen.update(rows=rows.distinct().count(), tasks=rows.rdd.getNumPartitions())
+
+    monkeypatch.setattr(GBTRegressor, "fit", record)
+    columns = "double(id) AS price_level", "id % 7 / 7 AS price_momentum_3y", "0d AS y_cagr"
+    fit_trees(spark.range(50_000).selectExpr(*columns))
+    assert (seen["rows"], seen["maxBins"], seen["maxIter"]) == (50_000, 256, 300)
+    assert (seen["subsamplingRate"], seen["featureSubsetStrategy"]) == (0.8, "1")
+    assert seen["tasks"] > 1
+
+
 def test_each_tree_corrects_the_error_by_the_learning_rate(spark):
     # The first stump can follow only the price, which leaves the second the momentum's 0.01.
     rows = [(5, "A", 2000, price, past, price + past) for price in (1, 2) for past in (-0.01, 0.01)]
     matrix = frame(spark, MATRIX, rows)
-    model = fit_trees(matrix, settings=BoostingSettings(trees=2, max_depth=1, row_share=1.0))
+    model = fit_trees(matrix, settings=replace(FEW_TREES, trees=2, max_depth=1, row_share=1.0))
     for *_, price, past, _, predicted in rows_of(predict(model, matrix)):
         assert predicted == pytest.approx(price + 0.05 * past, abs=1e-9)
 
@@ -124,6 +159,21 @@ def test_training_goes_on_past_missing_and_empty_horizons(spark, planted, tmp_pa
         load_model(spark, models)
 
 
+def test_a_failed_save_keeps_the_model_but_an_empty_matrix_retires_it(spark, planted, tmp_path):
+    matrices, models = str(tmp_path / "matrices"), str(tmp_path / "models")
+    model = fit_trees(planted, settings=replace(FEW_TREES, trees=1))
+    save_fitted(spark, model, models, 5)
+    model.stages.append(SimpleNamespace(uid="a stage that cannot be saved"))
+    with pytest.raises(ValueError):
+        save_fitted(spark, model, models, 5)
+    load_fitted(spark, models, 5)
+
+    planted.limit(0).write.parquet(matrix_path(matrices, 5))
+    jobs.train_models(spark, matrices, models, [5])
+    with pytest.raises(FileNotFoundError, match="5-year model"):
+        load_model(spark, models, [5])
+
+
 def test_saving_changes_no_prediction_and_test_rows_change_no_model(planted, tmp_path):
     def score(matrix):
         split = split_by_year(matrix)
@@ -159,7 +209,7 @@ def test_tuning_measures_short_models_as_if_fitted_alone(planted):
 
     early = split.where("snapshot_year < 2004")
     late = split.where("snapshot_year BETWEEN 2004 AND 2006")
-    alone = holdout_errors(fit_trees(early, settings=replace(FEW_TREES, trees=2)), early, late)
+    alone = holdout_errors(fit_trees(early, settings=BoostingSettings(trees=2)), early, late)
     short = next(trial for trial in trials if (trial.max_depth, trial.trees) == (4, 2))
     assert (short.fit_rows, short.validation_rmse) == (600, pytest.approx(alone.rmse))
 
@@ -176,9 +226,47 @@ def test_the_bootstrap_repeats_and_agrees_with_the_formula(spark, sample_dir):
     np.testing.assert_allclose(rows_of(queries.holdout_error_bootstrap(spark, sample_dir)), found)
 
 
+def test_the_default_run_beats_the_mean_and_tells_cities_apart(spark, large_sample_dir, tmp_path):
+    ranking = run_ranking(spark, HOME_VALUES.path(large_sample_dir), str(tmp_path)).toPandas()
+    errors = spark.read.parquet(str(tmp_path / "errors")).collect()
+    assert [row.status for row in errors] == ["ok", "ok"]
+    assert all(row.mae <= row.rmse < 0.85 * row.baseline_rmse for row in errors)
+    for _, cities in ranking.groupby("horizon"):
+        better_half = cities.rank_no <= len(cities) / 2
+        assert cities.y_cagr[better_half].mean() > cities.y_cagr[~better_half].mean()
+    assert ranking.query("horizon == 5 and rank_no <= 50").predicted_cagr.nunique() >= 25
+
+
 @pytest.mark.full_size
-def test_the_default_models_clearly_beat_the_training_mean(spark):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    summary = queries.train_growth_models(spark, data_dir).collect()
+def test_the_default_models_clearly_beat_the_training_mean(spark, large_sample_dir):
+    summary = queries.train_growth_models(spark, large_sample_dir).collect()
     assert [row.status for row in summary] == ["ok", "ok"]
     assert all(row.mae <= row.rmse < 0.85 * row.baseline_rmse for row in summary)
+
+
+@pytest.mark.full_size
+def test_loaded_models_are_as_good_as_fitted_ones(spark, large_sample_dir):
+    scored = queries.model_round_trip(spark, large_sample_dir).toPandas()
+    train = load_split(spark, large_sample_dir).where(IS_TRAIN)
+    assert (scored.fitted_cagr == scored.loaded_cagr).all()
+    for horizon, mean in rows_of(train.groupBy("horizon").avg("y_cagr")):
+        rows = scored[scored.horizon == horizon]
+        assert math.hypot(*rows.loaded_cagr - rows.y_cagr) < 0.85 * math.hypot(*mean - rows.y_cagr)
+
+
+@pytest.mark.full_size
+def test_both_feature_sets_beat_the_training_mean(spark, large_sample_dir):
+    sets = queries.train_with_education(spark, large_sample_dir).collect()
+    assert len(sets) == 2 and all(row.mae <= row.rmse < 0.9 * row.baseline_rmse for row in sets)
+
+
+@pytest.mark.full_size
+def test_walking_forward_beats_the_training_mean_on_average(spark, large_sample_dir):
+    years = queries.walk_forward_validation(spark, large_sample_dir).where("train_rows >= 10000")
+    assert years.agg(F.avg(F.col("rmse") / F.col("baseline_rmse"))).first()[0] < 0.9
+
+
+@pytest.mark.full_size
+def test_the_tuned_model_beats_the_training_mean(spark, large_sample_dir):
+    (chosen,) = queries.tune_growth_model(spark, large_sample_dir).where("chosen").collect()
+    assert chosen.validation_rmse < chosen.baseline_rmse

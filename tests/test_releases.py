@@ -1,18 +1,23 @@
 """Stored prices and matrices under deliveries that come late, twice or in pieces."""
 
+from datetime import UTC, datetime
+
 import pyarrow.parquet as pq
 import pytest
 
+from panelcast.prices import queries as price_queries
 from panelcast.prices.annual import last_prices
 from panelcast.prices.panel import to_panel
 from panelcast.prices.snapshots import snapshots
+from panelcast.prices.wide import WideLayout
 from panelcast.releases import jobs
+from panelcast.releases.drawdowns import region_drawdowns
 from panelcast.releases.queries import republish_price_table
 from panelcast.releases.stores import MatrixStore, PriceStore
 from panelcast.releases.updates import base_years, patch_years, winning_changes
 from panelcast.sources.tables import HOME_VALUES, PRICE_UPDATES
 from tests.awkward_tables import write_tables
-from tests.builders import save
+from tests.builders import arrow_table, frame, save
 from tests.comparison import assert_same_table, defined_result, rows_of
 
 
@@ -65,3 +70,38 @@ def test_republished_regions_keep_their_order_and_take_their_newest_name(spark,
     regions = rows_of(republish_price_table(spark, data_dir), "row_no", "region_id", "region_name")
     assert regions[:3] == [(1, 101, "Alder"), (2, 102, " alder! "), (3, 103, "Renamed")]
     assert [region_id for _, region_id, _ in regions[-4:]] == [111, 900, 901, 902]
+
+
+def test_a_blank_name_and_a_far_year_leave_the_matrices_as_they_were(spark, data_dir, tmp_path):
+    # A mistyped update, made up for this test.
+    update = (1, 107, "", "TX", " ", "9026-01", 5.0, datetime(2026, 2, 1, tzinfo=UTC))
+    matrices = []
+    for name, updates in (("before", []), ("after", [update])):
+        feed = save(arrow_table(PRICE_UPDATES.schema, updates), tmp_path / f"{name}.parquet")
+        folder = str(tmp_path / name)
+        jobs.republish_prices(spark, HOME_VALUES.path(data_dir), feed, HOME_VALUES.path(folder))
+        matrices.append(rows_of(price_queries.build_snapshot_matrices(spark, folder)))
+    assert matrices[0] == matrices[1]
+
+    wide = HOME_VALUES.load(spark, folder)
+    assert WideLayout.of(wide).years == [*range(2004, 2026), 9026]
+    assert rows_of(wide.where("m_9026_01 = 5"), "region_name", "metro") == [("Twin A", "North")]
+    far = price_queries.year_end_prices(spark, folder).where("year > 2025")
+    assert rows_of(far, "city_norm", "year", "price_level") == [("TWIN A", 9026, 5)]
+    gaps = price_queries.price_series_gaps(spark, folder).where("region_id = 107")
+    assert [row[2:] for row in rows_of(gaps)] == [("2026-01", "9025-12", 84_000, 7000)]
+
+
+def test_drawdowns_skip_spikes_and_name_their_months(spark):
+    series = {1: [100, 100, 75, 900, 90, -999, 75, 100, 125, 100], 2: [5, 6], 3: [8, 0, 4], 4: [0]}
+    rows = [
+        (region, f"2020-{month:02d}", price)
+        for region, prices in series.items()
+        for month, price in enumerate(prices, start=1)
+    ]
+    prices = frame(spark, "region_id bigint, month_label string, zhvi double", rows)
+    assert rows_of(region_drawdowns(prices)) == [
+        (1, 8, 0.25, "2020-02", "2020-03", "2020-08", pytest.approx(0.2)),
+        (2, 2, 0, None, None, None, 0),
+        (3, 2, 0.5, "2020-01", "2020-03", None, 0.5),
+    ]

@@ -5,11 +5,12 @@ from datetime import UTC, datetime
 
 import pytest
 
-from panelcast.operators.headed_lines import RefusedFilesError
+from panelcast.operators.headed_lines import RefusedFilesError, report_path_for
 from panelcast.schools import jobs
 from panelcast.schools.corrections import SchoolStore
+from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.tables import SCHOOL_RESULTS
-from tests.builders import arrow_table, save
+from tests.builders import arrow_table, frame, save
 from tests.comparison import rows_of
 
 FILES = {
@@ -54,6 +55,29 @@ def test_the_index_is_built_from_a_folder(spark, drop_folder, tmp_path, caplog):
     assert sorted(row["edu_index"] for row in written) == ["20.0", "28.75", "50.0"]
 
 
+@pytest.mark.parametrize("text, reason", [("", "empty"), ('city\n"Alder', "unclosed_quote")])
+def test_every_file_and_record_counts_or_is_refused(spark, tmp_path, text, reason):
+    folder, output = tmp_path / "drop", str(tmp_path / "index")
+    header = "campus,city,enrollment,meets,masters\n"
+    folder.mkdir()
+    (folder / "a_2019.csv").write_text(header + '"North\nCampus",A,90,100,100\nSouth,A,10,50,20')
+    (folder / "_b_2019.csv").write_text(header + "East,B,10,40,20")
+    (folder / ".c_2019.csv").write_text(header + "West,C,10,20,10\nShut,C,0,1,1")
+    (folder / "d_2020.csv").write_text(text)
+    with pytest.raises(RefusedFilesError, match=reason):
+        jobs.build_index(spark, str(folder), output, strict=True)
+
+    index = jobs.build_index(spark, str(folder), output)
+    assert rows_of(index, "city_norm", "edu_index") == [("A", 93.5), ("B", 30), ("C", 15)]
+    assert rows_of(spark.read.parquet(report_path_for(output))) == [("d_2020.csv", True, reason)]
+    assert rows_of(jobs.take_in_folder(spark, str(folder), str(tmp_path / "records"))) == [
+        (".c_2019.csv", "ok", 2, 0, 1, 10, 15),
+        ("_b_2019.csv", "ok", 1, 0, 1, 10, 30),
+        ("a_2019.csv", "ok", 2, 1, 2, 100, 93.5),
+        ("d_2020.csv", reason, 0, 0, 0, None, None),
+    ]
+
+
 def test_unusable_records_are_quarantined_as_written(spark, drop_folder, tmp_path):
     records, quarantine = str(tmp_path / "records"), str(tmp_path / "quarantine")
     jobs.combine_files(spark, drop_folder, records, quarantine)
@@ -82,3 +106,26 @@ def test_a_correction_moves_a_school_and_empties_its_city(spark, tmp_path, order
         jobs.upsert_results(spark, path, store, f"{name}-{place}")
     assert rows_of(SchoolStore(spark, store).index.read()) == [("RIGHT", 2020, 40, 50, 30, 30, 3)]
     assert rows_of(SchoolStore(spark, store).results.read(), "result_id") == [(2,), (3,), (4,)]
+
+
+@pytest.mark.parametrize("stop_after", ["results_by_city", "index"])
+def test_a_stopped_fix_rewrites_only_its_city_years(spark, tmp_path, monkeypatch, stop_after):
+    def results(year, *placed):
+        figures = 2020, "10", "50", "30", datetime(year, 1, 1, tzinfo=UTC)
+        rows = [(10 * year + school, school, "campus", city, *figures) for school, city in placed]
+        return frame(spark, SCHOOL_RESULTS.schema, rows)
+
+    def apply_then_stop(table, delivery, rows):
+        apply(table, delivery, rows)
+        if table.path.endswith(stop_after):
+            raise RuntimeError("stopped for the test")
+
+    store, apply = SchoolStore(spark, str(tmp_path)), KeyedTable.apply
+    store.apply("first", results(2020, (1, "Old"), (2, "New"), (3, "Other")))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(KeyedTable, "apply", apply_then_stop)
+        store.apply("fix", results(2021, (1, "New")))
+    store.apply("fix", results(2021, (1, "New")))
+    assert rows_of(store.index.read(), "city_norm", "result_count") == [("NEW", 2), ("OTHER", 1)]
+    (rewritten,) = (tmp_path / "index").glob("000000002-*")
+    assert rows_of(spark.read.parquet(str(rewritten)), "city_norm") == [("NEW",), ("OLD",)]

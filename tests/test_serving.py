@@ -2,13 +2,16 @@
 
 import json
 
+import numpy as np
 import pytest
 
+from panelcast.models.attribution import explain
+from panelcast.models.leaves import LeafModel
 from panelcast.plans.shared import stage_matrices
-from panelcast.serving import jobs
+from panelcast.serving import comparables, jobs, maps, queries, rankings, requests
 from panelcast.sources.tables import CITY_COORDS, MODEL_LEAVES
 from tests.awkward_tables import write_tables
-from tests.builders import arrow_table, save
+from tests.builders import arrow_table, frame, save
 from tests.comparison import defined_result, rows_of
 
 
@@ -74,3 +77,79 @@ def test_published_records_hold_the_ranking_and_no_label(spark, data_dir, stored
 
     assert sorted(records, key=by_key) == sorted(expected, key=by_key)
     assert any(record["features"]["price_momentum_3y"] is None for record in records)
+
+
+def test_of_repeated_members_the_last_one_counts(spark):
+    # The payloads are made up for this test.
+    payloads = [
+        '{"cities": ["A"], "year": 2015, "x": 1, "x": 2}',
+        '{"cities": ["A", {"k": 1, "k": 2}], "year": 2015}',
+        '{"cities": ["A"], "year": "soon", "year": 2010}',
+        '{"cities": ["A"], "year": 2010, "year": "soon"}',
+    ]
+    batches = frame(spark, "batch_id bigint, payload string", enumerate(payloads)).repartition(2)
+    assert rows_of(requests.batch_items(batches)) == [
+        (0, 1, "A", 2015, 5, None),
+        (1, 1, "A", 2015, 5, None),
+        (1, 2, "", 2015, 5, None),
+        (2, 1, "A", 2010, 5, None),
+        (3, 0, None, None, None, "bad_request"),
+    ]
+
+
+def test_a_legend_counts_points_by_their_lower_band_edge(spark):
+    rows = [(5, 2015, growth) for growth in (-0.2, 0.0, 0.019, 0.02, 0.08, 0.5)]
+    points = frame(spark, "horizon int, snapshot_year int, predicted_cagr double", rows)
+    legend = maps.legend(points)
+    assert rows_of(legend, "band", "markers") == list(enumerate([1, 0, 2, 1, 0, 0, 2]))
+
+
+def test_turnover_compares_each_list_with_that_of_the_year_before(spark):
+    lists = {2010: "AB", 2011: "BC", 2013: "CD"}
+    rows = [(5, year, no, city) for year in lists for no, city in enumerate(lists[year], start=1)]
+    ranking = frame(spark, "horizon int, snapshot_year int, rank_no int, city_norm string", rows)
+    assert rows_of(rankings.turnover(ranking)) == [
+        (5, 2011, "A", None, 1, "left"),
+        (5, 2011, "B", 1, 2, "stayed"),
+        (5, 2011, "C", 2, None, "entered"),
+    ]
+
+
+def test_each_missed_request_gets_its_reason(spark, data_dir):
+    assert rows_of(queries.unanswered_cities(spark, data_dir)) == [
+        ("", "unknown_city", 1, None),
+        ("ADLER", "unknown_city", 1, "ALDER"),
+        ("ALDER", "no_price", 1, None),
+        ("ALDER", "outcome_unknown", 1, None),
+        ("PAIR", "not_eligible", 1, None),
+    ]
+
+
+def test_features_share_the_credit_for_a_leaf_that_needs_both(spark):
+    model = LeafModel(frame(spark, MODEL_LEAVES.schema, [(1, 5, 1, 10.0, None, 1.0, None, 8.0)]))
+    features = "horizon int, price_level double, price_momentum_3y double"
+    background = frame(spark, features, [(5, 10, 1), (5, 10, 0), (5, 10, 0), (5, 0, 0)])
+    cities = frame(spark, f"city_norm string, snapshot_year int, {features}", [("A", 1, 5, 20, 2)])
+    assert rows_of(explain(model.score(cities), background, model)) == [(5, "A", 1, 8, 2, 1, 5)]
+
+
+def test_comparables_equal_brute_force_when_a_third_of_the_cases_coincide(spark, monkeypatch):
+    monkeypatch.setattr(comparables, "_SUBJECTS_PER_TASK", 10)
+    chance = np.random.default_rng(4)
+    points = np.c_[chance.lognormal(12, 0.5, 3000), chance.normal(0.03, 0.04, 3000)]
+    points[::3] = points[0]
+    rows = [(f"C{no // 10:03d}", 2000 + no % 10, *point, no) for no, point in enumerate(points)]
+    asked = [(city, 2003 + no % 13, *point, no) for city, _, *point, no in rows[::10]]
+    schema = (
+        "city_norm string, snapshot_year int, price_level double, price_momentum_3y double,"
+        " y_cagr double"
+    )
+    found = comparables.nearest_cases(frame(spark, schema, asked), frame(spark, schema, rows))
+
+    scaled = np.c_[np.log(points[:, 0]), points[:, 1]]
+    scaled, expected = scaled / scaled.std(axis=0), []
+    for city, year, *_, own in asked:
+        nearest = np.argsort(np.linalg.norm(scaled - scaled[own], axis=1), kind="stable")
+        usable = [no for no in nearest if rows[no][0] != city and rows[no][1] + 5 <= year]
+        expected += [(city, rank, no) for rank, no in enumerate(usable[:10], start=1)]
+    assert rows_of(found, "city_norm", "rank_no", "case_cagr") == expected

@@ -1,6 +1,9 @@
 """Reading files in order, replacing output safely, and tables that take deliveries."""
 
+import csv
+import io
 import random
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,11 +11,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from panelcast.operators.quoted_lines import join_quoted_lines
 from panelcast.sources import files, scratch
-from panelcast.sources.csv_files import read_csv, read_lines
+from panelcast.sources.csv_files import read_csv, read_lines, read_records
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.outputs import write_csv, write_parquet
-from tests.builders import frame
+from tests.builders import file_lines, frame
 from tests.comparison import rows_of
 
 PRICES = "key string, version int, price int"
@@ -31,6 +35,43 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configu
     assert rows_of(read_lines(spark, str(tmp_path))) == [*expected, ("short.csv", 1, "only")]
 
 
+def test_every_file_is_read_or_named_with_its_fault(spark, tmp_path):
+    contents = {"_a b%.csv": "h\n1", ".c.csv": 'h\n"x\r\n\ny"\n2', "_d=1.csv": "h"}
+    for name, text in {**contents, "open.csv": '"h', "empty.csv": "", "_empty.csv": ""}.items():
+        (tmp_path / name).write_bytes(text.encode())
+    for folder in ("nested.csv", "_nested.csv"):
+        (tmp_path / folder).mkdir()
+    assert rows_of(read_records(spark, str(tmp_path))) == [
+        (".c.csv", 1, "h", None),
+        (".c.csv", 2, '"x\n\ny"', None),
+        (".c.csv", 5, "2", None),
+        ("_a b%.csv", 1, "h", None),
+        ("_a b%.csv", 2, "1", None),
+        ("_d=1.csv", 1, "h", None),
+        ("_empty.csv", 1, "", "empty"),
+        ("empty.csv", 1, "", "empty"),
+        ("open.csv", 1, "", "unclosed_quote"),
+    ]
+    assert read_records(spark, str(tmp_path / ".c.csv")).count() == 3
+
+
+def test_lines_join_into_the_records_of_a_sequential_reader(spark):
+    # Deliberately corrupted text, made up for this test.
+    chance = random.Random(8)
+    texts = {f"{no}": "".join(chance.choices('aa,""\n\n', k=60)) for no in range(80)}
+    expected = []
+    for name, text in texts.items():
+        lines, reader = text.split("\n"), csv.reader(io.StringIO(text + "\nend"))
+        ends = [0, *(reader.line_num for _ in reader)][:-1]
+        if ends[-1] < len(lines):
+            expected.append((name, 1, "", "unclosed_quote"))
+        else:
+            expected += [(name, a + 1, "\n".join(lines[a:b]), None) for a, b in zip(ends, ends[1:])]
+    rows = file_lines({name: text.split("\n") for name, text in texts.items()})
+    lines = frame(spark, "file_path string, line_no bigint, line_text string", rows)
+    assert rows_of(join_quoted_lines(lines, lines_per_chunk=3)) == sorted(expected)
+
+
 def test_a_missing_or_empty_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="Cannot find"):
         read_lines(spark, str(tmp_path / "absent"))
@@ -51,6 +92,15 @@ def test_earlier_output_is_replaced_but_other_files_are_not(spark, tmp_path):
     assert (output / "notes.txt").read_text() == "mine"
 
 
+def test_a_failed_write_leaves_the_earlier_output_in_place(spark, tmp_path):
+    output = str(tmp_path / "table")
+    write_parquet(spark.range(3), output)
+    with pytest.raises(PySparkException):
+        write_parquet(spark.range(1).select(F.raise_error("stop").cast("int").alias("id")), output)
+    assert rows_of(spark.read.parquet(output)) == [(0,), (1,), (2,)]
+    assert [path.name for path in tmp_path.iterdir()] == ["table"]
+
+
 def test_any_text_survives_the_way_through_csv(spark, tmp_path):
     # Deliberately corrupted text, made up for this test.
     chance = random.Random(6)
@@ -111,6 +161,28 @@ def test_a_table_of_many_deliveries_compacts_itself(spark, tmp_path):
     assert len(log.unused_folders()) == 3
 
 
+def test_small_deliveries_never_rewrite_a_large_part(spark, tmp_path):
+    log = KeyedTable(spark, str(tmp_path), "id bigint", keys=(), max_parts=3)
+    log.apply("large", spark.range(-50_000, 0))
+    large = set(log.read().inputFiles())
+    for no in range(7):
+        log.apply(f"small-{no}", spark.range(no, no + 1))
+    assert large < set(log.read().inputFiles()) and log.read().count() == 50_007
+    assert len({Path(file).parent for file in log.read().inputFiles()}) <= 3
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, table):
+    table = replace(table, bucket_by=["key"])
+    table.apply("all", frame(spark, PRICES, [(key, 1, 1) for key in [None, *"abcdefghijklmn"]]))
+    table.apply("some", frame(spark, PRICES, [("a", 2, 2), ("b", 2, None)]))
+    one = replace(table, buckets=5).matching(frame(spark, "key string", [("a",)]))
+    assert rows_of(one) == [("a", 2, 2)]
+    assert len({Path(file).parent.name for file in one.inputFiles()}) == 1
+    table.compact()
+    others = frame(spark, "key string", [("b",), (None,), ("unknown",)])
+    assert rows_of(table.matching(others)) == [(None, 1, 1)] and table.read().count() == 14
+
+
 def test_a_stopped_delivery_leaves_the_table_as_it_was(spark, table):
     table.apply("first", frame(spark, PRICES, [("a", 1, 10)]))
     second = frame(spark, PRICES, [("a", 2, 20)]).repartition(2)

@@ -2,6 +2,7 @@
 
 import os
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -42,7 +43,8 @@ def endure(data_dir, tmp_path, monkeypatch):
 
         def apply_then_stop(self, delivery, changes):
             apply(self, delivery, changes)
-            raise RuntimeError("stopped for the test")
+            if self.path.startswith(store):
+                raise RuntimeError("stopped for the test")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
             patch.setattr(KeyedTable, "apply", apply_then_stop)
@@ -71,6 +73,29 @@ def test_forecasts(spark, data_dir, endure):
     endure("stream_region_forecasts", tables.PRICE_UPDATES, job)
 
 
+def test_a_batch_for_one_region_reads_only_its_bucket(spark, data_dir, tmp_path, monkeypatch):
+    read, matching = [], KeyedTable.matching
+
+    def watched(table, wanted):
+        rows = matching(table, wanted)
+        read.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "matching", watched)
+    feed = save(pq.read_table(tables.PRICE_UPDATES.path(data_dir))[:1], tmp_path / "feed.parquet")
+    base, model = tables.HOME_VALUES.path(data_dir), tables.MODEL_LEAVES.path(data_dir)
+    prices.track_forecasts(spark, feed, base, model, str(tmp_path / "store"))
+    assert len({Path(file).parent.name for file in read}) == 1
+    assert len(list(tmp_path.glob("store/base/*/bucket=*"))) > 5
+
+
+def test_the_state_is_as_wide_as_asked(spark, data_dir, tmp_path):
+    feed = tables.PRICE_UPDATES.path(data_dir)
+    prices.monitor_releases(spark, feed, str(tmp_path), Pace(state_partitions=3))
+    assert len(list(tmp_path.glob("progress/release_counts/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_release_counts(spark, endure):
     def job(feed, store):
         return prices.monitor_releases(spark, feed, store, FILE_BY_FILE)
