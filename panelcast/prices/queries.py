@@ -11,7 +11,7 @@ from panelcast.prices import annual, eligibility, exports, jobs, quality, snapsh
 from panelcast.prices.snapshots import FEATURES, LABEL
 from panelcast.prices.wide import WideLayout, read_wide
 from panelcast.sources.outputs import write_csv
-from panelcast.sources.scratch import materialize, new_folder
+from panelcast.sources.scratch import materialize, new_folder, new_path
 from panelcast.sources.tables import HOME_VALUES, PRICE_LINES
 
 
@@ -137,4 +137,4 @@ def consolidate_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eligible records of each raw price file, also written under that file's header."""
     lines = PRICE_LINES.load(spark, data_dir)
-    return jobs.store_filtered_exports(lines, new_folder(spark, "filtered-files"))
+    return jobs.store_filtered_exports(lines, new_path(spark, "filtered-files"))

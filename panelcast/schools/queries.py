@@ -6,7 +6,7 @@ from panelcast.plans.shared import load_file_index, load_matrices, load_result_i
 from panelcast.schools import deliveries, enrichment, jobs, scores
 from panelcast.schools.corrections import SchoolStore
 from panelcast.sources.replay import as_deliveries
-from panelcast.sources.scratch import new_folder
+from panelcast.sources.scratch import new_folder, new_path
 from panelcast.sources.tables import HOME_VALUES, SCHOOL_LINES, SCHOOL_RESULTS
 
 
@@ -24,13 +24,13 @@ def school_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def school_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all usable files with a verdict each, also stored and quarantined."""
     lines = SCHOOL_LINES.load(spark, data_dir)
-    return jobs.store_records(lines, new_folder(spark, "records"), new_folder(spark, "quarantine"))
+    return jobs.store_records(lines, new_path(spark, "records"), new_folder(spark, "quarantine"))
 
 
 def build_education_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index per city and year from the raw school files, also written as CSV."""
     lines = SCHOOL_LINES.load(spark, data_dir)
-    return jobs.store_index(lines, new_folder(spark, "education"))
+    return jobs.store_index(lines, new_path(spark, "education"))
 
 
 def weighted_school_scores(spark: SparkSession, data_dir: str) -> DataFrame:

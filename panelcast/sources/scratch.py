@@ -36,6 +36,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
+def new_path(spark: SparkSession, label: str) -> str:
+    """An unused path inside a `new_folder`, so that what is written beside it goes away too."""
+    return files.join_path(new_folder(spark, label), label)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, for results that are read more than once."""
     shared_folder(rows.sparkSession)
@@ -44,6 +49,6 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """As `materialize`, but as a Parquet table: compressed, read by column and of known size."""
-    path = files.join_path(new_folder(rows.sparkSession, label), "rows")
+    path = new_path(rows.sparkSession, label)
     rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
