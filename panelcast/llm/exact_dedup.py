@@ -9,6 +9,7 @@ only as its recipe, the ordered list of its identifiers, at about a hundredth of
 
 import hashlib
 from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import GOLDEN, IS_SPACE, eight_bytes, ranges
 from panelcast.llm.documents import keep_rows, precedence, text_key, texts_of
-from panelcast.llm.tasks import map_slices
+from panelcast.llm.tasks import SLICE_BYTES, map_slices
 from panelcast.operators.skew import salted_lookup, with_group_stats
 from panelcast.sources.scratch import stored
 
@@ -47,10 +48,7 @@ class Chunker:
         """The chunks of each text: from a quarter to eight times the typical size, but the last."""
         shortest, longest = max(_WINDOW, self.typical_bytes // 4), 8 * self.typical_bytes
         data = b"".join(contents)
-        halves = eight_bytes(np.frombuffer(data, np.uint8))
-        rolling = (halves[:-8] * GOLDEN + halves[8:]) * GOLDEN
-        marks = (np.flatnonzero(rolling < 2**64 // self.typical_bytes) + _WINDOW).tolist()
-        marks.append(len(data) + longest)
+        marks = [*self._marks(data), len(data) + longest]
 
         chunked, start = [], 0
         for content in contents:
@@ -66,6 +64,15 @@ class Chunker:
         """A hash of the chunk, which different chunks may share."""
         return xxhash.xxh3_64_intdigest(chunk) >> (64 - self.fingerprint_bits)
 
+    def _marks(self, data: bytes) -> Iterator[int]:
+        """The ends of the windows whose hash is small. A long text is hashed a part at a time."""
+        for start in range(0, len(data), SLICE_BYTES):
+            part = data[start : start + SLICE_BYTES + _WINDOW]
+            halves = eight_bytes(np.frombuffer(part, np.uint8))
+            rolling = ((halves[:-8] * GOLDEN + halves[8:]) * GOLDEN)[:SLICE_BYTES]
+            small = np.flatnonzero(rolling < 2**64 // self.typical_bytes)
+            yield from (start + _WINDOW + small).tolist()
+
 
 def find_copies(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
     """Group the documents whose texts are identical but for ASCII white space.

@@ -23,7 +23,7 @@ from panelcast.llm.documents import text_key, whole_text
 from panelcast.llm.spans import Span, uncovered
 from panelcast.llm.tasks import map_slices
 from panelcast.sources import files
-from panelcast.sources.scratch import new_folder, stored
+from panelcast.sources.scratch import new_path, stored
 
 _LABELLED = "part long, kind string, values array<double>, label double"
 _LABELLED_ARROW = pa.struct(
@@ -52,7 +52,7 @@ class Trees:
     @classmethod
     def of(cls, spark: SparkSession, model: GBTClassificationModel) -> Self:
         """Take the nodes from the table in which MLlib saves a model."""
-        folder = files.join_path(new_folder(spark, "trees"), "model")
+        folder = new_path(spark, "trees")
         model.save(folder)
         saved = spark.read.parquet(files.join_path(folder, "data")).selectExpr(
             "treeID AS tree",
