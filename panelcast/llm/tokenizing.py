@@ -7,17 +7,19 @@ Any other tokenizer gets the texts uncut. The ids are the same either way.
 
 import json
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import batched
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from panelcast.llm.arrays import binary_column, flat_values
+from panelcast.llm.arrays import binary_column, flat_values, offsets_of
 from panelcast.llm.memo import ID_LISTS, PieceMemo, join_pieces
 
 # Columns of token ids are binary, with this type for each id.
@@ -42,7 +44,9 @@ _WORDWISE_PRE_TOKENIZERS = [
         {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
     ],
 ]
-_TEXTS_PER_CALL = 1024
+# Latin and Cyrillic letters, of which both pre-tokenizers make one pre-token per run.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ſА-я"
+_WORDS_PER_CALL = 128
 
 
 @dataclass(frozen=True)
@@ -105,8 +109,32 @@ class DocumentEncoder:
         return PieceMemo(self._library_ids)
 
     def _library_ids(self, pieces: pa.Array) -> pa.ListArray:
-        texts, encode = pieces.cast(pa.string()).to_pylist(), self._tokenizer.encode_batch_fast
-        groups = (encode(some, add_special_tokens=False) for some in batched(texts, _TEXTS_PER_CALL))
+        """Ask the library. A call costs more than a word does, so plain words share their calls."""
+        texts, alone = pieces.cast(pa.string()), np.ones(len(pieces), bool)
+        places, ids = [], []
+        for lead in " \n" if self._is_wordwise else "":
+            plain = np.flatnonzero(pc.match_substring_regex(texts, rf"\A{lead}[{_LETTERS}]+\z"))
+            groups = batched(texts.take(plain).to_pylist(), _WORDS_PER_CALL)
+            pre_tokens_each = len(self._tokenizer.pre_tokenizer.pre_tokenize_str(f"{lead}a"))
+            ids += [self._ids_together(words, pre_tokens_each) for words in groups]
+            places.append(plain)
+            alone[plain] = False
+        ids.append(self._ids_one_by_one(texts.filter(alone).to_pylist()))
+        return pa.concat_arrays(ids).take(np.argsort(np.r_[*places, np.flatnonzero(alone)]))
+
+    def _ids_together(self, words: Sequence[str], pre_tokens_each: int) -> pa.ListArray:
+        """Encode words as one text. None has fewer pre-tokens, so the total shows any surplus."""
+        encoding = self._tokenizer.encode("".join(words), add_special_tokens=False)
+        owners = np.array(encoding.word_ids, np.int32) // pre_tokens_each
+        counts = np.bincount(owners)
+        if len(counts) != len(words) or not counts.all():
+            return self._ids_one_by_one(words)
+        offsets = offsets_of(counts).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.array(encoding.ids, pa.int32()))
+
+    def _ids_one_by_one(self, texts: Sequence[str]) -> pa.ListArray:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        groups = map(encode, batched(texts, _WORDS_PER_CALL))
         return pa.array((encoding.ids for group in groups for encoding in group), ID_LISTS)
 
     def __reduce__(self) -> tuple:
