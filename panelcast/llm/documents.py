@@ -43,11 +43,14 @@ def keep_rows(docs: DataFrame, decisions: DataFrame, once: bool = False) -> Data
     With `once`, only one of the rows with the same id and text stays. Their other columns decide
     which, so it is the same one in every run.
     """
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_key())
+    # As structs, the two keys would need a cast, for which Spark shuffles the texts once more.
+    key = F.concat_ws(":", F.col("doc_id").cast("long"), text_key())
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    if once:
-        others = [f"row.{quoted(name)}" for name in docs.columns if name != "text"]
-        details = F.to_json(F.struct(F.col("row.text").isNotNull(), *others))
-        rows = latest_per_key(rows.withColumn("details", details), ["key"], ["details"])
-    kept = decisions.where("kept").select(F.struct("doc_id", "text_key").alias("key"))
-    return rows.join(kept, "key", "left_semi").select("row.*")
+    kept = decisions.where("kept").select(F.concat_ws(":", "doc_id", "text_key").alias("key"))
+    if not once:
+        return rows.join(kept, "key", "left_semi").select("row.*")
+    others = [f"row.{quoted(name)}" for name in docs.columns if name != "text"]
+    details = F.to_json(F.struct(F.col("row.text").isNotNull(), *others))
+    single = latest_per_key(rows.withColumn("details", details), ["key"], ["details"])
+    # Unlike a semi-join, this one stays above the window and so can share its shuffle.
+    return single.join(kept.distinct(), "key").select("row.*")

@@ -1,4 +1,4 @@
-"""The array, memory and graph helpers that several operators rest on."""
+"""The array, memory, join and graph helpers that several operators rest on."""
 
 import random
 
@@ -7,12 +7,15 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from panelcast.llm import arrays
 from panelcast.llm.components import component_roots
+from panelcast.llm.documents import keep_rows, text_key
 from panelcast.llm.memo import ID_LISTS, PieceMemo
 from panelcast.llm.packed_integers import pack, unpack
 from panelcast.llm.tasks import slices
+from panelcast.sources.scratch import stored
 from tests.builders import frame
 from tests.comparison import rows_of
 
@@ -54,6 +57,17 @@ def test_a_full_memory_forgets_rare_pieces_but_answers_the_same():
     assert (encoded.count(b"common"), encoded.count(b"rare 20")) == (1, 2)
 
 
+@pytest.mark.parametrize("once", [False, True])
+def test_texts_and_decisions_are_each_shuffled_once(spark, configure, capsys, once):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = stored(frame(spark, "doc_id bigint, text string", [(1, "a"), (1, "a"), (2, "b")]), "d")
+    decisions = stored(docs.select("doc_id", text_key(), F.expr("doc_id = 1 AS kept")), "d")
+    kept = keep_rows(docs, decisions, once)
+    kept.explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+    assert rows_of(kept) == [(1, "a")] * (1 if once else 2)
+
+
 @pytest.mark.parametrize("links", [[], [(3, 3)]])
 def test_no_links_give_no_roots(spark, links):
     assert rows_of(component_roots(frame(spark, "a bigint, b bigint", links))) == []
