@@ -26,11 +26,9 @@ from panelcast.llm.memo import ID_LISTS, PieceMemo, join_pieces
 ID_TYPE = np.dtype("<u4")
 
 # Normalizers that work within a word, as they appear in tokenizer files.
-_WORDWISE_NORMALIZERS = [
-    {"type": "NFC"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-]
+_LOWER_CASE = {"type": "Lowercase"}
+_SINGLE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_WORDWISE_NORMALIZERS = [{"type": "NFC"}, _LOWER_CASE, _SINGLE_SPACES]
 # The pre-tokenizers of GPT-2 and of CLIP, which both end a pre-token wherever `_word_cuts` cuts.
 _WORDWISE_PRE_TOKENIZERS = [
     [{"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}],
@@ -72,7 +70,9 @@ class DocumentEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offset of every text in it."""
         data, offsets = flat_values(texts, np.uint8)
-        cuts = _word_cuts(data, offsets) if self._is_wordwise else offsets
+        cuts = offsets
+        if self._is_wordwise:
+            data, cuts = self._folded(data), _word_cuts(data, offsets)
         pieces = binary_column(data, cuts).dictionary_encode()
         firsts = np.searchsorted(cuts, offsets)
         ids = join_pieces(self._memo.ids_of(pieces.dictionary), pieces.indices, firsts)
@@ -93,17 +93,28 @@ class DocumentEncoder:
     @cached_property
     def _is_wordwise(self) -> bool:
         settings = json.loads(self.definition)
-
-        def steps(name: str, sequence: str) -> list[dict]:
-            return settings[name].get(sequence, [settings[name]]) if settings.get(name) else []
-
         return (
-            all(step in _WORDWISE_NORMALIZERS for step in steps("normalizer", "normalizers"))
-            and steps("pre_tokenizer", "pretokenizers") in _WORDWISE_PRE_TOKENIZERS
+            all(step in _WORDWISE_NORMALIZERS for step in self._normalizers)
+            and _steps(settings.get("pre_tokenizer"), "pretokenizers") in _WORDWISE_PRE_TOKENIZERS
             and all(token["special"] for token in settings.get("added_tokens", []))
             and not settings["model"].get("dropout")
         )
 
+    @cached_property
+    def _normalizers(self) -> list[dict]:
+        return _steps(json.loads(self.definition).get("normalizer"), "normalizers")
+
+    def _folded(self, data: np.ndarray) -> np.ndarray:
+        """Remove differences that the normalizer removes anyway, so that more words recur."""
+        if _SINGLE_SPACES in self._normalizers:
+            data = np.where(data == ord("\n"), np.uint8(ord(" ")), data)
+        if _LOWER_CASE in self._normalizers:
+            capital = (data >= ord("A")) & (data <= ord("Z"))
+            # A combining mark may compose with only one case of the letter before it.
+            capital[:-1] &= data[1:] < 0x80
+            data = data | capital.view(np.uint8) * np.uint8(0x20)
+        return data
+
     @cached_property
     def _memo(self) -> PieceMemo:
         return PieceMemo(self._library_ids)
@@ -149,19 +160,23 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def _steps(setting: dict | None, sequence: str) -> list[dict]:
+    return setting.get(sequence, [setting]) if setting else []
+
+
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The text offsets and the places where a word surely ends.
 
-    Those lie before a space or line feed that follows a visible character, and before a comma or
-    full stop that follows a small letter.
+    Those lie before a space or line feed that follows a visible character, and before a digit or
+    one of the signs up to @ that follows a letter.
     """
     before, after = data[:-1], data[1:]
     visible = (before > 0x20) & (before < 0x7F)
     # No two-byte character from U+00C0 on is white space.
     visible[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
-    small_letter = (before >= ord("a")) & (before <= ord("z"))
+    letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = visible & ((after == ord(" ")) | (after == ord("\n")))
-    cuts[1:-1] |= small_letter & ((after == ord(",")) | (after == ord(".")))
+    cuts[1:-1] |= letter & (after >= ord("!")) & (after <= ord("@"))
     cuts[offsets] = True
     return np.flatnonzero(cuts)

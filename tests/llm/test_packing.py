@@ -19,6 +19,7 @@ from tests.llm.corpora import ODD_ROWS, documents, ordered, prose
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
 TRICKY = [*"  \n\n\t\r\x85  ́.,,'stleAΣİéß漢1!", "<|endoftext|>", "'ll"]
+TRICKY += ["J\N{COMBINING CARON}", "=\N{COMBINING LONG SOLIDUS OVERLAY}", "'S"]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=40).map("".join)
 
 
