@@ -19,6 +19,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "3g",
+            # Tests run thousands of tiny jobs, which a small, reused nursery suits best.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m",
             "spark.buffer.pageSize": "2m",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
