@@ -15,7 +15,6 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +22,7 @@ from panelcast.llm.arrays import offsets_of
 from panelcast.llm.documents import texts_of
 from panelcast.llm.memo import ID_LISTS, MEMO_SLICE_BYTES, PieceMemo, join_pieces
 from panelcast.llm.perfect_hash import PerfectHash
+from panelcast.llm.pre_tokens import PreTokenizer
 from panelcast.llm.tasks import map_slices
 from panelcast.sources.code import supply_package
 
@@ -36,7 +36,7 @@ class BytePairCodec:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
-        self._ranks, self._pattern = dict(ranks), regex.compile(pattern)
+        self._ranks, self._pre_tokenizer = dict(ranks), PreTokenizer(pattern)
         self._whole_tokens = PerfectHash.of(pa.array(list(ranks), pa.binary()))
         by_slot = self._whole_tokens.keys.to_pylist()
         self._slot_ranks = np.array([ranks[token] for token in by_slot], np.int32)
@@ -51,7 +51,7 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        split = [pa.array(self._pattern.findall(text), pa.binary()) for text in texts.to_pylist()]
+        split = self._pre_tokenizer.split(texts)
         pre_tokens = pa.chunked_array(split, pa.binary()).combine_chunks().dictionary_encode()
         slots = self._whole_tokens.slots(pre_tokens.dictionary)
         whole, misses = np.flatnonzero(slots >= 0), np.flatnonzero(slots < 0)

@@ -1,10 +1,14 @@
 """Byte-level BPE against the tiktoken library."""
 
 import base64
+import pickle
+import sys
+from itertools import batched, chain
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,8 +20,8 @@ from tests.builders import frame
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_ROWS, documents, ordered
 
-ASSIGNED = st.characters(exclude_categories=["Cs", "Cn"])
-TEXTS = st.text(st.sampled_from(" \n\t\x1c\x85 'sltae1.-") | ASSIGNED, max_size=60)
+CHARACTERS = st.characters(exclude_categories=["Cs"])
+TEXTS = st.text(st.sampled_from(" \n\t\x1c\x85 'sltae1.-") | CHARACTERS, max_size=60)
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +52,16 @@ def test_any_text_is_encoded_as_the_library_does_and_comes_back(codecs, texts):
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_letter_and_digit_is_split_as_the_library_does_however_new(codecs):
+    codec, library = codecs
+    everything = "".join(map(chr, chain(range(0xD800), range(0xE000, sys.maxunicode + 1))))
+    # An ending is one token after a letter or digit, but loses its apostrophe to a sign.
+    words = [f"{character}'s" for character in regex.findall(r"[\p{L}\p{N}]", everything)]
+    texts = [" ".join(some) for some in batched(words, 16)]
+    ids = pickle.loads(pickle.dumps(codec)).encode(pa.array(texts)).to_pylist()
+    assert [text for text, own in zip(texts, ids) if own != library.encode_ordinary(text)] == []
+
+
 @pytest.mark.parametrize("piece", ["a" * 5001, "ab" * 3000, "=" * 4097, "é" * 999])
 def test_long_runs_merge_from_the_left(codecs, piece):
     codec, library = codecs
