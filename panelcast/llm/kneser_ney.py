@@ -37,6 +37,8 @@ _COST_UNIT = 2.0**-16
 _TRAINING_BYTES_PER_SHARD = 12 * 1024 * 1024
 _MIN_SHARDS = 8
 _SCORED_BYTES_PER_CELL = 256 * 1024 * 1024
+_PARTS_PER_SUM = 8
+_BLOCKS = f"shard int, block {PACKED_SQL}"
 
 
 @dataclass(frozen=True)
@@ -115,20 +117,23 @@ class LanguageModel:
     smoothings: Sequence[Smoothing]
 
     @classmethod
-    def fit(cls, texts: DataFrame, settings: ModelSettings = ModelSettings()) -> Self:
-        """Count every n-gram of a `text` column without nulls. No text gives a uniform model."""
-        spark, folds = texts.sparkSession, settings.folds
+    def fit(
+        cls,
+        texts: DataFrame,
+        settings: ModelSettings = ModelSettings(),
+        part_bytes: int = 256 * 1024 * 1024,
+    ) -> Self:
+        """Count every n-gram of a `text` column without nulls. No text gives a uniform model.
+
+        Counts are first added up within parts of about `part_bytes` of text, then across parts.
+        """
+        size, folds = _size(texts), settings.folds
         vocabulary = Vocabulary.fit(texts, settings.vocabulary_size)
-        needed = math.ceil(_size(texts) / folds / _TRAINING_BYTES_PER_SHARD)
+        needed = math.ceil(size / folds / _TRAINING_BYTES_PER_SHARD)
         shards = max(_MIN_SHARDS, min(needed, len(vocabulary) - 1))
         router = _Router(vocabulary, settings, shards)
-        schema = f"shard int, block {PACKED_SQL}"
-        counts = materialize(
-            map_slices(_keyed(texts), router.count_blocks, schema)
-            .repartitionById(min(folds * shards, shuffle_width(spark)), "shard")
-            .groupBy("shard")
-            .applyInArrow(_add_blocks, schema)
-        )
+        blocks = map_slices(_keyed(texts), router.count_blocks, _BLOCKS)
+        counts = materialize(_shard_counts(blocks, folds * shards, math.ceil(size / part_bytes)))
 
         totals = np.zeros((folds, len(vocabulary) + 4 * (settings.order - 1)), np.int64)
         tallies = map_batches(counts, router.tallies, "fold long, slot long, n long")
@@ -150,7 +155,7 @@ class LanguageModel:
         router = _Router(self.vocabulary, self.settings, self.shards)
         smoothings = spark.sparkContext.broadcast(self.smoothings)
 
-        requests = map_slices(_keyed(texts), router.requests, f"shard int, block {PACKED_SQL}")
+        requests = map_slices(_keyed(texts), router.requests, _BLOCKS)
         sides = (
             self.counts.select("*", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))), F.lit(0)),
             requests.select("*", F.spark_partition_id() % copies, F.lit(1)),
@@ -285,6 +290,16 @@ def _unpack_counts(block: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(steps) << ID_BITS | words, counts
 
 
+def _shard_counts(blocks: DataFrame, shards: int, parts: int) -> DataFrame:
+    """Add each shard's blocks in a tree, so that those of a frequent word don't all meet."""
+    while parts > 1:
+        part = F.pmod(F.xxhash64("block", F.spark_partition_id()), F.lit(parts))
+        dealt = blocks.withColumn("part", part).groupBy("shard", "part")
+        blocks, parts = dealt.applyInArrow(_add_blocks, _BLOCKS), math.ceil(parts / _PARTS_PER_SUM)
+    by_shard = blocks.repartitionById(min(shards, shuffle_width(blocks.sparkSession)), "shard")
+    return by_shard.groupBy("shard").applyInArrow(_add_blocks, _BLOCKS)
+
+
 def _add_blocks(blocks: pa.Table) -> pa.Table:
     unpacked = (_unpack_counts(block.as_py()) for block in blocks["block"])
     ngrams, counts = map(np.concatenate, zip(*unpacked))

@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.documents import keep_rows, text_key, texts_of, whole_text
 from panelcast.llm.kneser_ney import TEXT_KEY, LanguageModel, ModelSettings
-from panelcast.operators.skew import salted_lookup
+from panelcast.operators.skew import fits_broadcast, salted_lookup
 from panelcast.sources.scratch import stored
 
-MAX_TRUSTED_DOCUMENTS = 100_000
-
 # Quantiles are taken over all texts, with log-perplexities rounded up to this step.
 _STEP = 0.001
 
@@ -34,18 +32,23 @@ class Cutoff:
 
 
 def trusted_documents(
-    docs: DataFrame, labels: DataFrame, max_documents: int = MAX_TRUSTED_DOCUMENTS
+    docs: DataFrame, labels: DataFrame, max_documents: int | None = None
 ) -> DataFrame:
     """The documents that every label calls good (`quality` 1) and none `toxic`; nulls don't vote.
 
-    If more than `max_documents` ids qualify, those with the smallest hashes are the training
-    sample. That bounds the model and the broadcast ids. Scores and cutoffs cover all documents.
+    All of them are returned, so the model grows with the corpus. For a smaller one, `max_documents`
+    takes the ids with the smallest hashes. Ids that are too many to broadcast are joined by a
+    shuffle, whose result is stored because counting a model reads it several times.
     """
     verdicts = labels.where("doc_id IS NOT NULL").groupBy("doc_id")
     good = (F.min("quality") == 1) & (F.zeroifnull(F.max("toxic")) == 0)
     ids = verdicts.agg(good.alias("good")).where("good").select("doc_id")
-    sample = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-    return docs.join(F.broadcast(stored(sample, "trusted-ids")), "doc_id", "left_semi")
+    if max_documents is not None:
+        ids = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
+    ids = stored(ids, "trusted-ids")
+    if fits_broadcast(ids):
+        return docs.join(F.broadcast(ids), "doc_id", "left_semi")
+    return stored(docs.join(ids, "doc_id", "left_semi"), "trusted-documents")
 
 
 def score_quality(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.kneser_ney import LanguageModel, ModelSettings
 from panelcast.llm.quality import Cutoff, drop_low_quality, score_quality, trusted_documents
 from panelcast.llm.vocabulary import BEGIN, ECHO, END, FIRST_WORD_ID, Vocabulary
+from panelcast.operators.skew import MAX_BROADCAST_SETTING
 from tests.builders import frame
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_ROWS, documents, prose
@@ -74,6 +75,12 @@ def test_sharded_perplexities_equal_the_textbook(spark, order, total_bytes):
     assert dict(rows_of(found, "n_bytes", "perplexity")) == pytest.approx(expected, rel=1e-4)
 
 
+def test_counts_that_are_added_in_parts_equal_those_added_at_once(spark):
+    texts = documents(spark, [(no, prose(no % 40, 150)) for no in range(60)], partitions=12)
+    at_once, in_parts = (LanguageModel.fit(texts, part_bytes=size) for size in (1 << 30, 2000))
+    assert sorted(in_parts.counts.collect()) == sorted(at_once.counts.collect())
+
+
 def test_loops_become_echoes_but_not_across_texts():
     texts = ["a b b b c", "c, d, d, d", "", "d"]
     ngrams, counts = Vocabulary(np.zeros(0, np.int64)).ngrams(pa.array(texts), 2)
@@ -115,7 +122,9 @@ def test_odd_rows_without_trusted_text(spark):
     assert rows_of(kept) == rows_of(documents(spark, ODD_ROWS[3:]))
 
 
-def test_only_unanimous_labels_make_a_document_trusted(spark):
+@pytest.mark.parametrize("broadcast_bytes", ["1000", "0"])
+def test_only_unanimous_labels_make_a_document_trusted(spark, configure, broadcast_bytes):
+    configure(MAX_BROADCAST_SETTING, broadcast_bytes)
     votes = [(1, 1, 0), (1, 1, 0), (2, 1, None), (3, 1, 1), (4, 1, 0), (4, 0, 0), (5, None, 0)]
     labels = frame(spark, LABELS, [*votes, (None, 1, 0)])
     docs = documents(spark, [(no, "text") for no in (None, *range(7))])
