@@ -204,17 +204,26 @@ def _shared_runs(blocks: pa.Table, hot: pa.Table) -> pa.Table:
 def _recurring(blocks: pa.Table, hot: pa.Table) -> list[np.ndarray]:
     """The distinct (shingle, digest, size), in order, of shingles that are hot or came twice."""
 
-    def column(name: str, dtype: type) -> np.ndarray:
-        return np.concatenate([arrays.flat_values(part, dtype)[0] for part in blocks[name].chunks])
-
-    shingles, counts = column("shingles", np.int64), column("counts", np.int32)
-    ordered = np.sort(shingles)
-    wanted = np.concatenate([ordered[1:][ordered[1:] == ordered[:-1]], hot["shingle"].to_numpy()])
-    places = pc.indices_nonzero(pc.is_in(shingles, pa.array(wanted))).to_numpy().astype(np.int64)
+    def column(name: str, dtype: type) -> pa.ChunkedArray:
+        return pa.chunked_array(arrays.flat_values(part, dtype)[0] for part in blocks[name].chunks)
+
+    shingles, counts = column("shingles", np.int64), column("counts", np.int32).to_numpy()
+    wanted = pa.chunked_array([_repeated(shingles), *hot["shingle"].chunks])
+    # Arrow's own pool would keep the memory of the hash table long after this call.
+    recurs = pc.is_in(shingles, wanted, memory_pool=pa.system_memory_pool())
+    places = np.flatnonzero(recurs.to_numpy())
     owners = np.searchsorted(arrays.offsets_of(counts), places, side="right") - 1
-    digests, sizes = column("digests", np.int64), column("sizes", np.int32)
+    digests, sizes = column("digests", np.int64).to_numpy(), column("sizes", np.int32).to_numpy()
 
-    postings = [shingles[places], digests[owners], sizes[owners]]
+    postings = [shingles.filter(recurs).to_numpy(), digests[owners], sizes[owners]]
     order = np.lexsort(postings[::-1])
     distinct = order[arrays.run_offsets(*(values[order] for values in postings))[:-1]]
     return [values[distinct] for values in postings]
+
+
+def _repeated(shingles: pa.ChunkedArray) -> np.ndarray:
+    """Each value that occurs more than once. Only here is a whole bucket copied."""
+    ordered = np.concatenate(shingles.chunks)
+    ordered.sort()
+    again = ordered[1:][ordered[1:] == ordered[:-1]]
+    return again[arrays.run_offsets(again)[:-1]]

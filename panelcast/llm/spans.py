@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.documents import whole_text
-from panelcast.llm.tasks import slices
-from panelcast.sources.code import supply_package
+from panelcast.llm.tasks import prepare_workers, slices
 
 _SPANS_SQL = "array<struct<kind: string, start: int, end: int, by_rule: boolean>>"
 _SPANS_ARROW = pa.list_(
@@ -86,7 +85,7 @@ def uncovered(text: str, known: Iterable[Span], offered: Iterable[Span]) -> list
 
 def _findings(spark: SparkSession, scanner: Scanner, marker: str | None) -> Column:
     """The `spans` of the text and, given a marker, the `redacted` text if it has any."""
-    supply_package(spark)
+    prepare_workers(spark)
 
     def scan_slice(texts: pa.Array) -> pa.Array:
         hinted = pc.match_substring_regex(texts, scanner.hint).to_numpy(zero_copy_only=False)

@@ -5,12 +5,24 @@ from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.llm.arrays import offsets_of, run_offsets
 from panelcast.sources.code import supply_package
 
 SLICE_BYTES = 2 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Supply the package to the Python workers, and have their rows sent in small batches.
+
+    A batch is held several times outside the executor's heap, which at Spark's default size takes
+    hundreds of megabytes. A size that the session has set itself is left as it is.
+    """
+    supply_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(2 * SLICE_BYTES))
 
 
 def map_slices(
@@ -32,7 +44,7 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """`mapInArrow` for functions of this package."""
-    supply_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 

@@ -14,7 +14,7 @@ from panelcast.llm.components import component_roots
 from panelcast.llm.documents import keep_rows, text_key
 from panelcast.llm.memo import ID_LISTS, PieceMemo
 from panelcast.llm.packed_integers import pack, unpack
-from panelcast.llm.tasks import slices
+from panelcast.llm.tasks import BATCH_BYTES_SETTING, SLICE_BYTES, map_batches, slices
 from panelcast.sources.scratch import stored
 from tests.builders import frame
 from tests.comparison import rows_of
@@ -81,3 +81,14 @@ def test_a_long_path_and_a_hub_each_end_in_their_smallest_node(spark):
         **dict.fromkeys(range(1, 60), 0),
         **dict.fromkeys(range(101, 900), 100),
     }
+
+
+def test_workers_get_small_batches_unless_the_session_names_a_size(spark, configure):
+    texts = spark.range(8, numPartitions=1).select(F.repeat(F.lit("a"), SLICE_BYTES).alias("text"))
+
+    def count_rows(batches):
+        return (pa.record_batch({"n": [len(batch)]}) for batch in batches)
+
+    assert rows_of(map_batches(texts, count_rows, "n long")) == [(2,)] * 4
+    configure(BATCH_BYTES_SETTING, str(4 * SLICE_BYTES))
+    assert rows_of(map_batches(texts, count_rows, "n long")) == [(4,)] * 2
