@@ -6,6 +6,10 @@ whole n-gram (Brants et al., 2007). Only the vocabulary, unigram probabilities a
 broadcast. To score a corpus, its n-grams are joined with the shards, which return one partial sum
 per document. Texts are never shuffled.
 
+A very frequent routing word would crowd its shard, so that is split by the word before the routing
+word. Counts from order 3 up stay whole that way. Those of word pairs, which the vocabulary bounds,
+are added across the splits, and each split gets a copy.
+
 A model is very sure of its own training texts. To score those fairly, the texts are split into two
 folds by hash, a model is counted from each, and every text is scored by that of the other fold.
 """
@@ -13,6 +17,7 @@ folds by hash, a model is counted from each, and every text is scored by that of
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby, pairwise
 from typing import Self
 
@@ -21,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import list_sums, run_offsets
+from panelcast.llm.arrays import list_sums, offsets_of, run_offsets
 from panelcast.llm.packed_integers import PACKED_ARROW, PACKED_SQL, pack, unpack
 from panelcast.llm.tasks import map_batches, map_slices
 from panelcast.llm.vocabulary import BEGIN, ECHO, FIRST_WORD_ID, ID_BITS, Vocabulary
@@ -31,14 +36,18 @@ from panelcast.sources.scratch import materialize
 # The columns that name a text in the result of `perplexities`.
 TEXT_KEY = ["text_key", "n_bytes"]
 
+# Sorted n-grams of one order, and the count of each.
+Counts = tuple[np.ndarray, np.ndarray]
+
 _FALLBACK_DISCOUNTS = np.array([0, 0.5, 1, 1.5])
 # Costs are added as whole numbers of this fraction of a nat, so the order of adding can't matter.
 _COST_UNIT = 2.0**-16
-_TRAINING_BYTES_PER_SHARD = 12 * 1024 * 1024
-_MIN_SHARDS = 8
+_MIN_GROUPS = 8
 _SCORED_BYTES_PER_CELL = 256 * 1024 * 1024
 _PARTS_PER_SUM = 8
 _BLOCKS = f"shard int, block {PACKED_SQL}"
+# What a block holds, in the order in which a shard reads them.
+_PAIRS, _NGRAMS, _REQUEST = _SIDES = range(3)
 
 
 @dataclass(frozen=True)
@@ -81,13 +90,69 @@ class Smoothing:
         return cls(unigrams, [_discounts(counts) for counts in counts_of_counts.reshape(-1, 4)])
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Where n-grams live. Routing words take turns among groups; group g has `splits[g]` shards.
+
+    Shards are numbered by fold, then by group, then by split.
+    """
+
+    splits: np.ndarray
+
+    @classmethod
+    def fit(cls, texts: DataFrame, vocabulary: Vocabulary, order: int, needed: int) -> Self:
+        """About `needed` shards. A group gets one for each even share of the text it holds."""
+        groups = max(_MIN_GROUPS, min(needed, len(vocabulary) - 1))
+        splits = np.ones(groups, np.int64)
+
+        def load(rows: pa.RecordBatch) -> pa.RecordBatch:
+            routing = vocabulary.ngrams(rows["text"], 2)[0].view(np.int64) >> ID_BITS
+            counts = np.bincount(routing % groups)
+            return pa.record_batch({"group": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+        if order > 2 and needed > 1:
+            loads = map_slices(texts.select("text"), load, "group long, n long")
+            group, n = (each.to_numpy() for each in loads.groupBy("group").sum("n").toArrow())
+            splits[group] = np.maximum(1, n / n.sum() * needed)
+        return cls(splits)
+
+    @cached_property
+    def _firsts(self) -> np.ndarray:
+        return offsets_of(self.splits)
+
+    @property
+    def groups(self) -> int:
+        """How many groups of routing words there are."""
+        return len(self.splits)
+
+    @property
+    def shards(self) -> int:
+        """How many shards a fold has."""
+        return int(self._firsts[-1])
+
+    def homes(self, ngrams: np.ndarray) -> np.ndarray:
+        """The shard of each n-gram within its fold."""
+        _, routing, before, _ = ngrams.view("<u2").reshape(-1, 4).T
+        groups = routing % self.groups
+        return self._firsts[groups] + before % self.splits[groups]
+
+    def group_of(self, shard: int) -> int:
+        """The group whose routing words a shard holds."""
+        return int(np.searchsorted(self._firsts, shard % self.shards, side="right")) - 1
+
+    def siblings(self, shard: int) -> range:
+        """All shards with the fold and the group of this one."""
+        group, fold_start = self.group_of(shard), shard - shard % self.shards
+        return range(*(fold_start + self._firsts[group : group + 2]))
+
+
 class Shard:
     """The tables of one shard, which give the probability of any n-gram that belongs to it."""
 
-    def __init__(self, ngrams: np.ndarray, counts: np.ndarray, smoothing: Smoothing) -> None:
+    def __init__(self, levels: Sequence[Counts], smoothing: Smoothing) -> None:
+        """Take the counts from order 2 up. Orders that the shard has none of may be left out."""
         self._unigrams, self._orders = smoothing.unigrams, []
-        levels = _adjusted_counts(ngrams, counts, len(smoothing.discounts) + 1)[1:]
-        for (keys, adjusted), discounts in zip(levels, smoothing.discounts if len(ngrams) else ()):
+        for (keys, adjusted), discounts in zip(levels, smoothing.discounts):
             groups = run_offsets(keys >> ID_BITS)
             taken = discounts[np.minimum(adjusted, 3)]
             totals = np.add.reduceat(adjusted, groups[:-1])
@@ -108,11 +173,11 @@ class Shard:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted model. `counts` has a row for every shard of every fold that saw an n-gram."""
+    """A fitted model. `counts` has the n-grams of every shard, and the pairs of every split one."""
 
     settings: ModelSettings
     vocabulary: Vocabulary
-    shards: int
+    layout: Layout
     counts: DataFrame
     smoothings: Sequence[Smoothing]
 
@@ -122,25 +187,33 @@ class LanguageModel:
         texts: DataFrame,
         settings: ModelSettings = ModelSettings(),
         part_bytes: int = 256 * 1024 * 1024,
+        shard_bytes: int = 12 * 1024 * 1024,
     ) -> Self:
         """Count every n-gram of a `text` column without nulls. No text gives a uniform model.
 
         Counts are first added up within parts of about `part_bytes` of text, then across parts.
+        A shard holds those of about `shard_bytes` of text. Neither size changes a probability.
         """
         size, folds = _size(texts), settings.folds
         vocabulary = Vocabulary.fit(texts, settings.vocabulary_size)
-        needed = math.ceil(size / folds / _TRAINING_BYTES_PER_SHARD)
-        shards = max(_MIN_SHARDS, min(needed, len(vocabulary) - 1))
-        router = _Router(vocabulary, settings, shards)
+        needed = math.ceil(size / folds / shard_bytes)
+        layout = Layout.fit(texts, vocabulary, settings.order, needed)
+        router, shards = _Router(vocabulary, settings, layout), folds * layout.shards
         blocks = map_slices(_keyed(texts), router.count_blocks, _BLOCKS)
-        counts = materialize(_shard_counts(blocks, folds * shards, math.ceil(size / part_bytes)))
+        ngrams = _shard_counts(blocks, shards, math.ceil(size / part_bytes))
+        counts = materialize(ngrams.withColumn("side", F.lit(_NGRAMS)))
+        if layout.shards > layout.groups:
+            blocks = map_batches(counts, router.pair_blocks, _BLOCKS)
+            pairs = _shard_counts(blocks, shards, math.ceil(layout.splits.max() / _PARTS_PER_SUM))
+            copies = map_batches(pairs, router.copies_for_siblings, _BLOCKS)
+            counts = counts.union(materialize(copies.withColumn("side", F.lit(_PAIRS))))
 
         totals = np.zeros((folds, len(vocabulary) + 4 * (settings.order - 1)), np.int64)
         tallies = map_batches(counts, router.tallies, "fold long, slot long, n long")
         fold, slot, total = tallies.groupBy("fold", "slot").sum("n").toArrow().columns
         totals[fold.to_numpy(), slot.to_numpy()] = total.to_numpy()
         smoothings = [Smoothing.of(*np.split(row, [len(vocabulary)])) for row in totals]
-        return cls(settings, vocabulary, shards, counts, smoothings)
+        return cls(settings, vocabulary, layout, counts, smoothings)
 
     def perplexities(self, texts: DataFrame, total_bytes: int | None = None) -> DataFrame:
         """The `perplexity` of each distinct text that has a word, by its hash and size in bytes.
@@ -149,22 +222,22 @@ class LanguageModel:
         the copies. A frequent word or text thus never sends its n-grams to a single task. The
         corpus is measured for that unless `total_bytes` is given.
         """
-        spark, all_shards = texts.sparkSession, self.settings.folds * self.shards
+        spark, all_shards = texts.sparkSession, self.settings.folds * self.layout.shards
         size = _size(texts) if total_bytes is None else total_bytes
         copies = max(1, math.ceil(size / all_shards / _SCORED_BYTES_PER_CELL))
-        router = _Router(self.vocabulary, self.settings, self.shards)
+        router = _Router(self.vocabulary, self.settings, self.layout)
         smoothings = spark.sparkContext.broadcast(self.smoothings)
 
         requests = map_slices(_keyed(texts), router.requests, _BLOCKS)
         sides = (
-            self.counts.select("*", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))), F.lit(0)),
-            requests.select("*", F.spark_partition_id() % copies, F.lit(1)),
+            self.counts.select("*", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))),
+            requests.select("*", F.lit(_REQUEST), F.spark_partition_id() % copies),
         )
         joined = (
-            DataFrame.union(*(side.toDF("shard", "block", "copy", "side") for side in sides))
+            DataFrame.union(*(side.toDF("shard", "block", "side", "copy") for side in sides))
             .withColumn("cell", F.col("copy") * all_shards + F.col("shard"))
             .repartitionById(copies * min(all_shards, shuffle_width(spark)), "cell")
-            .sortWithinPartitions(2 * F.col("cell") + F.col("side"))
+            .sortWithinPartitions(len(_SIDES) * F.col("cell") + F.col("side"))
         )
         costs = map_batches(
             joined,
@@ -181,7 +254,7 @@ class _Router:
 
     vocabulary: Vocabulary
     settings: ModelSettings
-    shards: int
+    layout: Layout
 
     def count_blocks(self, rows: pa.RecordBatch) -> pa.RecordBatch:
         """For each shard, the distinct n-grams that these texts add to it and their counts."""
@@ -192,18 +265,34 @@ class _Router:
             }
         )
 
+    def pair_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What each split shard adds to the counts of pairs, addressed to its first sibling."""
+        for row in _rows(batches):
+            if len(siblings := self.layout.siblings(row["shard"])) > 1:
+                yield _block_rows({siblings[0]: _pack_counts(*self._levels(row)[1])})
+
+    def copies_for_siblings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each block once for every shard of its group."""
+        for row in _rows(batches):
+            for shard in self.layout.siblings(row["shard"]):
+                yield _block_rows({shard: row["block"]})
+
     def tallies(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each shard's share of what `Smoothing.of` needs, laid end to end in numbered slots."""
-        for batch in batches:
-            for shard, block in zip(batch["shard"].to_pylist(), batch["block"]):
-                levels = _adjusted_counts(*_unpack_counts(block.as_py()), self.settings.order)
-                predecessors = np.zeros(len(self.vocabulary), np.int64)
-                predecessors[levels[0][0]] = levels[0][1]
-                higher = [_counts_of_counts(counts) for _, counts in levels[1:]]
-                tally = np.concatenate([predecessors, *higher])
-                slots = np.flatnonzero(tally)
-                folds = np.full(len(slots), shard // self.shards)
-                yield pa.record_batch({"fold": folds, "slot": slots, "n": tally[slots]})
+        for row in _rows(batches):
+            if row["side"] == _PAIRS and row["shard"] != self.layout.siblings(row["shard"])[0]:
+                continue
+            predecessors = np.zeros(len(self.vocabulary), np.int64)
+            higher = np.zeros((self.settings.order - 1, 4), np.int64)
+            for order, (keys, counts) in self._whole_levels(row).items():
+                if order == 1:
+                    predecessors[keys] = counts
+                else:
+                    higher[order - 2] = _counts_of_counts(counts)
+            tally = np.concatenate([predecessors, *higher])
+            slots = np.flatnonzero(tally)
+            folds = np.full(len(slots), row["shard"] // self.layout.shards)
+            yield pa.record_batch({"fold": folds, "slot": slots, "n": tally[slots]})
 
     def requests(self, rows: pa.RecordBatch) -> pa.RecordBatch:
         """For each shard, the texts that ask it, how many n-grams each has, and their words."""
@@ -213,7 +302,7 @@ class _Router:
             shares = run_offsets(owners)
             last, routing, *earlier = ngrams.view("<u2").reshape(-1, 4).T[: self.settings.order]
             # The routing words of a text are sorted, and their shard is known: steps say enough.
-            steps = np.diff(routing // self.shards, prepend=np.uint16(0))
+            steps = np.diff(routing // self.layout.groups, prepend=np.uint16(0))
             askers = (key[owners[shares[:-1]]] for key in keys)
             blocks[shard] = pack(*askers, np.diff(shares), last, steps, *earlier)
         return _block_rows(blocks)
@@ -222,20 +311,30 @@ class _Router:
         self, batches: Iterator[pa.RecordBatch], smoothings: Sequence[Smoothing]
     ) -> Iterator[pa.RecordBatch]:
         """Read cell after cell: first the counts of its shard, then the requests as they come."""
-        rows = (batch.slice(no, 1).to_pylist()[0] for batch in batches for no in range(len(batch)))
-        nothing = np.zeros(0, np.uint64)
-        for (_, number), cell in groupby(rows, lambda row: (row["cell"], row["shard"])):
-            smoothing = smoothings[number // self.shards]
-            shard = Shard(nothing, nothing, smoothing)
-            for row in cell:
-                if row["side"] == 0:
-                    shard = Shard(*_unpack_counts(row["block"]), smoothing)
+        for (_, number), cell in groupby(_rows(batches), lambda row: (row["cell"], row["shard"])):
+            levels = []
+            for side, rows in groupby(cell, lambda row: row["side"]):
+                if side == _REQUEST:
+                    shard = Shard(levels[1:], smoothings[number // self.layout.shards])
+                    levels.clear()
+                    yield from (self._costs(shard, number, row["block"]) for row in rows)
                 else:
-                    yield self._costs(shard, number, row["block"])
+                    levels += self._whole_levels(next(rows)).values()
+
+    def _levels(self, row: dict) -> list[Counts]:
+        order = 2 if row["side"] == _PAIRS else self.settings.order
+        return _adjusted_counts(*_unpack_counts(row["block"]), order)
+
+    def _whole_levels(self, row: dict) -> dict[int, Counts]:
+        """A block's counts by order, without those of which sibling shards hold a part."""
+        is_part = row["side"] == _NGRAMS and len(self.layout.siblings(row["shard"])) > 1
+        levels = enumerate(self._levels(row), 1)
+        return {order: counts for order, counts in levels if order > 2 or not is_part}
 
     def _costs(self, shard: Shard, number: int, request: list[list[bytes]]) -> pa.RecordBatch:
         hashes, sizes, counts, last, steps, *earlier = unpack(request)
-        routing = _last_words(np.cumsum(steps), 1) * self.shards + number % self.shards
+        turns = _last_words(np.cumsum(steps), 1)
+        routing = turns * self.layout.groups + self.layout.group_of(number)
         ngrams = sum(word << ID_BITS * n for n, word in enumerate([last, routing, *earlier]))
         is_class = (last >= ECHO) & (last < FIRST_WORD_ID)
         nats = is_class * math.log(self.settings.words_per_class)
@@ -257,7 +356,7 @@ class _Router:
         ngrams, counts = self.vocabulary.ngrams(rows["text"], self.settings.order)
         folds = (rows["text_key"].to_numpy() % 2 + fold_shift) % self.settings.folds
         routing = (ngrams >> ID_BITS).astype(np.uint16)
-        homes = np.repeat(folds * self.shards, counts) + routing % self.shards
+        homes = np.repeat(folds * self.layout.shards, counts) + self.layout.homes(ngrams)
         owners = np.repeat(np.arange(len(counts)), counts)
 
         order = np.argsort((homes * len(counts) + owners) << ID_BITS | routing)
@@ -274,6 +373,10 @@ def _size(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (batch.slice(no, 1).to_pylist()[0] for batch in batches for no in range(len(batch)))
+
+
 def _block_rows(blocks: dict[int, list[list[bytes]]]) -> pa.RecordBatch:
     shards, packed = pa.array(list(blocks), pa.int32()), pa.array(blocks.values(), PACKED_ARROW)
     return pa.record_batch({"shard": shards, "block": packed})
@@ -285,7 +388,7 @@ def _pack_counts(ngrams: np.ndarray, counts: np.ndarray) -> list[list[bytes]]:
     return pack(steps, _last_words(ngrams, 1), counts)
 
 
-def _unpack_counts(block: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+def _unpack_counts(block: list[list[bytes]]) -> Counts:
     steps, words, counts = unpack(block)
     return np.cumsum(steps) << ID_BITS | words, counts
 
@@ -313,9 +416,7 @@ def _last_words(ngrams: np.ndarray, length: int) -> np.ndarray:
     return ngrams & np.uint64((1 << ID_BITS * length) - 1)
 
 
-def _adjusted_counts(
-    ngrams: np.ndarray, counts: np.ndarray, order: int
-) -> list[tuple[np.ndarray, np.ndarray]]:
+def _adjusted_counts(ngrams: np.ndarray, counts: np.ndarray, order: int) -> list[Counts]:
     """Sorted n-grams and counts from order 1 up. Lower orders count distinct preceding words."""
     levels = [(ngrams, counts.view(np.int64))]
     for length in range(order - 1, 0, -1):

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.llm.kneser_ney import LanguageModel, ModelSettings
+from panelcast.llm.packed_integers import unpack
 from panelcast.llm.quality import Cutoff, drop_low_quality, score_quality, trusted_documents
 from panelcast.llm.vocabulary import BEGIN, ECHO, END, FIRST_WORD_ID, Vocabulary
 from panelcast.operators.skew import MAX_BROADCAST_SETTING
@@ -81,6 +82,29 @@ def test_counts_that_are_added_in_parts_equal_those_added_at_once(spark):
     assert sorted(in_parts.counts.collect()) == sorted(at_once.counts.collect())
 
 
+@pytest.mark.parametrize("order, shard_bytes", [(3, 1500), (4, 1500), (3, 20)])
+def test_a_very_frequent_word_is_split_without_changing_a_score(spark, order, shard_bytes):
+    def with_commas(seed):
+        return prose(seed, 150).replace(" ", ", ")
+
+    def largest_shard(model):
+        return max(len(unpack(row.block)[0]) for row in model.counts.where("side = 1").collect())
+
+    texts = documents(spark, [(no, with_commas(no)) for no in range(60)])
+    scored = documents(spark, enumerate([*map(with_commas, range(55, 65)), prose("new", 400)]))
+    settings = ModelSettings(order, vocabulary_size=900)
+    whole = LanguageModel.fit(texts, settings)
+    split = LanguageModel.fit(texts, settings, shard_bytes=shard_bytes)
+    assert whole.layout.splits.max() == 1 and largest_shard(split) < largest_shard(whole) / 4
+    assert rows_of(split.perplexities(scored)) == rows_of(whole.perplexities(scored))
+
+
+def test_blank_training_text_gives_a_uniform_model_however_long(spark):
+    model = LanguageModel.fit(documents(spark, [(1, " " * 900)]), shard_bytes=100)
+    scores = rows_of(model.perplexities(documents(spark, [(1, "ka"), (2, "LOMI")])), "perplexity")
+    assert scores[0] == scores[1]
+
+
 def test_loops_become_echoes_but_not_across_texts():
     texts = ["a b b b c", "c, d, d, d", "", "d"]
     ngrams, counts = Vocabulary(np.zeros(0, np.int64)).ngrams(pa.array(texts), 2)
