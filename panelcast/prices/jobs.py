@@ -35,11 +35,11 @@ def filter_prices(
 ) -> int:
     """Write the eligible rows of a wide table as CSV with all source columns; count them.
 
-    The input is Parquet or CSV. A large CSV file is read in parallel unless it has quoted line
-    breaks; promising `one_line_records` spares the scan that looks for them.
+    The input is Parquet or CSV. A large CSV file is read in parallel; promising
+    `one_line_records` spares the scan that looks for quoted line breaks.
     """
     files.require_apart(spark, output_path, input_path)
-    wide = read_wide(spark, input_path, one_line_records=one_line_records or None)
+    wide = read_wide(spark, input_path, one_line_records=one_line_records)
     if WideLayout.of(wide).metro is None:
         logger.warning("%s has no metro column, so both metro rules are skipped", input_path)
     return store_eligible(eligible_cities(wide, rules), output_path)

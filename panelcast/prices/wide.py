@@ -154,7 +154,7 @@ def read_wide(
     path: str,
     schema: StructType | None = None,
     verbatim: bool = False,
-    one_line_records: bool | None = False,
+    one_line_records: bool = False,
 ) -> DataFrame:
     """Read a wide table from Parquet or CSV, with its months as numbers.
 
@@ -167,12 +167,9 @@ def read_wide(
     if some_file is None:
         raise FileNotFoundError(f"The price table at {path} has no files")
     if some_file.endswith(".parquet"):
-        return _numbered(HOME_VALUES.read(spark, path))
-    return _convert_text(_numbered(read_csv(spark, path, schema, one_line_records)), verbatim)
-
-
-def _numbered(scan: DataFrame) -> DataFrame:
-    return scan if "row_no" in scan.columns else number_in_file_order(scan, "row_no")
+        scan = HOME_VALUES.read(spark, path)
+        return scan if "row_no" in scan.columns else number_in_file_order(scan, "row_no")
+    return _convert_text(read_csv(spark, path, schema, one_line_records, "row_no"), verbatim)
 
 
 def _convert_text(wide: DataFrame, verbatim: bool) -> DataFrame:

@@ -114,6 +114,16 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def read_start(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first `size` bytes of a file, or all of a shorter one."""
+    system, location = locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
 def require_input(spark: SparkSession, path: str, what: str) -> None:
     """Fail with a plain message unless the input exists and its writer has finished."""
     system, location = locate(spark, path)

@@ -111,6 +111,35 @@ def test_any_text_survives_the_way_through_csv(spark, tmp_path):
     assert rows_of(read_csv(spark, str(tmp_path))) == rows_of(rows)
 
 
+@pytest.mark.parametrize("line_ends", [("\n", "\r\n"), ("\r", "\r")])
+def test_large_files_with_quoted_line_breaks_read_like_small_ones(
+    spark, tmp_path, configure, line_ends
+):
+    # Deliberately corrupted text, made up for this test.
+    chance, letters = random.Random(7), [*'aé,"\\ \n\r#', "\r\n"]
+    for name, line_end in zip(["a 100%+.csv", "b.csv"], line_ends):
+        texts = ["".join(chance.choices(letters, k=chance.randint(0, 6))) for _ in range(300)]
+        rows = [["first name", "v1.`x`"], *zip(texts, reversed(texts)), [], ["short"], [1, 2, 3]]
+        with open(tmp_path / name, "w", encoding="utf-8", newline="") as file:
+            csv.writer(file, lineterminator=line_end).writerows(rows)
+    whole = read_csv(spark, str(tmp_path), number_as="place")
+    expected = rows_of(whole)
+    configure("spark.sql.files.maxPartitionBytes", "1000")
+    split = read_csv(spark, str(tmp_path), number_as="place")
+    assert split.dtypes == whole.dtypes and rows_of(split) == expected and len(expected) == 604
+
+
+@pytest.mark.parametrize(
+    "text, fault", [("b,a\n1,2\n", "other_header"), ('a,b\n1,"2\n', "unclosed_quote")]
+)
+def test_a_faulty_file_fails_a_parallel_read(spark, tmp_path, configure, text, fault):
+    (tmp_path / "large.csv").write_text("a,b\n" + '"two\nlines",1\n' * 100)
+    (tmp_path / "odd.csv").write_text(text)
+    configure("spark.sql.files.maxPartitionBytes", "1000")
+    with pytest.raises(ValueError, match=f"odd.csv: {fault}"):
+        read_csv(spark, str(tmp_path), "a string, b int")
+
+
 def test_output_must_not_overlap_input(spark):
     files.require_apart(spark, "/data/prices-out", "/data/prices")
     for output in ("/data", "file:/data/prices/", "/data/prices/out"):
