@@ -2,11 +2,13 @@
 
 Vectors are dealt by hash into shards of bounded size, so no cluster can overload one. Queries go
 in blocks to every shard, where a beam search finds candidates. These are scored exactly, and the
-best of all shards are the answer.
+best of all shards are the answer. A task takes a block through a bundle of several shards and
+merges their matches, so queries and matches are shuffled once per bundle rather than per shard.
 """
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -58,37 +60,82 @@ class VectorIndex:
         )
         return cls(stored(nodes, "vector-index"), settings)
 
-    def search(self, queries: DataFrame, count: int = 20, block_size: int = 8192) -> DataFrame:
+    def search(
+        self,
+        queries: DataFrame,
+        count: int = 20,
+        block_size: int = 65_536,
+        task_bytes: int = 64 * 1024 * 1024,
+    ) -> DataFrame:
         """The `count` best matches found for each query: `query_id`, `rank`, `vec_id` and `score`.
 
         The score is the exact inner product in double precision, and ties go to the smaller id.
         Rows with the query's own id are no match. An id that repeats, among the queries or in the
-        index, counts once with its best score. A task holds one shard and `block_size` queries.
+        index, counts once with its best score. A task holds about `task_bytes` of shards, one at
+        least, and as much of queries, `block_size` at most. Neither size changes the matches.
         """
         if count < 1:
             raise ValueError(f"Cannot search for {count} neighbours")
         spark, beam = queries.sparkSession, max(self.settings.search_beam, 2 * count)
         supply_package(spark)
         asked = stored(_usable(queries), "queries")
-        blocks = max(1, math.ceil(asked.count() / block_size))
-        shards = (self.nodes.agg(F.max("shard")).first()[0] or 0) + 1
-        tasks = min(shards * blocks, max(shards, shuffle_width(spark)))
-        task = ((F.col("block").cast("long") * shards + F.col("shard")) % tasks).cast("int")
+        bundles, blocks = self._grid(asked, block_size, task_bytes)
+        tasks = min(bundles * blocks, max(bundles, shuffle_width(spark)))
+        task = ((F.col("block").cast("long") * bundles + F.col("bundle")) % tasks).cast("int")
 
         def for_every(name: str, copies: int, rows: DataFrame) -> GroupedData:
             copied = rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
             dealt = copied.withColumn("task", task).repartitionById(tasks, "task")
-            return dealt.groupBy("task", "width", "shard", "block")
+            return dealt.groupBy("task", "width", "bundle", "block")
 
         matches = (
-            for_every("block", blocks, self.nodes)
-            .cogroup(for_every("shard", shards, asked.withColumn("block", _dealt(blocks))))
-            .applyInArrow(lambda nodes, block: _search_shard(nodes, block, count, beam), _MATCHES)
+            for_every("block", blocks, self.nodes.withColumn("bundle", F.col("shard") % bundles))
+            .cogroup(for_every("bundle", bundles, asked.withColumn("block", _dealt(blocks))))
+            .applyInArrow(lambda nodes, block: _search_bundle(nodes, block, count, beam), _MATCHES)
         )
         best = matches.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         top = top_per_group(best, ["query_id"], [-F.col("score"), "vec_id"], count)
         return top.select("query_id", F.col("rank_no").alias("rank"), "vec_id", "score")
 
+    def _grid(self, asked: DataFrame, block_size: int, task_bytes: int) -> tuple[int, int]:
+        """How many bundles of shards and blocks of queries. Bundles stay small while cores idle."""
+        n_queries, query_bytes = asked.agg(F.count("*"), F.zeroifnull(8 * F.sum("width"))).first()
+        blocks = max(1, math.ceil(n_queries / block_size), math.ceil(query_bytes / task_bytes))
+        size = F.sum(F.octet_length("vector") + F.octet_length("edges") + 8 * F.size("ids"))
+        last, index_bytes = self.nodes.agg(F.zeroifnull(F.max("shard")), F.zeroifnull(size)).first()
+        busy = math.ceil(asked.sparkSession.sparkContext.defaultParallelism / blocks)
+        return min(last + 1, max(busy, math.ceil(index_bytes / task_bytes))), blocks
+
+
+@dataclass(frozen=True)
+class _Shard:
+    """A shard inside a task: its graph, and the vector and the ids of every node."""
+
+    graph: Graph
+    vectors: np.ndarray
+    ids: pa.ListArray
+
+    @classmethod
+    def of(cls, nodes: pa.Table, count: int) -> Self:
+        """Read rows that are ordered by node, for searches of `count` matches."""
+        graph = Graph(_from_binary(nodes["edges"], np.int32), np.flatnonzero(nodes["is_entry"]))
+        # Equal vectors tie, so only a node's smallest ids can rank; one of them may be the query's.
+        ids = pc.list_slice(nodes["ids"].combine_chunks(), 0, count + 1)
+        return cls(graph, _from_binary(nodes["vector"], np.float64), ids)
+
+    def candidates(self, queries: pa.Table, beam: int) -> pa.Table:
+        """All ids in each query's beam, with their exact scores."""
+        asked, size = _matrix(queries), len(self.vectors)
+        found = self.graph.search(self.vectors, asked, beam)
+        askers, found = np.nonzero(found < size)[0], found[found < size]
+        # Summing component by component gives equal vectors exactly equal scores in every shard.
+        scores = sum(own[askers] * other[found] for own, other in zip(asked.T, self.vectors.T))
+        holders = self.ids.take(found)
+        copies = holders.value_lengths().to_numpy()
+        query_ids = queries["vec_id"].to_numpy()[np.repeat(askers, copies)]
+        columns = [query_ids, holders.flatten(), np.repeat(scores, copies)]
+        return pa.table(columns, schema=_NO_MATCHES)
+
 
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(
@@ -136,32 +183,28 @@ def _build_shard(rows: pa.Table, settings: GraphSettings) -> pa.Table:
     )
 
 
-def _search_shard(nodes: pa.Table, queries: pa.Table, count: int, beam: int) -> pa.Table:
-    """The best `count` matches of each query in one shard."""
+def _search_bundle(nodes: pa.Table, queries: pa.Table, count: int, beam: int) -> pa.Table:
+    """The best `count` matches of each query in some shards."""
     if not (len(nodes) and len(queries)):
         return _NO_MATCHES.empty_table()
-    nodes = nodes.sort_by("node")
-    vectors = _from_binary(nodes["vector"], np.float64)
-    graph = Graph(_from_binary(nodes["edges"], np.int32), np.flatnonzero(nodes["is_entry"]))
-    # Equal vectors tie, so only a node's smallest ids can rank; one of them may be the query's.
-    ids = pc.list_slice(nodes["ids"].combine_chunks(), 0, count + 1)
+    numbers = nodes["shard"].to_numpy()
+    order = np.lexsort((nodes["node"].to_numpy(), numbers))
+    spans = pairwise(run_offsets(numbers[order]))
+    shards = [_Shard.of(nodes.take(order[first:end]), count) for first, end in spans]
 
     matches = []
     for first in range(0, len(queries), _QUERIES_PER_STEP):
         some = queries.slice(first, _QUERIES_PER_STEP)
-        found = graph.search(vectors, _matrix(some), beam)
-        askers, found = np.nonzero(found < len(vectors))[0], found[found < len(vectors)]
-        # Summing component by component gives equal vectors exactly equal scores in every shard.
-        scores = sum(own[askers] * other[found] for own, other in zip(_matrix(some).T, vectors.T))
-        holders = ids.take(found)
-        copies = holders.value_lengths().to_numpy()
-        askers, scores = np.repeat(askers, copies), np.repeat(scores, copies)
-        query_ids, vec_ids = some["vec_id"].to_numpy()[askers], holders.flatten().to_numpy()
-
-        by_id = np.lexsort((-scores, vec_ids, askers))
-        once = by_id[run_offsets(askers[by_id], vec_ids[by_id])[:-1]]
-        others = once[query_ids[once] != vec_ids[once]]
-        order = others[np.lexsort((-scores[others], askers[others]))]
-        top = order[ranges(0, np.bincount(askers[order])) < count]
-        matches.append(pa.table([query_ids[top], vec_ids[top], scores[top]], schema=_NO_MATCHES))
+        found = [_best(shard.candidates(some, beam), count) for shard in shards]
+        matches.append(_best(pa.concat_tables(found), count))
     return pa.concat_tables(matches)
+
+
+def _best(matches: pa.Table, count: int) -> pa.Table:
+    """Each query's best `count` ids other than its own, each once with its best score."""
+    query_ids, vec_ids, scores = (column.to_numpy() for column in matches.columns)
+    by_id = np.lexsort((-scores, vec_ids, query_ids))
+    once = by_id[run_offsets(query_ids[by_id], vec_ids[by_id])[:-1]]
+    others = once[query_ids[once] != vec_ids[once]]
+    order = others[np.lexsort((-scores[others], query_ids[others]))]
+    return matches.take(order[ranges(0, np.diff(run_offsets(query_ids[order]))) < count])

@@ -69,6 +69,19 @@ def test_search_over_shards_and_blocks_has_high_recall_and_exact_scores(spark):
     assert hits >= 0.95 * len(found)
 
 
+def test_bundled_shards_give_the_matches_of_single_ones(spark):
+    vectors = sample("a third equal", count=1200, width=8).tolist()
+    table = frame(spark, VECTORS, [(no % 1100, vector) for no, vector in enumerate(vectors)])
+    index, queries = VectorIndex.build(table, shard_size=60), table.where("vec_id % 20 = 0")
+    bundled = rows_of(index.search(queries, block_size=5))
+    assert bundled == rows_of(index.search(queries, task_bytes=4000)) and len(bundled) == 55 * 20
+
+
+def test_a_lone_vector_has_no_matches(spark):
+    table = frame(spark, VECTORS, [(0, [1.0, 2.0])])
+    assert rows_of(VectorIndex.build(table).search(table)) == []
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(0, [1.0, 0.0]), (3, [2.0, 0.0]), (3, [2.0, 0.0]), (3, [-5.0, 0.0]), (2, [2.0, 7.0])]
