@@ -2,9 +2,14 @@
 
 The probability of a word draws on counts of every order. Above the first order they all involve
 the word before it, so the counts are sharded by that routing word and one shard can answer for a
-whole n-gram (Brants et al., 2007). Only the vocabulary, unigram probabilities and discounts are
-broadcast. To score a corpus, its n-grams are joined with the shards, which return one partial sum
-per document. Texts are never shuffled.
+whole n-gram (Brants et al., 2007). Only the short ids, the discounts and a number per class of
+words are broadcast. To score a corpus, its n-grams are joined with the shards, which return one
+partial sum per document. Texts are never shuffled.
+
+Every word is counted, so the unigram counts are sharded too. A word's probability is its unigram
+probability times the lift that its context gives it. The first factor is charged with the next
+n-gram, in which the word is the routing word. The lift depends on the unigram count only if the
+word was seen after its routing word, so a shard needs just the counts of its own words.
 
 A very frequent routing word would crowd its shard, so that is split by the word before the routing
 word. Counts from order 3 up stay whole that way. Those of word pairs, which the vocabulary bounds,
@@ -15,7 +20,7 @@ folds by hash, a model is counted from each, and every text is scored by that of
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import groupby, pairwise
@@ -23,13 +28,14 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import list_sums, offsets_of, run_offsets
+from panelcast.llm.ngrams import Ngrams, long_ids_of, places_in
 from panelcast.llm.packed_integers import PACKED_ARROW, PACKED_SQL, pack, unpack
 from panelcast.llm.tasks import map_batches, map_slices
-from panelcast.llm.vocabulary import BEGIN, ECHO, FIRST_WORD_ID, ID_BITS, Vocabulary
+from panelcast.llm.vocabulary import BEGIN, CLASSES, ECHO, END, SHORT_IDS, Vocabulary
 from panelcast.operators.skew import shuffle_width
 from panelcast.sources.scratch import materialize
 
@@ -37,25 +43,28 @@ from panelcast.sources.scratch import materialize
 TEXT_KEY = ["text_key", "n_bytes"]
 
 # Sorted n-grams of one order, and the count of each.
-Counts = tuple[np.ndarray, np.ndarray]
+Counts = tuple[Ngrams, np.ndarray]
 
 _FALLBACK_DISCOUNTS = np.array([0, 0.5, 1, 1.5])
 # Costs are added as whole numbers of this fraction of a nat, so the order of adding can't matter.
 _COST_UNIT = 2.0**-16
+_MAX_ORDER = 4
 _MIN_GROUPS = 8
 _SCORED_BYTES_PER_CELL = 256 * 1024 * 1024
 _PARTS_PER_SUM = 8
 _BLOCKS = f"shard int, block {PACKED_SQL}"
 # What a block holds, in the order in which a shard reads them.
-_PAIRS, _NGRAMS, _REQUEST = _SIDES = range(3)
+_PAIRS, _NGRAMS, _WORDS, _REQUEST = _SIDES = range(4)
 
 
 @dataclass(frozen=True)
 class ModelSettings:
     """The shape of a model.
 
-    An id that stands for many words shares its probability among `words_per_class` of them. Turn
-    `cross_fit` off to count one model from all training text, if none of that will be scored.
+    `vocabulary_size` is the number of short ids, which make shuffles smaller and change no score.
+    A class of shape and length leaves room for `words_per_class` unseen words, and `ECHO` stands
+    for as many. Turn `cross_fit` off to count one model from all training text, if none of that
+    will be scored.
     """
 
     order: int = 3
@@ -64,8 +73,8 @@ class ModelSettings:
     cross_fit: bool = True
 
     def __post_init__(self) -> None:
-        if not 2 <= self.order <= 64 // ID_BITS:
-            raise ValueError(f"The order of a model must be from 2 to {64 // ID_BITS}")
+        if not 2 <= self.order <= _MAX_ORDER:
+            raise ValueError(f"The order of a model must be from 2 to {_MAX_ORDER}")
 
     @property
     def folds(self) -> int:
@@ -75,19 +84,33 @@ class ModelSettings:
 
 @dataclass(frozen=True)
 class Smoothing:
-    """What all shards of one model share: unigram probabilities, and discounts from order 2 up."""
+    """What all shards of one model share.
+
+    `discounts` go from order 1 up, and `total` is the sum of the unigram counts. What is discounted
+    from those goes to the classes of words by their number of distinct words plus one. The seen and
+    unseen words of a class share it evenly, which gives each the probability in `floors`.
+    """
 
-    unigrams: np.ndarray
     discounts: Sequence[np.ndarray]
+    total: int
+    floors: np.ndarray
 
     @classmethod
-    def of(cls, predecessors: np.ndarray, counts_of_counts: np.ndarray) -> Self:
-        """Estimate from each word's number of distinct predecessors, and n1 to n4 of each order."""
-        taken = _discounts(_counts_of_counts(predecessors))[np.minimum(predecessors, 3)]
-        uniform = (np.arange(len(predecessors)) != BEGIN) / (len(predecessors) - 1)
-        total = predecessors.sum()
-        unigrams = (predecessors - taken + taken.sum() * uniform) / total if total else uniform
-        return cls(unigrams, [_discounts(counts) for counts in counts_of_counts.reshape(-1, 4)])
+    def of(cls, tally: np.ndarray, words_per_class: int) -> Self:
+        """Estimate from the unigram total, the words of each class, and n1 to n4 of each order."""
+        (total,), seen, counts_of_counts = np.split(tally, [1, 1 + CLASSES])
+        discounts = [_discounts(counts) for counts in counts_of_counts.reshape(-1, 4)]
+        once, twice = counts_of_counts[:2]
+        freed = discounts[0] @ [0, once, twice, seen.sum() - once - twice] / total if total else 1
+        is_shape = np.arange(CLASSES) > ECHO
+        weights = np.where(is_shape, seen + 1, np.arange(CLASSES) != BEGIN)
+        members = np.where(is_shape, seen + words_per_class, 1)
+        return cls(discounts, int(total), freed * weights / weights.sum() / members)
+
+    def unigrams(self, predecessors: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """The probabilities of words by their number of distinct predecessors and their class."""
+        kept = predecessors - self.discounts[0][np.minimum(predecessors, 3)]
+        return kept / max(self.total, 1) + self.floors[classes]
 
 
 @dataclass(frozen=True)
@@ -102,12 +125,12 @@ class Layout:
     @classmethod
     def fit(cls, texts: DataFrame, vocabulary: Vocabulary, order: int, needed: int) -> Self:
         """About `needed` shards. A group gets one for each even share of the text it holds."""
-        groups = max(_MIN_GROUPS, min(needed, len(vocabulary) - 1))
+        groups = max(_MIN_GROUPS, needed)
         splits = np.ones(groups, np.int64)
 
         def load(rows: pa.RecordBatch) -> pa.RecordBatch:
-            routing = vocabulary.ngrams(rows["text"], 2)[0].view(np.int64) >> ID_BITS
-            counts = np.bincount(routing % groups)
+            _, routing = vocabulary.ngrams(rows["text"], 2)[0]
+            counts = np.bincount((routing % groups).view(np.int64))
             return pa.record_batch({"group": np.flatnonzero(counts), "n": counts[counts > 0]})
 
         if order > 2 and needed > 1:
@@ -130,11 +153,10 @@ class Layout:
         """How many shards a fold has."""
         return int(self._firsts[-1])
 
-    def homes(self, ngrams: np.ndarray) -> np.ndarray:
-        """The shard of each n-gram within its fold."""
-        _, routing, before, _ = ngrams.view("<u2").reshape(-1, 4).T
-        groups = routing % self.groups
-        return self._firsts[groups] + before % self.splits[groups]
+    def homes(self, routing: np.ndarray, before: np.ndarray | int = 0) -> np.ndarray:
+        """The shard of each context within its fold. A word alone has the first of its group."""
+        groups = (routing % self.groups).view(np.int64)
+        return self._firsts[groups] + (before % self.splits[groups].view(np.uint64)).view(np.int64)
 
     def group_of(self, shard: int) -> int:
         """The group whose routing words a shard holds."""
@@ -147,33 +169,61 @@ class Layout:
 
 
 class Shard:
-    """The tables of one shard, which give the probability of any n-gram that belongs to it."""
-
-    def __init__(self, levels: Sequence[Counts], smoothing: Smoothing) -> None:
-        """Take the counts from order 2 up. Orders that the shard has none of may be left out."""
-        self._unigrams, self._orders = smoothing.unigrams, []
-        for (keys, adjusted), discounts in zip(levels, smoothing.discounts):
-            groups = run_offsets(keys >> ID_BITS)
-            taken = discounts[np.minimum(adjusted, 3)]
+    """The tables of one shard, which answer for any n-gram that belongs to it.
+
+    A context's key is made of its earliest word and the place of the rest in the order below.
+    """
+
+    def __init__(
+        self, levels: Mapping[int, Counts], smoothing: Smoothing, vocabulary: Vocabulary
+    ) -> None:
+        """Take the counts by order. Orders that the shard has none of may be left out."""
+        self._smoothing, self._vocabulary, self._orders = smoothing, vocabulary, []
+        self._long_ids = long_ids_of([ngrams for ngrams, _ in levels.values()])
+        self._base = SHORT_IDS + len(self._long_ids) + 1
+        self._predecessors, unigrams = np.zeros(self._base, np.int64), np.zeros(self._base)
+        for order in sorted(levels):
+            ngrams, adjusted = levels[order]
+            last, *earlier = ngrams.numbered_by(self._long_ids)
+            if order == 1:
+                self._predecessors[last] = adjusted
+                unigrams[last] = smoothing.unigrams(adjusted, vocabulary.classes(ngrams.ids(0)))
+                continue
+            contexts = earlier[0].astype(np.int64)
+            for words, (shorter, *_) in zip(earlier[1:], self._orders):
+                contexts = places_in(shorter, contexts) * self._base + words
+            groups = run_offsets(contexts)
+            places = np.repeat(np.arange(len(groups) - 1), np.diff(groups))
+            taken = smoothing.discounts[order - 1][np.minimum(adjusted, 3)]
             totals = np.add.reduceat(adjusted, groups[:-1])
-            shares = (adjusted - taken) / np.repeat(totals, np.diff(groups))
-            left_over = np.add.reduceat(taken, groups[:-1]) / totals
-            self._orders.append((keys, shares, keys[groups[:-1]] >> ID_BITS, left_over))
+            # The values at the end are those of unseen n-grams and contexts.
+            lifts = np.append((adjusted - taken) / totals[places] / unigrams[last], 0)
+            left_over = np.append(np.add.reduceat(taken, groups[:-1]) / totals, 1)
+            keys = places * self._base + last
+            self._orders.append((contexts[groups[:-1]], left_over, keys, lifts))
 
-    def probabilities(self, ngrams: np.ndarray) -> np.ndarray:
-        """The probability of each n-gram's last word after the words before it."""
-        distinct, places = np.unique(ngrams, return_inverse=True)
-        result = self._unigrams[_last_words(distinct, 1)]
-        for length, (keys, shares, contexts, left_over) in enumerate(self._orders, 2):
-            wanted = _last_words(distinct, length)
-            result *= _look_up(contexts, left_over, wanted >> ID_BITS, default=1)
-            result += _look_up(keys, shares, wanted, default=0)
-        return result[places]
+    def factors(self, ngrams: Ngrams) -> np.ndarray:
+        """The lift of each n-gram's last word times the unigram probability of its routing word.
+
+        `BEGIN` stands in for `END`, so that the factors of a text multiply to its probability.
+        """
+        words, order = ngrams.numbered_by(self._long_ids), np.argsort(ngrams.sort_keys())
+        routing, classes = words[1].copy(), self._vocabulary.classes(ngrams.ids(1))
+        routing[words[1] == BEGIN] = classes[words[1] == BEGIN] = END
+        factors = self._smoothing.unigrams(self._predecessors[routing], classes)
+
+        last, *earlier = words.take(order, axis=1)
+        lift, places = np.ones(len(last)), np.zeros(len(last), np.int64)
+        for word, (contexts, left_over, keys, lifts) in zip(earlier, self._orders):
+            places = places_in(contexts, places * self._base + word)
+            lift = lift * left_over[places] + lifts[places_in(keys, places * self._base + last)]
+        factors[order] *= lift
+        return factors
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted model. `counts` has the n-grams of every shard, and the pairs of every split one."""
+    """A fitted model. `counts` has each shard's n-grams and words, and a split one's pairs."""
 
     settings: ModelSettings
     vocabulary: Vocabulary
@@ -208,11 +258,17 @@ class LanguageModel:
             copies = map_batches(pairs, router.copies_for_siblings, _BLOCKS)
             counts = counts.union(materialize(copies.withColumn("side", F.lit(_PAIRS))))
 
-        totals = np.zeros((folds, len(vocabulary) + 4 * (settings.order - 1)), np.int64)
+        asked = map_batches(counts, router.word_blocks, f"{_BLOCKS}, asker int")
+        by_home = _by_shard(asked, shards)
+        replies = by_home.applyInArrow(lambda blocks: router.word_totals(blocks), _BLOCKS)
+        words = map_batches(_shard_counts(replies, shards, 1), router.copies_for_siblings, _BLOCKS)
+        counts = counts.union(materialize(words.withColumn("side", F.lit(_WORDS))))
+
+        totals = np.zeros((folds, 1 + CLASSES + 4 * settings.order), np.int64)
         tallies = map_batches(counts, router.tallies, "fold long, slot long, n long")
         fold, slot, total = tallies.groupBy("fold", "slot").sum("n").toArrow().columns
         totals[fold.to_numpy(), slot.to_numpy()] = total.to_numpy()
-        smoothings = [Smoothing.of(*np.split(row, [len(vocabulary)])) for row in totals]
+        smoothings = [Smoothing.of(row, settings.words_per_class) for row in totals]
         return cls(settings, vocabulary, layout, counts, smoothings)
 
     def perplexities(self, texts: DataFrame, total_bytes: int | None = None) -> DataFrame:
@@ -260,8 +316,8 @@ class _Router:
         """For each shard, the distinct n-grams that these texts add to it and their counts."""
         return _block_rows(
             {
-                shard: _pack_counts(*np.unique(ngrams, return_counts=True))
-                for shard, ngrams, _ in self._route(rows, fold_shift=0)
+                shard: _pack_counts(*ngrams.summed(np.ones_like(owners)))
+                for shard, ngrams, owners in self._route(rows, fold_shift=0)
             }
         )
 
@@ -269,7 +325,7 @@ class _Router:
         """What each split shard adds to the counts of pairs, addressed to its first sibling."""
         for row in _rows(batches):
             if len(siblings := self.layout.siblings(row["shard"])) > 1:
-                yield _block_rows({siblings[0]: _pack_counts(*self._levels(row)[1])})
+                yield _block_rows({siblings[0]: _pack_counts(*self._levels(row, lowest=2)[2])})
 
     def copies_for_siblings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each block once for every shard of its group."""
@@ -277,19 +333,45 @@ class _Router:
             for shard in self.layout.siblings(row["shard"]):
                 yield _block_rows({shard: row["block"]})
 
+    def word_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What each group, the `asker`, adds to the unigram counts, sent to each word's group."""
+        for row in filter(self._is_original, _rows(batches)):
+            if not self._is_part(row):
+                words, counts = self._levels(row, lowest=1)[1]
+                ids, fold_start = words.ids(0), row["shard"] - row["shard"] % self.layout.shards
+                homes = fold_start + self.layout.homes(ids)
+                blocks = {
+                    home: _pack_counts(Ngrams.of(ids[None, own]), counts[own])
+                    for home, own in _runs(homes, np.argsort(homes, kind="stable"))
+                }
+                askers = pa.array([row["shard"]] * len(blocks), pa.int32())
+                yield _block_rows(blocks).append_column("asker", askers)
+
+    def word_totals(self, blocks: pa.Table) -> pa.Table:
+        """A group's unigram counts: all for itself, and for other askers those they added to."""
+        parts = [_unpack_counts(block.as_py()) for block in blocks["block"]]
+        words, totals = _added(parts)
+        ids = words.ids(0)
+        replies = {
+            asker: _pack_counts(asked, totals[places_in(ids, asked.ids(0))])
+            for asker, (asked, _) in zip(blocks["asker"].to_pylist(), parts)
+        }
+        replies[blocks["shard"][0].as_py()] = _pack_counts(words, totals)
+        return pa.table(_block_rows(replies))
+
     def tallies(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each shard's share of what `Smoothing.of` needs, laid end to end in numbered slots."""
-        for row in _rows(batches):
-            if row["side"] == _PAIRS and row["shard"] != self.layout.siblings(row["shard"])[0]:
-                continue
-            predecessors = np.zeros(len(self.vocabulary), np.int64)
-            higher = np.zeros((self.settings.order - 1, 4), np.int64)
-            for order, (keys, counts) in self._whole_levels(row).items():
+        for row in filter(self._is_original, _rows(batches)):
+            total, seen = 0, np.zeros(CLASSES, np.int64)
+            by_order = np.zeros((self.settings.order, 4), np.int64)
+            for order, (ngrams, counts) in self._whole_levels(row).items():
                 if order == 1:
-                    predecessors[keys] = counts
-                else:
-                    higher[order - 2] = _counts_of_counts(counts)
-            tally = np.concatenate([predecessors, *higher])
+                    ids = ngrams.ids(0)
+                    own = self.layout.homes(ids) == row["shard"] % self.layout.shards
+                    counts, total = counts[own], counts[own].sum()
+                    seen = np.bincount(self.vocabulary.classes(ids[own]), minlength=CLASSES)
+                by_order[order - 1] = _counts_of_counts(counts)
+            tally = np.concatenate([[total], seen, *by_order])
             slots = np.flatnonzero(tally)
             folds = np.full(len(slots), row["shard"] // self.layout.shards)
             yield pa.record_batch({"fold": folds, "slot": slots, "n": tally[slots]})
@@ -300,11 +382,13 @@ class _Router:
         blocks = {}
         for shard, ngrams, owners in self._route(rows, fold_shift=1):
             shares = run_offsets(owners)
-            last, routing, *earlier = ngrams.view("<u2").reshape(-1, 4).T[: self.settings.order]
-            # The routing words of a text are sorted, and their shard is known: steps say enough.
-            steps = np.diff(routing // self.layout.groups, prepend=np.uint16(0))
+            last, routing, *earlier = ngrams.words
+            # The routing words of a text are sorted, and a shard has few: steps say enough.
+            routers, turns = np.unique(routing, return_inverse=True)
+            steps = np.diff(turns, prepend=0) % len(routers)
             askers = (key[owners[shares[:-1]]] for key in keys)
-            blocks[shard] = pack(*askers, np.diff(shares), last, steps, *earlier)
+            lists = map(_steps, (ngrams.long_ids, routers))
+            blocks[shard] = pack(*askers, np.diff(shares), *lists, last, steps, *earlier)
         return _block_rows(blocks)
 
     def answers(
@@ -312,34 +396,35 @@ class _Router:
     ) -> Iterator[pa.RecordBatch]:
         """Read cell after cell: first the counts of its shard, then the requests as they come."""
         for (_, number), cell in groupby(_rows(batches), lambda row: (row["cell"], row["shard"])):
-            levels = []
+            levels = {}
             for side, rows in groupby(cell, lambda row: row["side"]):
                 if side == _REQUEST:
-                    shard = Shard(levels[1:], smoothings[number // self.layout.shards])
+                    shard = Shard(levels, smoothings[number // self.layout.shards], self.vocabulary)
                     levels.clear()
-                    yield from (self._costs(shard, number, row["block"]) for row in rows)
+                    yield from (self._costs(shard, row["block"]) for row in rows)
                 else:
-                    levels += self._whole_levels(next(rows)).values()
+                    levels |= self._whole_levels(next(rows))
+
+    def _is_original(self, row: dict) -> bool:
+        return row["side"] == _NGRAMS or row["shard"] == self.layout.siblings(row["shard"])[0]
 
-    def _levels(self, row: dict) -> list[Counts]:
-        order = 2 if row["side"] == _PAIRS else self.settings.order
-        return _adjusted_counts(*_unpack_counts(row["block"]), order)
+    def _is_part(self, row: dict) -> bool:
+        return row["side"] == _NGRAMS and len(self.layout.siblings(row["shard"])) > 1
+
+    def _levels(self, row: dict, lowest: int) -> dict[int, Counts]:
+        return _adjusted_counts(*_unpack_counts(row["block"]), lowest)
 
     def _whole_levels(self, row: dict) -> dict[int, Counts]:
-        """A block's counts by order, without those of which sibling shards hold a part."""
-        is_part = row["side"] == _NGRAMS and len(self.layout.siblings(row["shard"])) > 1
-        levels = enumerate(self._levels(row), 1)
-        return {order: counts for order, counts in levels if order > 2 or not is_part}
-
-    def _costs(self, shard: Shard, number: int, request: list[list[bytes]]) -> pa.RecordBatch:
-        hashes, sizes, counts, last, steps, *earlier = unpack(request)
-        turns = _last_words(np.cumsum(steps), 1)
-        routing = turns * self.layout.groups + self.layout.group_of(number)
-        ngrams = sum(word << ID_BITS * n for n, word in enumerate([last, routing, *earlier]))
-        is_class = (last >= ECHO) & (last < FIRST_WORD_ID)
-        nats = is_class * math.log(self.settings.words_per_class)
-        nats -= np.log(shard.probabilities(ngrams))
-        costs = list_sums(np.rint(nats / _COST_UNIT).astype(np.uint64), counts)
+        """A block's counts by order, without those of which other shards hold a part."""
+        return self._levels(row, lowest=3 if self._is_part(row) else 2)
+
+    def _costs(self, shard: Shard, request: list[list[bytes]]) -> pa.RecordBatch:
+        hashes, sizes, counts, id_steps, router_steps, last, steps, *earlier = unpack(request)
+        routing = np.cumsum(router_steps)[np.cumsum(steps) % len(router_steps)]
+        ngrams = Ngrams(np.cumsum(id_steps), np.array([last, routing, *earlier], np.uint32))
+        nats = (last == ECHO) * math.log(self.settings.words_per_class)
+        nats -= np.log(shard.factors(ngrams))
+        costs = list_sums(np.rint(nats / _COST_UNIT).astype(np.int64).view(np.uint64), counts)
         return pa.record_batch(
             {
                 "text_key": hashes.view(np.int64),
@@ -351,18 +436,23 @@ class _Router:
 
     def _route(
         self, rows: pa.RecordBatch, fold_shift: int
-    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    ) -> Iterator[tuple[int, Ngrams, np.ndarray]]:
         """Each shard with its n-grams and the rows they come from, by row and routing word."""
-        ngrams, counts = self.vocabulary.ngrams(rows["text"], self.settings.order)
+        ids, counts = self.vocabulary.ngrams(rows["text"], self.settings.order)
         folds = (rows["text_key"].to_numpy() % 2 + fold_shift) % self.settings.folds
-        routing = (ngrams >> ID_BITS).astype(np.uint16)
-        homes = np.repeat(folds * self.layout.shards, counts) + self.layout.homes(ngrams)
+        homes = np.repeat(folds * self.layout.shards, counts) + self.layout.homes(*ids[1:3])
         owners = np.repeat(np.arange(len(counts)), counts)
 
-        order = np.argsort((homes * len(counts) + owners) << ID_BITS | routing)
-        homes, ngrams, owners = homes[order], ngrams[order], owners[order]
-        for first, end in pairwise(run_offsets(homes)):
-            yield int(homes[first]), ngrams[first:end], owners[first:end]
+        routing = Ngrams.of(ids[1:2]).sort_keys()
+        order = np.argsort((homes * len(counts) + owners) * (routing.max(initial=0) + 1) + routing)
+        for home, own in _runs(homes, order):
+            yield home, Ngrams.of(ids.take(own, axis=1)), owners[own]
+
+
+def _runs(homes: np.ndarray, order: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each home with its stretch of an order that sorts the homes."""
+    for first, end in pairwise(run_offsets(homes[order])):
+        yield int(homes[order[first]]), order[first:end]
 
 
 def _keyed(texts: DataFrame) -> DataFrame:
@@ -382,15 +472,30 @@ def _block_rows(blocks: dict[int, list[list[bytes]]]) -> pa.RecordBatch:
     return pa.record_batch({"shard": shards, "block": packed})
 
 
-def _pack_counts(ngrams: np.ndarray, counts: np.ndarray) -> list[list[bytes]]:
-    """Sorted n-grams as the step from the context before, the last word, and the count."""
-    steps = np.diff(ngrams >> ID_BITS, prepend=np.uint64(0))
-    return pack(steps, _last_words(ngrams, 1), counts)
+def _steps(values: np.ndarray) -> np.ndarray:
+    return np.diff(values, prepend=values.dtype.type(0))
+
+
+def _pack_counts(ngrams: Ngrams, counts: np.ndarray) -> list[list[bytes]]:
+    """Sorted n-grams and their counts. Where the words that sort first repeat, a word is a step."""
+    columns, repeats = [], np.ones(len(counts), bool)
+    for words in (*ngrams.words[1:], ngrams.words[0]):
+        steps = _steps(words)
+        columns.append(np.where(repeats, steps, words))
+        repeats &= steps == 0
+    return pack(counts, _steps(ngrams.long_ids), *columns)
 
 
 def _unpack_counts(block: list[list[bytes]]) -> Counts:
-    steps, words, counts = unpack(block)
-    return np.cumsum(steps) << ID_BITS | words, counts
+    counts, id_steps = unpack(block[:2])
+    words, begins = np.empty((len(block) - 2, len(counts)), np.uint32), np.zeros(len(counts), bool)
+    begins[0] = True
+    for row, column in zip((*words[1:], words[0]), block[2:]):
+        steps, firsts = unpack([column])[0].astype(np.uint32), np.flatnonzero(begins)
+        np.cumsum(steps, dtype=np.uint32, out=row)
+        row -= np.repeat(row[firsts] - steps[firsts], np.diff(firsts, append=len(row)))
+        begins |= _steps(row) != 0
+    return Ngrams(np.cumsum(id_steps), words), counts.view(np.int64)
 
 
 def _shard_counts(blocks: DataFrame, shards: int, parts: int) -> DataFrame:
@@ -399,28 +504,30 @@ def _shard_counts(blocks: DataFrame, shards: int, parts: int) -> DataFrame:
         part = F.pmod(F.xxhash64("block", F.spark_partition_id()), F.lit(parts))
         dealt = blocks.withColumn("part", part).groupBy("shard", "part")
         blocks, parts = dealt.applyInArrow(_add_blocks, _BLOCKS), math.ceil(parts / _PARTS_PER_SUM)
-    by_shard = blocks.repartitionById(min(shards, shuffle_width(blocks.sparkSession)), "shard")
-    return by_shard.groupBy("shard").applyInArrow(_add_blocks, _BLOCKS)
+    return _by_shard(blocks, shards).applyInArrow(_add_blocks, _BLOCKS)
+
+
+def _by_shard(blocks: DataFrame, shards: int) -> GroupedData:
+    width = min(shards, shuffle_width(blocks.sparkSession))
+    return blocks.repartitionById(width, "shard").groupBy("shard")
 
 
 def _add_blocks(blocks: pa.Table) -> pa.Table:
-    unpacked = (_unpack_counts(block.as_py()) for block in blocks["block"])
-    ngrams, counts = map(np.concatenate, zip(*unpacked))
-    order = np.argsort(ngrams)
-    groups = run_offsets(ngrams[order])[:-1]
-    total = _pack_counts(ngrams[order[groups]], np.add.reduceat(counts[order], groups))
-    return pa.table(_block_rows({blocks["shard"][0].as_py(): total}))
+    total = _added([_unpack_counts(block.as_py()) for block in blocks["block"]])
+    return pa.table(_block_rows({blocks["shard"][0].as_py(): _pack_counts(*total)}))
 
 
-def _last_words(ngrams: np.ndarray, length: int) -> np.ndarray:
-    return ngrams & np.uint64((1 << ID_BITS * length) - 1)
+def _added(parts: Sequence[Counts]) -> Counts:
+    ngrams, counts = zip(*parts)
+    return Ngrams.joined(ngrams).summed(np.concatenate(counts))
 
 
-def _adjusted_counts(ngrams: np.ndarray, counts: np.ndarray, order: int) -> list[Counts]:
-    """Sorted n-grams and counts from order 1 up. Lower orders count distinct preceding words."""
-    levels = [(ngrams, counts.view(np.int64))]
-    for length in range(order - 1, 0, -1):
-        levels.insert(0, np.unique(_last_words(levels[0][0], length), return_counts=True))
+def _adjusted_counts(ngrams: Ngrams, counts: np.ndarray, lowest: int) -> dict[int, Counts]:
+    """Counts by order, down to `lowest`. Lower orders count distinct preceding words."""
+    levels = {len(ngrams.words): (ngrams, counts)}
+    for order in range(len(ngrams.words) - 1, lowest - 1, -1):
+        ngrams, counts = Ngrams(ngrams.long_ids, ngrams.words[:order]).summed(np.ones_like(counts))
+        levels[order] = ngrams, counts
     return levels
 
 
@@ -436,8 +543,3 @@ def _discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     count = np.arange(1, 4)
     amounts = count - (count + 1) * ratio * counts_of_counts[1:] / counts_of_counts[:-1]
     return np.r_[0, amounts] if (amounts > 0).all() else _FALLBACK_DISCOUNTS
-
-
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: int) -> np.ndarray:
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], default)

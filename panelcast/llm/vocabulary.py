@@ -1,9 +1,10 @@
-"""The words of a language model, as ids of 16 bits.
+"""The words of a language model, as ids of 64 bits.
 
 A word is a run of letters and digits, a run of other visible ASCII characters, or begins at any
-character from U+0800 on, so that scripts without spaces are modelled by character. The most
-frequent words have ids of their own, and any other has the id of its shape and length. A word that
-continues a short loop gets the id `ECHO`; otherwise 'the, the, the' would look like fluent text.
+character from U+0800 on, so that scripts without spaces are modelled by character. Every word has
+an id of its own: its class of shape and length in the top six bits, and its hash in the others. The
+most frequent words go by short ids instead, which only saves space. A word that continues a short
+loop gets the id `ECHO`; otherwise 'the, the, the' would look like fluent text.
 """
 
 import string
@@ -20,13 +21,14 @@ from pyspark.sql import functions as F
 from panelcast.llm import arrays
 from panelcast.llm.tasks import map_batches, slices
 
-ID_BITS = 16
+SHORT_IDS = 1 << 16
 BEGIN, END, ECHO = range(3)
 
 _SMALL, _CAPITALISED, _CAPITALS, _NUMBER, _SIGNS, _OTHER_SCRIPT = _SHAPES = range(6)
 _LENGTH_CLASSES = 8
 _LONGEST_LOOP = 4
-FIRST_WORD_ID = ECHO + 1 + len(_SHAPES) * _LENGTH_CLASSES
+_HASH_BITS = 58
+CLASSES = FIRST_WORD_ID = ECHO + 1 + len(_SHAPES) * _LENGTH_CLASSES
 
 _SHAPE_OF_BYTE = np.where(np.arange(256) < 0x80, _SIGNS, _OTHER_SCRIPT).astype(np.uint8)
 _SHAPE_OF_BYTE[list(string.ascii_lowercase.encode())] = _SMALL
@@ -37,57 +39,58 @@ _KIND_OF_BYTE = np.where(arrays.IS_SPACE, 0, 1 + (_SHAPE_OF_BYTE == _SIGNS)).ast
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of the words that have ids of their own, the most frequent first."""
+    """The long ids of the words that go by short ones, the most frequent first."""
 
     words: np.ndarray
 
     @classmethod
     def fit(cls, texts: DataFrame, size: int) -> Self:
-        """Count all words of the `text` column, and take as many as leave `size` ids in all."""
-        if not FIRST_WORD_ID < size <= 1 << ID_BITS:
-            raise ValueError(f"A vocabulary has {FIRST_WORD_ID + 1} to {1 << ID_BITS} ids")
+        """Count all words of the `text` column, and hand out at most `size` short ids."""
+        if not FIRST_WORD_ID < size <= SHORT_IDS:
+            raise ValueError(f"A vocabulary has {FIRST_WORD_ID + 1} to {SHORT_IDS} short ids")
         counted = map_batches(texts.select("text"), _word_counts, "word long, n long")
         totals = counted.groupBy("word").agg(F.sum("n").alias("n"))
         frequent = totals.orderBy(F.desc("n"), "word").limit(size - FIRST_WORD_ID)
         return cls(frequent.toArrow()["word"].to_numpy())
 
-    def __len__(self) -> int:
-        return FIRST_WORD_ID + len(self.words)
+    def classes(self, ids: np.ndarray) -> np.ndarray:
+        """Each word's class of shape and length. `BEGIN`, `END` and `ECHO` are their own class."""
+        classes, is_short = ids >> _HASH_BITS, (ids >= FIRST_WORD_ID) & (ids < SHORT_IDS)
+        classes[is_short] = self.words.view(np.uint64)[ids[is_short] - FIRST_WORD_ID] >> _HASH_BITS
+        return np.where(ids <= ECHO, ids, classes).view(np.int64)
 
     def ngrams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The n-grams that end at each word and at `END`, and their number per text.
 
-        An n-gram is one integer with its last word in the lowest bits. `BEGIN` fills the context of
-        a text's first words. A text without words has no n-grams.
+        Row k has the id of the word that stands k places before the end of each n-gram. `BEGIN`
+        fills the context of a text's first words. A text without words has no n-grams.
         """
-        hashes, shape_ids, word_counts = _words(texts)
-        ranks = pc.index_in(hashes, pa.array(self.words)).fill_null(-1).to_numpy()
-        ids = np.where(ranks < 0, shape_ids, FIRST_WORD_ID + ranks)
+        long_ids, word_counts = _words(texts)
+        ranks = pc.index_in(long_ids, pa.array(self.words)).fill_null(-1).to_numpy()
+        ids = np.where(ranks < 0, long_ids, FIRST_WORD_ID + ranks).view(np.uint64)
 
         firsts = arrays.offsets_of(word_counts + order)
         places = arrays.ranges(firsts[:-1] + order - 1, word_counts)
-        ids[_echoes(hashes, places)] = ECHO
-        padded = np.full(firsts[-1] + order - 1, BEGIN, np.uint16)
+        ids[_echoes(long_ids, places)] = ECHO
+        padded = np.full(firsts[-1] + order - 1, BEGIN, np.uint64)
         padded[places], padded[firsts[1:] - 1] = ids, END
-        windows = np.zeros(firsts[-1], np.uint64)
-        for step in range(order):
-            windows <<= ID_BITS
-            windows |= padded[step : step + len(windows)]
         counts = word_counts + (word_counts > 0)
-        return windows[arrays.ranges(firsts[:-1], counts)], counts
+        lasts = arrays.ranges(firsts[:-1] + order - 1, counts)
+        return np.stack([padded[lasts - step] for step in range(order)]), counts
 
 
-def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash and the shape id of every word, and the number of words per text."""
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The long id of every word as a signed number, and the number of words per text."""
     data, offsets = arrays.flat_values(texts, np.uint8)
     breaks = np.concatenate([offsets, np.flatnonzero(data >= 0xE0)])
     starts, ends = arrays.word_spans(_KIND_OF_BYTE[data], breaks)
     shapes = _SHAPE_OF_BYTE[data[starts]]
     shapes[(shapes == _CAPITALISED) & (_SHAPE_OF_BYTE[data[ends - 1]] == _CAPITALISED)] = _CAPITALS
     lengths = np.minimum((ends - starts) // 2, _LENGTH_CLASSES - 1).astype(np.uint8)
-    hashes = arrays.hash_spans(data, starts, ends).view(np.int64)
-    shape_ids = ECHO + 1 + shapes * _LENGTH_CLASSES + lengths
-    return hashes, shape_ids, np.diff(np.searchsorted(starts, offsets))
+    hashes = arrays.hash_spans(data, starts, ends) >> 64 - _HASH_BITS
+    classes = (ECHO + 1 + shapes * _LENGTH_CLASSES + lengths).astype(np.uint64)
+    long_ids = classes << _HASH_BITS | hashes
+    return long_ids.view(np.int64), np.diff(np.searchsorted(starts, offsets))
 
 
 def _echoes(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:

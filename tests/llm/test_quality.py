@@ -9,27 +9,33 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.llm.kneser_ney import LanguageModel, ModelSettings
+from panelcast.llm.ngrams import Ngrams
 from panelcast.llm.packed_integers import unpack
 from panelcast.llm.quality import Cutoff, drop_low_quality, score_quality, trusted_documents
-from panelcast.llm.vocabulary import BEGIN, ECHO, END, FIRST_WORD_ID, Vocabulary
+from panelcast.llm.vocabulary import BEGIN, CLASSES, ECHO, END, Vocabulary
 from panelcast.operators.skew import MAX_BROADCAST_SETTING
 from tests.builders import frame
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
 LABELS = "doc_id bigint, quality int, toxic int"
+NO_SHORT_IDS = Vocabulary(np.zeros(0, np.int64))
 
 
-def ngram_tuples(vocabulary, text, order):
-    packed, _ = vocabulary.ngrams(pa.array([text]), order)
-    return list(map(tuple, packed.view("<u2").reshape(-1, 4)[:, order - 1 :: -1].tolist()))
+def ngram_tuples(text, order):
+    ids, _ = NO_SHORT_IDS.ngrams(pa.array([text]), order)
+    return list(map(tuple, ids[::-1].T.tolist()))
+
+
+def class_of(word):
+    return NO_SHORT_IDS.classes(np.array([word], np.uint64))[0]
 
 
 class TextbookModel:
     """Interpolated modified Kneser-Ney in dictionaries."""
 
-    def __init__(self, ngrams, words):
-        self.words, self.followers, self.discounts = words, defaultdict(dict), {}
+    def __init__(self, ngrams, prior):
+        self.prior, self.followers, self.discounts = prior, defaultdict(dict), {}
         counts = Counter(ngrams)
         for length in range(len(ngrams[0]), 0, -1):
             for ngram, count in counts.items():
@@ -42,7 +48,7 @@ class TextbookModel:
             counts = Counter(ngram[1:] for ngram in counts)
 
     def probability(self, context, word):
-        lower = self.probability(context[1:], word) if context else 1 / self.words
+        lower = self.probability(context[1:], word) if context else self.prior(word)
         if context not in self.followers:
             return lower
         seen, discounts = self.followers[context], self.discounts[len(context)]
@@ -57,17 +63,27 @@ def test_sharded_perplexities_equal_the_textbook(spark, order, total_bytes):
     settings = ModelSettings(order, vocabulary_size=900, cross_fit=False)
     model = LanguageModel.fit(documents(spark, enumerate(training)), settings)
 
-    ngrams = [ngram for text in training for ngram in ngram_tuples(model.vocabulary, text, order)]
-    textbook = TextbookModel(ngrams, len(model.vocabulary) - 1)
-    everything = range(END, len(model.vocabulary))
-    total = sum(textbook.probability(ngrams[9][:-1], word) for word in everything)
+    ngrams = [ngram for text in training for ngram in ngram_tuples(text, order)]
+    words = {ngram[-1] for ngram in ngrams} - {END, ECHO}
+    assert len(words) == len(set(" ".join(training).split())) > settings.vocabulary_size
+    seen = Counter(map(class_of, words))
+
+    def prior(word):
+        kind = word if word < CLASSES else class_of(word)
+        members = seen[kind] + settings.words_per_class if kind > ECHO else 1
+        return (seen[kind] + 1) / (len(words) + CLASSES - 1) / members
+
+    textbook = TextbookModel(ngrams, prior)
+    unseen = dict.fromkeys(range(ECHO + 1, CLASSES), settings.words_per_class)
+    everything = dict.fromkeys([END, ECHO, *words], 1) | unseen
+    total = sum(n * textbook.probability(ngrams[9][:-1], word) for word, n in everything.items())
     assert total == pytest.approx(1)
 
     def perplexity(text):
         costs = [
-            math.log(settings.words_per_class if ECHO <= word < FIRST_WORD_ID else 1)
+            math.log(settings.words_per_class if word == ECHO else 1)
             - math.log(textbook.probability(tuple(context), word))
-            for *context, word in ngram_tuples(model.vocabulary, text, order)
+            for *context, word in ngram_tuples(text, order)
         ]
         return math.exp(np.mean(costs))
 
@@ -76,6 +92,38 @@ def test_sharded_perplexities_equal_the_textbook(spark, order, total_bytes):
     assert dict(rows_of(found, "n_bytes", "perplexity")) == pytest.approx(expected, rel=1e-4)
 
 
+def test_every_trusted_word_is_likelier_than_an_unseen_one_of_its_shape(spark):
+    def lines(letter):
+        return [" ".join(f"{letter}{line:03}{no:02}" for no in range(100)) for line in range(700)]
+
+    def scores(texts):
+        found = model.perplexities(documents(spark, enumerate(texts)))
+        return [value for (value,) in rows_of(found, "perplexity")]
+
+    trusted = lines("w")
+    model = LanguageModel.fit(documents(spark, enumerate(trusted)), ModelSettings(cross_fit=False))
+    backwards = scores(" ".join(reversed(line.split())) for line in trusted)
+    assert max(scores(trusted)) < 2 < min(backwards)
+    assert min(backwards) == max(backwards) < min(scores(lines("x")))
+
+
+def test_the_number_of_short_ids_changes_no_score(spark):
+    texts = documents(spark, [(no, prose(no, 150).replace(" ", ", ")) for no in range(60)])
+    few, many = (
+        LanguageModel.fit(texts.where("doc_id < 40"), ModelSettings(3, size), shard_bytes=1500)
+        for size in (60, 1 << 14)
+    )
+    assert rows_of(few.perplexities(texts)) == rows_of(many.perplexities(texts))
+
+
+def test_ngrams_too_wide_for_one_integer_are_counted_exactly():
+    ids = np.random.default_rng(1).integers(0, 1 << 64, (4, 20_000), np.uint64)
+    ids = np.hstack([ids, ids[:, ::3]])
+    ngrams, counts = Ngrams.of(ids).summed(np.ones(ids.shape[1], np.int64))
+    found = zip(zip(*(ngrams.ids(row).tolist() for row in (1, 2, 3, 0))), counts.tolist())
+    assert list(found) == sorted(Counter(zip(*ids[[1, 2, 3, 0]].tolist())).items())
+
+
 def test_counts_that_are_added_in_parts_equal_those_added_at_once(spark):
     texts = documents(spark, [(no, prose(no % 40, 150)) for no in range(60)], partitions=12)
     at_once, in_parts = (LanguageModel.fit(texts, part_bytes=size) for size in (1 << 30, 2000))
@@ -107,10 +155,10 @@ def test_blank_training_text_gives_a_uniform_model_however_long(spark):
 
 def test_loops_become_echoes_but_not_across_texts():
     texts = ["a b b b c", "c, d, d, d", "", "d"]
-    ngrams, counts = Vocabulary(np.zeros(0, np.int64)).ngrams(pa.array(texts), 2)
-    marks = "".join({ECHO: "E", END: "$"}.get(word, ".") for word in (ngrams & 0xFFFF).tolist())
+    ngrams, counts = NO_SHORT_IDS.ngrams(pa.array(texts), 2)
+    marks = "".join({ECHO: "E", END: "$"}.get(word, ".") for word in ngrams[0].tolist())
     assert (marks, counts.tolist()) == ("..EE.$....EEE$.$", [6, 8, 0, 2])
-    assert np.flatnonzero(ngrams >> 16 == BEGIN).tolist() == [0, 6, 14]
+    assert np.flatnonzero(ngrams[1] == BEGIN).tolist() == [0, 6, 14]
 
 
 def test_junk_goes_and_each_language_has_its_own_cutoff(spark):
