@@ -154,10 +154,14 @@ class Layout:
         return int(self._firsts[-1])
 
     def homes(self, routing: np.ndarray, before: np.ndarray | int = 0) -> np.ndarray:
-        """The shard of each context within its fold. A word alone has the first of its group."""
+        """The shard of each context within its fold."""
         groups = (routing % self.groups).view(np.int64)
         return self._firsts[groups] + (before % self.splits[groups].view(np.uint64)).view(np.int64)
 
+    def word_homes(self, ids: np.ndarray) -> np.ndarray:
+        """The first shard of the group that charges each word's unigram probability."""
+        return self.homes(np.where(ids == END, BEGIN, ids))
+
     def group_of(self, shard: int) -> int:
         """The group whose routing words a shard holds."""
         return int(np.searchsorted(self._firsts, shard % self.shards, side="right")) - 1
@@ -339,7 +343,7 @@ class _Router:
             if not self._is_part(row):
                 words, counts = self._levels(row, lowest=1)[1]
                 ids, fold_start = words.ids(0), row["shard"] - row["shard"] % self.layout.shards
-                homes = fold_start + self.layout.homes(ids)
+                homes = fold_start + self.layout.word_homes(ids)
                 blocks = {
                     home: _pack_counts(Ngrams.of(ids[None, own]), counts[own])
                     for home, own in _runs(homes, np.argsort(homes, kind="stable"))
@@ -367,7 +371,7 @@ class _Router:
             for order, (ngrams, counts) in self._whole_levels(row).items():
                 if order == 1:
                     ids = ngrams.ids(0)
-                    own = self.layout.homes(ids) == row["shard"] % self.layout.shards
+                    own = self.layout.word_homes(ids) == row["shard"] % self.layout.shards
                     counts, total = counts[own], counts[own].sum()
                     seen = np.bincount(self.vocabulary.classes(ids[own]), minlength=CLASSES)
                 by_order[order - 1] = _counts_of_counts(counts)
