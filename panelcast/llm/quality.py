@@ -10,17 +10,20 @@ from panelcast.llm.kneser_ney import TEXT_KEY, LanguageModel, ModelSettings
 from panelcast.operators.skew import fits_broadcast, salted_lookup
 from panelcast.sources.scratch import stored
 
-# Quantiles are taken over all texts, with log-perplexities rounded up to this step.
+# Quantiles are taken without sampling, with log-perplexities rounded up to this step.
 _STEP = 0.001
 
 
 @dataclass(frozen=True)
 class Cutoff:
-    """A language keeps perplexities up to `tolerance` times the `quantile` of its distinct texts.
+    """A language keeps perplexities up to `tolerance` times the `quantile` of its trusted texts.
 
-    With tolerance 1 that is a fixed share of every language. The default rejects only what lies far
-    above most texts, so a clean corpus stays whole. Lower the quantile for a corpus in which more
-    than 30% of a language may be junk.
+    The share of junk in a corpus thus can't move the cutoff. The default rejects only what lies far
+    above most trusted texts, so a clean corpus stays whole.
+
+    A language without trusted words takes the quantile of all its texts, so lower it if more than
+    30% of those may be junk. All languages do so if the trusted documents have no `lang` column, or
+    if `cross_fit` is off, since a model can't score its own training texts fairly.
     """
 
     quantile: float = 0.7
@@ -65,19 +68,20 @@ def score_quality(
     rows get the same score and count once in the quantiles. Ids may be null, other columns are
     ignored, and an empty table gives no rows.
     """
-    rows = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.struct("lang").alias("language"),
-        text_key(),
-        F.octet_length(whole_text()).alias("n_bytes"),
-        F.monotonically_increasing_id().alias("row_no"),
-    )
-    rows = stored(rows, "quality-rows")
+    rows = stored(_row_keys(docs), "quality-rows")
     model = LanguageModel.fit(texts_of(trusted), settings)
-    scores = model.perplexities(texts_of(docs), rows.agg(F.sum("n_bytes")).first()[0] or 0)
+    has_yardstick = settings.cross_fit and "lang" in map(str.lower, trusted.columns)
+    yardstick = _row_keys(trusted) if has_yardstick else rows.limit(0)
+    yardstick = stored(yardstick.select("language", *TEXT_KEY).distinct(), "trusted-texts")
+
+    texts, size = texts_of(docs), _total_bytes(rows)
+    if _has_other_texts(yardstick, rows):
+        texts, size = texts.union(texts_of(trusted)), size + _total_bytes(yardstick)
+    scores = stored(model.perplexities(texts, size), "text-scores")
     scored = stored(salted_lookup(rows, scores, TEXT_KEY, ["row_no"]), "perplexities")
+    cutoffs = _cutoffs(scored, yardstick.join(scores, TEXT_KEY), cutoff)
 
-    return salted_lookup(scored, _cutoffs(scored, cutoff), ["language"], ["row_no"]).select(
+    return salted_lookup(scored, cutoffs, ["language"], ["row_no"]).select(
         "doc_id",
         "language.lang",
         "perplexity",
@@ -97,9 +101,35 @@ def drop_low_quality(
     return keep_rows(docs, score_quality(docs, trusted, settings, cutoff))
 
 
-def _cutoffs(scored: DataFrame, cutoff: Cutoff) -> DataFrame:
+def _row_keys(docs: DataFrame) -> DataFrame:
+    return docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.struct("lang").alias("language"),
+        text_key(),
+        F.octet_length(whole_text()).alias("n_bytes"),
+        F.monotonically_increasing_id().alias("row_no"),
+    )
+
+
+def _total_bytes(rows: DataFrame) -> int:
+    return rows.agg(F.sum("n_bytes")).first()[0] or 0
+
+
+def _has_other_texts(rows: DataFrame, known: DataFrame) -> bool:
+    """Whether the rows name an unknown text. Unlike a join, this isn't skewed by copies."""
+    both = rows.select(*TEXT_KEY, F.lit(True).alias("other"))
+    both = both.union(known.select(*TEXT_KEY, F.lit(False)))
+    return not both.groupBy(*TEXT_KEY).agg(F.every("other").alias("other")).where("other").isEmpty()
+
+
+def _cutoffs(scored: DataFrame, trusted: DataFrame, cutoff: Cutoff) -> DataFrame:
     """Each language's cutoff. Spark takes the exact quantile from a histogram of the steps."""
-    texts = scored.select("language", *TEXT_KEY, "perplexity").distinct()
     step = F.percentile(F.floor(F.ln("perplexity") / _STEP) + 1, cutoff.quantile)
     limit = F.exp(step * _STEP) * cutoff.tolerance
-    return texts.groupBy("language").agg(limit.alias("max_perplexity"))
+
+    def limits(rows: DataFrame, name: str) -> DataFrame:
+        texts = rows.select("language", *TEXT_KEY, "perplexity").distinct()
+        return texts.groupBy("language").agg(limit.alias(name))
+
+    both = limits(scored, "of_all").join(limits(trusted, "of_trusted"), "language", "left")
+    return both.select("language", F.coalesce("of_trusted", "of_all").alias("max_perplexity"))

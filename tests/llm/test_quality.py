@@ -179,6 +179,17 @@ def test_junk_goes_and_each_language_has_its_own_cutoff(spark):
     assert seen.median() == pytest.approx(unseen.median(), rel=0.15)
 
 
+def test_the_share_of_junk_does_not_move_the_cutoff(spark):
+    clean = documents(spark, [(no, prose(no, 120)) for no in range(150)])
+    # Deliberately corrupted text, made up for this test.
+    junk = documents(spark, [(no, prose(no, 80).upper()) for no in range(500, 650)])
+    trusted, untrusted = clean.where("doc_id < 100"), clean.where("doc_id >= 100")
+    mixed = score_quality(clean.union(junk), trusted).toPandas()
+    assert sorted(mixed.doc_id[mixed.kept]) == list(range(150))
+    apart = score_quality(untrusted, trusted).toPandas()
+    assert len(apart) == 50 and set(apart.max_perplexity) == set(mixed.max_perplexity)
+
+
 def test_a_tolerance_of_one_keeps_a_fixed_share_on_any_partitioning(spark):
     rows = [(no, prose(no, 60)) for no in range(100)]
     results = [
