@@ -15,7 +15,7 @@ RULE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*RULE_KINDS, "national_id", "iban", "birth_date")
 
 # Matches in every text that has a candidate.
-HINT = r"[0-9@]|[\[({] ?(?i:at) ?[\])}]|(?i: dot )|:[A-Fa-f]*:"
+HINT = r"[0-9@]|[\[({] ?(?i:at|dot) ?[\])}]| (?i:at|dot) |:[A-Fa-f]*:"
 
 # (*SKIP) resumes after a run that led nowhere. No match can start inside such a run, and trying
 # each of its characters would take quadratic time.

@@ -3,8 +3,10 @@
 import random
 import re
 import time
+from itertools import product
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
@@ -55,6 +57,23 @@ def test_the_rules_equal_plain_patterns():
     assert {span.kind for spans in found for span in spans} == set(pii_candidates.RULE_KINDS)
 
 
+def test_the_hint_matches_every_text_that_has_a_candidate():
+    ats = ["@", " @ ", " at ", " AT ", "[at]", " ( At ) ", "{at}"]
+    dots = [".", " dot ", " DOT ", " [dot] ", "(dot)", "{ Dot }"]
+    addresses = [f"jane{at}example{dot}org" for at, dot in product(ats, dots)]
+    chance, parts = random.Random(1), [*PARTS, *ats, *dots, *["jane", "fe", ":", "::"] * 3]
+    texts = addresses + ["".join(chance.choices(parts, k=6)) for _ in range(20_000)]
+    proposed = [text for text in texts if any(pii_candidates.propose(text))]
+    assert set(addresses) < set(proposed)
+    hinted = pc.match_substring_regex(proposed, pii_candidates.HINT).to_pylist()
+    assert [text for text, found in zip(proposed, hinted) if not found] == []
+
+
+def test_a_disguised_address_is_found_in_a_text_without_digits(spark, scanner):
+    docs = documents(spark, [(1, "Write to jane at example [dot] com today.")])
+    assert rows_of(redact(docs, scanner, "<{kind}>"), "text") == [("Write to <EMAIL> today.",)]
+
+
 def test_sentences_that_the_model_has_not_seen_are_judged_well(spark, scanner):
     texts, truths = zip(*invented_examples(spark, 3000, seed=99).collect())
     hits = misses = false_alarms = 0
