@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,8 +48,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
+def stored(rows: DataFrame, label: str, **options: str) -> DataFrame:
     """As `materialize`, but as a Parquet table: compressed, read by column and of known size."""
-    path = new_path(rows.sparkSession, label)
-    rows.write.parquet(path, compression="zstd")
+    return _write_and_read(rows, new_path(rows.sparkSession, label), options)
+
+
+class RollingTable:
+    """The state of an iteration, stored step by step. Only the latest step takes up space."""
+
+    def __init__(self, label: str) -> None:
+        self._label = label
+        self._folder: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next state, which may be made from the last. That is then no longer there."""
+        spark = rows.sparkSession
+        folder = new_folder(spark, self._label)
+        state = _write_and_read(rows, files.join_path(folder, self._label), {})
+        if self._folder:
+            system, outdated = files.locate(spark, self._folder)
+            system.delete(outdated, True)
+        self._folder = folder
+        return state
+
+
+def _write_and_read(rows: DataFrame, path: str, options: Mapping[str, str]) -> DataFrame:
+    rows.write.options(**options).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
