@@ -41,3 +41,60 @@ WITH RECURSIVE texts AS (
 SELECT doc_id, n AS n_shingles, min(reached) AS component_id, min(reached) = doc_id AS kept
 FROM sizes JOIN reachable USING (doc_id) GROUP BY doc_id, n
 """
+
+STRONGEST_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents
+), totals AS (
+    SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang
+), occurrences AS (
+    SELECT lang, size, unnest(list_transform(
+        range(1, len(words) - size + 2),
+        lambda i: array_to_string(words[i:i + size - 1], ' '))) AS phrase
+    FROM pieces, range(1, 6) AS sizes(size)
+), frequent AS (
+    SELECT lang, size, phrase, string_split(phrase, ' ') AS words, count(*) AS f
+    FROM occurrences GROUP BY lang, size, phrase HAVING f >= 100
+), contained AS (
+    SELECT lang, array_to_string(words[first:last], ' ') AS phrase, max(f) AS longer
+    FROM frequent, range(1, 5) AS firsts(first), range(2, 6) AS lasts(last)
+    WHERE first < last AND last <= size AND last - first + 1 < size
+    GROUP BY ALL
+), cuts AS (
+    SELECT lang, phrase, f AS a, k, array_to_string(words[:k], ' ') AS head,
+           array_to_string(words[k + 1:], ' ') AS rest
+    FROM frequent LEFT JOIN contained USING (lang, phrase), range(1, 5) AS places(k)
+    WHERE k < size AND coalesce(longer, 0) < f
+), scored AS (
+    SELECT cuts.lang, cuts.phrase, a, heads.f AS l, rests.f AS r, n,
+           (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM cuts
+    JOIN totals USING (lang)
+    JOIN frequent heads ON heads.lang = cuts.lang AND heads.phrase = head
+    JOIN frequent rests ON rests.lang = cuts.lang AND rests.phrase = rest
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= 2000
+"""
+
+LARGEST_PRODUCTS_SQL = """
+WITH points AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)::BIGINT) AS point
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), products AS (
+    SELECT query.vec_id AS query_id, other.vec_id, coalesce(list_sum(list_transform(
+        list_zip(query.point, other.point), lambda pair: pair[1] * pair[2])), 0)::BIGINT AS score
+    FROM points query JOIN points other ON query.vec_id <> other.vec_id
+    WHERE query.vec_id % 100 = 0
+)
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank,
+       vec_id, score
+FROM products QUALIFY rank <= 10
+"""

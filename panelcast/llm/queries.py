@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm import packing, token_files
 from panelcast.llm.byte_bpe import BytePairCodec, encode_documents
+from panelcast.llm.collocations import mine_collocations
 from panelcast.llm.documents import DOCUMENTS, EMBEDDINGS, LABELS, texts_of
 from panelcast.llm.exact_dedup import find_copies
 from panelcast.llm.jaccard_join import JaccardJoin
@@ -22,6 +23,9 @@ from panelcast.llm.secret_scan import RULES, SecretScanner
 from panelcast.llm.sharding import assign_shards, shard_of
 from panelcast.llm.spans import Scanner, find_spans
 from panelcast.llm.tokenizing import DocumentEncoder, tokenizer_file
+from panelcast.llm.top_products import LengthIndex
+from panelcast.llm.vector_codes import compress_vectors
+from panelcast.operators.skew import with_group_stats
 from panelcast.sources.scratch import new_folder
 
 SHARDS = 24
@@ -107,6 +111,30 @@ def token_file_round_trip(
     return documents.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code of eight parts and its error, beside the error of its whole label."""
+    codes, codebooks = compress_vectors(EMBEDDINGS.load(spark, data_dir), carry=["label"])
+    label_error = F.try_sum("error").alias("label_error")
+    return with_group_stats(codes, ["label"], ["vec_id", "code"], label_error).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def strongest_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 phrases of two to five words that most exceed chance."""
+    return mine_collocations(DOCUMENTS.load(spark, data_dir))
+
+
+def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly the 10 largest integer inner products of each embedding whose id 100 divides."""
+    vectors = EMBEDDINGS.load(spark, data_dir)
+    return LengthIndex.build(vectors).search(vectors.where("vec_id % 100 = 0"), count=10)
+
+
 def _span_report(docs: DataFrame, scanner: Scanner, rule_kinds: Iterable[str]) -> DataFrame:
     """Per document, counts and a digest of the rules' spans, and all spans as `kind:start:end`."""
     by_rule = F.filter("spans", lambda span: span["by_rule"])

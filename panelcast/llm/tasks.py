@@ -6,6 +6,7 @@ from itertools import pairwise
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from panelcast.llm.arrays import offsets_of, run_offsets
 from panelcast.sources.code import supply_package
@@ -41,7 +42,7 @@ def map_slices(
 def map_batches(
     rows: DataFrame,
     work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-    schema: str,
+    schema: StructType | str,
 ) -> DataFrame:
     """`mapInArrow` for functions of this package."""
     prepare_workers(rows.sparkSession)
