@@ -76,6 +76,24 @@ def header_names(line: Column) -> Column:
     return F.transform(raw_fields(F.regexp_replace(line, r"\A\x{FEFF}", "")), unquote)
 
 
+def unique_names(names: Column) -> Column:
+    """Header names that tell all columns apart, as pandas would call them.
+
+    An empty name at position K, from 0, becomes 'Unnamed: K'. A repeat of 'a' becomes the first of
+    'a.1', 'a.2' and so on that no other column has.
+    """
+    filled = F.transform(
+        names, lambda name, k: F.when(name == "", F.format_string("Unnamed: %d", k)).otherwise(name)
+    )
+
+    def add(taken: Column, name: Column) -> Column:
+        suffixed = F.transform(names, lambda _, k: F.concat_ws(".", name, k + 1))
+        free = F.array_except(suffixed, F.concat(taken, filled))[0]
+        return F.array_append(taken, F.when(F.array_contains(taken, name), free).otherwise(name))
+
+    return F.aggregate(filled, F.array().cast("array<string>"), add)
+
+
 def position_of(names: Column, name: Column | str) -> Column:
     """Where a name first occurs in a header, from 0; null if it doesn't."""
     position = F.array_position(names, name).cast("int")

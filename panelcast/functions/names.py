@@ -9,6 +9,11 @@ def quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
+def unquoted(identifier: str) -> str:
+    """The column name that a plain or `quoted` identifier stands for."""
+    return identifier[1:-1].replace("``", "`") if identifier.startswith("`") else identifier
+
+
 def city_key(column: str) -> Column:
     """The key that joins prices, schools and requests: 'Cedar-Vale' gives 'CEDARVALE'.
 

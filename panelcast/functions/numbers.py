@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+_INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 
 
 def is_finite(value: Column) -> Column:
@@ -31,6 +32,11 @@ def to_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), finite_or_null(text.try_cast("double")))
 
 
+def to_integer(text: Column) -> Column:
+    """Read a 64-bit integer that is written without a point or an exponent; else null."""
+    return F.when(text.rlike(_INTEGER), text.try_cast("long"))
+
+
 def clamp(value: Column, lowest: float, highest: float) -> Column:
     """Hold a value between two limits."""
     return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)

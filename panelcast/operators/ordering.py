@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from panelcast.functions.names import quoted
 from panelcast.operators.skew import shuffle_width
 from panelcast.sources.scratch import materialize
 
@@ -197,7 +198,7 @@ def as_of_join(
     Meant for yearly tables, where the calendar bounds the rows of a key. Both sides are sorted
     together once, so rows and entries are never paired up.
     """
-    added = [name for name in history.columns if name != key]
+    added = [quoted(name) for name in history.columns if name != key]
     entries = history.select(
         key, F.col(history_time).alias(row_time), F.struct(*added).alias("_entry")
     )
@@ -210,5 +211,5 @@ def as_of_join(
         rows.unionByName(entries, allowMissingColumns=True)
         .withColumn("_newest", F.last("_entry", ignorenulls=True).over(so_far))
         .where("_entry IS NULL")
-        .select(*rows.columns, "_newest.*")
+        .select(*map(quoted, rows.columns), "_newest.*")
     )

@@ -44,6 +44,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= _broadcast_limit(table.sparkSession)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, marked to be broadcast in a join if it `fits_broadcast`."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def with_group_stats(
     rows: DataFrame,
     keys: Sequence[str],
