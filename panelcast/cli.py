@@ -19,7 +19,8 @@ from panelcast.schools import jobs as schools
 from panelcast.serving import jobs as serving
 from panelcast.session import build_session
 from panelcast.sources import files
-from panelcast.sources.outputs import write_parquet
+from panelcast.sources.manifest import list_files
+from panelcast.sources.outputs import list_versions, write_parquet
 from panelcast.streaming.prices import monitor_releases, track_forecasts, track_year_ends
 from panelcast.streaming.requests import answer_stream
 from panelcast.streaming.schools import track_index
@@ -39,16 +40,25 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "run": run_ranking,
     "filter-prices": prices.filter_prices,
     "filter-exports": prices.filter_exports,
+    "import-price-files": prices.import_price_files,
     "build-panel": prices.build_panel,
     "build-matrices": prices.build_matrices,
     "export-matrices": prices.export_matrices,
+    "add-features": models.add_features,
     "train": models.train_models,
+    "export-leaves": models.export_leaves,
+    "explain": serving.explain,
     "predict-city": serving.predict_city,
     "predict": serving.predict_cities,
     "predict-batches": serving.predict_batches,
     "answer-rank-log": serving.answer_rank_log,
     "rank": serving.rank,
     "publish-rankings": serving.publish_rankings,
+    "publish-forecasts": serving.publish_forecasts,
+    "restore-forecasts": serving.restore_forecasts,
+    "read-forecasts": serving.read_forecasts,
+    "rank-regions": serving.rank_regions,
+    "look-up-region": serving.look_up_region,
     "map-markers": serving.map_markers,
     "map-heat": serving.map_heat,
     "build-education-index": schools.build_index,
@@ -63,6 +73,8 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "stream-release-counts": monitor_releases,
     "stream-education-index": track_index,
     "stream-answers": answer_stream,
+    "list-files": list_files,
+    "list-versions": list_versions,
     "query": run_query,
 }
 
@@ -100,7 +112,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             rows = write_parquet(result, options.save_as)
             logger.info("Wrote %d rows to %s", rows, options.save_as)
         elif isinstance(result, DataFrame):
-            result.show(truncate=60)
+            result.show(truncate=0 if job is list_versions else 60)
     except (FileNotFoundError, FileExistsError, ValueError) as error:
         logger.error("%s", error)
         return 1

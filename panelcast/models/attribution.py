@@ -13,11 +13,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.models.leaves import LeafModel, cell_spans, feature_cuts, local_leaves
+from panelcast.models.leaves import LEAF_FEATURES, LeafModel, cell_spans, feature_cuts, local_leaves
 from panelcast.operators.side_by_side import run_each
 
-_COLUMNS = {"price": "price_level", "momentum": "price_momentum_3y"}
-
 
 def explain(forecasts: DataFrame, background: DataFrame, model: LeafModel) -> DataFrame:
     """Split each `predicted_cagr` into `base_cagr`, `price_effect` and `momentum_effect`.
@@ -25,9 +23,8 @@ def explain(forecasts: DataFrame, background: DataFrame, model: LeafModel) -> Da
     The base is the mean forecast of the horizon's `background` rows. Forecasts for a horizon
     without such rows are left out.
     """
-    averaged = run_each(
-        forecasts.sparkSession, lambda feature: _averaged_over(feature, background, model), _COLUMNS
-    )
+    spark = forecasts.sparkSession
+    averaged = run_each(spark, lambda name: _averaged_over(name, background, model), LEAF_FEATURES)
     mean = F.avg("predicted_cagr").alias("base_cagr")
     one_row_per_horizon = model.score(background).groupBy("horizon").agg(mean)
     rows = forecasts.withColumnRenamed("predicted_cagr", "own")
@@ -49,7 +46,7 @@ def _averaged_over(feature: str, background: DataFrame, model: LeafModel) -> Lea
     leaves = local_leaves(model.leaves)
     cuts = feature_cuts(leaves, feature)
     splits = [-math.inf, *cuts.tolist(), math.inf]
-    values = background.select("horizon", (F.col(_COLUMNS[feature]) + 0.0).alias("value"))
+    values = background.select("horizon", (F.col(LEAF_FEATURES[feature]) + 0.0).alias("value"))
     cells = Bucketizer(splits=splits, inputCol="value", outputCol="cell").transform(values)
 
     counts = {horizon: np.zeros(len(cuts) + 1) for horizon in model.horizons()}

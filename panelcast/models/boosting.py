@@ -10,6 +10,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.names import quoted, unquoted
 from panelcast.functions.numbers import root_mean_square
 from panelcast.prices.snapshots import FEATURES, LABEL
 from panelcast.sources.scratch import materialize
@@ -54,12 +55,11 @@ def fit_trees(
     rows = train.count()
     if not rows:
         return None
-    assembler = VectorAssembler(
-        inputCols=list(features), outputCol="_features", handleInvalid="keep"
-    )
+    inputs = [name if name.isidentifier() else quoted(name) for name in features]
+    assembler = VectorAssembler(inputCols=inputs, outputCol="_features", handleInvalid="keep")
     # Sampling goes by position, so the layout may depend on nothing but the rows themselves.
-    dealt = train.repartition(_task_count(rows), *train.columns).select(*features, LABEL)
-    vectors = assembler.transform(dealt.sortWithinPartitions(*features, LABEL))
+    dealt = train.repartition(_task_count(rows), *map(quoted, train.columns))
+    vectors = assembler.transform(dealt.select(*inputs, LABEL).sortWithinPartitions(*inputs, LABEL))
     booster = GBTRegressor(
         featuresCol="_features",
         labelCol=LABEL,
@@ -80,14 +80,14 @@ def fit_trees(
 
 def predict(model: PipelineModel, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
     """Add the model's prediction under `name`. A null feature counts as 0, and stays null."""
-    features = feature_order(model)
+    features = list(map(quoted, feature_order(model)))
     filled = rows.select(F.struct("*").alias("_row"), *features).fillna(0.0, features)
     return model.transform(filled).select("_row.*", F.col(PREDICTION).alias(name))
 
 
 def feature_order(model: PipelineModel) -> list[str]:
     """The feature columns that a fitted or loaded model expects, in its order."""
-    return model.stages[0].getInputCols()
+    return list(map(unquoted, model.stages[0].getInputCols()))
 
 
 def rmse_by_tree_count(model: PipelineModel, rows: DataFrame) -> list[float]:

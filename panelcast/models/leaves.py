@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from panelcast.models.split import per_horizon
 from panelcast.sources.scratch import materialize
 
+# The features that a leaf has ranges for, by the name that begins their columns.
+LEAF_FEATURES = {"price": "price_level", "momentum": "price_momentum_3y"}
 MAX_GRID_CELLS = 250_000
 _GRIDS_PER_PASS = 16
 
@@ -109,6 +111,10 @@ class LeafModel:
         """The horizons that the model has leaves for."""
         return {horizon for grids, _ in self._blocks for horizon in grids}
 
+    def features(self, horizon: int) -> list[str]:
+        """The columns that a forecast is made from, which are the same for every horizon."""
+        return list(LEAF_FEATURES.values())
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_cagr` by each row's horizon and features. A null feature counts as 0."""
         scored = rows.selectExpr(

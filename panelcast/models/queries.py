@@ -1,8 +1,15 @@
 """Named model queries over a folder of tables. New models are saved in scratch space."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.models import accuracy, backtest, experiments, inspection, jobs, split
+from panelcast.models.boosting import feature_order, predict
+from panelcast.models.features import SNAPSHOT_KEYS
+from panelcast.models.store import load_fitted
+from panelcast.operators.side_by_side import run_each
 from panelcast.plans.shared import (
     load_matrices,
     load_result_index,
@@ -12,12 +19,18 @@ from panelcast.plans.shared import (
     load_split,
     stage_matrices,
 )
-from panelcast.prices.snapshots import FEATURES, LABEL
+from panelcast.prices.matrices import read_matrix, store_matrix
+from panelcast.prices.snapshots import FEATURES, HORIZONS, LABEL
 from panelcast.schools.enrichment import with_known_education
 from panelcast.sources.scratch import materialize, new_folder
+from panelcast.sources.summaries import summary_table
 from panelcast.sources.tables import MODEL_LEAVES
 
-_SNAPSHOT = ("horizon", "city_norm", "snapshot_year")
+_SCHOOL_FEATURES = ("edu_index", "enrollment")
+_SERVED_SCHEMA = (
+    "horizon int, city_norm string, snapshot_year int, side string, feature_names array<string>,"
+    " feature_values array<double>, y_cagr double, predicted_cagr double, no_school_cagr double"
+)
 
 
 def _load_five_year_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,13 +39,13 @@ def _load_five_year_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each horizon's complete rows, divided into early training years and later test years."""
-    return load_split(spark, data_dir).select(*_SNAPSHOT, "side", *FEATURES, LABEL)
+    return load_split(spark, data_dir).select(*SNAPSHOT_KEYS, "side", *FEATURES, LABEL)
 
 
 def gapped_temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split with those training rows set aside whose labels reach into the test years."""
     rows = split.split_by_year(load_matrices(spark, data_dir), leave_gap=True)
-    return rows.select(*_SNAPSHOT, split.label_year().alias("label_year"), "side")
+    return rows.select(*SNAPSHOT_KEYS, split.label_year().alias("label_year"), "side")
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +71,7 @@ def forecast_error_by_metro(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 90% range around each test-year forecast, learned from the training years' misses."""
     return accuracy.with_intervals(load_scored_split(spark, data_dir)).select(
-        *_SNAPSHOT, "predicted_cagr", LABEL, "half_width", "covered"
+        *SNAPSHOT_KEYS, "predicted_cagr", LABEL, "half_width", "covered"
     )
 
 
@@ -99,11 +112,49 @@ def train_growth_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.train_models(spark, stage_matrices(spark, data_dir), new_folder(spark, "models"))
 
 
+def export_model_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newly trained models as a stored table of leaves, shown with one row per tree."""
+    matrix_dir = stage_matrices(spark, data_dir)
+    model_dir, leaf_path = new_folder(spark, "models"), new_folder(spark, "leaves")
+    trained = run_each(spark, partial(jobs.train_horizon, spark, matrix_dir, model_dir), HORIZONS)
+    rows = {horizon: errors.train_rows for horizon, errors in trained.items() if errors.train_rows}
+    jobs.export_leaves(spark, model_dir, matrix_dir, leaf_path, list(rows))
+
+    leaves = MODEL_LEAVES.read(spark, leaf_path)
+    listed = leaves.drop("leaf_id", "horizon", "tree_no").columns
+    in_order = F.sort_array(F.collect_list(F.struct("leaf_id", *listed))).alias("leaves")
+    train_rows = split.per_horizon(rows).cast("long").alias("train_rows")
+    trees = leaves.groupBy("horizon", "tree_no").agg(in_order)
+    return trees.select("horizon", "tree_no", train_rows, *(f"leaves.{name}" for name in listed))
+
+
+def serve_added_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts from matrices that gained school columns, beside those with the columns at 0."""
+    matrices, index = load_matrices(spark, data_dir), load_result_index(spark, data_dir)
+    enriched = materialize(with_known_education(matrices, index).drop("edu_year"))
+    matrix_dir, model_dir = new_folder(spark, "matrices"), new_folder(spark, "models")
+    nothing = summary_table(spark, [], _SERVED_SCHEMA)
+
+    def serve(horizon: int) -> DataFrame:
+        store_matrix(enriched, matrix_dir, horizon)
+        if not jobs.train_horizon(spark, matrix_dir, model_dir, horizon).train_rows:
+            return nothing
+        model = load_fitted(spark, model_dir, horizon)
+        names = feature_order(model)
+        rows = split.with_sides(read_matrix(spark, matrix_dir, horizon), names).fillna(0.0, names)
+        shown = {"feature_names": F.lit(names), "feature_values": F.array(*names)}
+        scored = predict(model, rows).withColumns(shown)
+        without_schools = scored.withColumns(dict.fromkeys(_SCHOOL_FEATURES, F.lit(0.0)))
+        return predict(model, without_schools, "no_school_cagr").select(*nothing.columns)
+
+    return reduce(DataFrame.union, run_each(spark, serve, HORIZONS).values())
+
+
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test rows scored by each new model as fitted, and as loaded from storage."""
     rows = load_split(spark, data_dir)
     return experiments.score_before_and_after_saving(rows, new_folder(spark, "models")).select(
-        *_SNAPSHOT, LABEL, "fitted_cagr", "loaded_cagr"
+        *SNAPSHOT_KEYS, LABEL, "fitted_cagr", "loaded_cagr"
     )
 
 

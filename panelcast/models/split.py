@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.names import quoted
 from panelcast.operators.ordering import OrderedGroups, has_large_group
 from panelcast.prices.snapshots import FEATURES, LABEL
 from panelcast.sources.scratch import materialize
@@ -14,13 +15,16 @@ IS_TRAIN = "side = 'train'"
 IS_TEST = "side = 'test'"
 
 
-def complete_rows(matrices: DataFrame) -> DataFrame:
+def complete_rows(matrices: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The snapshots that have every feature and a label."""
-    return matrices.dropna(subset=[*FEATURES, LABEL])
+    return matrices.dropna(subset=[*map(quoted, features), LABEL])
 
 
 def split_by_year(
-    matrices: DataFrame, train_share: float = TRAIN_SHARE, leave_gap: bool = False
+    matrices: DataFrame,
+    train_share: float = TRAIN_SHARE,
+    leave_gap: bool = False,
+    features: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """Give each complete snapshot a `side`: 'train' in a horizon's early years, else 'test'.
 
@@ -29,7 +33,7 @@ def split_by_year(
     """
     if not 0 <= train_share < 1:
         raise ValueError(f"The training share must be at least 0 and below 1, not {train_share}")
-    complete = materialize(complete_rows(matrices))
+    complete = materialize(complete_rows(matrices, features))
     calendar = complete.groupBy("horizon").agg(F.collect_set("snapshot_year")).collect()
     first_test_year = per_horizon(
         {horizon: sorted(years)[int(len(years) * train_share)] for horizon, years in calendar}
@@ -40,6 +44,14 @@ def split_by_year(
     return complete.withColumn("side", side.otherwise("train"))
 
 
+def with_sides(matrices: DataFrame, features: Sequence[str]) -> DataFrame:
+    """As `split_by_year`, but the snapshots that lack a value stay, on the side 'incomplete'."""
+    values = [F.col(quoted(name)) for name in (*features, LABEL)]
+    lacks_one = F.exists(F.array(*values), lambda value: value.isNull() | F.isnan(value))
+    incomplete = matrices.where(lacks_one).withColumn("side", F.lit("incomplete"))
+    return split_by_year(matrices, features=features).union(incomplete)
+
+
 def label_year() -> Column:
     """The year in which a snapshot's outcome becomes known."""
     return F.col("snapshot_year") + F.col("horizon")

@@ -3,19 +3,22 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import Protocol
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.models.boosting import predict
+from panelcast.models.boosting import feature_order, predict
 from panelcast.models.leaves import LeafModel
+from panelcast.models.tree_ranges import saved_leaves
 from panelcast.operators.side_by_side import run_each
 from panelcast.prices.snapshots import HORIZONS
 from panelcast.sources import files
+from panelcast.sources.scratch import materialize
 from panelcast.sources.tables import MODEL_LEAVES
+from panelcast.sources.versions import current_path, replacing
 
 logger = logging.getLogger(__name__)
 
@@ -25,6 +28,9 @@ _SAVED_MARKER = "_SUCCESS"
 class GrowthModel(Protocol):
     """Anything that forecasts growth for the horizons it was made for."""
 
+    def features(self, horizon: int) -> list[str]:
+        """The columns that a horizon's forecast is made from, in the model's order."""
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_cagr` by each row's `horizon` and features; a null feature counts as 0."""
 
@@ -35,6 +41,10 @@ class FittedModels:
 
     models: dict[int, PipelineModel]
 
+    def features(self, horizon: int) -> list[str]:
+        """The columns that the model of a horizon was fitted on."""
+        return feature_order(self.models[horizon])
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_cagr` from the model of each row's horizon."""
         scored = [
@@ -51,27 +61,53 @@ def model_path(model_dir: str, horizon: int) -> str:
 
 
 def save_fitted(spark: SparkSession, model: PipelineModel, model_dir: str, horizon: int) -> None:
-    """Save a horizon's model in place of the earlier one, and mark it as whole."""
-    with files.replacing(spark, model_path(model_dir, horizon)) as draft:
+    """Save a horizon's model, with the names and order of its features, as its newest version."""
+    with replacing(spark, model_path(model_dir, horizon)) as draft:
         model.save(draft)
         files.write_text(spark, files.join_path(draft, _SAVED_MARKER), "")
 
 
 def load_fitted(spark: SparkSession, model_dir: str, horizon: int) -> PipelineModel:
     """Load a horizon's model from storage alone. A missing or half-saved one is an error."""
-    path = model_path(model_dir, horizon)
-    if not files.exists(spark, files.join_path(path, _SAVED_MARKER)):
-        raise FileNotFoundError(f"Cannot find a saved {horizon}-year model at {path}")
-    return PipelineModel.load(path)
+    return PipelineModel.load(_saved_folder(spark, model_dir, horizon))
+
+
+def restate_fitted(
+    spark: SparkSession, model_dir: str, horizon: int
+) -> tuple[PipelineModel, DataFrame]:
+    """Load a horizon's model, and the same version of it as a table of leaves."""
+    folder = _saved_folder(spark, model_dir, horizon)
+    model = PipelineModel.load(folder)
+    return model, materialize(saved_leaves(spark, folder, feature_order(model), horizon))
 
 
 def load_model(spark: SparkSession, path: str, horizons: Sequence[int] = HORIZONS) -> GrowthModel:
     """Load the given horizons from a folder of trained models or from a table of leaves."""
-    files.require_input(spark, path, "the saved model")
-    if files.count_entries(spark, path, "model_[0-9]*y") or not files.first_data_file(spark, path):
-        fitted = run_each(spark, lambda horizon: load_fitted(spark, path, horizon), horizons)
-        return FittedModels(fitted)
+    if _holds_fitted(spark, path):
+        return FittedModels(run_each(spark, partial(load_fitted, spark, path), horizons))
+    return load_leaves(spark, path, horizons)
+
+
+def load_leaves(spark: SparkSession, path: str, horizons: Sequence[int] = HORIZONS) -> LeafModel:
+    """As `load_model`, but trained models are restated as leaves, which can be explained."""
+    if _holds_fitted(spark, path):
+        restated = run_each(spark, partial(restate_fitted, spark, path), horizons)
+        return LeafModel(reduce(DataFrame.union, (leaves for _, leaves in restated.values())))
     model = LeafModel(MODEL_LEAVES.read(spark, path).where(F.col("horizon").isin(*horizons)))
     for horizon in sorted(set(horizons) - model.horizons()):
         logger.warning("%s has no leaves for %d years, so those forecasts are 0", path, horizon)
     return model
+
+
+def _holds_fitted(spark: SparkSession, path: str) -> bool:
+    found = current_path(spark, path, "the saved model")
+    has_models = files.count_entries(spark, found, "model_[0-9]*y") > 0
+    return has_models or not files.first_data_file(spark, found)
+
+
+def _saved_folder(spark: SparkSession, model_dir: str, horizon: int) -> str:
+    subject = f"a saved {horizon}-year model"
+    folder = current_path(spark, model_path(model_dir, horizon), subject)
+    if not files.exists(spark, files.join_path(folder, _SAVED_MARKER)):
+        raise FileNotFoundError(f"Cannot find {subject} at {folder}")
+    return folder

@@ -22,16 +22,11 @@ from panelcast.operators.ordering import OrderedGroups
 from panelcast.operators.side_by_side import Outcomes, attempt_each
 from panelcast.prices.annual import panel_year_ends
 from panelcast.prices.eligibility import DEFAULT_RULES, EligibilityRules
-from panelcast.prices.jobs import (
-    build_panel,
-    filter_prices,
-    read_matrices,
-    read_panel,
-    store_matrices,
-)
+from panelcast.prices.jobs import build_panel, filter_prices, read_panel, store_matrices
+from panelcast.prices.matrices import read_matrices
 from panelcast.prices.snapshots import HORIZONS
 from panelcast.sources import files
-from panelcast.sources.outputs import write_parquet
+from panelcast.sources.outputs import read_parquet, write_parquet
 from panelcast.sources.summaries import summary_table
 
 logger = logging.getLogger(__name__)
@@ -108,7 +103,7 @@ class _Run:
             [self.year, stamps],
             lambda: write_parquet(self._ranking(trained), self._path("ranking")),
         )
-        return spark.read.schema(_RANKING_SCHEMA).parquet(self._path("ranking"))
+        return read_parquet(spark, self._path("ranking"), "the ranking")
 
     def _path(self, *names: str) -> str:
         return files.join_path(self.work_dir, *names)
@@ -121,7 +116,7 @@ class _Run:
         matrix_dir, model_dir = self._path("matrices"), self._path("models")
 
         def build() -> int:
-            annual = self.spark.read.parquet(self._path("year_ends"))
+            annual = read_parquet(self.spark, self._path("year_ends"), "the yearly prices")
             return store_matrices(annual, matrix_dir, [horizon]).all_results()[horizon]
 
         def train() -> dict[str, Any]:

@@ -12,13 +12,16 @@ from panelcast.operators.side_by_side import Outcomes, attempt_each, run_each
 from panelcast.prices.annual import panel_year_ends
 from panelcast.prices.eligibility import DEFAULT_RULES, EligibilityRules, eligible_cities
 from panelcast.prices.exports import eligible_records, export_layouts
+from panelcast.prices.matrices import matrix_path, read_matrix, store_matrix
 from panelcast.prices.panel import to_panel
 from panelcast.prices.snapshots import HORIZONS, LABEL, MATRIX_COLUMNS, snapshots
 from panelcast.prices.wide import WideLayout, read_wide
 from panelcast.sources import files
-from panelcast.sources.csv_files import number_in_file_order, read_csv, read_records
-from panelcast.sources.outputs import write_csv, write_lines, write_parquet
+from panelcast.sources.csv_files import read_csv, read_records
+from panelcast.sources.outputs import read_parquet, write_csv, write_lines, write_parquet
 from panelcast.sources.scratch import materialize
+from panelcast.sources.text_files import TextFiles
+from panelcast.sources.typed_import import import_files
 
 logger = logging.getLogger(__name__)
 
@@ -35,8 +38,8 @@ def filter_prices(
 ) -> int:
     """Write the eligible rows of a wide table as CSV with all source columns; count them.
 
-    The input is Parquet or CSV. A large CSV file is read in parallel; promising
-    `one_line_records` spares the scan that looks for quoted line breaks.
+    The input is Parquet or CSV. A large CSV file is read in parallel. With `one_line_records`, a
+    quoted line break is an error, which spares the scan that looks for those.
     """
     files.require_apart(spark, output_path, input_path)
     wide = read_wide(spark, input_path, one_line_records=one_line_records)
@@ -95,11 +98,29 @@ def store_filtered_exports(
     return kept.drop("line_text")
 
 
-def build_panel(spark: SparkSession, filtered_path: str, output_path: str) -> int:
-    """Write the long panel of a stored filtered table and count its rows."""
+def import_price_files(
+    spark: SparkSession, input_path: str, output_path: str, strict: bool = False
+) -> DataFrame:
+    """Import a CSV file of unknown columns, or a folder of them, as a typed table per file.
+
+    Returns each column's name, type, count and total. Refused files are listed in a table at the
+    output path plus `_report`. With `strict`, a refused file fails the job.
+    """
+    files.require_apart(spark, output_path, input_path)
+    return import_files(TextFiles.delivered(spark, input_path, "*.csv"), output_path, strict)
+
+
+def build_panel(
+    spark: SparkSession, filtered_path: str, output_path: str, infer_types: bool = False
+) -> int:
+    """Write the long panel of a stored filtered table and count its rows.
+
+    With `infer_types`, other columns that hold only numbers are typed too, instead of being text.
+    """
     files.require_apart(spark, output_path, filtered_path)
     # The filter stage has settled what is missing, so a city that is really named 'NA' stays.
-    return store_panel(read_wide(spark, filtered_path, verbatim=True), output_path)
+    wide = read_wide(spark, filtered_path, verbatim=True, infer_types=infer_types)
+    return store_panel(wide, output_path)
 
 
 def store_panel(wide: DataFrame, output_path: str) -> int:
@@ -111,8 +132,7 @@ def store_panel(wide: DataFrame, output_path: str) -> int:
 
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored panel."""
-    files.require_input(spark, path, "the price panel")
-    return spark.read.parquet(path)
+    return read_parquet(spark, path, "the price panel")
 
 
 def build_matrices(
@@ -133,39 +153,22 @@ def store_matrices(
     def store(horizon: int) -> int:
         if horizon not in possible:
             raise ValueError(f"A horizon must be a positive number of years, not {horizon}")
-        matrix = matrices.where(F.col("horizon") == horizon).drop("horizon")
-        rows = write_parquet(matrix, matrix_path(matrix_dir, horizon))
-        logger.info("Wrote %d rows of the %d-year matrix to %s", rows, horizon, matrix_dir)
-        return rows
+        return store_matrix(matrices, matrix_dir, horizon)
 
     return attempt_each(annual.sparkSession, store, horizons, "The matrix for horizon")
 
 
-def matrix_path(matrix_dir: str, horizon: int) -> str:
-    """Where the matrix of a horizon is stored or exported."""
-    return files.join_path(matrix_dir, f"matrix_{horizon}y")
-
-
-def read_matrices(
-    spark: SparkSession, matrix_dir: str, horizons: Sequence[int] = HORIZONS
-) -> DataFrame:
-    """Read stored matrices as one table with a `horizon` column. A missing one is an error."""
-
-    def read(horizon: int) -> DataFrame:
-        path = matrix_path(matrix_dir, horizon)
-        files.require_input(spark, path, f"the {horizon}-year matrix")
-        matrix = spark.read.schema(f"{_MATRIX_FIELDS}, {LABEL} double").parquet(path)
-        return matrix.select(F.lit(horizon).alias("horizon"), "*")
-
-    return reduce(DataFrame.union, map(read, dict.fromkeys(horizons)))
-
-
 def export_matrices(
     spark: SparkSession, matrix_dir: str, export_dir: str, horizons: Sequence[int] = HORIZONS
 ) -> dict[int, int]:
-    """Export stored matrices as sorted CSV, and count the rows of each."""
+    """Export stored matrices with all their columns as sorted CSV, and count the rows of each."""
     files.require_apart(spark, export_dir, matrix_dir)
-    return store_sorted_csv(read_matrices(spark, matrix_dir, horizons), export_dir, horizons)
+
+    def export(horizon: int) -> int:
+        matrix = read_matrix(spark, matrix_dir, horizon)
+        return store_sorted_csv(matrix, export_dir, [horizon])[horizon]
+
+    return run_each(spark, export, horizons)
 
 
 def store_sorted_csv(
@@ -174,7 +177,7 @@ def store_sorted_csv(
     """Write a CSV folder per horizon whose files, in name order, ascend by city and year."""
 
     def export(horizon: int) -> int:
-        matrix = matrices.where(F.col("horizon") == horizon).select(*MATRIX_COLUMNS).drop("horizon")
+        matrix = matrices.where(F.col("horizon") == horizon).drop("horizon")
         named = matrix.withColumnRenamed(LABEL, f"{LABEL}_{horizon}y")
         return write_csv(
             named.orderBy("city_norm", "snapshot_year"), matrix_path(export_dir, horizon)
@@ -190,10 +193,8 @@ def read_sorted_csv(
 
     def read(horizon: int) -> DataFrame:
         path, label = matrix_path(export_dir, horizon), f"{LABEL}_{horizon}y"
-        scan = read_csv(spark, path, f"{_MATRIX_FIELDS}, {label} double", one_line_records=True)
-        folder = F.regexp_replace("_path", r"[^/]*\z", "")
-        numbered = number_in_file_order(scan, "export_no", folder=folder)
-        rows = numbered.drop("folder").withColumnRenamed(label, LABEL)
-        return rows.withColumn("horizon", F.lit(horizon))
+        schema = f"{_MATRIX_FIELDS}, {label} double"
+        rows = read_csv(spark, path, schema, one_line_records=True, number_as="export_no")
+        return rows.withColumnRenamed(label, LABEL).withColumn("horizon", F.lit(horizon))
 
     return reduce(DataFrame.union, map(read, horizons))

@@ -8,6 +8,7 @@ from panelcast.functions.numbers import is_finite
 from panelcast.operators.skew import spread
 from panelcast.plans.shared import load_matrices, load_year_ends, stage_matrices
 from panelcast.prices import annual, eligibility, exports, jobs, quality, snapshots
+from panelcast.prices.matrices import read_matrices
 from panelcast.prices.snapshots import FEATURES, LABEL
 from panelcast.prices.wide import WideLayout, read_wide
 from panelcast.sources.outputs import write_csv
@@ -58,7 +59,7 @@ def city_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_snapshot_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored 5-year and 10-year training matrices."""
-    return jobs.read_matrices(spark, stage_matrices(spark, data_dir))
+    return read_matrices(spark, stage_matrices(spark, data_dir))
 
 
 def region_snapshot_matrices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,9 +17,9 @@ from panelcast.functions.csv_text import null_if_missing
 from panelcast.functions.names import quoted
 from panelcast.functions.numbers import is_finite, is_finite_sql, to_number
 from panelcast.operators.columns import compute_once
-from panelcast.sources import files
-from panelcast.sources.csv_files import number_in_file_order, read_csv
-from panelcast.sources.tables import HOME_VALUES
+from panelcast.sources.csv_files import read_csv
+from panelcast.sources.tables import HOME_VALUES, holds_parquet
+from panelcast.sources.text_files import number_in_file_order
 
 _STORED_MONTH = re.compile(r"m_([0-9]{4})_([0-9]{2})")
 _EXPORTED_MONTH = re.compile(r"[0-9]{4}-[0-9]{2}")
@@ -155,21 +155,19 @@ def read_wide(
     schema: StructType | None = None,
     verbatim: bool = False,
     one_line_records: bool = False,
+    infer_types: bool = False,
 ) -> DataFrame:
     """Read a wide table from Parquet or CSV, with its months as numbers.
 
     In CSV, junk prices become null, and so do missing-value tokens unless the text is wanted
-    `verbatim`. `schema` and `one_line_records` speed up `read_csv`. A table without `row_no` gets
-    one, since later rows win over earlier ones.
+    `verbatim`. The other options are those of `read_csv`. A table without `row_no` gets one, since
+    later rows win over earlier ones.
     """
-    files.require_input(spark, path, "the price table")
-    some_file = files.first_data_file(spark, path)
-    if some_file is None:
-        raise FileNotFoundError(f"The price table at {path} has no files")
-    if some_file.endswith(".parquet"):
+    if holds_parquet(spark, path, "the price table"):
         scan = HOME_VALUES.read(spark, path)
         return scan if "row_no" in scan.columns else number_in_file_order(scan, "row_no")
-    return _convert_text(read_csv(spark, path, schema, one_line_records, "row_no"), verbatim)
+    text = read_csv(spark, path, schema, one_line_records, "row_no", infer_types)
+    return _convert_text(text, verbatim)
 
 
 def _convert_text(wide: DataFrame, verbatim: bool) -> DataFrame:
@@ -179,6 +177,8 @@ def _convert_text(wide: DataFrame, verbatim: bool) -> DataFrame:
     if not verbatim:
         labels = text.intersection(layout.other_columns) - _ID_COLUMNS
         converted |= {name: null_if_missing(F.col(quoted(name))) for name in labels}
+    whole = {name for name, kind in wide.dtypes if kind == "bigint"} & layout.month_labels.keys()
+    converted |= {name: F.col(quoted(name)).cast("double") for name in whole}
     unread = [name for name in layout.month_labels if name in text]
     if not unread:
         return wide.withColumns(converted)

@@ -5,21 +5,27 @@
 
 import logging
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.names import city_key
-from panelcast.models.store import load_model
+from panelcast.models import attribution
+from panelcast.models.features import model_inputs, with_features_filled
+from panelcast.models.split import IS_TRAIN, split_by_year
+from panelcast.models.store import GrowthModel, load_leaves, load_model
 from panelcast.places.coordinates import read_coordinates
-from panelcast.prices.jobs import read_matrices
+from panelcast.prices.annual import last_prices
+from panelcast.prices.matrices import in_asked_years, read_matrix, stacked
 from panelcast.prices.snapshots import FEATURES, HORIZONS, LABEL
+from panelcast.prices.wide import read_wide
+from panelcast.releases.updates import base_years, patch_years, winning_changes
 from panelcast.serving import maps, rankings, requests
+from panelcast.serving.published import ForecastTable, region_forecasts
 from panelcast.sources import files
 from panelcast.sources.outputs import write_lines
 from panelcast.sources.scratch import materialize
-from panelcast.sources.tables import BATCH_REQUESTS, FORECAST_REQUESTS
+from panelcast.sources.tables import BATCH_REQUESTS, FORECAST_REQUESTS, PRICE_UPDATES
 
 logger = logging.getLogger(__name__)
 
@@ -28,23 +34,19 @@ def read_scored(
     spark: SparkSession,
     matrix_dir: str,
     model_path: str,
-    years: Sequence[int] | None = None,
+    years: Sequence[int] | DataFrame | None = None,
     horizons: Sequence[int] = HORIZONS,
+    filled: bool = False,
 ) -> DataFrame:
-    """The stored snapshots of the given years, or of all, with `predicted_cagr`.
+    """The stored snapshots with the features of their model and its `predicted_cagr`.
 
-    A missing matrix or model is an error; a requested year without rows is logged.
+    Only the given `years` are read, or those that a table of requests names. With `filled`, a
+    missing feature shows as the 0 that the model saw. A missing matrix or model is an error, and so
+    is a matrix that lacks a feature of its model. A listed year without rows is logged.
     """
-    if not horizons or not set(horizons) <= set(HORIZONS):
-        raise ValueError(f"Horizons must be among {list(HORIZONS)}, not {list(horizons)}")
-    matrices = read_matrices(spark, matrix_dir, horizons)
+    matrices = _read_served(spark, matrix_dir, horizons)
     model = load_model(spark, model_path, horizons)
-    if years is not None:
-        matrices = matrices.where(F.col("snapshot_year").isin(list(years)))
-        found = set(map(tuple, matrices.select(*rankings.LIST_KEYS).distinct().collect()))
-        for horizon, year in sorted(set(product(horizons, years)) - found):
-            logger.warning("The %d-year matrix has no rows for %d", horizon, year)
-    return model.score(matrices)
+    return model.score(_inputs(matrices, model, years, filled))
 
 
 def predict_city(
@@ -56,33 +58,48 @@ def predict_city(
     horizon: int = requests.DEFAULT_HORIZON,
 ) -> DataFrame:
     """The forecast for one city and year with the features it used; no row if there is none."""
-    scored = read_scored(spark, matrix_dir, model_path, [year], [horizon])
-    found = scored.withColumn("city", F.lit(city)).where(F.col("city_norm") == city_key("city"))
-    return found.fillna(0.0, list(FEATURES)).drop("city", LABEL)
+    scored = read_scored(spark, matrix_dir, model_path, [year], [horizon], filled=True)
+    asked = scored.withColumn("_city", F.lit(city))
+    return asked.where(F.col("city_norm") == city_key("_city")).drop("_city", LABEL)
 
 
 def predict_cities(
     spark: SparkSession, requests_path: str, matrix_dir: str, model_path: str
 ) -> DataFrame:
     """Answer the single-city requests of a stored log."""
-    log = FORECAST_REQUESTS.read(spark, requests_path)
-    return requests.answer_predictions(log, read_scored(spark, matrix_dir, model_path))
+    log = FORECAST_REQUESTS.read(spark, requests_path).where("endpoint = 'predict'")
+    scored = read_scored(spark, matrix_dir, model_path, log, filled=True)
+    return requests.answer_predictions(log, scored)
 
 
 def predict_batches(
     spark: SparkSession, requests_path: str, matrix_dir: str, model_path: str
 ) -> DataFrame:
     """Answer a stored log of JSON batch requests."""
-    log = BATCH_REQUESTS.read(spark, requests_path)
-    return requests.answer_batches(log, read_scored(spark, matrix_dir, model_path))
+    items = requests.batch_items(BATCH_REQUESTS.read(spark, requests_path))
+    return requests.answer_batches(items, read_scored(spark, matrix_dir, model_path, items))
 
 
 def answer_rank_log(
     spark: SparkSession, requests_path: str, matrix_dir: str, model_path: str
 ) -> DataFrame:
     """Answer the ranking requests of a stored log."""
-    log = FORECAST_REQUESTS.read(spark, requests_path)
-    return requests.answer_rankings(log, read_scored(spark, matrix_dir, model_path))
+    log = FORECAST_REQUESTS.read(spark, requests_path).where("endpoint = 'rank'")
+    return requests.answer_rankings(log, read_scored(spark, matrix_dir, model_path, log))
+
+
+def explain(
+    spark: SparkSession,
+    matrix_dir: str,
+    model_path: str,
+    years: Sequence[int] | None = None,
+    horizons: Sequence[int] = HORIZONS,
+) -> DataFrame:
+    """Split the forecasts of the years into the training mean and the effect of each feature."""
+    matrices = _read_served(spark, matrix_dir, horizons)
+    model = load_leaves(spark, model_path, horizons)
+    background = split_by_year(_inputs(matrices, model)).where(IS_TRAIN)
+    return attribution.explain(model.score(_inputs(matrices, model, years)), background, model)
 
 
 def rank(
@@ -146,3 +163,97 @@ def store_json(ranking: DataFrame, output_path: str) -> DataFrame:
     written = write_lines(records.select("record"), output_path)
     logger.info("Wrote %d ranking records to %s", written, output_path)
     return records
+
+
+def publish_forecasts(
+    spark: SparkSession,
+    prices_path: str,
+    model_path: str,
+    table_path: str,
+    updates_path: str | None = None,
+) -> int:
+    """Forecast and rank every region, as a new version of the serving table; return its number.
+
+    The prices are those of a wide table, after the releases at `updates_path` if there are any.
+    """
+    files.require_apart(spark, table_path, *filter(None, [prices_path, model_path, updates_path]))
+    model = load_model(spark, model_path)
+    if others := {name for years in HORIZONS for name in model.features(years)} - set(FEATURES):
+        raise ValueError(f"Prices alone don't give {sorted(others)}, which the model needs")
+    prices = base_years(read_wide(spark, prices_path))
+    if updates_path:
+        prices = patch_years(prices, winning_changes(PRICE_UPDATES.read(spark, updates_path)))
+
+    table = ForecastTable(spark, table_path)
+    version_no = table.publish(table.draft(region_forecasts(last_prices(prices), model)))
+    logger.info("Published version %d of %s", version_no, table_path)
+    return version_no
+
+
+def restore_forecasts(spark: SparkSession, table_path: str, version_no: int) -> int:
+    """Make an earlier version of the serving table current again; return its new number."""
+    return ForecastTable(spark, table_path).restore(version_no)
+
+
+def read_forecasts(
+    spark: SparkSession, table_path: str, version_no: int | None = None
+) -> DataFrame:
+    """Read the current or an earlier version of the serving table."""
+    return ForecastTable(spark, table_path).read(version_no)
+
+
+def rank_regions(
+    spark: SparkSession,
+    table_path: str,
+    year: int,
+    horizon: int = requests.DEFAULT_HORIZON,
+    length: int = rankings.RANKING_LENGTH,
+    version_no: int | None = None,
+) -> DataFrame:
+    """The best regions of one year in the serving table, read from that year's files alone."""
+    ranking = ForecastTable(spark, table_path).ranking(year, horizon, length, version_no)
+    return ranking.orderBy("rank_no")
+
+
+def look_up_region(
+    spark: SparkSession, table_path: str, region_id: int, version_no: int | None = None
+) -> DataFrame:
+    """One region's forecasts in the serving table, read from the row groups that can hold it."""
+    return ForecastTable(spark, table_path).region(region_id, version_no)
+
+
+def _read_served(
+    spark: SparkSession, matrix_dir: str, horizons: Sequence[int]
+) -> dict[int, DataFrame]:
+    if not horizons or not set(horizons) <= set(HORIZONS):
+        raise ValueError(f"Horizons must be among {list(HORIZONS)}, not {list(horizons)}")
+    return {horizon: read_matrix(spark, matrix_dir, horizon) for horizon in horizons}
+
+
+def _inputs(
+    matrices: dict[int, DataFrame],
+    model: GrowthModel,
+    years: Sequence[int] | DataFrame | None = None,
+    filled: bool = False,
+) -> DataFrame:
+    """The wanted years of each matrix as one table, with the features of that horizon's model."""
+    inputs = (
+        model_inputs(_in_years(matrix, years, horizon), model.features(horizon), horizon)
+        for horizon, matrix in matrices.items()
+    )
+    return stacked(map(with_features_filled, inputs) if filled else inputs)
+
+
+def _in_years(
+    matrix: DataFrame, years: Sequence[int] | DataFrame | None, horizon: int
+) -> DataFrame:
+    if years is None:
+        return matrix
+    if isinstance(years, DataFrame):
+        return in_asked_years(matrix, years)
+    wanted = matrix.where(F.col("snapshot_year").isin(list(years)))
+    # A row's year is in the name of its folder, so this reads no more than the files' footers.
+    found = wanted.agg(F.collect_set("snapshot_year")).first()[0]
+    for year in sorted(set(years).difference(found)):
+        logger.warning("The %d-year matrix has no rows for %d", horizon, year)
+    return wanted

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.display import percent_text, price_text
+from panelcast.functions.names import quoted
+from panelcast.models.features import feature_columns
 from panelcast.operators.ordering import top_per_group
 from panelcast.prices.snapshots import FEATURES, LABEL
 from panelcast.sources.scratch import materialize
@@ -18,7 +20,7 @@ LIST_KEYS = ("horizon", "snapshot_year")
 def top_predicted(scored: DataFrame, length: int = RANKING_LENGTH) -> DataFrame:
     """Per horizon and year, the cities with the highest forecast. Features are shown unfilled."""
     ranked = top_per_group(scored, LIST_KEYS, [-F.col("predicted_cagr"), "city_norm"], length)
-    return ranked.select(*LIST_KEYS, "rank_no", "city_norm", "predicted_cagr", *FEATURES)
+    return ranked.select(*LIST_KEYS, "rank_no", "city_norm", "predicted_cagr", *_features(scored))
 
 
 def top_realized(matrices: DataFrame, length: int = RANKING_LENGTH) -> DataFrame:
@@ -80,7 +82,12 @@ def with_json_records(ranking: DataFrame) -> DataFrame:
         F.col("snapshot_year").alias("year"),
         F.col("horizon").alias("horizon_years"),
         "predicted_cagr",
-        F.struct(*FEATURES).alias("features"),
+        F.struct(*_features(ranking)).alias("features"),
     )
     text = F.to_json(record, {"ignoreNullFields": "false"}).alias("record")
-    return ranking.select(*LIST_KEYS, "rank_no", text, "city_norm", "predicted_cagr", *FEATURES)
+    shown = ["city_norm", "predicted_cagr", *_features(ranking)]
+    return ranking.select(*LIST_KEYS, "rank_no", text, *shown)
+
+
+def _features(rows: DataFrame) -> list[str]:
+    return list(map(quoted, feature_columns(rows)))

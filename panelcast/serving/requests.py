@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.names import city_key
+from panelcast.functions.names import city_key, quoted
+from panelcast.models.features import feature_columns
 from panelcast.operators.columns import compute_once
 from panelcast.operators.skew import salted_lookup
-from panelcast.prices.snapshots import FEATURES, HORIZONS
+from panelcast.prices.snapshots import HORIZONS
 from panelcast.serving.rankings import LIST_KEYS, RANKING_LENGTH, top_predicted
 from panelcast.session import temporary_settings
 from panelcast.sources.scratch import materialize
@@ -25,17 +26,16 @@ def single_city_requests(requests: DataFrame) -> DataFrame:
 
 
 def answer_predictions(requests: DataFrame, scored: DataFrame) -> DataFrame:
-    """Answer each distinct 'predict' request, with the features as the model saw them."""
+    """Answer each distinct 'predict' request with its forecast and all features of `scored`."""
     asked, fault = single_city_requests(requests), F.col("fault")
-    answer = ["predicted_cagr", *FEATURES]
-    forecasts = scored.fillna(0.0, list(FEATURES)).select(*_SNAPSHOT, *answer)
-    answered = salted_lookup(asked, forecasts, _SNAPSHOT, ["request_id"])
-    return answered.select(
+    answer = F.struct("predicted_cagr", *map(quoted, feature_columns(scored))).alias("answer")
+    answered = salted_lookup(asked, scored.select(*_SNAPSHOT, answer), _SNAPSHOT, ["request_id"])
+    return answered.withColumn("answer", F.when(fault.isNull(), F.col("answer"))).select(
         "request_id",
         "received_at",
         *_SNAPSHOT,
-        F.coalesce(fault, _found("predicted_cagr")).alias("status"),
-        *[F.when(fault.isNull(), F.col(name)).alias(name) for name in answer],
+        F.coalesce(fault, _found("answer")).alias("status"),
+        "answer.*",
     )
 
 
@@ -49,7 +49,8 @@ def answer_rankings(requests: DataFrame, scored: DataFrame) -> DataFrame:
     fault = _first_fault(F.col("snapshot_year").isNull() | (F.col("top_n") < 0))
     asked = materialize(asked.select("request_id", *LIST_KEYS, "top_n", fault.alias("fault")))
     longest = asked.where("fault IS NULL").agg(F.max("top_n")).first()[0]
-    ranked = materialize(top_predicted(scored, max(longest or 0, 1)).drop(*FEATURES))
+    forecasts = scored.select(*_SNAPSHOT, "predicted_cagr")
+    ranked = materialize(top_predicted(forecasts, max(longest or 0, 1)))
 
     one_row_per_list = ranked.groupBy(*LIST_KEYS).agg(F.max("rank_no").alias("available"))
     judged = asked.join(F.broadcast(one_row_per_list), list(LIST_KEYS), "left").withColumn(
@@ -68,9 +69,8 @@ def answer_rankings(requests: DataFrame, scored: DataFrame) -> DataFrame:
     )
 
 
-def answer_batches(batches: DataFrame, scored: DataFrame) -> DataFrame:
-    """Answer each city of each distinct JSON batch in order; a faulty batch gets one row."""
-    items = batch_items(batches)
+def answer_batches(items: DataFrame, scored: DataFrame) -> DataFrame:
+    """Answer the `batch_items` of JSON batches: each city in order, or a faulty batch's one row."""
     forecasts = scored.select(*_SNAPSHOT, "predicted_cagr")
     return salted_lookup(items, forecasts, _SNAPSHOT, ["batch_id", "item_no"]).select(
         "batch_id",

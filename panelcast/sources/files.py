@@ -1,16 +1,11 @@
 """Small file operations on any file system that Spark can reach."""
 
-import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
-from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-# Names that Spark's table and model writers put directly into an output folder.
-_WRITTEN_BY_SPARK = "{part-*,_SUCCESS,_temporary,.*.crc,.spark-staging-*,*=*,metadata,stages}"
-
 
 def join_path(folder: str, *names: str) -> str:
     """Append names to a folder path or URI."""
@@ -64,6 +59,21 @@ def matching_names(spark: SparkSession, path: str, pattern: str) -> list[str]:
     return [entry.rpartition("/")[2] for entry in paths.mkString("\0").split("\0") if entry]
 
 
+def sized_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The name and size of each file directly in a folder, fetched on demand."""
+    system, location = locate(spark, folder)
+    entries = system.listStatusIterator(location)
+    while entries.hasNext():
+        if (entry := entries.next()).isFile():
+            yield entry.getPath().getName(), entry.getLen()
+
+
+def glob_regex(spark: SparkSession, pattern: str) -> str:
+    """The regular expression, as Spark reads them, for the names that a glob pattern matches."""
+    compiled = getattr(spark._jvm, "org.apache.hadoop.fs.GlobPattern").compile(pattern)
+    return rf"(?s)\A(?:{compiled.pattern()})\z"
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     system, location = locate(spark, path)
@@ -102,6 +112,18 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def create_if_absent(spark: SparkSession, path: str) -> bool:
+    """Create an empty file, and tell whether this call was the one that did."""
+    system, location = locate(spark, path)
+    try:
+        system.create(location, False).close()
+    except Py4JJavaError:
+        if system.exists(location):
+            return False
+        raise
+    return True
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Read a small text file; None if it is missing."""
     system, location = locate(spark, path)
@@ -114,16 +136,6 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def read_start(spark: SparkSession, path: str, size: int) -> bytes:
-    """The first `size` bytes of a file, or all of a shorter one."""
-    system, location = locate(spark, path)
-    stream = system.open(location)
-    try:
-        return bytes(stream.readNBytes(size))
-    finally:
-        stream.close()
-
-
 def require_input(spark: SparkSession, path: str, what: str) -> None:
     """Fail with a plain message unless the input exists and its writer has finished."""
     system, location = locate(spark, path)
@@ -133,49 +145,6 @@ def require_input(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"Cannot use {what} at {path}: it is only half written")
 
 
-@contextmanager
-def replacing(spark: SparkSession, path: str) -> Iterator[str]:
-    """Where to write output so that it is at `path` once the block has ended without an error.
-
-    Earlier output stays readable until then, as the new one is written beside it. A path that
-    holds anything other than the output of a job is refused, and left alone.
-    """
-    if not _holds_output(spark, path):
-        yield path
-        return
-    system, location = locate(spark, path)
-    draft = f"{qualified(spark, path)}.writing-{uuid.uuid4().hex}"
-    _, written = locate(spark, draft)
-    try:
-        yield draft
-    except BaseException:
-        system.delete(written, True)
-        raise
-    set_aside(spark, path)
-    if not system.rename(written, location):
-        raise OSError(f"Cannot move the new output at {draft} to {path}")
-
-
-def set_aside(spark: SparkSession, path: str) -> bool:
-    """Move a job's output to a `_replaced` folder beside it. Tells whether there was any."""
-    if not _holds_output(spark, path):
-        return False
-    system, location = locate(spark, path)
-    earlier = system.makeQualified(location)
-    name = f"{earlier.getName()}-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
-    _, kept = locate(spark, join_path(earlier.getParent().toString(), "_replaced", name))
-    if not (system.mkdirs(kept.getParent()) and system.rename(earlier, kept)):
-        raise OSError(f"Cannot move the earlier output at {path} to {kept.toString()}")
-    return True
-
-
-def _holds_output(spark: SparkSession, path: str) -> bool:
-    entries = count_entries(spark, path, "*")
-    if entries > count_entries(spark, path, _WRITTEN_BY_SPARK) or is_file(spark, path):
-        raise FileExistsError(f"Will not replace {path}: it holds files that no job wrote")
-    return entries > 0
-
-
 def require_apart(spark: SparkSession, output_path: str, *input_paths: str) -> None:
     """Refuse an output path that is, contains or lies in one of the inputs."""
     for input_path in input_paths:
@@ -193,3 +162,9 @@ def qualified(spark: SparkSession, path: str) -> str:
     """The path in full, with the scheme of its file system."""
     system, location = locate(spark, path)
     return system.makeQualified(location).toString()
+
+
+def uri(spark: SparkSession, path: str) -> str:
+    """As `qualified`, but with special characters escaped."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()

@@ -1,38 +1,114 @@
-"""Writers for job output. Each creates missing folders and replaces the job's earlier output.
+"""Writing job output and reading it again.
 
-The earlier output stays in place until the new one is whole. It is then moved aside rather than
-deleted, so neither a failed write nor a wrong path costs data.
+Each writer creates missing folders and publishes a new version in place of the earlier output.
+That stays on storage, so neither a failed write nor a wrong path costs data.
 """
 
+import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from panelcast.functions.names import quoted
 from panelcast.sources import files
-from panelcast.sources.csv_files import CSV_DIALECT
+from panelcast.sources.summaries import summary_table
+from panelcast.sources.versions import VersionedFolder, current_path, replacing
 
+# Standard CSV: quotes are doubled rather than escaped, and surrounding spaces are data.
+_CSV_DIALECT = {
+    "header": "true",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+_SCHEMA_FILE = "_schema.json"
 
-def write_parquet(rows: DataFrame, path: str) -> int:
+
+@dataclass(frozen=True)
+class LookupLayout:
+    """A Parquet layout from which a reader takes only what it asks for.
+
+    There is a folder for each value of the `folders` columns, and a filter on those opens no other.
+    Within a folder, files and row groups hold ascending ranges of the `key`, so a lookup reads one
+    group of at most `group_rows` rows. The group's Bloom filter spares that too for an absent key.
+    """
+
+    folders: Sequence[str]
+    key: str
+    group_rows: int = 65_536
+
+    def write(self, rows: DataFrame, folder: str) -> int:
+        """Write rows into a new folder, and count them."""
+        options = {
+            "parquet.block.row.count.limit": self.group_rows,
+            # Parquet leaves out the Bloom filter of a column that fits a dictionary.
+            f"parquet.enable.dictionary#{self.key}": False,
+            f"parquet.bloom.filter.enabled#{self.key}": True,
+            "parquet.bloom.filter.adaptive.enabled": True,
+            "parquet.bloom.filter.max.bytes": max(2 * self.group_rows, 1024),
+        }
+        ordered = rows.orderBy(*self.folders, self.key)
+        written = _write(ordered, folder, "parquet", self.folders, **options)
+        # Without it, an empty table would have no columns and the folder columns would come last.
+        schema_file = files.join_path(folder, _SCHEMA_FILE)
+        files.write_text(rows.sparkSession, schema_file, rows.schema.json())
+        return written
+
+
+def write_parquet(rows: DataFrame, path: str, layout: LookupLayout | None = None) -> int:
     """Write a table as Parquet and return its row count."""
-    return _replace(rows, path, "parquet")
+    with replacing(rows.sparkSession, path) as draft:
+        return layout.write(rows, draft) if layout else _write(rows, draft, "parquet")
 
 
 def write_csv(rows: DataFrame, path: str) -> int:
     """Write a table as CSV files, each with a header, and return its row count."""
-    return _replace(rows, path, "csv", **CSV_DIALECT)
+    # Unquoted, a lone field of spaces would be a blank line.
+    lone_field = len(rows.columns) == 1
+    with replacing(rows.sparkSession, path) as draft:
+        return _write(rows, draft, "csv", quoteAll=lone_field, **_CSV_DIALECT)
 
 
 def write_lines(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> int:
     """Write one text column as lines, in subfolders by the `folders` columns; count the lines."""
-    return _replace(rows, path, "text", folders)
+    with replacing(rows.sparkSession, path) as draft:
+        return _write(rows, draft, "text", folders)
+
+
+def read_parquet(spark: SparkSession, path: str, subject: str = "the table") -> DataFrame:
+    """Read a job's current Parquet output, or any other Parquet file or folder."""
+    folder = current_path(spark, path, subject)
+    declared = files.read_text(spark, files.join_path(folder, _SCHEMA_FILE))
+    if declared is None:
+        return spark.read.parquet(folder)
+    schema = StructType.fromJson(json.loads(declared))
+    return spark.read.schema(schema).parquet(folder).select(*map(quoted, schema.names))
+
+
+def list_versions(spark: SparkSession, output_path: str) -> DataFrame:
+    """List where the versions of an output lie: the 'current', 'earlier' and 'abandoned' ones."""
+    files.require_input(spark, output_path, "the output")
+    output = VersionedFolder(spark, output_path)
+    records = [
+        {
+            "version_no": version.number,
+            "state": "current" if version.is_current else "earlier",
+            "folder": version.folder,
+        }
+        for version in reversed(output.versions())
+    ]
+    records += [{"state": "abandoned", "folder": draft} for draft in output.abandoned_drafts()]
+    return summary_table(spark, records, "version_no int, state string, folder string")
 
 
-def _replace(
-    rows: DataFrame, path: str, file_format: str, folders: Sequence[str] = (), **options: str
+def _write(
+    rows: DataFrame, folder: str, file_format: str, folders: Sequence[str] = (), **options: object
 ) -> int:
     written = Observation()
     counted = rows.observe(written, F.count(F.lit(1)).alias("rows"))
-    with files.replacing(rows.sparkSession, path) as draft:
-        counted.write.save(draft, file_format, "append", list(folders) or None, **options)
+    counted.write.save(folder, file_format, partitionBy=list(folders) or None, **options)
     return written.get["rows"]

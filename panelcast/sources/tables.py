@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.sources import files
+from panelcast.sources.versions import current_path
 
 
 @dataclass(frozen=True)
@@ -24,8 +25,8 @@ class Table:
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Read the table from its own path."""
-        files.require_input(spark, path, f"the {self.name} table")
-        return (spark.read.schema(self.schema) if self.schema else spark.read).parquet(path)
+        found = current_path(spark, path, f"the {self.name} table")
+        return (spark.read.schema(self.schema) if self.schema else spark.read).parquet(found)
 
     def stream(
         self, spark: SparkSession, path: str, files_per_batch: int | None = None
@@ -45,6 +46,14 @@ class Table:
         return reader.option("maxFileAge", "36500d").parquet(path)
 
 
+def holds_parquet(spark: SparkSession, path: str, subject: str) -> bool:
+    """Whether an input that may also be CSV is Parquet. A missing or empty one is an error."""
+    some_file = files.first_data_file(spark, current_path(spark, path, subject))
+    if some_file is None:
+        raise FileNotFoundError(f"Cannot find {subject} at {path}: there are no files")
+    return some_file.endswith(".parquet")
+
+
 _LINES = "file_path string, line_no bigint, line_text string"
 _COUNTY = "state_code string, county_name string"
 

@@ -24,7 +24,8 @@ from panelcast.models.split import IS_TEST, IS_TRAIN, split_by_year
 from panelcast.models.store import load_fitted, load_model, save_fitted
 from panelcast.plans.ranking_run import run_ranking
 from panelcast.plans.shared import load_matrices, load_scored_split, load_split
-from panelcast.prices.jobs import matrix_path
+from panelcast.prices.matrices import matrix_path
+from panelcast.sources.outputs import read_parquet
 from panelcast.sources.tables import HOME_VALUES, MODEL_LEAVES
 from tests.awkward_tables import write_tables
 from tests.builders import frame
@@ -228,7 +229,7 @@ def test_the_bootstrap_repeats_and_agrees_with_the_formula(spark, sample_dir):
 
 def test_the_default_run_beats_the_mean_and_tells_cities_apart(spark, large_sample_dir, tmp_path):
     ranking = run_ranking(spark, HOME_VALUES.path(large_sample_dir), str(tmp_path)).toPandas()
-    errors = spark.read.parquet(str(tmp_path / "errors")).collect()
+    errors = read_parquet(spark, str(tmp_path / "errors")).collect()
     assert [row.status for row in errors] == ["ok", "ok"]
     assert all(row.mae <= row.rmse < 0.85 * row.baseline_rmse for row in errors)
     for _, cities in ranking.groupby("horizon"):

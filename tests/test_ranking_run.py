@@ -7,6 +7,7 @@ import pytest
 from panelcast import cli
 from panelcast.models.boosting import BoostingSettings
 from panelcast.plans import ranking_run
+from panelcast.sources.outputs import read_parquet
 from tests.builders import city, save, steady_prices, wide_table
 from tests.comparison import rows_of
 
@@ -56,7 +57,7 @@ def test_a_run_resumes_where_it_stopped(spark, tmp_path, stages):
 
     stages.failing = {("train_horizon", "10")}
     assert {row[0] for row in run()} == {5}
-    errors = spark.read.parquet(str(work / "errors"))
+    errors = read_parquet(spark, str(work / "errors"))
     assert rows_of(errors, "horizon", "status") == [(5, "ok"), (10, "failed")]
 
     stages.failing = set()
@@ -84,7 +85,7 @@ def test_the_command_line_runs_stage_by_stage(spark, tmp_path, capsys):
     ]
     assert [cli.main(command) for command in commands] == [0] * len(commands)
     assert "baseline_rmse" in capsys.readouterr().out
-    assert spark.read.parquet(ranking).count() == 8
+    assert read_parquet(spark, ranking).count() == 8
 
     assert cli.main(["rank", matrices, models]) == 1
     assert cli.main(["rank", matrices, models, "--horizons", "5", "--save-as", models]) == 1

@@ -9,9 +9,11 @@ from panelcast.operators.headed_lines import RefusedFilesError, report_path_for
 from panelcast.schools import jobs
 from panelcast.schools.corrections import SchoolStore
 from panelcast.sources.keyed_table import KeyedTable
+from panelcast.sources.outputs import read_parquet
 from panelcast.sources.tables import SCHOOL_RESULTS
 from tests.builders import arrow_table, frame, save
 from tests.comparison import rows_of
+from tests.storage import current
 
 FILES = {
     "scores_2019_campus.csv": [
@@ -51,7 +53,7 @@ def test_the_index_is_built_from_a_folder(spark, drop_folder, tmp_path, caplog):
         ("ALDER", 2021, 50, 70, 30, 200),
         ("ST BIRCH", 2019, 28.75, 45, 12.5, 400),
     ]
-    written = [row for file in output.glob("*.csv") for row in csv.DictReader(file.open())]
+    written = [row for file in current(output).glob("*.csv") for row in csv.DictReader(file.open())]
     assert sorted(row["edu_index"] for row in written) == ["20.0", "28.75", "50.0"]
 
 
@@ -69,7 +71,7 @@ def test_every_file_and_record_counts_or_is_refused(spark, tmp_path, text, reaso
 
     index = jobs.build_index(spark, str(folder), output)
     assert rows_of(index, "city_norm", "edu_index") == [("A", 93.5), ("B", 30), ("C", 15)]
-    assert rows_of(spark.read.parquet(report_path_for(output))) == [("d_2020.csv", True, reason)]
+    assert rows_of(read_parquet(spark, report_path_for(output))) == [("d_2020.csv", True, reason)]
     assert rows_of(jobs.take_in_folder(spark, str(folder), str(tmp_path / "records"))) == [
         (".c_2019.csv", "ok", 2, 0, 1, 10, 15),
         ("_b_2019.csv", "ok", 1, 0, 1, 10, 30),
@@ -81,8 +83,8 @@ def test_every_file_and_record_counts_or_is_refused(spark, tmp_path, text, reaso
 def test_unusable_records_are_quarantined_as_written(spark, drop_folder, tmp_path):
     records, quarantine = str(tmp_path / "records"), str(tmp_path / "quarantine")
     jobs.combine_files(spark, drop_folder, records, quarantine)
-    assert spark.read.parquet(records).count() == 4
-    assert rows_of(spark.read.parquet(quarantine)) == [
+    assert read_parquet(spark, records).count() == 4
+    assert rows_of(read_parquet(spark, quarantine)) == [
         ("scores_2019_campus.csv", 4, 'St. Birch,"1,200",50,50', "bad_enrollment"),
         ("scores_2019_campus.csv", 5, "St. Birch,50,*,10", "bad_score"),
         ("scores_2020_district.csv", 3, "30,,Alder,70,200", "no_year"),

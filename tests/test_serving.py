@@ -13,6 +13,7 @@ from panelcast.sources.tables import CITY_COORDS, MODEL_LEAVES
 from tests.awkward_tables import write_tables
 from tests.builders import arrow_table, frame, save
 from tests.comparison import defined_result, rows_of
+from tests.storage import current
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +58,8 @@ def test_repeated_coordinates_are_refused(spark, stored, tmp_path):
 
 def test_published_records_hold_the_ranking_and_no_label(spark, data_dir, stored, tmp_path):
     jobs.publish_rankings(spark, *stored, str(tmp_path))
-    records = [json.loads(line) for file in tmp_path.glob("part-*") for line in file.open()]
+    parts = current(tmp_path).glob("part-*")
+    records = [json.loads(line) for file in parts for line in file.open()]
     expected = [
         {
             "city": row["city_norm"],

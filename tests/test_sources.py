@@ -15,9 +15,10 @@ from panelcast.operators.quoted_lines import join_quoted_lines
 from panelcast.sources import files, scratch
 from panelcast.sources.csv_files import read_csv, read_lines, read_records
 from panelcast.sources.keyed_table import KeyedTable
-from panelcast.sources.outputs import write_csv, write_parquet
+from panelcast.sources.outputs import read_parquet, write_csv, write_parquet
 from tests.builders import file_lines, frame
 from tests.comparison import rows_of
+from tests.storage import current
 
 PRICES = "key string, version int, price int"
 
@@ -83,8 +84,8 @@ def test_earlier_output_is_replaced_but_other_files_are_not(spark, tmp_path):
     output = tmp_path / "new" / "folder"
     assert write_csv(spark.range(9), str(output)) == 9
     assert write_parquet(spark.range(0), str(output)) == 0
-    assert not list(output.rglob("*.csv"))
-    assert list(tmp_path.glob("new/_replaced/folder-*/*.csv"))
+    assert not list(current(output).rglob("*.csv"))
+    assert list(output.glob("_versions/*/*.csv"))
     (output / "notes.txt").write_text("mine")
     for path in (output, output / "notes.txt", tmp_path):
         with pytest.raises(FileExistsError):
@@ -97,8 +98,9 @@ def test_a_failed_write_leaves_the_earlier_output_in_place(spark, tmp_path):
     write_parquet(spark.range(3), output)
     with pytest.raises(PySparkException):
         write_parquet(spark.range(1).select(F.raise_error("stop").cast("int").alias("id")), output)
-    assert rows_of(spark.read.parquet(output)) == [(0,), (1,), (2,)]
+    assert rows_of(read_parquet(spark, output)) == [(0,), (1,), (2,)]
     assert [path.name for path in tmp_path.iterdir()] == ["table"]
+    assert list(tmp_path.glob("table/_versions/*")) == [current(output)]
 
 
 def test_any_text_survives_the_way_through_csv(spark, tmp_path):
