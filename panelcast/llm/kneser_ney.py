@@ -20,39 +20,45 @@ folds by hash, a model is counted from each, and every text is scored by that of
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import groupby, pairwise
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import list_sums, offsets_of, run_offsets
-from panelcast.llm.ngrams import Ngrams, long_ids_of, places_in
-from panelcast.llm.packed_integers import PACKED_ARROW, PACKED_SQL, pack, unpack
+from panelcast.llm.arrays import list_sums, run_offsets
+from panelcast.llm.ngram_blocks import (
+    BLOCKS,
+    PARTS_PER_SUM,
+    added,
+    block_rows,
+    by_shard,
+    each_row,
+    pack_counts,
+    shard_counts,
+    steps_of,
+    unpack_counts,
+)
+from panelcast.llm.ngram_layout import Layout
+from panelcast.llm.ngram_tables import Shard, Smoothing, adjusted_counts, count_histogram
+from panelcast.llm.ngrams import Counts, Ngrams, places_in
+from panelcast.llm.packed_integers import pack, unpack
 from panelcast.llm.tasks import map_batches, map_slices
-from panelcast.llm.vocabulary import BEGIN, CLASSES, ECHO, END, SHORT_IDS, Vocabulary
+from panelcast.llm.vocabulary import CLASSES, ECHO, Vocabulary
 from panelcast.operators.skew import shuffle_width
 from panelcast.sources.scratch import materialize
 
 # The columns that name a text in the result of `perplexities`.
 TEXT_KEY = ["text_key", "n_bytes"]
 
-# Sorted n-grams of one order, and the count of each.
-Counts = tuple[Ngrams, np.ndarray]
-
-_FALLBACK_DISCOUNTS = np.array([0, 0.5, 1, 1.5])
 # Costs are added as whole numbers of this fraction of a nat, so the order of adding can't matter.
 _COST_UNIT = 2.0**-16
 _MAX_ORDER = 4
-_MIN_GROUPS = 8
 _SCORED_BYTES_PER_CELL = 256 * 1024 * 1024
-_PARTS_PER_SUM = 8
-_BLOCKS = f"shard int, block {PACKED_SQL}"
 # What a block holds, in the order in which a shard reads them.
 _PAIRS, _NGRAMS, _WORDS, _REQUEST = _SIDES = range(4)
 
@@ -82,149 +88,6 @@ class ModelSettings:
         return 2 if self.cross_fit else 1
 
 
-@dataclass(frozen=True)
-class Smoothing:
-    """What all shards of one model share.
-
-    `discounts` go from order 1 up, and `total` is the sum of the unigram counts. What is discounted
-    from those goes to the classes of words by their number of distinct words plus one. The seen and
-    unseen words of a class share it evenly, which gives each the probability in `floors`.
-    """
-
-    discounts: Sequence[np.ndarray]
-    total: int
-    floors: np.ndarray
-
-    @classmethod
-    def of(cls, tally: np.ndarray, words_per_class: int) -> Self:
-        """Estimate from the unigram total, the words of each class, and n1 to n4 of each order."""
-        (total,), seen, counts_of_counts = np.split(tally, [1, 1 + CLASSES])
-        discounts = [_discounts(counts) for counts in counts_of_counts.reshape(-1, 4)]
-        once, twice = counts_of_counts[:2]
-        freed = discounts[0] @ [0, once, twice, seen.sum() - once - twice] / total if total else 1
-        is_shape = np.arange(CLASSES) > ECHO
-        weights = np.where(is_shape, seen + 1, np.arange(CLASSES) != BEGIN)
-        members = np.where(is_shape, seen + words_per_class, 1)
-        return cls(discounts, int(total), freed * weights / weights.sum() / members)
-
-    def unigrams(self, predecessors: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The probabilities of words by their number of distinct predecessors and their class."""
-        kept = predecessors - self.discounts[0][np.minimum(predecessors, 3)]
-        return kept / max(self.total, 1) + self.floors[classes]
-
-
-@dataclass(frozen=True)
-class Layout:
-    """Where n-grams live. Routing words take turns among groups; group g has `splits[g]` shards.
-
-    Shards are numbered by fold, then by group, then by split.
-    """
-
-    splits: np.ndarray
-
-    @classmethod
-    def fit(cls, texts: DataFrame, vocabulary: Vocabulary, order: int, needed: int) -> Self:
-        """About `needed` shards. A group gets one for each even share of the text it holds."""
-        groups = max(_MIN_GROUPS, needed)
-        splits = np.ones(groups, np.int64)
-
-        def load(rows: pa.RecordBatch) -> pa.RecordBatch:
-            _, routing = vocabulary.ngrams(rows["text"], 2)[0]
-            counts = np.bincount((routing % groups).view(np.int64))
-            return pa.record_batch({"group": np.flatnonzero(counts), "n": counts[counts > 0]})
-
-        if order > 2 and needed > 1:
-            loads = map_slices(texts.select("text"), load, "group long, n long")
-            group, n = (each.to_numpy() for each in loads.groupBy("group").sum("n").toArrow())
-            splits[group] = np.maximum(1, n / n.sum() * needed)
-        return cls(splits)
-
-    @cached_property
-    def _firsts(self) -> np.ndarray:
-        return offsets_of(self.splits)
-
-    @property
-    def groups(self) -> int:
-        """How many groups of routing words there are."""
-        return len(self.splits)
-
-    @property
-    def shards(self) -> int:
-        """How many shards a fold has."""
-        return int(self._firsts[-1])
-
-    def homes(self, routing: np.ndarray, before: np.ndarray | int = 0) -> np.ndarray:
-        """The shard of each context within its fold."""
-        groups = (routing % self.groups).view(np.int64)
-        return self._firsts[groups] + (before % self.splits[groups].view(np.uint64)).view(np.int64)
-
-    def word_homes(self, ids: np.ndarray) -> np.ndarray:
-        """The first shard of the group that charges each word's unigram probability."""
-        return self.homes(np.where(ids == END, BEGIN, ids))
-
-    def group_of(self, shard: int) -> int:
-        """The group whose routing words a shard holds."""
-        return int(np.searchsorted(self._firsts, shard % self.shards, side="right")) - 1
-
-    def siblings(self, shard: int) -> range:
-        """All shards with the fold and the group of this one."""
-        group, fold_start = self.group_of(shard), shard - shard % self.shards
-        return range(*(fold_start + self._firsts[group : group + 2]))
-
-
-class Shard:
-    """The tables of one shard, which answer for any n-gram that belongs to it.
-
-    A context's key is made of its earliest word and the place of the rest in the order below.
-    """
-
-    def __init__(
-        self, levels: Mapping[int, Counts], smoothing: Smoothing, vocabulary: Vocabulary
-    ) -> None:
-        """Take the counts by order. Orders that the shard has none of may be left out."""
-        self._smoothing, self._vocabulary, self._orders = smoothing, vocabulary, []
-        self._long_ids = long_ids_of([ngrams for ngrams, _ in levels.values()])
-        self._base = SHORT_IDS + len(self._long_ids) + 1
-        self._predecessors, unigrams = np.zeros(self._base, np.int64), np.zeros(self._base)
-        for order in sorted(levels):
-            ngrams, adjusted = levels[order]
-            last, *earlier = ngrams.numbered_by(self._long_ids)
-            if order == 1:
-                self._predecessors[last] = adjusted
-                unigrams[last] = smoothing.unigrams(adjusted, vocabulary.classes(ngrams.ids(0)))
-                continue
-            contexts = earlier[0].astype(np.int64)
-            for words, (shorter, *_) in zip(earlier[1:], self._orders):
-                contexts = places_in(shorter, contexts) * self._base + words
-            groups = run_offsets(contexts)
-            places = np.repeat(np.arange(len(groups) - 1), np.diff(groups))
-            taken = smoothing.discounts[order - 1][np.minimum(adjusted, 3)]
-            totals = np.add.reduceat(adjusted, groups[:-1])
-            # The values at the end are those of unseen n-grams and contexts.
-            lifts = np.append((adjusted - taken) / totals[places] / unigrams[last], 0)
-            left_over = np.append(np.add.reduceat(taken, groups[:-1]) / totals, 1)
-            keys = places * self._base + last
-            self._orders.append((contexts[groups[:-1]], left_over, keys, lifts))
-
-    def factors(self, ngrams: Ngrams) -> np.ndarray:
-        """The lift of each n-gram's last word times the unigram probability of its routing word.
-
-        `BEGIN` stands in for `END`, so that the factors of a text multiply to its probability.
-        """
-        words, order = ngrams.numbered_by(self._long_ids), np.argsort(ngrams.sort_keys())
-        routing, classes = words[1].copy(), self._vocabulary.classes(ngrams.ids(1))
-        routing[words[1] == BEGIN] = classes[words[1] == BEGIN] = END
-        factors = self._smoothing.unigrams(self._predecessors[routing], classes)
-
-        last, *earlier = words.take(order, axis=1)
-        lift, places = np.ones(len(last)), np.zeros(len(last), np.int64)
-        for word, (contexts, left_over, keys, lifts) in zip(earlier, self._orders):
-            places = places_in(contexts, places * self._base + word)
-            lift = lift * left_over[places] + lifts[places_in(keys, places * self._base + last)]
-        factors[order] *= lift
-        return factors
-
-
 @dataclass(frozen=True)
 class LanguageModel:
     """A fitted model. `counts` has each shard's n-grams and words, and a split one's pairs."""
@@ -253,19 +116,19 @@ class LanguageModel:
         needed = math.ceil(size / folds / shard_bytes)
         layout = Layout.fit(texts, vocabulary, settings.order, needed)
         router, shards = _Router(vocabulary, settings, layout), folds * layout.shards
-        blocks = map_slices(_keyed(texts), router.count_blocks, _BLOCKS)
-        ngrams = _shard_counts(blocks, shards, math.ceil(size / part_bytes))
+        blocks = map_slices(_keyed(texts), router.count_blocks, BLOCKS)
+        ngrams = shard_counts(blocks, shards, math.ceil(size / part_bytes))
         counts = materialize(ngrams.withColumn("side", F.lit(_NGRAMS)))
         if layout.shards > layout.groups:
-            blocks = map_batches(counts, router.pair_blocks, _BLOCKS)
-            pairs = _shard_counts(blocks, shards, math.ceil(layout.splits.max() / _PARTS_PER_SUM))
-            copies = map_batches(pairs, router.copies_for_siblings, _BLOCKS)
+            blocks = map_batches(counts, router.pair_blocks, BLOCKS)
+            pairs = shard_counts(blocks, shards, math.ceil(layout.splits.max() / PARTS_PER_SUM))
+            copies = map_batches(pairs, router.copies_for_siblings, BLOCKS)
             counts = counts.union(materialize(copies.withColumn("side", F.lit(_PAIRS))))
 
-        asked = map_batches(counts, router.word_blocks, f"{_BLOCKS}, asker int")
-        by_home = _by_shard(asked, shards)
-        replies = by_home.applyInArrow(lambda blocks: router.word_totals(blocks), _BLOCKS)
-        words = map_batches(_shard_counts(replies, shards, 1), router.copies_for_siblings, _BLOCKS)
+        asked = map_batches(counts, router.word_blocks, f"{BLOCKS}, asker int")
+        by_home = by_shard(asked, shards)
+        replies = by_home.applyInArrow(lambda blocks: router.word_totals(blocks), BLOCKS)
+        words = map_batches(shard_counts(replies, shards, 1), router.copies_for_siblings, BLOCKS)
         counts = counts.union(materialize(words.withColumn("side", F.lit(_WORDS))))
 
         totals = np.zeros((folds, 1 + CLASSES + 4 * settings.order), np.int64)
@@ -288,7 +151,7 @@ class LanguageModel:
         router = _Router(self.vocabulary, self.settings, self.layout)
         smoothings = spark.sparkContext.broadcast(self.smoothings)
 
-        requests = map_slices(_keyed(texts), router.requests, _BLOCKS)
+        requests = map_slices(_keyed(texts), router.requests, BLOCKS)
         sides = (
             self.counts.select("*", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))),
             requests.select("*", F.lit(_REQUEST), F.spark_partition_id() % copies),
@@ -318,54 +181,54 @@ class _Router:
 
     def count_blocks(self, rows: pa.RecordBatch) -> pa.RecordBatch:
         """For each shard, the distinct n-grams that these texts add to it and their counts."""
-        return _block_rows(
+        return block_rows(
             {
-                shard: _pack_counts(*ngrams.summed(np.ones_like(owners)))
+                shard: pack_counts(*ngrams.summed(np.ones_like(owners)))
                 for shard, ngrams, owners in self._route(rows, fold_shift=0)
             }
         )
 
     def pair_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What each split shard adds to the counts of pairs, addressed to its first sibling."""
-        for row in _rows(batches):
+        for row in each_row(batches):
             if len(siblings := self.layout.siblings(row["shard"])) > 1:
-                yield _block_rows({siblings[0]: _pack_counts(*self._levels(row, lowest=2)[2])})
+                yield block_rows({siblings[0]: pack_counts(*self._levels(row, lowest=2)[2])})
 
     def copies_for_siblings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each block once for every shard of its group."""
-        for row in _rows(batches):
+        for row in each_row(batches):
             for shard in self.layout.siblings(row["shard"]):
-                yield _block_rows({shard: row["block"]})
+                yield block_rows({shard: row["block"]})
 
     def word_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What each group, the `asker`, adds to the unigram counts, sent to each word's group."""
-        for row in filter(self._is_original, _rows(batches)):
+        for row in filter(self._is_original, each_row(batches)):
             if not self._is_part(row):
                 words, counts = self._levels(row, lowest=1)[1]
                 ids, fold_start = words.ids(0), row["shard"] - row["shard"] % self.layout.shards
                 homes = fold_start + self.layout.word_homes(ids)
                 blocks = {
-                    home: _pack_counts(Ngrams.of(ids[None, own]), counts[own])
+                    home: pack_counts(Ngrams.of(ids[None, own]), counts[own])
                     for home, own in _runs(homes, np.argsort(homes, kind="stable"))
                 }
                 askers = pa.array([row["shard"]] * len(blocks), pa.int32())
-                yield _block_rows(blocks).append_column("asker", askers)
+                yield block_rows(blocks).append_column("asker", askers)
 
     def word_totals(self, blocks: pa.Table) -> pa.Table:
         """A group's unigram counts: all for itself, and for other askers those they added to."""
-        parts = [_unpack_counts(block.as_py()) for block in blocks["block"]]
-        words, totals = _added(parts)
+        parts = [unpack_counts(block.as_py()) for block in blocks["block"]]
+        words, totals = added(parts)
         ids = words.ids(0)
         replies = {
-            asker: _pack_counts(asked, totals[places_in(ids, asked.ids(0))])
+            asker: pack_counts(asked, totals[places_in(ids, asked.ids(0))])
             for asker, (asked, _) in zip(blocks["asker"].to_pylist(), parts)
         }
-        replies[blocks["shard"][0].as_py()] = _pack_counts(words, totals)
-        return pa.table(_block_rows(replies))
+        replies[blocks["shard"][0].as_py()] = pack_counts(words, totals)
+        return pa.table(block_rows(replies))
 
     def tallies(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each shard's share of what `Smoothing.of` needs, laid end to end in numbered slots."""
-        for row in filter(self._is_original, _rows(batches)):
+        for row in filter(self._is_original, each_row(batches)):
             total, seen = 0, np.zeros(CLASSES, np.int64)
             by_order = np.zeros((self.settings.order, 4), np.int64)
             for order, (ngrams, counts) in self._whole_levels(row).items():
@@ -374,7 +237,7 @@ class _Router:
                     own = self.layout.word_homes(ids) == row["shard"] % self.layout.shards
                     counts, total = counts[own], counts[own].sum()
                     seen = np.bincount(self.vocabulary.classes(ids[own]), minlength=CLASSES)
-                by_order[order - 1] = _counts_of_counts(counts)
+                by_order[order - 1] = count_histogram(counts)
             tally = np.concatenate([[total], seen, *by_order])
             slots = np.flatnonzero(tally)
             folds = np.full(len(slots), row["shard"] // self.layout.shards)
@@ -391,15 +254,15 @@ class _Router:
             routers, turns = np.unique(routing, return_inverse=True)
             steps = np.diff(turns, prepend=0) % len(routers)
             askers = (key[owners[shares[:-1]]] for key in keys)
-            lists = map(_steps, (ngrams.long_ids, routers))
+            lists = map(steps_of, (ngrams.long_ids, routers))
             blocks[shard] = pack(*askers, np.diff(shares), *lists, last, steps, *earlier)
-        return _block_rows(blocks)
+        return block_rows(blocks)
 
     def answers(
         self, batches: Iterator[pa.RecordBatch], smoothings: Sequence[Smoothing]
     ) -> Iterator[pa.RecordBatch]:
         """Read cell after cell: first the counts of its shard, then the requests as they come."""
-        for (_, number), cell in groupby(_rows(batches), lambda row: (row["cell"], row["shard"])):
+        for (_, number), cell in groupby(each_row(batches), lambda row: (row["cell"], row["shard"])):
             levels = {}
             for side, rows in groupby(cell, lambda row: row["side"]):
                 if side == _REQUEST:
@@ -416,7 +279,7 @@ class _Router:
         return row["side"] == _NGRAMS and len(self.layout.siblings(row["shard"])) > 1
 
     def _levels(self, row: dict, lowest: int) -> dict[int, Counts]:
-        return _adjusted_counts(*_unpack_counts(row["block"]), lowest)
+        return adjusted_counts(*unpack_counts(row["block"]), lowest)
 
     def _whole_levels(self, row: dict) -> dict[int, Counts]:
         """A block's counts by order, without those of which other shards hold a part."""
@@ -465,85 +328,3 @@ def _keyed(texts: DataFrame) -> DataFrame:
 
 def _size(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return (batch.slice(no, 1).to_pylist()[0] for batch in batches for no in range(len(batch)))
-
-
-def _block_rows(blocks: dict[int, list[list[bytes]]]) -> pa.RecordBatch:
-    shards, packed = pa.array(list(blocks), pa.int32()), pa.array(blocks.values(), PACKED_ARROW)
-    return pa.record_batch({"shard": shards, "block": packed})
-
-
-def _steps(values: np.ndarray) -> np.ndarray:
-    return np.diff(values, prepend=values.dtype.type(0))
-
-
-def _pack_counts(ngrams: Ngrams, counts: np.ndarray) -> list[list[bytes]]:
-    """Sorted n-grams and their counts. Where the words that sort first repeat, a word is a step."""
-    columns, repeats = [], np.ones(len(counts), bool)
-    for words in (*ngrams.words[1:], ngrams.words[0]):
-        steps = _steps(words)
-        columns.append(np.where(repeats, steps, words))
-        repeats &= steps == 0
-    return pack(counts, _steps(ngrams.long_ids), *columns)
-
-
-def _unpack_counts(block: list[list[bytes]]) -> Counts:
-    counts, id_steps = unpack(block[:2])
-    words, begins = np.empty((len(block) - 2, len(counts)), np.uint32), np.zeros(len(counts), bool)
-    begins[0] = True
-    for row, column in zip((*words[1:], words[0]), block[2:]):
-        steps, firsts = unpack([column])[0].astype(np.uint32), np.flatnonzero(begins)
-        np.cumsum(steps, dtype=np.uint32, out=row)
-        row -= np.repeat(row[firsts] - steps[firsts], np.diff(firsts, append=len(row)))
-        begins |= _steps(row) != 0
-    return Ngrams(np.cumsum(id_steps), words), counts.view(np.int64)
-
-
-def _shard_counts(blocks: DataFrame, shards: int, parts: int) -> DataFrame:
-    """Add each shard's blocks in a tree, so that those of a frequent word don't all meet."""
-    while parts > 1:
-        part = F.pmod(F.xxhash64("block", F.spark_partition_id()), F.lit(parts))
-        dealt = blocks.withColumn("part", part).groupBy("shard", "part")
-        blocks, parts = dealt.applyInArrow(_add_blocks, _BLOCKS), math.ceil(parts / _PARTS_PER_SUM)
-    return _by_shard(blocks, shards).applyInArrow(_add_blocks, _BLOCKS)
-
-
-def _by_shard(blocks: DataFrame, shards: int) -> GroupedData:
-    width = min(shards, shuffle_width(blocks.sparkSession))
-    return blocks.repartitionById(width, "shard").groupBy("shard")
-
-
-def _add_blocks(blocks: pa.Table) -> pa.Table:
-    total = _added([_unpack_counts(block.as_py()) for block in blocks["block"]])
-    return pa.table(_block_rows({blocks["shard"][0].as_py(): _pack_counts(*total)}))
-
-
-def _added(parts: Sequence[Counts]) -> Counts:
-    ngrams, counts = zip(*parts)
-    return Ngrams.joined(ngrams).summed(np.concatenate(counts))
-
-
-def _adjusted_counts(ngrams: Ngrams, counts: np.ndarray, lowest: int) -> dict[int, Counts]:
-    """Counts by order, down to `lowest`. Lower orders count distinct preceding words."""
-    levels = {len(ngrams.words): (ngrams, counts)}
-    for order in range(len(ngrams.words) - 1, lowest - 1, -1):
-        ngrams, counts = Ngrams(ngrams.long_ids, ngrams.words[:order]).summed(np.ones_like(counts))
-        levels[order] = ngrams, counts
-    return levels
-
-
-def _counts_of_counts(counts: np.ndarray) -> np.ndarray:
-    return np.bincount(np.minimum(counts, 5), minlength=5)[1:5]
-
-
-def _discounts(counts_of_counts: np.ndarray) -> np.ndarray:
-    """What is taken from counts of 0, 1, 2 and more. Too little text gives fixed amounts."""
-    if not counts_of_counts.all():
-        return _FALLBACK_DISCOUNTS
-    ratio = counts_of_counts[0] / (counts_of_counts[0] + 2 * counts_of_counts[1])
-    count = np.arange(1, 4)
-    amounts = count - (count + 1) * ratio * counts_of_counts[1:] / counts_of_counts[:-1]
-    return np.r_[0, amounts] if (amounts > 0).all() else _FALLBACK_DISCOUNTS
