@@ -13,7 +13,7 @@ word was seen after its routing word, so a shard needs just the counts of its ow
 
 A very frequent routing word would crowd its shard, so that is split by the word before the routing
 word. Counts from order 3 up stay whole that way. Those of word pairs, which the vocabulary bounds,
-are added across the splits, and each split gets a copy.
+are added across the splits, and each split reads a copy.
 
 A model is very sure of its own training texts. To score those fairly, the texts are split into two
 folds by hash, a model is counted from each, and every text is scored by that of the other fold.
@@ -22,7 +22,9 @@ folds by hash, a model is counted from each, and every text is scored by that of
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import Self
 
 import numpy as np
@@ -30,27 +32,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import list_sums, run_offsets
+from panelcast.llm.arrays import run_offsets
 from panelcast.llm.ngram_blocks import (
     BLOCKS,
     PARTS_PER_SUM,
+    Block,
+    Request,
     added,
     block_rows,
     by_shard,
+    delivered,
     each_row,
     pack_counts,
     shard_counts,
-    steps_of,
     unpack_counts,
 )
 from panelcast.llm.ngram_layout import Layout
 from panelcast.llm.ngram_tables import Shard, Smoothing, adjusted_counts, count_histogram
 from panelcast.llm.ngrams import Counts, Ngrams, places_in
-from panelcast.llm.packed_integers import pack, unpack
-from panelcast.llm.tasks import map_batches, map_slices
-from panelcast.llm.vocabulary import CLASSES, ECHO, Vocabulary
+from panelcast.llm.tasks import freeing_shuffles, map_batches
+from panelcast.llm.vocabulary import CLASSES, ECHO, SHORT_IDS, Vocabulary
 from panelcast.operators.skew import shuffle_width
-from panelcast.sources.scratch import materialize
+from panelcast.sources.scratch import materialize, stored
 
 # The columns that name a text in the result of `perplexities`.
 TEXT_KEY = ["text_key", "n_bytes"]
@@ -58,6 +61,8 @@ TEXT_KEY = ["text_key", "n_bytes"]
 # Costs are added as whole numbers of this fraction of a nat, so the order of adding can't matter.
 _COST_UNIT = 2.0**-16
 _MAX_ORDER = 4
+_MAX_BYTES_AT_ONCE = 64 * 1024 * 1024
+_WAVES = 4
 _SCORED_BYTES_PER_CELL = 256 * 1024 * 1024
 # What a block holds, in the order in which a shard reads them.
 _PAIRS, _NGRAMS, _WORDS, _REQUEST = _SIDES = range(4)
@@ -74,7 +79,7 @@ class ModelSettings:
     """
 
     order: int = 3
-    vocabulary_size: int = 1 << 14
+    vocabulary_size: int = SHORT_IDS
     words_per_class: int = 100_000
     cross_fit: bool = True
 
@@ -105,31 +110,21 @@ class LanguageModel:
         settings: ModelSettings = ModelSettings(),
         part_bytes: int = 256 * 1024 * 1024,
         shard_bytes: int = 12 * 1024 * 1024,
+        fan_out: int = 64,
     ) -> Self:
         """Count every n-gram of a `text` column without nulls. No text gives a uniform model.
 
         Counts are first added up within parts of about `part_bytes` of text, then across parts.
-        A shard holds those of about `shard_bytes` of text. Neither size changes a probability.
+        A shard holds those of about `shard_bytes` of text, and no step sorts n-grams more than
+        `fan_out` ways per fold. None of these changes a probability.
         """
         size, folds = _size(texts), settings.folds
-        vocabulary = Vocabulary.fit(texts, settings.vocabulary_size)
-        needed = math.ceil(size / folds / shard_bytes)
-        layout = Layout.fit(texts, vocabulary, settings.order, needed)
-        router, shards = _Router(vocabulary, settings, layout), folds * layout.shards
-        blocks = map_slices(_keyed(texts), router.count_blocks, BLOCKS)
-        ngrams = shard_counts(blocks, shards, math.ceil(size / part_bytes))
-        counts = materialize(ngrams.withColumn("side", F.lit(_NGRAMS)))
-        if layout.shards > layout.groups:
-            blocks = map_batches(counts, router.pair_blocks, BLOCKS)
-            pairs = shard_counts(blocks, shards, math.ceil(layout.splits.max() / PARTS_PER_SUM))
-            copies = map_batches(pairs, router.copies_for_siblings, BLOCKS)
-            counts = counts.union(materialize(copies.withColumn("side", F.lit(_PAIRS))))
-
-        asked = map_batches(counts, router.word_blocks, f"{BLOCKS}, asker int")
-        by_home = by_shard(asked, shards)
-        replies = by_home.applyInArrow(lambda blocks: router.word_totals(blocks), BLOCKS)
-        words = map_batches(shard_counts(replies, shards, 1), router.copies_for_siblings, BLOCKS)
-        counts = counts.union(materialize(words.withColumn("side", F.lit(_WORDS))))
+        with freeing_shuffles(texts.sparkSession):
+            vocabulary = Vocabulary.fit(texts, settings.vocabulary_size)
+            needed = math.ceil(size / folds / shard_bytes)
+            layout = Layout.fit(texts, vocabulary, settings.order, needed, fan_out)
+            router = _Router(vocabulary, settings, layout)
+            counts = _count(texts, router, math.ceil(size / part_bytes))
 
         totals = np.zeros((folds, 1 + CLASSES + 4 * settings.order), np.int64)
         tallies = map_batches(counts, router.tallies, "fold long, slot long, n long")
@@ -141,19 +136,37 @@ class LanguageModel:
     def perplexities(self, texts: DataFrame, total_bytes: int | None = None) -> DataFrame:
         """The `perplexity` of each distinct text that has a word, by its hash and size in bytes.
 
-        The shards are copied as often as the corpus needs, and source partitions take turns among
-        the copies. A frequent word or text thus never sends its n-grams to a single task. The
-        corpus is measured for that unless `total_bytes` is given.
+        A large corpus is scored in a few waves, each of which frees its shuffle before the next
+        begins. The shards are copied as often as a wave needs, and source partitions take turns
+        among the copies. A frequent word or text thus never sends its n-grams to a single task.
+        The corpus is measured for that unless `total_bytes` is given.
         """
+        size, folds = _size(texts) if total_bytes is None else total_bytes, self.settings.folds
+        waves = _WAVES if size > _MAX_BYTES_AT_ONCE else 1
+        # Folds and waves both go by the hash of a text, so a wave asks the shards of one fold.
+        classes = math.gcd(waves, folds)
+        cells = waves * folds // classes * self.layout.shards
+        copies = max(1, math.ceil(size / cells / _SCORED_BYTES_PER_CELL))
+
+        def score(wave: int) -> DataFrame:
+            own = _keyed(texts).where(F.pmod("text_key", waves) == wave)
+            fold = F.floor(F.col("shard") / self.layout.shards)
+            asked = self.counts.where(fold % classes == (wave + 1) % classes)
+            return stored(self._joined_scores(own, asked, copies), "text-scores")
+
+        with freeing_shuffles(texts.sparkSession):
+            return reduce(DataFrame.union, map(score, range(waves)))
+
+    def _joined_scores(self, texts: DataFrame, counts: DataFrame, copies: int) -> DataFrame:
         spark, all_shards = texts.sparkSession, self.settings.folds * self.layout.shards
-        size = _size(texts) if total_bytes is None else total_bytes
-        copies = max(1, math.ceil(size / all_shards / _SCORED_BYTES_PER_CELL))
-        router = _Router(self.vocabulary, self.settings, self.layout)
-        smoothings = spark.sparkContext.broadcast(self.smoothings)
+        router, smoothings = _Router(self.vocabulary, self.settings, self.layout), self.smoothings
+        requests = delivered(texts, self.layout, router.send_requests, router.relay_requests)
 
-        requests = map_slices(_keyed(texts), router.requests, BLOCKS)
+        readers = F.when(F.col("side") == _NGRAMS, 1).otherwise(F.col("siblings"))
+        shard = F.explode(F.sequence("shard", F.col("shard") + readers - 1))
+        copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
         sides = (
-            self.counts.select("*", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))),
+            counts.select(shard, "block", "side").select("*", copy),
             requests.select("*", F.lit(_REQUEST), F.spark_partition_id() % copies),
         )
         joined = (
@@ -164,7 +177,7 @@ class LanguageModel:
         )
         costs = map_batches(
             joined,
-            lambda batches: router.answers(batches, smoothings.value),
+            lambda batches: router.answers(batches, smoothings),
             "text_key long, n_bytes int, ngrams long, cost long",
         )
         perplexity = F.exp(F.sum("cost") / F.sum("ngrams") * _COST_UNIT)
@@ -179,14 +192,28 @@ class _Router:
     settings: ModelSettings
     layout: Layout
 
-    def count_blocks(self, rows: pa.RecordBatch) -> pa.RecordBatch:
-        """For each shard, the distinct n-grams that these texts add to it and their counts."""
-        return block_rows(
-            {
-                shard: pack_counts(*ngrams.summed(np.ones_like(owners)))
-                for shard, ngrams, owners in self._route(rows, fold_shift=0)
-            }
-        )
+    def send_counts(self, rows: pa.RecordBatch, stride: int) -> pa.RecordBatch:
+        """For each range of shards, the distinct n-grams that these texts add and their counts."""
+        ids, sizes = self.vocabulary.ngrams(rows["text"], self.settings.order)
+        folds = np.repeat(rows["text_key"].to_numpy() % self.settings.folds, sizes)
+        return self._count_blocks(ids, np.ones_like(folds), folds, stride)
+
+    def relay_counts(self, fold: int, blocks: list[Block], stride: int) -> pa.RecordBatch:
+        """The sum of some blocks of counts, for narrower ranges."""
+        ngrams, counts = added(list(map(unpack_counts, blocks)))
+        return self._count_blocks(ngrams.ids(), counts, fold, stride)
+
+    def send_requests(self, rows: pa.RecordBatch, stride: int) -> pa.RecordBatch:
+        """For each range of shards, what these texts ask of it. They ask the other fold."""
+        ids, sizes = self.vocabulary.ngrams(rows["text"], self.settings.order)
+        keys = np.repeat([rows[name].to_numpy() for name in TEXT_KEY], sizes, axis=1)
+        folds = (keys[0] % 2 + 1) % self.settings.folds
+        return self._request_blocks(ids, keys.view(np.uint64), folds, stride)
+
+    def relay_requests(self, fold: int, blocks: list[Block], stride: int) -> pa.RecordBatch:
+        """The requests of some blocks, for narrower ranges."""
+        request = Request.joined(list(map(Request.unpacked, blocks)))
+        return self._request_blocks(request.ngrams.ids(), request.texts, fold, stride)
 
     def pair_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What each split shard adds to the counts of pairs, addressed to its first sibling."""
@@ -194,15 +221,9 @@ class _Router:
             if len(siblings := self.layout.siblings(row["shard"])) > 1:
                 yield block_rows({siblings[0]: pack_counts(*self._levels(row, lowest=2)[2])})
 
-    def copies_for_siblings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each block once for every shard of its group."""
-        for row in each_row(batches):
-            for shard in self.layout.siblings(row["shard"]):
-                yield block_rows({shard: row["block"]})
-
     def word_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What each group, the `asker`, adds to the unigram counts, sent to each word's group."""
-        for row in filter(self._is_original, each_row(batches)):
+        for row in each_row(batches):
             if not self._is_part(row):
                 words, counts = self._levels(row, lowest=1)[1]
                 ids, fold_start = words.ids(0), row["shard"] - row["shard"] % self.layout.shards
@@ -228,7 +249,7 @@ class _Router:
 
     def tallies(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each shard's share of what `Smoothing.of` needs, laid end to end in numbered slots."""
-        for row in filter(self._is_original, each_row(batches)):
+        for row in each_row(batches):
             total, seen = 0, np.zeros(CLASSES, np.int64)
             by_order = np.zeros((self.settings.order, 4), np.int64)
             for order, (ngrams, counts) in self._whole_levels(row).items():
@@ -243,28 +264,13 @@ class _Router:
             folds = np.full(len(slots), row["shard"] // self.layout.shards)
             yield pa.record_batch({"fold": folds, "slot": slots, "n": tally[slots]})
 
-    def requests(self, rows: pa.RecordBatch) -> pa.RecordBatch:
-        """For each shard, the texts that ask it, how many n-grams each has, and their words."""
-        keys = [rows[name].to_numpy().astype(np.uint64) for name in TEXT_KEY]
-        blocks = {}
-        for shard, ngrams, owners in self._route(rows, fold_shift=1):
-            shares = run_offsets(owners)
-            last, routing, *earlier = ngrams.words
-            # The routing words of a text are sorted, and a shard has few: steps say enough.
-            routers, turns = np.unique(routing, return_inverse=True)
-            steps = np.diff(turns, prepend=0) % len(routers)
-            askers = (key[owners[shares[:-1]]] for key in keys)
-            lists = map(steps_of, (ngrams.long_ids, routers))
-            blocks[shard] = pack(*askers, np.diff(shares), *lists, last, steps, *earlier)
-        return block_rows(blocks)
-
     def answers(
         self, batches: Iterator[pa.RecordBatch], smoothings: Sequence[Smoothing]
     ) -> Iterator[pa.RecordBatch]:
         """Read cell after cell: first the counts of its shard, then the requests as they come."""
-        for (_, number), cell in groupby(each_row(batches), lambda row: (row["cell"], row["shard"])):
+        for (_, number), cell in groupby(each_row(batches), itemgetter("cell", "shard")):
             levels = {}
-            for side, rows in groupby(cell, lambda row: row["side"]):
+            for side, rows in groupby(cell, itemgetter("side")):
                 if side == _REQUEST:
                     shard = Shard(levels, smoothings[number // self.layout.shards], self.vocabulary)
                     levels.clear()
@@ -272,9 +278,6 @@ class _Router:
                 else:
                     levels |= self._whole_levels(next(rows))
 
-    def _is_original(self, row: dict) -> bool:
-        return row["side"] == _NGRAMS or row["shard"] == self.layout.siblings(row["shard"])[0]
-
     def _is_part(self, row: dict) -> bool:
         return row["side"] == _NGRAMS and len(self.layout.siblings(row["shard"])) > 1
 
@@ -285,35 +288,66 @@ class _Router:
         """A block's counts by order, without those of which other shards hold a part."""
         return self._levels(row, lowest=3 if self._is_part(row) else 2)
 
-    def _costs(self, shard: Shard, request: list[list[bytes]]) -> pa.RecordBatch:
-        hashes, sizes, counts, id_steps, router_steps, last, steps, *earlier = unpack(request)
-        routing = np.cumsum(router_steps)[np.cumsum(steps) % len(router_steps)]
-        ngrams = Ngrams(np.cumsum(id_steps), np.array([last, routing, *earlier], np.uint32))
-        nats = (last == ECHO) * math.log(self.settings.words_per_class)
-        nats -= np.log(shard.factors(ngrams))
-        costs = list_sums(np.rint(nats / _COST_UNIT).astype(np.int64).view(np.uint64), counts)
+    def _costs(self, shard: Shard, block: Block) -> pa.RecordBatch:
+        request = Request.unpacked(block)
+        nats = (request.ngrams.words[0] == ECHO) * math.log(self.settings.words_per_class)
+        nats -= np.log(shard.factors(request.ngrams))
+        shares = run_offsets(*request.texts)
+        hashes, sizes = request.texts.take(shares[:-1], axis=1)
         return pa.record_batch(
             {
                 "text_key": hashes.view(np.int64),
                 "n_bytes": sizes.astype(np.int32),
-                "ngrams": counts.view(np.int64),
-                "cost": costs.view(np.int64),
+                "ngrams": np.diff(shares),
+                "cost": np.add.reduceat(np.rint(nats / _COST_UNIT).astype(np.int64), shares[:-1]),
             }
         )
 
-    def _route(
-        self, rows: pa.RecordBatch, fold_shift: int
+    def _count_blocks(
+        self, ids: np.ndarray, counts: np.ndarray, folds: np.ndarray | int, stride: int
+    ) -> pa.RecordBatch:
+        ranges = self._by_range(ids, folds, stride, np.zeros(1, np.int64))
+        return block_rows({to: pack_counts(*some.summed(counts[own])) for to, some, own in ranges})
+
+    def _request_blocks(
+        self, ids: np.ndarray, texts: np.ndarray, folds: np.ndarray | int, stride: int
+    ) -> pa.RecordBatch:
+        sizes, routing = np.diff(run_offsets(*texts)), Ngrams.of(ids[1:2]).sort_keys()
+        by_text = np.repeat(np.arange(len(sizes)) * (routing.max(initial=0) + 1), sizes) + routing
+        ranges = self._by_range(ids, folds, stride, by_text)
+        return block_rows(
+            {to: Request(texts.take(own, axis=1), some).packed() for to, some, own in ranges}
+        )
+
+    def _by_range(
+        self, ids: np.ndarray, folds: np.ndarray | int, stride: int, sort_keys: np.ndarray
     ) -> Iterator[tuple[int, Ngrams, np.ndarray]]:
-        """Each shard with its n-grams and the rows they come from, by row and routing word."""
-        ids, counts = self.vocabulary.ngrams(rows["text"], self.settings.order)
-        folds = (rows["text_key"].to_numpy() % 2 + fold_shift) % self.settings.folds
-        homes = np.repeat(folds * self.layout.shards, counts) + self.layout.homes(*ids[1:3])
-        owners = np.repeat(np.arange(len(counts)), counts)
-
-        routing = Ngrams.of(ids[1:2]).sort_keys()
-        order = np.argsort((homes * len(counts) + owners) * (routing.max(initial=0) + 1) + routing)
-        for home, own in _runs(homes, order):
-            yield home, Ngrams.of(ids.take(own, axis=1)), owners[own]
+        """Each range's address with its n-grams and their places, ordered by the `sort_keys`."""
+        ranges, fan_out = self.layout.homes(*ids[1:3]) // stride, self.layout.fan_out
+        ways = folds * fan_out + ranges % fan_out
+        order = np.argsort(ways * (sort_keys.max(initial=0) + 1) + sort_keys)
+        for address, own in _runs(folds * self.layout.shards + ranges * stride, order):
+            yield address, Ngrams.of(ids.take(own, axis=1)), own
+
+
+def _count(texts: DataFrame, router: _Router, parts: int) -> DataFrame:
+    """The stored blocks of a model. Those that siblings share are addressed to the first."""
+    layout, folds = router.layout, router.settings.folds
+
+    def summed(blocks: DataFrame, side: int, parts: int) -> DataFrame:
+        totals = shard_counts(blocks, layout, folds, parts)
+        return materialize(totals.withColumn("side", F.lit(side)))
+
+    blocks = delivered(_keyed(texts), layout, router.send_counts, router.relay_counts)
+    counts = summed(blocks, _NGRAMS, parts)
+    if layout.shards > layout.groups:
+        pairs = map_batches(counts, router.pair_blocks, BLOCKS)
+        counts = counts.union(summed(pairs, _PAIRS, math.ceil(layout.splits.max() / PARTS_PER_SUM)))
+
+    asked = map_batches(counts, router.word_blocks, f"{BLOCKS}, asker int")
+    by_home = by_shard(asked, folds * layout.shards)
+    replies = by_home.applyInArrow(lambda blocks: router.word_totals(blocks), BLOCKS)
+    return counts.union(summed(replies, _WORDS, 1))
 
 
 def _runs(homes: np.ndarray, order: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

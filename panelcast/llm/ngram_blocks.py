@@ -1,45 +1,123 @@
-"""How n-grams travel to their shards: as compressed blocks, one row of a shuffle each."""
+"""How n-grams travel to their shards: as compressed blocks, one row of a shuffle each.
+
+A block is only cheap per n-gram while it holds many. A few megabytes of text can't fill a block for
+each of thousands of shards, so they are sent to a few ranges of shards first. A *relay* gathers a
+range's blocks from many texts, and sorts them into narrower ranges.
+"""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from panelcast.llm.arrays import run_offsets
+from panelcast.llm.ngram_layout import Layout
 from panelcast.llm.ngrams import Counts, Ngrams
-from panelcast.llm.packed_integers import PACKED_ARROW, PACKED_SQL, pack, unpack
+from panelcast.llm.packed_integers import PACKED_ARROW, PACKED_SQL, length_of, pack, unpack
+from panelcast.llm.tasks import map_batches, map_slices
 from panelcast.operators.skew import shuffle_width
 
+# A block for a range of shards is addressed to the first of them.
 BLOCKS = f"shard int, block {PACKED_SQL}"
 PARTS_PER_SUM = 8
 
+Block = list[list[bytes]]
+
+_NGRAMS_PER_RELAY_STEP = 400_000
+
+
+@dataclass(frozen=True)
+class Request:
+    """N-grams to be scored. A column of `texts` has the hash and size of the text of each."""
+
+    texts: np.ndarray
+    ngrams: Ngrams
+
+    @classmethod
+    def joined(cls, parts: Sequence[Self]) -> Self:
+        """One request after another."""
+        ngrams = Ngrams.joined([part.ngrams for part in parts])
+        return cls(np.hstack([part.texts for part in parts]), ngrams)
+
+    @classmethod
+    def unpacked(cls, block: Block) -> Self:
+        """The request that was `packed`."""
+        hashes, sizes, counts, id_steps, router_steps, last, steps, *earlier = unpack(block)
+        routing = np.cumsum(router_steps)[np.cumsum(steps) % len(router_steps)]
+        ngrams = Ngrams(np.cumsum(id_steps), np.array([last, routing, *earlier], np.uint32))
+        return cls(np.repeat([hashes, sizes], counts.view(np.int64), axis=1), ngrams)
+
+    def packed(self) -> Block:
+        """As a block, which is small if the n-grams are sorted by text and then by routing word."""
+        shares = run_offsets(*self.texts)
+        last, routing, *earlier = self.ngrams.words
+        routers, turns = np.unique(routing, return_inverse=True)
+        steps = np.diff(turns, prepend=0) % len(routers)
+        lists = map(_steps, (self.ngrams.long_ids, routers))
+        return pack(*self.texts[:, shares[:-1]], np.diff(shares), *lists, last, steps, *earlier)
+
+
+def delivered(
+    texts: DataFrame,
+    layout: Layout,
+    send: Callable[[pa.RecordBatch, int], pa.RecordBatch],
+    relay: Callable[[int, list[Block], int], pa.RecordBatch],
+) -> DataFrame:
+    """Blocks for single shards, after as many hops as the layout has.
+
+    `send` makes blocks from rows of texts, and `relay` from some blocks of one fold. Both take the
+    number of shards in a range as their last argument.
+    """
+
+    def hop(stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for address, some in _gathered(batches):
+            yield relay(address // layout.shards, some, stride)
+
+    width, (first, *later) = shuffle_width(texts.sparkSession), layout.strides()
+    blocks = map_slices(texts, lambda rows: send(rows, first), BLOCKS)
+    for stride in later:
+        # Ranges may be fewer than tasks, so the tasks before take turns among several relays each.
+        relays = math.ceil(width * stride * layout.fan_out / layout.shards)
+        dealt = blocks.withColumn("relay", F.spark_partition_id() % relays)
+        ordered = dealt.repartition(width, "shard", "relay").sortWithinPartitions("shard")
+        blocks = map_batches(ordered, partial(hop, stride), BLOCKS)
+    return blocks
+
 
 def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows one by one, so that only one block is copied at a time."""
     return (batch.slice(no, 1).to_pylist()[0] for batch in batches for no in range(len(batch)))
 
 
-def block_rows(blocks: dict[int, list[list[bytes]]]) -> pa.RecordBatch:
+def block_rows(blocks: dict[int, Block]) -> pa.RecordBatch:
+    """Blocks by address as rows."""
     shards, packed = pa.array(list(blocks), pa.int32()), pa.array(blocks.values(), PACKED_ARROW)
     return pa.record_batch({"shard": shards, "block": packed})
 
 
-def steps_of(values: np.ndarray) -> np.ndarray:
+def _steps(values: np.ndarray) -> np.ndarray:
     return np.diff(values, prepend=values.dtype.type(0))
 
 
-def pack_counts(ngrams: Ngrams, counts: np.ndarray) -> list[list[bytes]]:
+def pack_counts(ngrams: Ngrams, counts: np.ndarray) -> Block:
     """Sorted n-grams and their counts. Where the words that sort first repeat, a word is a step."""
     columns, repeats = [], np.ones(len(counts), bool)
     for words in (*ngrams.words[1:], ngrams.words[0]):
-        steps = steps_of(words)
+        steps = _steps(words)
         columns.append(np.where(repeats, steps, words))
         repeats &= steps == 0
-    return pack(counts, steps_of(ngrams.long_ids), *columns)
+    return pack(counts, _steps(ngrams.long_ids), *columns)
 
 
-def unpack_counts(block: list[list[bytes]]) -> Counts:
+def unpack_counts(block: Block) -> Counts:
+    """What `pack_counts` was given."""
     counts, id_steps = unpack(block[:2])
     words, begins = np.empty((len(block) - 2, len(counts)), np.uint32), np.zeros(len(counts), bool)
     begins[0] = True
@@ -47,29 +125,50 @@ def unpack_counts(block: list[list[bytes]]) -> Counts:
         steps, firsts = unpack([column])[0].astype(np.uint32), np.flatnonzero(begins)
         np.cumsum(steps, dtype=np.uint32, out=row)
         row -= np.repeat(row[firsts] - steps[firsts], np.diff(firsts, append=len(row)))
-        begins |= steps_of(row) != 0
+        begins |= _steps(row) != 0
     return Ngrams(np.cumsum(id_steps), words), counts.view(np.int64)
 
 
-def shard_counts(blocks: DataFrame, shards: int, parts: int) -> DataFrame:
-    """Add each shard's blocks in a tree, so that those of a frequent word don't all meet."""
+def shard_counts(blocks: DataFrame, layout: Layout, folds: int, parts: int) -> DataFrame:
+    """One block per shard, with the number of its `siblings`.
+
+    The blocks are added in a tree with `parts` leaves, so those of a frequent word don't all meet.
+    """
+
+    def add(some: pa.Table) -> pa.Table:
+        shard = some["shard"][0].as_py()
+        total = added([unpack_counts(block.as_py()) for block in some["block"]])
+        siblings = pa.array([len(layout.siblings(shard))], pa.int32())
+        row = block_rows({shard: pack_counts(*total)})
+        return pa.table(row).append_column("siblings", siblings)
+
+    schema = f"{BLOCKS}, siblings int"
     while parts > 1:
-        part = F.pmod(F.xxhash64("block", F.spark_partition_id()), F.lit(parts))
-        dealt = blocks.withColumn("part", part).groupBy("shard", "part")
-        blocks, parts = dealt.applyInArrow(_add_blocks, BLOCKS), math.ceil(parts / PARTS_PER_SUM)
-    return by_shard(blocks, shards).applyInArrow(_add_blocks, BLOCKS)
+        dealt = blocks.withColumn("part", F.spark_partition_id() % parts).groupBy("shard", "part")
+        blocks, parts = dealt.applyInArrow(add, schema), math.ceil(parts / PARTS_PER_SUM)
+    return by_shard(blocks, folds * layout.shards).applyInArrow(add, schema)
 
 
 def by_shard(blocks: DataFrame, shards: int) -> GroupedData:
+    """The blocks grouped by shard, with the shards dealt evenly to the tasks."""
     width = min(shards, shuffle_width(blocks.sparkSession))
     return blocks.repartitionById(width, "shard").groupBy("shard")
 
 
-def _add_blocks(blocks: pa.Table) -> pa.Table:
-    total = added([unpack_counts(block.as_py()) for block in blocks["block"]])
-    return pa.table(block_rows({blocks["shard"][0].as_py(): pack_counts(*total)}))
-
-
 def added(parts: Sequence[Counts]) -> Counts:
+    """The sum of several counts."""
     ngrams, counts = zip(*parts)
     return Ngrams.joined(ngrams).summed(np.concatenate(counts))
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[Block]]]:
+    """Blocks that are sorted by address, in bounded lists of one address each."""
+    for address, rows in groupby(each_row(batches), lambda row: row["shard"]):
+        blocks, ngrams = [], 0
+        for row in rows:
+            if ngrams >= _NGRAMS_PER_RELAY_STEP:
+                yield address, blocks
+                blocks, ngrams = [], 0
+            blocks.append(row["block"])
+            ngrams += length_of(row["block"][-1])
+        yield address, blocks

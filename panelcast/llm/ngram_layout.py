@@ -19,14 +19,20 @@ _MIN_GROUPS = 8
 class Layout:
     """Where n-grams live. Routing words take turns among groups; group g has `splits[g]` shards.
 
-    Shards are numbered by fold, then by group, then by split.
+    Shards are numbered by fold, then by group, then by split. N-grams reach them in hops, each of
+    which sorts them into at most `fan_out` ranges of a fold's shards.
     """
 
     splits: np.ndarray
+    fan_out: int
 
     @classmethod
-    def fit(cls, texts: DataFrame, vocabulary: Vocabulary, order: int, needed: int) -> Self:
+    def fit(
+        cls, texts: DataFrame, vocabulary: Vocabulary, order: int, needed: int, fan_out: int
+    ) -> Self:
         """About `needed` shards. A group gets one for each even share of the text it holds."""
+        if fan_out < 2:
+            raise ValueError(f"N-grams cannot reach their shards with a fan-out of {fan_out}")
         groups = max(_MIN_GROUPS, needed)
         splits = np.ones(groups, np.int64)
 
@@ -39,7 +45,7 @@ class Layout:
             loads = map_slices(texts.select("text"), load, "group long, n long")
             group, n = (each.to_numpy() for each in loads.groupBy("group").sum("n").toArrow())
             splits[group] = np.maximum(1, n / n.sum() * needed)
-        return cls(splits)
+        return cls(splits, fan_out)
 
     @cached_property
     def _firsts(self) -> np.ndarray:
@@ -55,6 +61,13 @@ class Layout:
         """How many shards a fold has."""
         return int(self._firsts[-1])
 
+    def strides(self) -> list[int]:
+        """How many shards a range has after each hop. After the last it has one."""
+        strides = [1]
+        while strides[0] * self.fan_out < self.shards:
+            strides.insert(0, strides[0] * self.fan_out)
+        return strides
+
     def homes(self, routing: np.ndarray, before: np.ndarray | int = 0) -> np.ndarray:
         """The shard of each context within its fold."""
         groups = (routing % self.groups).view(np.int64)

@@ -34,8 +34,8 @@ class Ngrams:
         long_ids = long_ids_of(parts)
         return cls(long_ids, np.hstack([part.numbered_by(long_ids) for part in parts]))
 
-    def ids(self, row: int) -> np.ndarray:
-        """The word ids of a row."""
+    def ids(self, row: int | slice = slice(None)) -> np.ndarray:
+        """The word ids of a row, or of all rows."""
         ids, is_long = self.words[row].astype(np.uint64), self.words[row] >= SHORT_IDS
         ids[is_long] = self.long_ids[ids[is_long] - SHORT_IDS]
         return ids

@@ -34,3 +34,8 @@ def unpack(packed: list[list[bytes]]) -> list[np.ndarray]:
         values[small == _ESCAPE] = sum(p.astype(np.uint64) << 8 * n for n, p in enumerate(planes))
         columns.append(values)
     return columns
+
+
+def length_of(column: list[bytes]) -> int:
+    """How many values a packed column holds."""
+    return zstandard.frame_content_size(column[0])

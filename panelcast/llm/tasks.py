@@ -1,6 +1,7 @@
 """Running this package's Python inside Spark tasks, on bounded amounts of text at a time."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import pyarrow as pa
@@ -9,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from panelcast.llm.arrays import offsets_of, run_offsets
+from panelcast.session import temporary_settings
 from panelcast.sources.code import supply_package
 
 SLICE_BYTES = 2 * 1024 * 1024
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def prepare_workers(spark: SparkSession) -> None:
     """Supply the package to the Python workers, and have their rows sent in small batches.
@@ -26,6 +30,17 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, str(2 * SLICE_BYTES))
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, an action frees its shuffle files as it ends, not some time after."""
+    return temporary_settings(spark, {}, {_FREE_SHUFFLES_SETTING: "true"})
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. A reused worker would otherwise keep its peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_slices(
     rows: DataFrame,
     work: Callable[[pa.RecordBatch], pa.RecordBatch],
@@ -45,8 +60,13 @@ def map_batches(
     schema: StructType | str,
 ) -> DataFrame:
     """`mapInArrow` for functions of this package."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        release_memory()
+
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def slices(
