@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from panelcast.llm.documents import keep_rows, text_key, texts_of, whole_text
@@ -16,18 +16,21 @@ _STEP = 0.001
 
 @dataclass(frozen=True)
 class Cutoff:
-    """A language keeps perplexities up to `tolerance` times the `quantile` of its trusted texts.
+    """A language keeps perplexities up to the `quantile` of those of its trusted texts.
 
-    The share of junk in a corpus thus can't move the cutoff. The default rejects only what lies far
-    above most trusted texts, so a clean corpus stays whole.
+    So about that share of texts like the trusted ones stays, and the share of junk in a corpus
+    can't move the cutoff. Scores of texts below `short_bytes` scatter much more than the others.
+    The short and the long texts therefore each take their own quantile, if they have enough trusted
+    texts for one to lie beyond it. With few trusted texts, multiply the cutoff by a `tolerance`.
 
-    A language without trusted words takes the quantile of all its texts, so lower it if more than
-    30% of those may be junk. All languages do so if the trusted documents have no `lang` column, or
-    if `cross_fit` is off, since a model can't score its own training texts fairly.
+    A language without trusted words takes the quantile of all its texts, which rejects no more than
+    the rest of them. All languages do so if the trusted documents have no `lang` column, or if
+    `cross_fit` is off, since a model can't score its own training texts fairly.
     """
 
-    quantile: float = 0.7
-    tolerance: float = 10.0
+    quantile: float = 0.99
+    tolerance: float = 1.0
+    short_bytes: int = 1024
 
     def __post_init__(self) -> None:
         if not 0 < self.quantile <= 1 <= self.tolerance:
@@ -77,16 +80,17 @@ def score_quality(
     texts, size = texts_of(docs), _total_bytes(rows)
     if _has_other_texts(yardstick, rows):
         texts, size = texts.union(texts_of(trusted)), size + _total_bytes(yardstick)
-    scores = stored(model.perplexities(texts, size), "text-scores")
+    scores = model.perplexities(texts, size)
     scored = stored(salted_lookup(rows, scores, TEXT_KEY, ["row_no"]), "perplexities")
     cutoffs = _cutoffs(scored, yardstick.join(scores, TEXT_KEY), cutoff)
+    limit = F.when(F.col("n_bytes") < cutoff.short_bytes, F.col("short")).otherwise(F.col("long"))
 
     return salted_lookup(scored, cutoffs, ["language"], ["row_no"]).select(
         "doc_id",
         "language.lang",
         "perplexity",
-        "max_perplexity",
-        F.coalesce(F.col("perplexity") <= F.col("max_perplexity"), F.lit(False)).alias("kept"),
+        limit.alias("max_perplexity"),
+        F.coalesce(F.col("perplexity") <= limit, F.lit(False)).alias("kept"),
         "text_key",
     )
 
@@ -123,13 +127,22 @@ def _has_other_texts(rows: DataFrame, known: DataFrame) -> bool:
 
 
 def _cutoffs(scored: DataFrame, trusted: DataFrame, cutoff: Cutoff) -> DataFrame:
-    """Each language's cutoff. Spark takes the exact quantile from a histogram of the steps."""
-    step = F.percentile(F.floor(F.ln("perplexity") / _STEP) + 1, cutoff.quantile)
-    limit = F.exp(step * _STEP) * cutoff.tolerance
+    """Each language's `short` and `long` cutoff. Spark takes exact quantiles from histograms."""
+    step, is_short = F.floor(F.ln("perplexity") / _STEP) + 1, F.col("n_bytes") < cutoff.short_bytes
 
-    def limits(rows: DataFrame, name: str) -> DataFrame:
-        texts = rows.select("language", *TEXT_KEY, "perplexity").distinct()
-        return texts.groupBy("language").agg(limit.alias(name))
+    def limit(steps: Column) -> Column:
+        return F.exp(F.percentile(steps, cutoff.quantile) * _STEP) * cutoff.tolerance
 
-    both = limits(scored, "of_all").join(limits(trusted, "of_trusted"), "language", "left")
-    return both.select("language", F.coalesce("of_trusted", "of_all").alias("max_perplexity"))
+    def own_limit(belongs: Column) -> Column:
+        are_enough = F.count_if(belongs) * (1 - cutoff.quantile) >= 1
+        return F.when(are_enough, limit(F.when(belongs, step))).otherwise(limit(step))
+
+    def by_language(rows: DataFrame) -> GroupedData:
+        return rows.select("language", *TEXT_KEY, "perplexity").distinct().groupBy("language")
+
+    of_all = by_language(scored).agg(limit(step).alias("of_all"))
+    of_trusted = by_language(trusted).agg(
+        own_limit(is_short).alias("short"), own_limit(~is_short).alias("long")
+    )
+    limits = (F.coalesce(name, "of_all").alias(name) for name in ("short", "long"))
+    return of_all.join(of_trusted, "language", "left").select("language", *limits)

@@ -1,6 +1,7 @@
 """The language model against the textbook recursion, and the filter on planted junk."""
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -19,6 +20,8 @@ from tests.comparison import rows_of
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
 LABELS = "doc_id bigint, quality int, toxic int"
+# Leaves a corpus whole even if it has only a few dozen trusted texts.
+WIDE = Cutoff(quantile=0.7, tolerance=10)
 NO_SHORT_IDS = Vocabulary(np.zeros(0, np.int64))
 
 
@@ -56,16 +59,11 @@ class TextbookModel:
         return (count - discounts[min(count, 3)] + freed * lower) / sum(seen.values())
 
 
-@pytest.mark.parametrize("order, total_bytes", [(2, None), (3, 5 << 30), (4, None)])
-def test_sharded_perplexities_equal_the_textbook(spark, order, total_bytes):
-    training = [prose(no, 150) for no in range(60)]
-    scored = [training[0], prose("new", 200), prose("new", 200), "ka", "UNSEEN 123 ?! lo lo lo"]
-    settings = ModelSettings(order, vocabulary_size=900, cross_fit=False)
-    model = LanguageModel.fit(documents(spark, enumerate(training)), settings)
-
-    ngrams = [ngram for text in training for ngram in ngram_tuples(text, order)]
+def textbook_perplexity(training, settings):
+    """The function that scores a text by the textbook model of these texts."""
+    ngrams = [ngram for text in training for ngram in ngram_tuples(text, settings.order)]
     words = {ngram[-1] for ngram in ngrams} - {END, ECHO}
-    assert len(words) == len(set(" ".join(training).split())) > settings.vocabulary_size
+    assert len(words) == len(set(" ".join(training).split()))
     seen = Counter(map(class_of, words))
 
     def prior(word):
@@ -83,15 +81,72 @@ def test_sharded_perplexities_equal_the_textbook(spark, order, total_bytes):
         costs = [
             math.log(settings.words_per_class if word == ECHO else 1)
             - math.log(textbook.probability(tuple(context), word))
-            for *context, word in ngram_tuples(text, order)
+            for *context, word in ngram_tuples(text, settings.order)
         ]
         return math.exp(np.mean(costs))
 
+    return perplexity
+
+
+@pytest.mark.parametrize("order, total_bytes", [(2, None), (3, 50 << 30), (4, None)])
+def test_sharded_perplexities_equal_the_textbook(spark, order, total_bytes):
+    training = [prose(no, 150) for no in range(60)]
+    scored = [training[0], prose("new", 200), prose("new", 200), "ka", "UNSEEN 123 ?! lo lo lo"]
+    settings = ModelSettings(order, vocabulary_size=900, cross_fit=False)
+    assert len(set(" ".join(training).split())) > settings.vocabulary_size
+    model = LanguageModel.fit(documents(spark, enumerate(training)), settings)
+
+    perplexity = textbook_perplexity(training, settings)
     found = model.perplexities(documents(spark, enumerate(scored)), total_bytes)
     expected = {len(text): perplexity(text) for text in scored}
     assert dict(rows_of(found, "n_bytes", "perplexity")) == pytest.approx(expected, rel=1e-4)
 
 
+def test_cross_fitted_scores_and_their_cutoffs_equal_the_textbook(spark):
+    texts = [prose(no, 20 + no % 7 * 10) for no in range(160)]
+    lang = F.expr("if(doc_id < 9, 'de', 'en')")
+    docs = documents(spark, enumerate(texts)).withColumn("lang", lang)
+    cutoff = Cutoff(quantile=0.75, short_bytes=160)
+    found = score_quality(docs, docs.where("doc_id < 100"), cutoff=cutoff).toPandas()
+    found = found.sort_values("doc_id").assign(text=texts, fold=lambda rows: rows.text_key % 2)
+
+    is_trusted, is_short = found.doc_id < 100, found.text.str.len() < 160
+    by_other_fold = [
+        textbook_perplexity(list(found.text[is_trusted & (found.fold != fold)]), ModelSettings())
+        for fold in (0, 1)
+    ]
+    scores = np.array([by_other_fold[row.fold](row.text) for row in found.itertuples()])
+    np.testing.assert_allclose(found.perplexity, scores, rtol=1e-4)
+    for (lang, short), rows in found.groupby(["lang", is_short]):
+        peers = is_trusted & (found.lang == lang)
+        peers = alike if (alike := peers & (is_short == short)).sum() >= 4 else peers
+        limit = np.exp(np.quantile(np.log(scores[peers]), 0.75))
+        np.testing.assert_allclose(rows.max_perplexity, limit, rtol=2e-3)
+    assert (found.kept == (found.perplexity <= found.max_perplexity)).all()
+    assert found.max_perplexity.nunique() == 4
+
+
+def test_relays_and_waves_change_no_score(spark):
+    texts = documents(spark, [(no, prose(no % 50, 150).replace(" ", ", ")) for no in range(60)])
+    direct, relayed = (LanguageModel.fit(texts, shard_bytes=2000, fan_out=n) for n in (64, 3))
+    assert (direct.layout.strides(), relayed.layout.strides()) == ([1], [9, 3, 1])
+    assert rows_of(relayed.perplexities(texts, 1 << 30)) == rows_of(direct.perplexities(texts))
+
+
+def test_texts_with_their_words_shuffled_go_and_nearly_all_others_stay(spark):
+    chance, sayings = random.Random(6), [prose(("saying", no), 6) for no in range(150)]
+    texts = [" ".join(chance.sample(sayings, 15)) for _ in range(700)]
+    shuffled = [" ".join(chance.sample(text.split(), 90)) for text in texts[:100]]
+    docs = documents(spark, enumerate(texts + shuffled))
+    kept = rows_of(drop_low_quality(docs, docs.where("doc_id < 400")), "doc_id")
+    assert len(kept) >= 0.97 * 700 and max(kept) < (700,)
+
+
+def test_a_text_that_ties_with_the_quantile_is_kept(spark):
+    docs = documents(spark, [(no, prose(no % 5, 40)) for no in range(10)])
+    assert drop_low_quality(docs, docs.where("doc_id < 5"), cutoff=Cutoff(0.5)).count() == 6
+
+
 def test_every_trusted_word_is_likelier_than_an_unseen_one_of_its_shape(spark):
     def lines(letter):
         return [" ".join(f"{letter}{line:03}{no:02}" for no in range(100)) for line in range(700)]
@@ -171,7 +226,7 @@ def test_junk_goes_and_each_language_has_its_own_cutoff(spark):
         .union(documents(spark, [(600, junk[0])] * 200))
         .union(documents(spark, foreign).withColumn("lang", F.lit(None)))
     )
-    scores = score_quality(docs, clean.where("doc_id < 200")).toPandas()
+    scores = score_quality(docs, clean.where("doc_id < 200"), cutoff=WIDE).toPandas()
     assert sorted(scores.doc_id[~scores.kept]) == [500, 501, 502, 503, *[600] * 200]
     assert scores.perplexity[scores.lang.isna()].min() > scores.max_perplexity.min()
     by_id = scores.set_index("doc_id").sort_index().perplexity
@@ -184,9 +239,9 @@ def test_the_share_of_junk_does_not_move_the_cutoff(spark):
     # Deliberately corrupted text, made up for this test.
     junk = documents(spark, [(no, prose(no, 80).upper()) for no in range(500, 650)])
     trusted, untrusted = clean.where("doc_id < 100"), clean.where("doc_id >= 100")
-    mixed = score_quality(clean.union(junk), trusted).toPandas()
+    mixed = score_quality(clean.union(junk), trusted, cutoff=WIDE).toPandas()
     assert sorted(mixed.doc_id[mixed.kept]) == list(range(150))
-    apart = score_quality(untrusted, trusted).toPandas()
+    apart = score_quality(untrusted, trusted, cutoff=WIDE).toPandas()
     assert len(apart) == 50 and set(apart.max_perplexity) == set(mixed.max_perplexity)
 
 

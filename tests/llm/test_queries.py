@@ -113,7 +113,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path, library_ids
         assert kept.dtypes == docs.dtypes
         removed.append([doc_id for (doc_id,) in rows_of(docs.exceptAll(kept), "doc_id")])
         docs = kept
-    assert removed == [[-5, -4, -3, 200], [1, 3], [202], [203]]
+    # A quantile of the trusted scores also costs the clean texts that lie beyond it.
+    beyond = [doc_id for doc_id in removed[0] if doc_id in range(100)]
+    assert removed == [[-5, -4, -3, *beyond, 200], [1, 3], [202], [203]] and len(beyond) <= 2
 
     texts = dict(rows_of(docs, "doc_id", "text"))
     assert texts[203] == prose(203, 200) + " [REDACTED]"
@@ -125,6 +127,15 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path, library_ids
         assert zlib.crc32(packed[doc_id]) == crc32([*library_ids("byte_bpe_50k.json", text), 0])
 
 
+def test_odd_rows_and_clashing_columns_pass_through_the_pipeline(spark, tmp_path):
+    long_text, text = prose("long", 60_000), prose("repeated", 50)
+    rows = [(None, text), (None, text), (1, None), (2, long_text), (2, long_text + " "), (3, " ")]
+    rows += [(no, prose(no, 30).upper()) for no in range(10, 13)]
+    packed = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, trusted=[2, 10]))
+    firsts = rows_of(packed.where("piece = 0 AND (doc_id IS NULL OR doc_id < 10)"), "doc_id")
+    assert firsts == [(None,), (2,)]
+
+
 def test_an_empty_corpus_passes_through_the_pipeline(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, []))
     assert packed.count() == 0 and {"doc_id", "ids", "sequence_id", "offset"} < set(packed.columns)
