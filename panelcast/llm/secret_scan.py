@@ -3,8 +3,8 @@
 The rules catch assignments to names such as `password`, access key ids and long hexadecimal
 strings. The entropy scan adds secrets that nothing announces. For each character class it takes
 the long runs of that class and slides a window along them, updating the character counts at the
-window's two ends. A run with a window that is about as varied as random text is a secret, unless
-the allow-list knows it. The allow-list never overrides a rule.
+window's two ends. A run with a window that is about as varied as random text is a secret. The
+allow-list only takes the stretches that it knows out of a run, and never overrides a rule.
 """
 
 import math
@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import batched
 
 from panelcast.llm.spans import Span, uncovered
 
@@ -45,6 +46,11 @@ class CharacterClass:
     min_bits: float
     mixture: tuple[str, ...]
 
+    def looks_random(self, run: str) -> bool:
+        """Whether a run of these characters has the mixture, and a window that is varied enough."""
+        is_mixed = all(re.search(part, run) for part in self.mixture)
+        return is_mixed and any(bits >= self.min_bits for bits in entropies(run, self.window))
+
 
 # Narrow classes come first. Each threshold lets about 99 in 100 random windows pass.
 CHARACTER_CLASSES = (
@@ -53,17 +59,17 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_base64", "A-Za-z0-9+/_-", 20, 3.6, ("[0-9]|[a-z][A-Z]", "[A-Za-z]")),
 )
 
-# Varied strings that are no secrets. A run is suppressed if one of these matches in it.
+# Varied strings that are no secrets. What these match is cut out of a run, and the rest is scanned.
 ALLOWED_PATTERNS = (
+    # Names, paths and slugs that are made of nothing but words and short numbers
+    r"^(?:[A-Z]?[a-z]{3,}+|[A-Z][a-z]{2}|[0-9]{1,8}+(?![0-9])|[/_-]"
+    r"|(?<![A-Za-z0-9])(?:[A-Z]++|[A-Z]?[a-z]{1,2}+)[0-9]?(?![A-Za-z0-9]))++$",
     # UUIDs
-    r"^[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
+    r"(?<![0-9A-Za-z])[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}(?![0-9A-Za-z])",
     # Integrity hashes of public files
-    r"^sha(?:1|256|384|512)-",
+    r"^sha(?:1|256|384|512)-[A-Za-z0-9+/]{1,86}",
     # Placeholders and runs along the alphabet
     r"(?i:example|placeholder|changeme|xxxxxx|abcdefgh|01234567|12345678)",
-    # Names, paths and slugs that are made of words and short numbers
-    r"^(?:[A-Z]?[a-z]{3,}+|[A-Z][a-z]{2}|[0-9]{1,8}+(?![0-9])|[/_-]"
-    r"|(?<![A-Za-z0-9])(?:[A-Z]++|[A-Z]?[a-z]{1,2}+)[0-9]?(?![A-Za-z0-9]))++$",
 )
 
 
@@ -106,16 +112,26 @@ class SecretScanner:
     def _random_runs(self, text: str) -> Iterator[Span]:
         for each in self.classes:
             for run in re.finditer(f"[{each.characters}]{{{each.window},}}", text):
-                if (
-                    all(re.search(part, run[0]) for part in each.mixture)
-                    and any(bits >= each.min_bits for bits in entropies(run[0], each.window))
-                    and not self._is_allowed(run[0])
-                ):
-                    yield Span(each.kind, *run.span())
-
-    def _is_allowed(self, run: str) -> bool:
-        patterns = self.allowed_patterns
-        return run in self.allowed_values or any(re.search(pattern, run) for pattern in patterns)
+                for start, end in self._not_allowed(text, *run.span(), each.window):
+                    if each.looks_random(text[start:end]):
+                        yield Span(each.kind, start, end)
+
+    def _not_allowed(
+        self, text: str, start: int, end: int, min_length: int
+    ) -> Iterator[tuple[int, int]]:
+        """What is left of a run after cutting out allowed stretches for as long as any match."""
+        pending = [(start, end)]
+        while pending:
+            start, end = pending.pop()
+            if end - start < min_length or (piece := text[start:end]) in self.allowed_values:
+                continue
+            for pattern in self.allowed_patterns:
+                matches = (match for match in re.finditer(pattern, piece) if match[0])
+                if cuts := [start + edge for match in matches for edge in match.span()]:
+                    pending += reversed(list(batched([start, *cuts, end], 2)))
+                    break
+            else:
+                yield start, end
 
 
 def entropies(text: str, window: int) -> Iterator[float]:

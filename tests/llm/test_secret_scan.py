@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from panelcast.llm.secret_scan import SecretScanner, entropies
+from panelcast.llm.secret_scan import ALLOWED_PATTERNS, CHARACTER_CLASSES, SecretScanner, entropies
 from panelcast.llm.spans import Span, find_spans, redact
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_ROWS, documents
@@ -81,6 +81,52 @@ def test_harmless_strings_are_left_alone(harmless):
     assert spans_of(f"see {harmless} here") == []
 
 
+@pytest.mark.parametrize(
+    "before", ["https://h.io/example/", "EXAMPLE_KEY_", "bot-12345678-", "sha256-" + "A" * 90]
+)
+def test_an_allowed_stretch_does_not_hide_the_secret_beside_it(before):
+    (span,) = spans_of(f"{before}{RANDOM_KEY}/example")
+    assert span.start <= len(before) and span.end >= len(before + RANDOM_KEY)
+
+
+def plain_entropy_spans(text, covered):
+    """Count every window afresh, and cut out one allowed pattern at a time."""
+
+    def bits(window):
+        return -sum(n / len(window) * math.log2(n / len(window)) for n in Counter(window).values())
+
+    def rests(start, piece):
+        for pattern in ALLOWED_PATTERNS:
+            if (blanked := re.sub(pattern, lambda match: " " * len(match[0]), piece)) != piece:
+                left = re.finditer(r"\S+", blanked)
+                return [rest for match in left for rest in rests(start + match.start(), match[0])]
+        return [(start, piece)]
+
+    for each in CHARACTER_CLASSES:
+        for run in re.finditer(f"[{each.characters}]+", text):
+            for start, piece in rests(run.start(), run[0]):
+                windows = [piece[at:][: each.window] for at in range(len(piece) - each.window + 1)]
+                is_mixed = all(re.search(part, piece) for part in each.mixture)
+                places = set(range(start, start + len(piece)))
+                if is_mixed and max(map(bits, windows), default=0) >= each.min_bits:
+                    if not places <= covered:
+                        yield Span(each.kind, start, start + len(piece))
+                    covered |= places
+
+
+def test_all_spans_equal_a_plain_scan():
+    chance = random.Random(3)
+    parts = [*PARTS, RANDOM_KEY, "example", "12345678", "9F3C7A1E5B2D", "MFZW2ZLTOQ5X", *"/-_"]
+    parts += ["3f2b8c1e-9a47-4d06-b5e3-7c1d0a6f4e92", "sha1-", "quick-brown-vexing-jumps"]
+    kinds = set()
+    for text in ("".join(chance.choices(parts, k=20)) for _ in range(1500)):
+        by_rule = plain_rules(text)
+        covered = {at for span in by_rule for at in range(span.start, span.end)}
+        assert sorted(spans_of(text)) == sorted([*by_rule, *plain_entropy_spans(text, covered)])
+        kinds.update(span.kind for span in spans_of(text))
+    assert kinds == set(SecretScanner().kinds)
+
+
 def test_the_allow_list_suppresses_entropy_but_not_rules():
     scanner = SecretScanner(allowed_values={RANDOM_KEY})
     assert spans_of(RANDOM_KEY) == [Span("entropy_base64", 0, 24)]
