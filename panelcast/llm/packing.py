@@ -1,6 +1,6 @@
 """Packing documents into training sequences by best-fit decreasing (Ding et al., 2024).
 
-Only documents longer than a sequence are cut. The pieces are dealt at random into pools of bounded
+Only documents longer than a sequence are cut. The pieces are dealt by hash into pools of bounded
 size, so every pool has the corpus's mix of lengths, and each pool is packed by one task. Only
 lengths take part in that; the ids join their places afterwards.
 """
@@ -14,11 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.names import quoted
 from panelcast.llm.arrays import binary_column, offsets_of, ranges
 from panelcast.llm.documents import texts_of
 from panelcast.llm.memo import MEMO_SLICE_BYTES
 from panelcast.llm.tasks import map_slices
 from panelcast.llm.tokenizing import DocumentEncoder
+from panelcast.operators.ordering import OrderedGroups
 from panelcast.sources.code import supply_package
 from panelcast.sources.scratch import stored
 
@@ -116,24 +118,29 @@ def pack_pieces(
     """Add to the rows of `cut_documents` their `sequence_id` and their `offset` in the sequence.
 
     A pool of about `pool_size` pieces ends with one sequence or so that isn't filled. Pieces of
-    equal length are placed in order of id and piece number, and repeated rows each get a place. All
-    other columns are passed on, except earlier ones with those two names. No pieces give no rows.
+    equal length are placed in order of id and piece number, and repeated rows each get a place. The
+    same rows give the same sequences however they are partitioned. All other columns are passed on,
+    except earlier ones with those two names. No pieces give no rows.
     """
     supply_package(pieces.sparkSession)
-    boxed = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
+    pieces = pieces.drop("sequence_id", "offset")
+    content = F.xxhash64(*(quoted(name) for name, kind in pieces.dtypes if "map<" not in kind))
+    boxed = pieces.select(F.struct("*").alias("row"), content.alias("content"))
     numbered = stored(boxed.withColumn("row_no", F.monotonically_increasing_id()), "pieces")
     pools = max(1, math.ceil(numbered.count() / pool_size))
 
     def pack(pool: pa.Table) -> pa.Table:
-        ties = [(name, "ascending") for name in ("doc_id", "piece", "row_no")]
+        ties = [(name, "ascending") for name in ("doc_id", "piece", "content")]
         pool = pool.sort_by([("length", "descending"), *ties])
         sequences, offsets = np.array(list(best_fit(pool["length"].to_pylist(), capacity))).T
         sequence_ids = sequences * pools + pool["pool"].to_numpy()
         return pa.table({"row_no": pool["row_no"], "sequence_id": sequence_ids, "offset": offsets})
 
+    # Counting the copies of a row sends them to different pools.
+    lengths = numbered.select("row_no", "content", "row.doc_id", "row.piece", "row.length")
+    copies = OrderedGroups.of(lengths, ["content"], ["row_no"]).number("copy_no").result()
     places = (
-        numbered.select("row_no", "row.doc_id", "row.piece", "row.length")
-        .withColumn("pool", F.pmod(F.xxhash64("row_no"), F.lit(pools)))
+        copies.withColumn("pool", F.pmod(F.xxhash64("content", "copy_no"), F.lit(pools)))
         .groupBy("pool")
         .applyInArrow(pack, "row_no long, sequence_id long, offset long")
     )

@@ -107,5 +107,13 @@ def test_pools_waste_little_even_if_a_third_of_the_rows_are_one(spark):
     assert sum(total for total, _ in filled) == sum(row[2] for row in rows) > 98 * len(filled)
 
 
+def test_the_same_pieces_give_the_same_sequences_in_any_partitioning(spark):
+    chance = random.Random(4)
+    rows = [(no % 500, 0, chance.randint(1, 90), no % 3) for no in range(1500)]
+    table = frame(spark, "doc_id long, piece int, length long, tag int", rows + rows[:1] * 700)
+    one, other = (rows_of(pack_pieces(table.repartition(n), 100, 600)) for n in (3, 4))
+    assert one == other and len(one) == 2200
+
+
 def test_an_empty_table_gives_no_sequences(spark, encoders):
     assert rows_of(pack_pieces(cut_documents(documents(spark, []), encoders[BYTE_BPE]))) == []
