@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given. An empty table passes through as one.
+All but the last return the columns that they were given, whatever their names. Texts of any length
+are processed whole, and an empty table passes through as one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +20,39 @@ from panelcast.sources.scratch import stored
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without words, and those far less fluent than the documents labelled good."""
+    """Drop the texts that are less fluent than 99 in 100 of the documents labelled good.
+
+    Null, empty and blank texts go too. One that ties with the cutoff stays, as do all its copies.
+    """
     return drop_low_quality(docs, trusted_documents(docs, LABELS.load(spark, sf_dir)))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of the rows that are equal but for white space, keep the longest, then the smallest id."""
+    """Of the rows that are equal but for white space, keep the longest, then the smallest id.
+
+    Null and blank texts equal each other, null ids come last, and a repeated row stays once.
+    """
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that is linked by 80% common five-word shingles."""
+    """Keep the smallest id of each group that is linked by 80% common five-word shingles.
+
+    Null and blank texts link with nothing, null ids come last, and a repeated row stays once.
+    """
     return drop_near_copies(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a marker. Every row stays, and clean ones are unchanged."""
+    """Replace credentials by a marker. All rows stay, and clean or null texts are unchanged."""
     return redact(docs, SecretScanner())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and return every piece with its ids and its place in a sequence of 2048 tokens."""
+    """Tokenize, and return every piece with its ids and its place in a sequence of 2048 tokens.
+
+    A null or empty text is just the end id. Rows with null or repeated ids each get their places.
+    """
     encoder = DocumentEncoder.from_file(tokenizer_file("byte_bpe_50k.json"), end_id=0)
     return pack_pieces(cut_documents(docs, encoder).withColumn("ids_crc32", F.crc32("ids")))
 
