@@ -11,6 +11,7 @@ Shingles and sets are compared by 64-bit hashes.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Self
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm import arrays
 from panelcast.llm.documents import text_key, texts_of
-from panelcast.llm.tasks import map_slices
+from panelcast.llm.tasks import map_slices, release_memory
 from panelcast.operators.skew import shuffle_width
 from panelcast.sources.scratch import stored
 
@@ -40,14 +41,16 @@ _NOTABLE_IN_SLICE = 4
 class Counting:
     """How the work of counting shingles is divided. No setting changes which documents link.
 
-    A task counts about `bucket_shingles` shingles at a time. A shingle that is seen to recur in
-    `hot_frequency` sets would crowd its bucket, so its count is broadcast instead. At most
-    `max_hot` shingles go that way; all others are counted in their buckets.
+    A task holds a bucket of about `bucket_shingles` shingles, and counts `step_shingles` of them at
+    a time. A shingle that is seen to recur in `hot_frequency` sets would crowd its bucket, so its
+    count is broadcast instead. At most `max_hot` shingles go that way; all others are counted in
+    their buckets.
     """
 
     bucket_shingles: int = 3_000_000
     hot_frequency: int = 1000
     max_hot: int = 250_000
+    step_shingles: int = 500_000
 
 
 @dataclass(frozen=True)
@@ -109,11 +112,16 @@ def shingle_corpus(docs: DataFrame, width: int, counting: Counting) -> tuple[Dat
     total = members.agg(F.sum("size")).first()[0] or 1
     busy = min(spark.sparkContext.defaultParallelism, total // _MIN_SHINGLES_PER_BUCKET)
     buckets = max(busy, math.ceil(total / counting.bucket_shingles))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from shared_runs(pa.Table.from_batches(batches), hot.value, counting.step_shingles)
+        release_memory()
+
     partial_runs = (
         map_slices(texts, lambda rows: _blocks(rows, width, hot.value, buckets), _BLOCKS)
         .repartitionById(min(buckets, shuffle_width(spark)), "bucket")
         .groupBy("bucket")
-        .applyInArrow(lambda blocks: _shared_runs(blocks, hot.value), _RUNS)
+        .applyInArrow(count, _RUNS)
     )
     rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "shingle", "weight")))
     sets = (
@@ -179,51 +187,71 @@ def _blocks(rows: pa.RecordBatch, width: int, hot: pa.Table, buckets: int) -> pa
     )
 
 
-def _shared_runs(blocks: pa.Table, hot: pa.Table) -> pa.Table:
-    """Count the sets that hold each shingle of a bucket, and tell every set what it shares."""
-    shingles, digests, sizes = _recurring(blocks, hot)
-    sets_per_shingle = np.diff(arrays.run_offsets(shingles))
-    holders = arrays.list_sums(arrays.mix((digests + sizes).view(np.uint64)), sets_per_shingle)
-    counted, known = np.repeat(sets_per_shingle, sets_per_shingle), _hot_frequencies(shingles, hot)
-    postings = pa.table(
-        {
-            "digest": digests,
-            "size": sizes,
-            "frequency": np.where(known, known, counted),
-            # No bucket sees all holders of a hot shingle, so that is a run of its own.
-            "holders": np.where(known, shingles, holders.view(np.int64).repeat(sets_per_shingle)),
-            "shingle": shingles,
-        }
-    ).filter((counted > 1) | (known > 0))
-    keys = [*SET_KEY, "frequency", "holders"]
-    runs = postings.group_by(keys, use_threads=False)
-    runs = runs.aggregate([("shingle", "min"), ("shingle", "count")])
-    return runs.rename_columns({"shingle_min": "shingle", "shingle_count": "weight"})
-
-
-def _recurring(blocks: pa.Table, hot: pa.Table) -> list[np.ndarray]:
-    """The distinct (shingle, digest, size), in order, of shingles that are hot or came twice."""
-
-    def column(name: str, dtype: type) -> pa.ChunkedArray:
-        return pa.chunked_array(arrays.flat_values(part, dtype)[0] for part in blocks[name].chunks)
-
-    shingles, counts = column("shingles", np.int64), column("counts", np.int32).to_numpy()
-    wanted = pa.chunked_array([_repeated(shingles), *hot["shingle"].chunks])
-    # Arrow's own pool would keep the memory of the hash table long after this call.
-    recurs = pc.is_in(shingles, wanted, memory_pool=pa.system_memory_pool())
-    places = np.flatnonzero(recurs.to_numpy())
-    owners = np.searchsorted(arrays.offsets_of(counts), places, side="right") - 1
-    digests, sizes = column("digests", np.int64).to_numpy(), column("sizes", np.int32).to_numpy()
-
-    postings = [shingles.filter(recurs).to_numpy(), digests[owners], sizes[owners]]
-    order = np.lexsort(postings[::-1])
-    distinct = order[arrays.run_offsets(*(values[order] for values in postings))[:-1]]
-    return [values[distinct] for values in postings]
-
-
-def _repeated(shingles: pa.ChunkedArray) -> np.ndarray:
-    """Each value that occurs more than once. Only here is a whole bucket copied."""
-    ordered = np.concatenate(shingles.chunks)
-    ordered.sort()
-    again = ordered[1:][ordered[1:] == ordered[:-1]]
-    return again[arrays.run_offsets(again)[:-1]]
+def shared_runs(blocks: pa.Table, hot: pa.Table, step_shingles: int) -> Iterator[pa.RecordBatch]:
+    """Count the sets that hold each shingle of a bucket, and tell every set what it shares.
+
+    The bucket is counted in ranges of hashes with about `step_shingles` shingles each, so the
+    memory beyond the bucket itself doesn't depend on how many of them recur. Hot shingles need no
+    counting, and no bucket sees all their holders, so each is passed on as a run of its own.
+    """
+    bucket = _Bucket.of(blocks)
+    steps = math.ceil(len(bucket.shingles) / step_shingles)
+    turns = np.full(len(bucket.shingles), steps, np.min_scalar_type(steps))
+    for first in range(0, len(turns), step_shingles):
+        places = first + np.flatnonzero(bucket.is_original[first : first + step_shingles])
+        shingles = bucket.shingles[places]
+        known = _hot_frequencies(shingles, hot)
+        is_hot = known > 0
+        turns[places[~is_hot]] = (shingles[~is_hot].view(np.uint64) >> 32) * steps >> 32
+        runs = bucket.postings(places[is_hot], known[is_hot], shingles[is_hot])
+        yield from runs.append_column("weight", [np.ones(len(runs), np.int64)]).to_batches()
+    for turn in range(steps):
+        yield from bucket.counted_runs(np.flatnonzero(turns == turn)).to_batches()
+
+
+@dataclass(frozen=True)
+class _Bucket:
+    """The shingles of a bucket, set after set, and each set's key and first place among them.
+
+    A set whose copies lie in several slices comes several times. `is_original` marks the shingles
+    of its first coming.
+    """
+
+    shingles: np.ndarray
+    is_original: np.ndarray
+    digests: np.ndarray
+    sizes: np.ndarray
+    firsts: np.ndarray
+
+    @classmethod
+    def of(cls, blocks: pa.Table) -> Self:
+        def column(name: str, dtype: type) -> np.ndarray:
+            parts = blocks[name].chunks
+            return np.concatenate([arrays.flat_values(part, dtype)[0] for part in parts])
+
+        digests, sizes = column("digests", np.int64), column("sizes", np.int32)
+        counts, order = column("counts", np.int32), np.lexsort((sizes, digests))
+        is_first = np.zeros(len(order), bool)
+        is_first[order[arrays.run_offsets(digests[order], sizes[order])[:-1]]] = True
+        shingles, firsts = column("shingles", np.int64), arrays.offsets_of(counts)
+        return cls(shingles, np.repeat(is_first, counts), digests, sizes, firsts)
+
+    def counted_runs(self, places: np.ndarray) -> pa.Table:
+        """The runs of the shingles at these places, which must be all places that they have."""
+        places = places[np.argsort(self.shingles[places])]
+        sets = np.diff(arrays.run_offsets(self.shingles[places]))
+        places, sets = places[np.repeat(sets > 1, sets)], sets[sets > 1]
+        digests, sizes = self._keys(places)
+        holders = arrays.list_sums(arrays.mix((digests + sizes).view(np.uint64)), sets)
+        postings = self.postings(places, sets.repeat(sets), holders.view(np.int64).repeat(sets))
+        runs = postings.group_by([*SET_KEY, "frequency", "holders"], use_threads=False)
+        runs = runs.aggregate([("shingle", "min"), ("shingle", "count")])
+        return runs.rename_columns({"shingle_min": "shingle", "shingle_count": "weight"})
+
+    def postings(self, places: np.ndarray, frequency: np.ndarray, holders: np.ndarray) -> pa.Table:
+        columns = [*self._keys(places), frequency, holders, self.shingles[places]]
+        return pa.table(columns, [*SET_KEY, "frequency", "holders", "shingle"])
+
+    def _keys(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        owners = np.searchsorted(self.firsts, places, side="right") - 1
+        return self.digests[owners], self.sizes[owners]

@@ -2,19 +2,22 @@
 
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from panelcast.llm.jaccard_join import JaccardJoin, Similarity, drop_near_copies
-from panelcast.llm.shingles import Counting
+from panelcast.llm.shingles import Counting, shared_runs
 from tests.builders import frame
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_ROWS, documents, edited, ordered, prose
 
 # Sends small data down the routes that are meant for hot shingles and many buckets.
-CROWDED = Counting(bucket_shingles=700, hot_frequency=4, max_hot=40)
+CROWDED = Counting(bucket_shingles=700, hot_frequency=4, max_hot=40, step_shingles=150)
 
 
 def shingles(text, width):
@@ -112,6 +115,23 @@ def test_a_large_group_is_united_without_verifying_its_pairs(spark, monkeypatch)
     assert len(verified) == len(set(verified)) < 20 * len(rows)
 
 
+@pytest.mark.parametrize("hot_count", [0, 150])
+def test_a_bucket_in_which_all_shingles_recur_is_counted_in_little_memory(hot_count):
+    sets, common = 10_000, np.random.default_rng(1).integers(-(2**63), 2**63, 300)
+    sizes, digests = np.full(sets, len(common), np.int32), np.arange(sets)
+    parts = {"digests": digests, "sizes": sizes, "counts": sizes, "shingles": np.tile(common, sets)}
+    blocks = pa.table({name: [values.tobytes()] for name, values in parts.items()})
+    hot = pa.table({"shingle": common[:hot_count], "frequency": np.full(hot_count, sets)})
+
+    shared = np.zeros(sets)
+    tracemalloc.start()
+    for runs in shared_runs(blocks, hot, Counting().step_shingles):
+        shared += np.bincount(runs["digest"], runs["weight"], sets)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (shared == len(common)).all() and peak < 3.5 * blocks.nbytes
+
+
 def test_each_filter_rejects_what_the_others_let_pass(spark):
     def posting(size, *parts):
         return size, sum(parts), [*parts, *[0] * (16 - len(parts))]
