@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.names import quoted
 from panelcast.operators.ordering import latest_per_key
-from panelcast.operators.skew import spread
+from panelcast.operators.skew import fits_broadcast, spread
+from panelcast.sources.scratch import stored
 from panelcast.sources.tables import Table
 
 DOCUMENTS = Table("documents", None)
@@ -38,19 +39,34 @@ def precedence(*first: Column) -> Column:
 
 
 def keep_rows(docs: DataFrame, decisions: DataFrame, once: bool = False) -> DataFrame:
-    """The unchanged rows of `docs` whose decision is `kept`. Texts are shuffled at most once.
+    """The unchanged rows of `docs` that are `kept`, given one decision for each of them.
 
     With `once`, only one of the rows with the same id and text stays. Their other columns decide
     which, so it is the same one in every run.
+
+    Mostly few keys are dropped or repeated. If they are measured to fit a broadcast, all other rows
+    stay where they are. Otherwise the texts are shuffled, once.
     """
     # As structs, the two keys would need a cast, for which Spark shuffles the texts once more.
     key = F.concat_ws(":", F.col("doc_id").cast("long"), text_key())
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    kept = decisions.where("kept").select(F.concat_ws(":", "doc_id", "text_key").alias("key"))
-    if not once:
-        return rows.join(kept, "key", "left_semi").select("row.*")
-    others = [f"row.{quoted(name)}" for name in docs.columns if name != "text"]
+    by_key = decisions.groupBy(F.concat_ws(":", "doc_id", "text_key").alias("key"))
+    repeats = (F.lit(once) & (F.count("*") > 1)).alias("repeats")
+    verdicts = stored(by_key.agg(F.bool_or("kept").alias("kept"), repeats), "verdicts")
+
+    exceptions = verdicts.where("repeats OR NOT kept").select("key")
+    if not fits_broadcast(exceptions):
+        # Unlike a semi-join, this one stays above the window and so can share its shuffle.
+        kept = verdicts.where("kept").select("key")
+        return (_one_per_key(rows) if once else rows).join(kept, "key").select("row.*")
+
+    staying = rows.join(F.broadcast(exceptions), "key", "left_anti")
+    if not (repeated := verdicts.where("repeats AND kept").select("key")).isEmpty():
+        staying = staying.union(_one_per_key(rows.join(F.broadcast(repeated), "key", "left_semi")))
+    return staying.select("row.*")
+
+
+def _one_per_key(rows: DataFrame) -> DataFrame:
+    others = [f"row.{quoted(name)}" for name in rows.select("row.*").columns if name != "text"]
     details = F.to_json(F.struct(F.col("row.text").isNotNull(), *others))
-    single = latest_per_key(rows.withColumn("details", details), ["key"], ["details"])
-    # Unlike a semi-join, this one stays above the window and so can share its shuffle.
-    return single.join(kept.distinct(), "key").select("row.*")
+    return latest_per_key(rows.withColumn("details", details), ["key"], ["details"]).drop("details")

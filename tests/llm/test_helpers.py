@@ -15,6 +15,7 @@ from panelcast.llm.documents import keep_rows, text_key
 from panelcast.llm.memo import ID_LISTS, PieceMemo
 from panelcast.llm.packed_integers import pack, unpack
 from panelcast.llm.tasks import BATCH_BYTES_SETTING, SLICE_BYTES, map_batches, slices
+from panelcast.operators.skew import MAX_BROADCAST_SETTING
 from panelcast.sources.scratch import stored
 from tests.builders import frame
 from tests.comparison import rows_of
@@ -60,6 +61,7 @@ def test_a_full_memory_forgets_rare_pieces_but_answers_the_same():
 @pytest.mark.parametrize("once", [False, True])
 def test_texts_and_decisions_are_each_shuffled_once(spark, configure, capsys, once):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure(MAX_BROADCAST_SETTING, "0")
     docs = stored(frame(spark, "doc_id bigint, text string", [(1, "a"), (1, "a"), (2, "b")]), "d")
     decisions = stored(docs.select("doc_id", text_key(), F.expr("doc_id = 1 AS kept")), "d")
     kept = keep_rows(docs, decisions, once)
@@ -68,6 +70,16 @@ def test_texts_and_decisions_are_each_shuffled_once(spark, configure, capsys, on
     assert rows_of(kept) == [(1, "a")] * (1 if once else 2)
 
 
+@pytest.mark.parametrize("copies, shuffles", [(1, 0), (3, 1)])
+def test_with_few_exceptions_only_repeated_rows_are_shuffled(spark, capsys, copies, shuffles):
+    rows = [(None, "a")] * copies + [(2, "b"), (2, "c"), (3, None)]
+    docs = stored(frame(spark, "doc_id bigint, text string", rows), "d")
+    kept = keep_rows(docs, docs.select("*", text_key(), F.expr("NOT text <=> 'b' AS kept")), True)
+    kept.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == shuffles
+    assert rows_of(kept) == [(None, "a"), (2, "c"), (3, None)]
+
+
 @pytest.mark.parametrize("links", [[], [(3, 3)]])
 def test_no_links_give_no_roots(spark, links):
     assert rows_of(component_roots(frame(spark, "a bigint, b bigint", links))) == []
