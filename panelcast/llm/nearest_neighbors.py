@@ -24,12 +24,18 @@ from panelcast.operators.skew import shuffle_width
 from panelcast.sources.code import supply_package
 from panelcast.sources.scratch import stored
 
+SHARD_BYTES = 32 * 1024 * 1024
+
+_MIN_SHARD_ROWS = 2048
 _NODES = (
-    "width int, shard int, node int, ids array<long>, vector binary, edges binary, is_entry boolean"
+    "width int, shard int, node int, ids array<long>, vector binary, edges binary,"
+    " is_entry boolean, beam int"
 )
 _MATCHES = "query_id long, vec_id long, score double"
 _NO_MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _QUERIES_PER_STEP = 512
+# Nodes beyond the wanted ones stand in for repeated ids and for near ties.
+_SPARE_NODES = 32
 
 
 @dataclass(frozen=True)
@@ -42,23 +48,26 @@ class VectorIndex:
     """
 
     nodes: DataFrame
-    settings: GraphSettings = GraphSettings()
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, settings: GraphSettings = GraphSettings(), shard_size: int = 8192
+        cls,
+        vectors: DataFrame,
+        settings: GraphSettings = GraphSettings(),
+        shard_bytes: int = SHARD_BYTES,
     ) -> Self:
-        """Index every usable row, in shards of about `shard_size` rows."""
+        """Index every usable row. Shards grow in number and in size alike, up to `shard_bytes`."""
         supply_package(vectors.sparkSession)
         rows = stored(_usable(vectors), "vectors")
-        shards = max(1, math.ceil(rows.count() / shard_size))
+        count, size = _count_and_bytes(rows)
+        shards = math.ceil(max(1, math.sqrt(count / _MIN_SHARD_ROWS), size / shard_bytes))
         nodes = (
             rows.withColumn("shard", _dealt(shards))
             .repartitionById(shards, "shard")
             .groupBy("width", "shard")
             .applyInArrow(lambda shard: _build_shard(shard, settings), _NODES)
         )
-        return cls(stored(nodes, "vector-index"), settings)
+        return cls(stored(nodes, "vector-index"))
 
     def search(
         self,
@@ -76,7 +85,7 @@ class VectorIndex:
         """
         if count < 1:
             raise ValueError(f"Cannot search for {count} neighbours")
-        spark, beam = queries.sparkSession, max(self.settings.search_beam, 2 * count)
+        spark = queries.sparkSession
         supply_package(spark)
         asked = stored(_usable(queries), "queries")
         bundles, blocks = self._grid(asked, block_size, task_bytes)
@@ -91,7 +100,7 @@ class VectorIndex:
         matches = (
             for_every("block", blocks, self.nodes.withColumn("bundle", F.col("shard") % bundles))
             .cogroup(for_every("bundle", bundles, asked.withColumn("block", _dealt(blocks))))
-            .applyInArrow(lambda nodes, block: _search_bundle(nodes, block, count, beam), _MATCHES)
+            .applyInArrow(lambda nodes, block: _search_bundle(nodes, block, count), _MATCHES)
         )
         best = matches.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         top = top_per_group(best, ["query_id"], [-F.col("score"), "vec_id"], count)
@@ -99,7 +108,7 @@ class VectorIndex:
 
     def _grid(self, asked: DataFrame, block_size: int, task_bytes: int) -> tuple[int, int]:
         """How many bundles of shards and blocks of queries. Bundles stay small while cores idle."""
-        n_queries, query_bytes = asked.agg(F.count("*"), F.zeroifnull(8 * F.sum("width"))).first()
+        n_queries, query_bytes = _count_and_bytes(asked)
         blocks = max(1, math.ceil(n_queries / block_size), math.ceil(query_bytes / task_bytes))
         size = F.sum(F.octet_length("vector") + F.octet_length("edges") + 8 * F.size("ids"))
         last, index_bytes = self.nodes.agg(F.zeroifnull(F.max("shard")), F.zeroifnull(size)).first()
@@ -109,11 +118,12 @@ class VectorIndex:
 
 @dataclass(frozen=True)
 class _Shard:
-    """A shard inside a task: its graph, and the vector and the ids of every node."""
+    """A shard inside a task: its graph and beam, and the vector and the ids of every node."""
 
     graph: Graph
     vectors: np.ndarray
     ids: pa.ListArray
+    beam: int
 
     @classmethod
     def of(cls, nodes: pa.Table, count: int) -> Self:
@@ -121,12 +131,13 @@ class _Shard:
         graph = Graph(_from_binary(nodes["edges"], np.int32), np.flatnonzero(nodes["is_entry"]))
         # Equal vectors tie, so only a node's smallest ids can rank; one of them may be the query's.
         ids = pc.list_slice(nodes["ids"].combine_chunks(), 0, count + 1)
-        return cls(graph, _from_binary(nodes["vector"], np.float64), ids)
+        beam = max(nodes["beam"][0].as_py(), 2 * count)
+        return cls(graph, _from_binary(nodes["vector"], np.float64), ids, beam)
 
-    def candidates(self, queries: pa.Table, beam: int) -> pa.Table:
-        """All ids in each query's beam, with their exact scores."""
+    def candidates(self, queries: pa.Table, count: int) -> pa.Table:
+        """The ids at the head of each query's beam, with their exact scores."""
         asked, size = _matrix(queries), len(self.vectors)
-        found = self.graph.search(self.vectors, asked, beam)
+        found = self.graph.search(self.vectors, asked, self.beam)[:, : 2 * count + _SPARE_NODES]
         askers, found = np.nonzero(found < size)[0], found[found < size]
         # Summing component by component gives equal vectors exactly equal scores in every shard.
         scores = sum(own[askers] * other[found] for own, other in zip(asked.T, self.vectors.T))
@@ -148,6 +159,10 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & finite & not_zero).distinct()
 
 
+def _count_and_bytes(rows: DataFrame) -> tuple[int, int]:
+    return rows.agg(F.count("*"), F.zeroifnull(8 * F.sum("width"))).first()
+
+
 def _dealt(parts: int) -> Column:
     return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts)).cast("int")
 
@@ -179,11 +194,12 @@ def _build_shard(rows: pa.Table, settings: GraphSettings) -> pa.Table:
             "vector": _to_binary(vectors),
             "edges": _to_binary(graph.edges),
             "is_entry": np.isin(numbers, graph.entries),
+            "beam": np.full_like(numbers, graph.sufficient_beam(vectors, settings)),
         }
     )
 
 
-def _search_bundle(nodes: pa.Table, queries: pa.Table, count: int, beam: int) -> pa.Table:
+def _search_bundle(nodes: pa.Table, queries: pa.Table, count: int) -> pa.Table:
     """The best `count` matches of each query in some shards."""
     if not (len(nodes) and len(queries)):
         return _NO_MATCHES.empty_table()
@@ -195,7 +211,7 @@ def _search_bundle(nodes: pa.Table, queries: pa.Table, count: int, beam: int) ->
     matches = []
     for first in range(0, len(queries), _QUERIES_PER_STEP):
         some = queries.slice(first, _QUERIES_PER_STEP)
-        found = [_best(shard.candidates(some, beam), count) for shard in shards]
+        found = [_best(shard.candidates(some, count), count) for shard in shards]
         matches.append(_best(pa.concat_tables(found), count))
     return pa.concat_tables(matches)
 

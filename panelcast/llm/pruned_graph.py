@@ -15,8 +15,9 @@ import numpy as np
 from panelcast.llm.arrays import ranges, run_offsets
 
 _BATCH = 128
-_EXPANDED_PER_STEP = 4
 _ENTRIES = 32
+_RECALL_DEPTH = 20
+_STEP_BYTES = 16 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -25,16 +26,42 @@ class GraphSettings:
 
     A kept neighbour rules out the candidates to which it is `alpha` times closer than the node is.
     The beams are how many nodes a search holds on to, while building and while answering queries.
+
+    Wide or evenly spread vectors need a wider beam. Each graph therefore doubles its `search_beam`
+    until it finds `min_recall` of the exact 20 best for a sample of `recall_sample` of its vectors.
     """
 
     degree: int = 32
     alpha: float = 1.2
     build_beam: int = 64
     search_beam: int = 128
+    min_recall: float = 0.95
+    recall_sample: int = 64
 
     def __post_init__(self) -> None:
-        if min(self.degree, self.build_beam, self.search_beam, self.alpha) < 1:
-            raise ValueError("The degree, both beams and alpha must be at least 1")
+        if min(self.degree, self.build_beam, self.search_beam, self.alpha, self.recall_sample) < 1:
+            raise ValueError("The degree, both beams, alpha and the sample must be at least 1")
+
+
+class _Visits:
+    """The nodes that each search of a batch has met. Starting the next batch clears nothing."""
+
+    def __init__(self, nodes: int) -> None:
+        self._stamps, self._batch_no = np.zeros((_BATCH, nodes + 1), np.uint8), 0
+
+    def next_batch(self) -> Self:
+        self._batch_no = self._batch_no % 255 + 1
+        if self._batch_no == 1:
+            self._stamps.fill(0)
+        return self
+
+    def first_time(self, searches: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Mark a row of nodes for each search, and put padding for those it had met before."""
+        stamps, nothing = self._stamps.reshape(-1), self._stamps.shape[1] - 1
+        places = searches[:, None] * (nothing + 1) + nodes
+        new = np.where(stamps[places] == self._batch_no, nothing, nodes)
+        stamps[places] = self._batch_no
+        return new
 
 
 @dataclass(frozen=True)
@@ -52,63 +79,87 @@ class Graph:
         order = np.random.default_rng(0).permutation(size)
         edges = np.full((size, settings.degree + settings.degree // 4), size, np.int32)
 
-        done = 1
+        done, visits = 1, _Visits(size)
         while done < size:
             # Points of one batch don't see each other, so batches stay small beside the graph.
             nodes = order[done : done + min(_BATCH, 1 + done // 8)]
             graph = cls(edges, order[: min(done, _ENTRIES)])
-            _, proposed = graph._walk(points, half_squares, points[nodes], settings.build_beam)
+            _, proposed = graph._walk(
+                points, half_squares, points[nodes], settings.build_beam, visits.next_batch()
+            )
             edges[nodes] = robust_prune(points, nodes, proposed, settings, edges.shape[1])
             _link_back(points, edges, nodes, settings)
             done += len(nodes)
         return cls(edges, _covering_entries(edges, order[:_ENTRIES]))
 
-    def search(self, vectors: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
-        """For each query, up to `beam` nodes with large inner products, the largest first."""
+    def search(
+        self, vectors: np.ndarray, queries: np.ndarray, beam: int, hidden: np.ndarray | None = None
+    ) -> np.ndarray:
+        """For each query, up to `beam` nodes with large inner products, the largest first.
+
+        A query doesn't get to see its `hidden` node, nor to use that node's edges.
+        """
         points, offsets = _padded(vectors), np.r_[np.zeros(len(vectors)), np.inf]
-        batches = np.array_split(queries, -(-len(queries) // _BATCH))
-        return np.concatenate([self._walk(points, offsets, batch, beam)[0] for batch in batches])
+        visits, beams = _Visits(len(vectors)), []
+        bytes_per_step = _expanded_per_step(beam) * self.edges.shape[1] * points[0].nbytes
+        size = np.clip(_STEP_BYTES // bytes_per_step, 1, _BATCH)
+        for first in range(0, len(queries), size):
+            batch = queries[first : first + size]
+            visits.next_batch()
+            if hidden is not None:
+                visits.first_time(np.arange(len(batch)), hidden[first : first + size, None])
+            beams.append(self._walk(points, offsets, batch, beam, visits)[0])
+        return np.concatenate(beams)
+
+    def sufficient_beam(self, vectors: np.ndarray, settings: GraphSettings) -> int:
+        """The beam that reaches the wanted recall, each sampled vector asking as if it were new."""
+        size, beam = len(vectors), settings.search_beam
+        if size <= max(beam, _RECALL_DEPTH):
+            return beam
+        sample = np.random.default_rng(1).permutation(size)[: settings.recall_sample]
+        exact = []
+        for node in sample:
+            scores = np.where(np.arange(size) == node, -np.inf, vectors @ vectors[node])
+            exact.append(np.argpartition(scores, -_RECALL_DEPTH)[-_RECALL_DEPTH:])
+        while beam < size:
+            found = self.search(vectors, vectors[sample], beam, hidden=sample)
+            if np.mean(list(map(np.isin, exact, found))) >= settings.min_recall:
+                break
+            beam *= 2
+        return beam
 
     def _walk(
-        self, points: np.ndarray, offsets: np.ndarray, queries: np.ndarray, beam: int
+        self, points: np.ndarray, offsets: np.ndarray, queries: np.ndarray, beam: int, met: _Visits
     ) -> tuple[np.ndarray, np.ndarray]:
         """Beam search for the least `offset - point @ query`: the beams, and all expanded nodes."""
         nothing, count = len(self.edges), len(queries)
-        seen = np.zeros((count, nothing + 1), bool)
-        seen[:, nothing] = True
-        expanded = seen.copy()
-        seen[:, self.entries] = True
         nodes = np.full((count, beam), nothing, np.int32)
-        costs = np.full((count, beam), np.inf, points.dtype)
+        costs, is_open = np.full(nodes.shape, np.inf, points.dtype), np.zeros(nodes.shape, bool)
 
-        active, found, trail = np.arange(count), np.tile(self.entries, (count, 1)), []
+        active, trail = np.arange(count), []
+        found = met.first_time(active, self.entries)
         while len(active):
             products = (points.take(found, axis=0) @ queries[active, :, None])[:, :, 0]
-            pool = np.hstack([nodes[active], found])
-            pool_costs = np.hstack([costs[active], offsets[found] - products])
-            best = np.argsort(pool_costs, axis=1)[:, :beam]
-            nodes[active] = np.take_along_axis(pool, best, 1)
-            costs[active] = np.take_along_axis(pool_costs, best, 1)
-
-            is_done = expanded[active[:, None], nodes[active]]
-            active, is_done = active[~is_done.all(axis=1)], is_done[~is_done.all(axis=1)]
-            first_open = np.argsort(is_done, axis=1, kind="stable")[:, :_EXPANDED_PER_STEP]
-            picked = np.take_along_axis(np.where(is_done, nothing, nodes[active]), first_open, 1)
-            expanded[active[:, None], picked] = True
+            offered = (costs, offsets[found] - products), (nodes, found), (is_open, found < nothing)
+            pools = [np.hstack([held[active], new]) for held, new in offered]
+            best = np.argsort(pools[0], axis=1)[:, :beam]
+            for (held, _), pool in zip(offered, pools):
+                held[active] = np.take_along_axis(pool, best, 1)
+
+            active = active[is_open[active].any(axis=1)]
+            open_first = np.argsort(~is_open[active], axis=1, kind="stable")
+            places = active[:, None], open_first[:, : _expanded_per_step(beam)]
+            picked = np.where(is_open[places], nodes[places], nothing)
+            is_open[places] = False
             trail.append(np.full((count, picked.shape[1]), nothing, np.int32))
             trail[-1][active] = picked
-            found = self._unseen_targets(picked, seen, active)
+            targets = [met.first_time(active, self._targets(column)) for column in picked.T]
+            found = _compact(np.hstack(targets), nothing)
         return nodes, np.hstack(trail)
 
-    def _unseen_targets(self, picked: np.ndarray, seen: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Where each row's picked nodes lead that its search hasn't been; now marked as seen."""
-        nothing, flat, found = len(self.edges), seen.reshape(-1), []
-        for nodes in picked.T:
-            targets = np.where(nodes[:, None] < nothing, self.edges[nodes % nothing], nothing)
-            places = rows[:, None] * seen.shape[1] + targets
-            found.append(np.where(flat[places], nothing, targets))
-            flat[places] = True
-        return _compact(np.hstack(found), nothing)
+    def _targets(self, nodes: np.ndarray) -> np.ndarray:
+        nothing = len(self.edges)
+        return np.where(nodes[:, None] < nothing, self.edges[nodes % nothing], nothing)
 
 
 def robust_prune(
@@ -188,6 +239,11 @@ def _inverted(vectors: np.ndarray) -> np.ndarray:
     return (points - np.median(points, axis=0)).astype(np.float32)
 
 
+def _expanded_per_step(beam: int) -> int:
+    """A wide beam expands more nodes at once, so that it is sorted no more often than a narrow."""
+    return max(4, beam // 32)
+
+
 def _padded(points: np.ndarray) -> np.ndarray:
     return np.vstack([points, np.zeros_like(points[:1])])
 

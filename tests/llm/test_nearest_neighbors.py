@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.llm.nearest_neighbors import VectorIndex
+from panelcast.llm.nearest_neighbors import SHARD_BYTES, VectorIndex
 from panelcast.llm.pruned_graph import Graph, GraphSettings, robust_prune
 from tests.builders import frame
 from tests.comparison import rows_of
@@ -36,6 +36,16 @@ def test_one_graph_finds_nine_in_ten_of_the_best(kind):
     assert np.mean([np.isin(true, got[:20]) for true, got in zip(best, found)]) >= 0.9
 
 
+@pytest.mark.parametrize("width", [pytest.param(64, marks=pytest.mark.full_size), 384, 768])
+def test_a_full_shard_finds_nine_in_ten_for_new_queries_at_any_width(width):
+    vectors = sample("uniform", SHARD_BYTES // (8 * width) + 50, width)
+    queries, vectors = np.split(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), [50])
+    graph = Graph.build(vectors, GraphSettings())
+    found = graph.search(vectors, queries, graph.sufficient_beam(vectors, GraphSettings()))
+    best = np.argsort(-queries @ vectors.T, axis=1)[:, :20]
+    assert np.mean([np.isin(true, got[:20]) for true, got in zip(best, found)]) >= 0.9
+
+
 def test_a_wide_beam_reaches_every_node_of_a_sparse_graph():
     vectors = sample("clusters", 400)
     graph = Graph.build(vectors, GraphSettings(degree=2, build_beam=2))
@@ -53,7 +63,7 @@ def test_pruning_drops_what_lies_behind_a_kept_neighbour(alpha, kept):
 def test_search_over_shards_and_blocks_has_high_recall_and_exact_scores(spark):
     vectors = sample("a third equal")
     table = frame(spark, VECTORS, enumerate(vectors.tolist()))
-    index = VectorIndex.build(table, shard_size=1000)
+    index = VectorIndex.build(table, shard_bytes=1000 * 48 * 8)
     assert index.nodes.agg(F.sum(F.size("ids")), F.count_distinct("shard")).first() == (3000, 3)
     found = rows_of(index.search(table.where("vec_id % 20 = 0"), block_size=60))
 
@@ -72,7 +82,8 @@ def test_search_over_shards_and_blocks_has_high_recall_and_exact_scores(spark):
 def test_bundled_shards_give_the_matches_of_single_ones(spark):
     vectors = sample("a third equal", count=1200, width=8).tolist()
     table = frame(spark, VECTORS, [(no % 1100, vector) for no, vector in enumerate(vectors)])
-    index, queries = VectorIndex.build(table, shard_size=60), table.where("vec_id % 20 = 0")
+    index = VectorIndex.build(table, shard_bytes=60 * 8 * 8)
+    queries = table.where("vec_id % 20 = 0")
     bundled = rows_of(index.search(queries, block_size=5))
     assert bundled == rows_of(index.search(queries, task_bytes=4000)) and len(bundled) == 55 * 20
 
