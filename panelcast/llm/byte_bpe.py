@@ -121,7 +121,11 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec, decode: bool = False
 
 
 def decode_documents(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Add the bytes `decoded` from the array `ids`; null unless every id is in the vocabulary."""
+    """Add the bytes `decoded` from the array `ids`; null unless every id is in the vocabulary.
+
+    Rows are decoded one by one, so repeated ones pass through, as do all columns but an earlier
+    `decoded`. An empty table gives no rows.
+    """
     supply_package(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(codec)
 

@@ -4,7 +4,8 @@ Every task writes the files of one range of ids, under names that no other attem
 commits a manifest of the files from the attempts that succeeded. Readers go by the manifest, so
 what a lost executor leaves behind is never read.
 
-Executors open the files through PyArrow: the folder may be on a shared mount, HDFS, S3 or GCS.
+Executors open the files through PyArrow: the folder may be on a shared mount, HDFS, S3 or GCS, or
+behind a mount table. PyArrow takes its credentials from the environment, not from Spark's settings.
 """
 
 import uuid
@@ -14,7 +15,7 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +55,7 @@ def write_token_files(
         raise FileExistsError(f"Will not write token files to {folder}: it is not empty")
     system, location = files.locate(spark, folder)
     system.mkdirs(location)
-    address, shared = files.qualified(spark, folder), spark.sparkContext.broadcast(encoder)
+    address, shared = _address_for_workers(spark, folder), spark.sparkContext.broadcast(encoder)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     # The source partition comes last, so that range cuts can fall between identical rows.
@@ -91,7 +92,7 @@ def read_token_files(
     With `doc_ids`, only files whose range holds one are opened, and only their frames are
     decompressed; unknown ids give no row. A damaged file fails the job, naming the file.
     """
-    address = files.qualified(spark, folder)
+    address = _address_for_workers(spark, folder)
     sorted_ids = None if doc_ids is None else np.array(sorted(doc_ids), np.int64)
     wanted = spark.sparkContext.broadcast(sorted_ids)
 
@@ -106,6 +107,19 @@ def read_token_files(
     return map_batches(manifest, read, _DOCUMENTS)
 
 
+def _address_for_workers(spark: SparkSession, folder: str) -> str:
+    """Where a folder really lies, behind any mount table. It is tried once before tasks need it."""
+    system, location = files.locate(spark, folder)
+    address = system.resolvePath(location).toString()
+    try:
+        worker_system, path = _open_folder(address)
+        if worker_system.get_file_info(path).type != FileType.Directory:
+            raise FileNotFoundError("it finds no folder there")
+    except (OSError, pa.ArrowException) as error:
+        raise ValueError(f"PyArrow cannot open {address} for token files: {error}") from error
+    return address
+
+
 def _open_folder(address: str) -> tuple[FileSystem, str]:
     if address.startswith("file:"):
         return LocalFileSystem(), address.removeprefix("file:")

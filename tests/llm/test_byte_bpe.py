@@ -84,6 +84,13 @@ def test_lists_with_unknown_ids_decode_to_null(spark, codecs):
     assert [row[-1] for row in rows_of(decoded)] == [b"fine", b"", None, None, None, None]
 
 
+def test_decoding_replaces_an_earlier_result_and_takes_an_empty_table(spark, codecs):
+    codec, library = codecs
+    rows = frame(spark, "decoded int, ids array<int>", [(7, library.encode_ordinary("é"))] * 2)
+    assert rows_of(decode_documents(rows, codec), "decoded") == [("é".encode(),)] * 2
+    assert rows_of(decode_documents(rows.limit(0), codec)) == []
+
+
 def test_a_vocabulary_must_cover_all_bytes():
     with pytest.raises(ValueError, match="256 bytes"):
         BytePairCodec({b"a": 0})

@@ -7,8 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
+from pyarrow.fs import FileSystem
 from pyspark.errors import PythonException
 
+from panelcast.llm import token_files
 from panelcast.llm.seekable import DamagedFile, TokenFileReader, TokenFileWriter
 from panelcast.llm.token_files import read_token_files, write_token_files
 from panelcast.llm.tokenizing import ID_TYPE, DocumentEncoder, tokenizer_file
@@ -86,6 +88,19 @@ def test_only_the_frames_of_wanted_documents_are_read(spark, tmp_path, encoder,
         read_token_files(spark, str(tmp_path)).collect()
 
 
+def test_a_mount_table_is_followed_and_a_folder_that_workers_cannot_open_is_refused(
+    spark, tmp_path, encoder
+):
+    hadoop, docs = spark._jsc.hadoopConfiguration(), documents(spark, [(1, "one text")])
+    hadoop.set("fs.viewfs.mounttable.tokens.link./data", tmp_path.as_uri())
+    write_token_files(docs, "viewfs://tokens/data/corpus", encoder)
+    assert rows_of(read_token_files(spark, "viewfs://tokens/data/corpus"), "doc_id") == [(1,)]
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ValueError, match="cannot open"):
+        patch.setattr(token_files, "_open_folder", lambda _: FileSystem.from_uri("unknown://host"))
+        write_token_files(docs, str(tmp_path / "other"), encoder)
+
+
 def test_an_empty_table_gives_no_files(spark, tmp_path, encoder):
     assert write_token_files(documents(spark, []), str(tmp_path), encoder).count() == 0
     assert rows_of(read_token_files(spark, str(tmp_path))) == []
