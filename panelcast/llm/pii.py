@@ -5,8 +5,9 @@ texts that neither has seen, each kind then gets the lowest threshold that keeps
 The fitted detector is a few small arrays, so a corpus is scanned in one pass without a shuffle.
 """
 
+import json
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from itertools import batched
 from typing import Self
 
@@ -99,12 +100,13 @@ class PersonalDataScanner:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, precision: float = 0.98, trees: int = 20, depth: int = 5
+        cls, examples: DataFrame, precision: float = 0.98, trees: int = 20, depth: int = 6
     ) -> Self:
         """Learn from texts whose true `spans` are given, each with `kind`, `start` and `end`.
 
         By their hashes, three fifths of the texts fit the trees, one calibrates them, and one sets
         the thresholds. A kind that never reaches `precision` there is left to the fixed rules.
+        Null texts and null spans are empty, and a repeated example counts each time, in one part.
         """
         texts = examples.select(whole_text().alias("text"), "spans", text_key())
         labelled = stored(map_slices(texts, _labelled, _LABELLED), "labelled-spans")
@@ -126,6 +128,23 @@ class PersonalDataScanner:
             _thresholds(curve.transform(unseen.where("part = 4")), precision),
         )
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the detector as one JSON file, on any file system that Spark can reach."""
+        content = {"features": candidates.FEATURES, **asdict(self)}
+        files.write_text(spark, path, json.dumps(content, default=np.ndarray.tolist))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a saved detector. One that was fitted on other features is an error."""
+        files.require_input(spark, path, "the personal-data detector")
+        saved = json.loads(files.read_text(spark, path))
+        if tuple(saved["features"]) != candidates.FEATURES:
+            raise ValueError(f"The detector at {path} has other features; fit it again")
+        depth = saved["trees"].pop("depth")
+        nodes = {name: np.array(values) for name, values in saved["trees"].items()}
+        curve = np.array([saved["margins"], saved["chances"]])
+        return cls(Trees(**nodes, depth=depth), *curve, saved["thresholds"])
+
     def with_thresholds(self, **thresholds: float) -> Self:
         """The same detector with other least probabilities for some kinds."""
         return replace(self, thresholds={**self.thresholds, **thresholds})

@@ -6,6 +6,7 @@ overlapping and mostly harmless, so that little personal data is missed.
 
 import ipaddress
 from collections.abc import Iterator
+from itertools import takewhile
 
 import regex
 
@@ -29,43 +30,78 @@ _RULES = {
 _AT = r"(?: ?@ ?| ?[\[({] ?at ?[\])}] ?| at )"
 _DOT = r"(?:\.| ?[\[({] ?dot ?[\])}] ?| dot )"
 _MONTH = r"(?:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)[a-z]{0,6}\.?"
+_ADDRESS = regex.compile(
+    rf"(?<![\w.%+-])[\w.%+-]{{1,64}}+(?:{_DOT}\w{{1,64}}+){{0,2}}"
+    rf"{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,4}}",
+    regex.IGNORECASE,
+)
 _GENERATORS = [
     (kind, regex.compile(pattern, regex.IGNORECASE))
     for kind, pattern in [
-        (
-            "email",
-            rf"(?<![\w.%+-])[\w.%+-]{{1,64}}+(?:{_DOT}\w{{1,64}}+){{0,2}}"
-            rf"{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,4}}",
-        ),
         ("ip", r"(?<![\w:])(?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4}(?![\w:])"),
         ("iban", r"(?-i:\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b)"),
+        ("national_id", r"(?-i:\b(?:[A-Z]{2}(?: ?[0-9]{2}){3} ?[A-D]|[0-9]{8}-?[A-Z])\b)"),
         ("birth_date", r"(?<![0-9])[0-9]{1,4}([./-])[0-9]{1,2}\1[0-9]{1,4}(?![0-9])"),
         ("birth_date", rf"\b(?:[0-9]{{1,2}} {_MONTH}|{_MONTH} [0-9]{{1,2}},?) [0-9]{{4}}\b"),
     ]
 ]
+# Generators only look around what their candidates must hold, as far as a candidate can reach.
+_ADDRESS_CORE = regex.compile(
+    rf"(?:@|[aA](?<=[ \[({{].)[tT][ \])}}])[ \])}}]{{0,2}}[\w-]{{1,63}}+(?i:(?={_DOT}))"
+)
+_ADDRESS_REACH = 320
+_DIGITS_OR_COLONS = regex.compile(r"[0-9:]++")
+_NUMBER_REACH = 48
+
 _DIGIT_GROUP = regex.compile(r"\([0-9]++\)|\+?[0-9]++")
 _NUMBER = regex.compile(rf"(?:{_DIGIT_GROUP.pattern})(?:[ ./-]?(?:{_DIGIT_GROUP.pattern}))*+")
 # How many digits each kind of number has, and the most groups that they are written in.
-_DIGIT_COUNTS = {"card": range(13, 20), "phone": range(7, 16), "national_id": range(9, 10)}
-_MAX_GROUPS = 6
+_DIGIT_COUNTS = {"card": range(13, 20), "phone": range(7, 16), "national_id": (9, 11, 15)}
+_MAX_GROUPS = 7
 
 # Words that announce each kind, in English, German, French and Spanish.
 CUES = {
     "email": "email mail contact write schreiben courriel écrire correo escribe".split(),
     "ip": "ip ipv address client host login adresse dirección".split(),
     "card": "card visa mastercard amex credit kreditkarte karte carte tarjeta".split(),
-    "phone": "phone tel call mobile cell fax telefon handy téléphone teléfono móvil".split(),
-    "national_id": "ssn social security taxpayer passport ausweis sécu dni".split(),
+    "phone": (
+        "phone telephone tel call ring dial text reach contact mobile cell fax whatsapp telefon"
+        " telefonnummer handy handynummer téléphone portable joindre appelez teléfono móvil llame"
+    ).split(),
+    "national_id": (
+        "ssn social security insurance taxpayer passport ausweis steuer sécu sociale dni"
+    ).split(),
     "iban": "iban account bank konto compte cuenta".split(),
-    "birth_date": "born birth birthday dob geboren geburtsdatum né née naissance nacido".split(),
+    "birth_date": (
+        "born birth birthday dob geboren geburtsdatum né née naissance nacido nacida nacimiento"
+    ).split(),
 }
+# Cues that are everyday words too. They announce a value only if they lead straight to it.
+LOOSE_CUES = (
+    "card credit karte carte phone telephone call ring text reach contact mobile cell portable"
+    " social sociale security insurance passport steuer birth naissance nacimiento"
+).split()
 # Words that announce numbers and addresses which are about things, not people.
 HARMLESS_CUES = (
     "order invoice serial isbn version build part model item tracking ticket total price page"
     " published released updated population website visit bestellung rechnung commande facture"
     " pedido factura"
 ).split()
+# Words for a person, for a number, and others that may stand between a cue and its value.
+PERSONS = "my me your his him her our us their them s mein meine mich ihre mon ma son mi su".split()
+NUMBER_WORDS = "number no nr id nummer numéro número".split()
+_LINKING_WORDS = {
+    *PERSONS,
+    *NUMBER_WORDS,
+    *"is was on at as to date ist lautet am unter est le au es el al".split(),
+}
+# Words that make a quantity of the number before them.
+UNITS = (
+    "people users views visitors units copies points bytes metres meters miles tons times dollars"
+    " euros pounds einwohner besucher euro habitants visiteurs personnes habitantes personas"
+).split()
 
+_SENTENCE_END = regex.compile(r"[.!?]\s+(?=\p{Lu})")
 _WORD = regex.compile(r"\p{L}+")
 _DIGITS = regex.compile(r"[0-9]+")
 _DISGUISE = regex.compile(r"[\[({] ?(?:at|dot) ?[\])}]| dot |@", regex.IGNORECASE)
@@ -77,6 +113,7 @@ FEATURES = (
     *"length digits letters groups first_group last_group longest_group".split(),
     *"spaces dots dashes brackets opening well_formed".split(),
     *"joined_left joined_right own_cue other_cue harmless_cue cue_after".split(),
+    *"cue_is_loose cue_leads_here person own_number unit_after currency_before".split(),
 )
 
 
@@ -93,9 +130,29 @@ def rule_spans(text: str) -> list[Span]:
 
 def propose(text: str) -> Iterator[Span]:
     """The candidates in a text. Every stretch of neighbouring digit groups is tried as a number."""
-    for kind, pattern in _GENERATORS:
-        yield from (Span(kind, *match.span()) for match in pattern.finditer(text))
-    for number in _NUMBER.finditer(text):
+    for around in _surroundings(text, _ADDRESS_CORE, _ADDRESS_REACH):
+        yield from (Span("email", *match.span()) for match in _ADDRESS.finditer(text, *around))
+    for around in _surroundings(text, _DIGITS_OR_COLONS, _NUMBER_REACH):
+        for kind, pattern in _GENERATORS:
+            yield from (Span(kind, *match.span()) for match in pattern.finditer(text, *around))
+        yield from _digit_stretches(text, *around)
+
+
+def _surroundings(text: str, core: regex.Pattern, reach: int) -> Iterator[tuple[int, int]]:
+    """The stretches of a text that lie within `reach` of some match of `core`."""
+    start = end = 0
+    for match in core.finditer(text):
+        if match.start() - reach > end:
+            if end:
+                yield start, end
+            start = match.start() - reach
+        end = match.end() + reach
+    if end:
+        yield start, end
+
+
+def _digit_stretches(text: str, start: int, end: int) -> Iterator[Span]:
+    for number in _NUMBER.finditer(text, start, end):
         groups = list(_DIGIT_GROUP.finditer(text, *number.span()))
         for place, first in enumerate(groups):
             digits = 0
@@ -108,11 +165,14 @@ def propose(text: str) -> Iterator[Span]:
 def describe(text: str, span: Span) -> list[float]:
     """The values of `FEATURES` for a candidate: its kind, its format, and what stands around it."""
     value = text[span.start : span.end]
-    before = text[max(0, span.start - _CONTEXT_CHARS) : span.start]
+    before = _SENTENCE_END.split(text[max(0, span.start - _CONTEXT_CHARS) : span.start])[-1]
     after = text[span.end : span.end + _CONTEXT_CHARS]
     groups = [len(group) for group in _DIGITS.findall(value)] or [0]
     nearest_first = _WORD.findall(before.lower())[::-1]
     distances = {kind: _distance(nearest_first, cues) for kind, cues in CUES.items()}
+    own_distance, following = distances.pop(span.kind), _WORD.findall(after.lower())
+    cue = nearest_first[own_distance] if own_distance < _FAR else None
+    link = set(takewhile(_LINKING_WORDS.__contains__, nearest_first))
     return [
         *(kind == span.kind for kind in KINDS),
         len(value),
@@ -127,10 +187,16 @@ def describe(text: str, span: Span) -> list[float]:
         _is_well_formed(span.kind, value),
         _attachment(before[:-3:-1]),
         _attachment(after[:2]),
-        distances.pop(span.kind),
+        own_distance,
         min(distances.values()),
         _distance(nearest_first, HARMLESS_CUES),
-        _distance(_WORD.findall(after.lower()), CUES[span.kind]),
+        _distance(following, CUES[span.kind]),
+        cue in LOOSE_CUES,
+        bool(cue) and link.issuperset(nearest_first[:own_distance]),
+        _distance(nearest_first, PERSONS),
+        not (link.isdisjoint(PERSONS) or link.isdisjoint(NUMBER_WORDS)),
+        _distance(following, UNITS),
+        before.rstrip().endswith(tuple("$€£")),
     ]
 
 
@@ -161,6 +227,7 @@ _LAYOUTS = {
     "phone": regex.compile(
         r"(?:1[ .-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[.-])\d{3}[ .-]\d{4}"
         r"|0[1-9](?:[ .]\d\d){4}|\+.{10,}"
+        r"|(?:0[1-9]\d{0,3}[ /-]|\(0[1-9]\d{0,3}\) ?)\d{3,5}[ -]?\d{3,4}"
     ),
     "national_id": regex.compile(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}"),
     "birth_date": regex.compile(r"(?:19|20)\d\d\D.*|.*\D(?:19|20)\d\d"),

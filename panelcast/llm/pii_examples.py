@@ -2,25 +2,40 @@
 
 Each sentence holds one value among filler words: personal data, or something harmless that looks
 like it. Some values speak for themselves. Others, such as dates and bare digits, are personal only
-after a telling word, which is what the detector has to learn. No value belongs to a real person.
+after a telling word, and not if that word is used in another sense. That is what the detector has
+to learn. No value belongs to a real person.
 """
 
 import random
+import re
 import string
 from collections.abc import Callable, Iterator
+from datetime import date, timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.llm.pii_candidates import CUES, HARMLESS_CUES, iban_remainder, luhn_remainder
+from panelcast.llm.pii_candidates import (
+    CUES,
+    HARMLESS_CUES,
+    LOOSE_CUES,
+    NUMBER_WORDS,
+    PERSONS,
+    UNITS,
+    iban_remainder,
+    luhn_remainder,
+)
 from panelcast.llm.tasks import map_batches
 
 _SCHEMA = "text string, spans array<struct<kind: string, start: long, end: long>>"
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _EXAMPLES_PER_TASK = 4000
 
-# In templates, # is a digit, N a digit from 2, H four hexadecimal digits and W a word.
-_DATES = ["19##-0N-1#", "1#.0N.19##", "N/2#/200#", "1# March 19##", "Oct N, 201#", "20##-1N-0N"]
+# The kind of a value, or None if it is harmless; the words that introduce it; and the value.
+_Mention = tuple[str | None, str, str]
+
+_DATE_FORMATS = "%Y-%m-%d|%d.%m.%Y|%d/%m/%Y|%m/%d/%y|%d-%m-%Y|%d %B %Y|%b %d, %Y".split("|")
+# In templates, # is a digit, N a digit from 2, H four hexadecimal digits, W a word and L a capital.
 _DISTINCTIVE = {
     "email": ["W.W [at] W [dot] com", "W(at)W.org", "W at W dot net", "W## @ W.de", "Wé@W.fr"],
     "ip": ["2###:H:H:H:H:H:H:H", "2a0#:H::H", "2###:H:H::N", "fe80::H:H:H:H"],
@@ -34,14 +49,29 @@ _DISTINCTIVE = {
         "0N.##.##.##.##",
         "+1 (###) ###-####",
         "+N# ## #### ####",
+        "0N# #### ####",
+        "01## ### ####",
+        "0N### ######",
+        "01### ### ###",
+        "(0N) #### ####",
+        "0N0-####-####",
+        "01N# #######",
     ],
-    "national_id": ["1##-N#-N###", "4##-N#-###N", "5##-#N-N###"],
+    "national_id": ["1##-N#-N###", "3##-N#-###N", "5##-#N-N###", "LL ## ## ## B", "LL######C"],
 }
 _AMBIGUOUS = {
     "card": ["4### #### #### ####", "5###############", "3###-######-#####"],
-    "phone": ["N#########", "N##-####", "0N# #######", "0N##/######", "N## ### ####"],
-    "national_id": ["N########", "1## ## ####"],
-    "birth_date": _DATES,
+    "phone": [
+        "N#########",
+        "N##-####",
+        "0N# #######",
+        "0N##/######",
+        "N## ### ####",
+        "N## ## ## ##",
+        "N## ### ###",
+        "N#### #####",
+    ],
+    "national_id": ["N########", "N## ## ####", "########L", "N# ### ### ###", "1" + "#" * 14],
 }
 _HARMLESS = [
     "W at W.com",
@@ -74,7 +104,15 @@ _HARMLESS = [
 ]
 # Numbers that happen to stand beside a value, such as a card's expiry date.
 _NEIGHBOURS = ["#", "##", "###", "20##", "0N/2#", "N#.##"]
-_LINKS = [" ", ": ", " is ", " no. ", " number ", " me on ", " = "]
+# How a cue leads to its value; P stands for a person, and R for a word such as 'number'.
+_LINKS = [" ", ": ", "\n", ", ", " is ", " R ", " R: ", " R was ", " P on ", " P at ", " P: "]
+_DATE_LINKS = [" ", ": ", "\n", " on ", " is ", " date: ", " am ", " le ", " el "]
+# Frequent words of prose, which fill the sentences together with random ones.
+_PROSE = (
+    "the a and of to in that it for with as by from but not they we you she he when after about"
+    " over than more new year said had have were will would there which some der die und mit von"
+    " les des et pour dans los una por con is was on at her his my our"
+).split()
 
 
 def invented_examples(spark: SparkSession, count: int = 16_000, seed: int = 1) -> DataFrame:
@@ -91,11 +129,12 @@ def invented_examples(spark: SparkSession, count: int = 16_000, seed: int = 1) -
 
 
 def _sentence(draw: random.Random) -> tuple[str, list[tuple[str, int, int]]]:
-    kind, value, cue = draw.choice([_distinctive, _announced, _harmless, _harmless])(draw)
-    lead = "".join(_word(draw) + draw.choice("    \n") for _ in range(draw.randrange(8)))
-    if cue:
-        lead += draw.choice([cue, cue.title(), cue.upper()]) + draw.choice(_LINKS)
-    tail = draw.choice([" ", " ", ". ", ", ", "\n"]) + " ".join(_word(draw) for _ in range(4))
+    makers = [_distinctive, _distinctive, _announced, _announced, _harmless, _harmless, _misleading]
+    kind, introduction, value = draw.choice(makers)(draw)
+    lead = _prose(draw, draw.randrange(8)) + draw.choice([str, str.capitalize])(introduction)
+    tail = draw.choice([" ", " ", ". ", ", ", "\n"]) + _prose(draw, draw.randrange(5))
+    if not kind and draw.random() < 0.2:
+        tail = f" {draw.choice(UNITS)}{tail}"
     if draw.random() < 0.15:
         lead += _fill(draw.choice(_NEIGHBOURS), draw) + " "
     if draw.random() < 0.15:
@@ -103,24 +142,62 @@ def _sentence(draw: random.Random) -> tuple[str, list[tuple[str, int, int]]]:
     return lead + value + tail, [(kind, len(lead), len(lead) + len(value))] if kind else []
 
 
-def _distinctive(draw: random.Random) -> tuple[str | None, str, str | None]:
+def _distinctive(draw: random.Random) -> _Mention:
+    """A value whose form tells what it is, with a cue before it, further off or nowhere."""
     makers: dict[str, Callable[[random.Random], str]] = {"card": _card, "iban": _iban}
-    kind = draw.choice([*_DISTINCTIVE, *makers])
+    kind = draw.choice([*_DISTINCTIVE, *makers, "card", "phone", "phone"])
     value = makers[kind](draw) if kind in makers else _fill(draw.choice(_DISTINCTIVE[kind]), draw)
-    return kind, value, draw.choice([None, draw.choice(CUES[kind])])
-
-
-def _announced(draw: random.Random) -> tuple[str | None, str, str | None]:
-    kind = draw.choice(list(_AMBIGUOUS))
-    return kind, _fill(draw.choice(_AMBIGUOUS[kind]), draw), draw.choice(CUES[kind])
-
-
-def _harmless(draw: random.Random) -> tuple[str | None, str, str | None]:
-    cue = draw.choice([None, draw.choice(HARMLESS_CUES)])
-    templates = draw.choice([_HARMLESS, draw.choice(list(_AMBIGUOUS.values()))])
-    if cue and draw.random() < 0.2:
-        templates = ["N##-###-####", "N##.###.####", *_DISTINCTIVE["national_id"]]
-    return None, _fill(draw.choice(templates), draw), cue
+    cue = draw.choice(CUES[kind])
+    led = cue + _fill(draw.choice(_LINKS), draw)
+    return kind, draw.choice(["", led, f"{cue} {_prose(draw, draw.randint(1, 4))}"]), value
+
+
+def _announced(draw: random.Random) -> _Mention:
+    """A value that only the words before it make personal."""
+    kind = draw.choice([*_AMBIGUOUS, "birth_date"])
+    cue, links = draw.choice(CUES[kind]), _DATE_LINKS if kind == "birth_date" else _LINKS
+    if cue not in LOOSE_CUES:
+        links = [*links, " in W on ", " W "]
+    if kind == "phone" and draw.random() < 0.15:
+        cue, links = "", ["P R is ", "P R: ", "P R, "]
+    return kind, cue + _fill(draw.choice(links), draw), _ambiguous(kind, draw)
+
+
+def _harmless(draw: random.Random) -> _Mention:
+    """Something that only looks personal, perhaps after a word that tells what it is instead."""
+    if draw.random() < 0.5:
+        value = _fill(draw.choice(_HARMLESS), draw)
+    else:
+        value = _ambiguous(draw.choice([*_AMBIGUOUS, "birth_date"]), draw)
+    if draw.random() < 0.5:
+        return None, "", value
+    if draw.random() < 0.2:
+        value = _fill(draw.choice(["N##-###-####", "N##.###.####", "4##-N#-###N"]), draw)
+    owner, link = _fill(draw.choice(["", "P "]), draw), _fill(draw.choice(_LINKS[:8]), draw)
+    return None, owner + draw.choice(HARMLESS_CUES) + link, value
+
+
+def _misleading(draw: random.Random) -> _Mention:
+    """A harmless number or date some words after a cue that is used in its everyday sense."""
+    kind = draw.choice([*_AMBIGUOUS, "birth_date"])
+    cue = draw.choice([cue for cue in CUES[kind] if cue in LOOSE_CUES])
+    amount = str(draw.randrange(10**6, 10 ** draw.randint(7, 11)))
+    value = _ambiguous(kind, draw) if kind == "birth_date" or draw.random() < 0.3 else amount
+    return None, f"{cue} {_word(draw)} {_prose(draw, draw.randrange(3))}", value
+
+
+def _ambiguous(kind: str, draw: random.Random) -> str:
+    if kind != "birth_date":
+        return _fill(draw.choice(_AMBIGUOUS[kind]), draw)
+    day = date(1925, 1, 1) + timedelta(draw.randrange(100 * 365))
+    written = day.strftime(draw.choice(_DATE_FORMATS))
+    return draw.choice([written, re.sub(r"\b0", "", written)])
+
+
+def _prose(draw: random.Random, words: int) -> str:
+    """So many words, each followed by a space or a line break."""
+    chosen = (draw.choice(_PROSE) if draw.random() < 0.6 else _word(draw) for _ in range(words))
+    return "".join(word + draw.choice("      \n") for word in chosen)
 
 
 def _card(draw: random.Random) -> str:
@@ -146,6 +223,9 @@ def _fill(template: str, draw: random.Random) -> str:
         "N": lambda: draw.choice(string.digits[2:]),
         "H": lambda: f"{draw.getrandbits(16):04x}",
         "W": lambda: _word(draw),
+        "L": lambda: draw.choice(string.ascii_uppercase),
+        "P": lambda: draw.choice(PERSONS),
+        "R": lambda: draw.choice(NUMBER_WORDS),
     }
     return "".join(parts[sign]() if sign in parts else sign for sign in template)
 
