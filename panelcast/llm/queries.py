@@ -26,7 +26,7 @@ from panelcast.llm.tokenizing import DocumentEncoder, tokenizer_file
 from panelcast.llm.top_products import LengthIndex
 from panelcast.llm.vector_codes import compress_vectors
 from panelcast.operators.skew import with_group_stats
-from panelcast.sources.scratch import new_folder
+from panelcast.sources.scratch import new_folder, stored
 
 SHARDS = 24
 
@@ -69,9 +69,14 @@ def packed_pieces(
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
-def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds personal data, by a detector fitted on invented sentences."""
-    scanner = PersonalDataScanner.fit(invented_examples(spark))
+def personal_data_spans(
+    spark: SparkSession, data_dir: str, detector_path: str | None = None
+) -> DataFrame:
+    """Where each document holds personal data, by a saved detector or else a newly fitted one."""
+    if detector_path:
+        scanner = PersonalDataScanner.load(spark, detector_path)
+    else:
+        scanner = PersonalDataScanner.fit(invented_examples(spark))
     return _span_report(DOCUMENTS.load(spark, data_dir), scanner, RULE_KINDS)
 
 
@@ -89,7 +94,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(content).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    placed = assign_shards(records, ["doc_id"], SHARDS, tie_breakers=["size", "text_crc32"])
+    # Numbering samples its input before it reads it, which shouldn't checksum the texts twice.
+    placed = assign_shards(stored(records, "records"), ["doc_id"], SHARDS, ["size", "text_crc32"])
     return placed.withColumn("grown_shard", shard_of(["doc_id"], SHARDS + 1))
 
 

@@ -7,6 +7,7 @@ itself, and removing a shard moves only the records that it held.
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,14 +29,18 @@ def shard_of(keys: Sequence[Column | str], shards: Shards) -> Column:
     if not any(weights.values()) or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Shard weights must be finite and not negative, and one must be positive")
     open_shards = sorted(shard for shard, weight in weights.items() if weight)
+    rates = [float(weights[shard]) for shard in open_shards]
 
-    def draw(shard: Column, weight: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(_key_hash(keys), shard), 12)
+    def draw(key_hash: Column, shard: Column, weight: Column) -> Column:
+        bits = F.shiftrightunsigned(F.xxhash64(key_hash, shard), 12)
         # An exponential waiting time whose rate is the weight; the earliest shard wins.
         return F.struct((-F.ln((bits + 0.5) / 2.0**52) / weight).alias("wait"), shard.alias("id"))
 
-    rates = [float(weights[shard]) for shard in open_shards]
-    return F.array_min(F.zip_with(F.lit(open_shards), F.lit(rates), draw))["id"]
+    def winner(key_hash: Column) -> Column:
+        return F.array_min(F.zip_with(F.lit(open_shards), F.lit(rates), partial(draw, key_hash)))
+
+    # As the element of an array, the key is hashed once rather than once for every shard.
+    return F.transform(F.array(_key_hash(keys)), winner)[0]["id"]
 
 
 def assign_shards(
@@ -60,7 +65,11 @@ def write_shards(
     shards: Shards,
     tie_breakers: Sequence[str] = (),
 ) -> None:
-    """Write a new Parquet table with a folder per shard, whose files hold the rows by slot."""
+    """Write a new Parquet table with a folder per shard, whose files hold the rows by slot.
+
+    Null keys and repeated rows are placed as by `assign_shards`, and the folders replace an earlier
+    column `shard`. An empty table gives a folder without shards.
+    """
     placed, order = _placed(rows, keys, shards, tie_breakers)
     dealt = placed.repartitionByRange(shuffle_width(rows.sparkSession), "shard", *order)
     ordered = dealt.sortWithinPartitions("shard", *order).select("row.*", "shard")

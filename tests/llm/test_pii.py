@@ -1,5 +1,6 @@
 """The personal-data scan. Every address, number and date in this file is made up for the test."""
 
+import hashlib
 import random
 import re
 import time
@@ -12,13 +13,15 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from panelcast.llm import pii_candidates
+from panelcast.llm import pii_candidates, queries
+from panelcast.llm.documents import DOCUMENTS
 from panelcast.llm.pii import PersonalDataScanner, Trees
 from panelcast.llm.pii_examples import invented_examples
 from panelcast.llm.spans import Span, find_spans, redact
 from tests.builders import frame
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_ROWS, documents
+from tests.llm.handwritten_sentences import SENTENCES
 
 PARTS = ["4111", "1111", "18", "0", "256.", "9.", "007.", "+1", "a@b", ".c", *"@_ -().é"]
 
@@ -112,6 +115,53 @@ def test_format_and_context_decide_in_handwritten_sentences(scanner, text, expec
     assert [text[span.start : span.end] for span in scanner.scan([text])[0]] == expected
 
 
+def test_precision_and_recall_on_sentences_that_no_template_made(scanner):
+    hits, misses, false_alarms = [], [], []
+    for marked in (sentence.replace("\\n", "\n") for sentence in SENTENCES):
+        text, true = re.sub("<<|>>", "", marked), range(marked.find("<<"), marked.find(">>") - 2)
+        spans = [range(span.start, span.end) for span in scanner.scan([text])[0]]
+        if true:
+            (hits if set(true) <= set().union(*spans) else misses).append(text)
+        false_alarms += [text for span in spans if set(span).isdisjoint(true)]
+    assert len(SENTENCES) >= 100
+    assert len(hits) >= 0.9 * len(hits + misses), misses
+    assert len(hits) >= 0.9 * len(hits + false_alarms), false_alarms
+
+
+def test_looking_only_around_digits_and_at_signs_loses_no_candidate(monkeypatch):
+    chance = random.Random(2)
+    parts = [*PARTS, " at ", "[AT]", " dot ", "fe::", "May ", "GB29", "NWBK", "w" * 60, "so " * 120]
+    texts = ["".join(chance.choices(parts, k=30)) for _ in range(1000)] + SENTENCES
+    found = [sorted(pii_candidates.propose(text)) for text in texts]
+    monkeypatch.setattr(pii_candidates, "_surroundings", lambda text, *_: [(0, len(text))])
+    assert found == [sorted(pii_candidates.propose(text)) for text in texts]
+
+
+def test_a_saved_detector_reports_the_sample_as_plain_patterns_do(
+    spark, scanner, sample_dir, tmp_path
+):
+    def listed(spans):
+        in_order = sorted(spans, key=lambda s: (s.start, scanner.kinds.index(s.kind), s.end))
+        return ",".join(f"{span.kind}:{span.start}:{span.end}" for span in in_order)
+
+    expected, path = [], str(tmp_path / "detector.json")
+    for doc_id, text in rows_of(DOCUMENTS.load(spark, sample_dir), "doc_id", "text"):
+        base = plain_rules(text)
+        counts = (sum(span.kind == kind for span in base) for kind in pii_candidates.RULE_KINDS)
+        digest = hashlib.sha256(listed(base).encode()).hexdigest()
+        expected.append((doc_id, *counts, digest, listed(scanner.scan([text])[0])))
+    scanner.save(spark, path)
+    assert rows_of(queries.personal_data_spans(spark, sample_dir, path)) == expected
+
+
+def test_null_and_repeated_examples_can_be_learned_from(spark):
+    examples = invented_examples(spark, 400)
+    odd = examples.limit(2).selectExpr("string(NULL)", "spans").union(examples.limit(2))
+    without_spans = examples.limit(2).withColumn("spans", F.lit(None))
+    fitted = PersonalDataScanner.fit(examples.union(odd).union(without_spans), trees=1)
+    assert fitted.scan(["", "a@b.c"]) == [[], [Span("email", 0, 5, True)]]
+
+
 def test_thresholds_select_candidates_but_never_remove_a_rule_match(scanner):
     text = "call (415) 555-0132 or +1 415 555 0133"
     assert scanner.with_thresholds(phone=2.0).scan([text]) == [[Span("phone", 23, 38, True)]]
