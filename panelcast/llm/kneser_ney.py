@@ -200,7 +200,7 @@ class _Router:
 
     def relay_counts(self, fold: int, blocks: list[Block], stride: int) -> pa.RecordBatch:
         """The sum of some blocks of counts, for narrower ranges."""
-        ngrams, counts = added(list(map(unpack_counts, blocks)))
+        ngrams, counts = added(map(unpack_counts, blocks))
         return self._count_blocks(ngrams.ids(), counts, fold, stride)
 
     def send_requests(self, rows: pa.RecordBatch, stride: int) -> pa.RecordBatch:
@@ -275,6 +275,7 @@ class _Router:
                     shard = Shard(levels, smoothings[number // self.layout.shards], self.vocabulary)
                     levels.clear()
                     yield from (self._costs(shard, row["block"]) for row in rows)
+                    del shard
                 else:
                     levels |= self._whole_levels(next(rows))
 

@@ -6,7 +6,7 @@ range's blocks from many texts, and sorts them into narrower ranges.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -21,7 +21,7 @@ from panelcast.llm.arrays import run_offsets
 from panelcast.llm.ngram_layout import Layout
 from panelcast.llm.ngrams import Counts, Ngrams
 from panelcast.llm.packed_integers import PACKED_ARROW, PACKED_SQL, length_of, pack, unpack
-from panelcast.llm.tasks import map_batches, map_slices
+from panelcast.llm.tasks import map_batches, map_slices, release_memory
 from panelcast.operators.skew import shuffle_width
 
 # A block for a range of shards is addressed to the first of them.
@@ -137,7 +137,7 @@ def shard_counts(blocks: DataFrame, layout: Layout, folds: int, parts: int) -> D
 
     def add(some: pa.Table) -> pa.Table:
         shard = some["shard"][0].as_py()
-        total = added([unpack_counts(block.as_py()) for block in some["block"]])
+        total = added(unpack_counts(block.as_py()) for block in some["block"])
         siblings = pa.array([len(layout.siblings(shard))], pa.int32())
         row = block_rows({shard: pack_counts(*total)})
         return pa.table(row).append_column("siblings", siblings)
@@ -155,10 +155,12 @@ def by_shard(blocks: DataFrame, shards: int) -> GroupedData:
     return blocks.repartitionById(width, "shard").groupBy("shard")
 
 
-def added(parts: Sequence[Counts]) -> Counts:
-    """The sum of several counts."""
-    ngrams, counts = zip(*parts)
-    return Ngrams.joined(ngrams).summed(np.concatenate(counts))
+def added(parts: Iterable[Counts]) -> Counts:
+    """The sum of several counts. The parts are let go of before the sort needs its memory."""
+    ngrams, counts = zip(*((some, n.astype(np.min_scalar_type(n.max()))) for some, n in parts))
+    ngrams, counts = Ngrams.joined(ngrams), np.concatenate(counts, dtype=np.int64)
+    release_memory()
+    return ngrams.summed(counts)
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[Block]]]:

@@ -60,23 +60,39 @@ class Shard:
         self._predecessors, unigrams = np.zeros(self._base, np.int64), np.zeros(self._base)
         for order in sorted(levels):
             ngrams, adjusted = levels[order]
-            last, *earlier = ngrams.numbered_by(self._long_ids)
             if order == 1:
-                self._predecessors[last] = adjusted
-                unigrams[last] = smoothing.unigrams(adjusted, vocabulary.classes(ngrams.ids(0)))
-                continue
-            contexts = earlier[0].astype(np.int64)
-            for words, (shorter, *_) in zip(earlier[1:], self._orders):
-                contexts = places_in(shorter, contexts) * self._base + words
-            groups = run_offsets(contexts)
-            places = np.repeat(np.arange(len(groups) - 1), np.diff(groups))
-            taken = smoothing.discounts[order - 1][np.minimum(adjusted, 3)]
-            totals = np.add.reduceat(adjusted, groups[:-1])
-            # The values at the end are those of unseen n-grams and contexts.
-            lifts = np.append((adjusted - taken) / totals[places] / unigrams[last], 0)
-            left_over = np.append(np.add.reduceat(taken, groups[:-1]) / totals, 1)
-            keys = places * self._base + last
-            self._orders.append((contexts[groups[:-1]], left_over, keys, lifts))
+                (words,) = ngrams.numbered_by(self._long_ids)
+                self._predecessors[words] = adjusted
+                unigrams[words] = smoothing.unigrams(adjusted, vocabulary.classes(ngrams.ids(0)))
+            else:
+                self._add_order(ngrams, adjusted, smoothing.discounts[order - 1], unigrams)
+
+    def _add_order(
+        self, ngrams: Ngrams, adjusted: np.ndarray, discounts: np.ndarray, unigrams: np.ndarray
+    ) -> None:
+        """Tabulate the next order. Arrays with a value per n-gram are worked on in place."""
+        groups = run_offsets(*ngrams.words[1:])
+        firsts, sizes = groups[:-1], np.diff(groups)
+        contexts = self._context_keys(Ngrams(ngrams.long_ids, ngrams.words[1:].take(firsts, 1)))
+        (last,) = Ngrams(ngrams.long_ids, ngrams.words[:1]).numbered_by(self._long_ids)
+
+        # The values at the end are those of unseen n-grams and contexts.
+        lifts, totals = np.zeros(len(last) + 1), np.add.reduceat(adjusted, firsts)
+        taken = discounts.take(adjusted, mode="clip", out=lifts[:-1])
+        left_over = np.append(np.add.reduceat(taken, firsts) / totals, 1)
+        np.subtract(adjusted, taken, out=lifts[:-1])
+        lifts[:-1] /= totals.repeat(sizes)
+        lifts[:-1] /= unigrams[last]
+        keys = (np.arange(len(firsts)) * self._base).repeat(sizes)
+        keys += last
+        self._orders.append((contexts, left_over, keys, lifts))
+
+    def _context_keys(self, contexts: Ngrams) -> np.ndarray:
+        routing, *earlier = contexts.numbered_by(self._long_ids)
+        keys = routing.astype(np.int64)
+        for words, (shorter, *_) in zip(earlier, self._orders):
+            keys = places_in(shorter, keys) * self._base + words
+        return keys
 
     def factors(self, ngrams: Ngrams) -> np.ndarray:
         """The lift of each n-gram's last word times the unigram probability of its routing word.
@@ -101,7 +117,8 @@ def adjusted_counts(ngrams: Ngrams, counts: np.ndarray, lowest: int) -> dict[int
     """Counts by order, down to `lowest`. Lower orders count distinct preceding words."""
     levels = {len(ngrams.words): (ngrams, counts)}
     for order in range(len(ngrams.words) - 1, lowest - 1, -1):
-        ngrams, counts = Ngrams(ngrams.long_ids, ngrams.words[:order]).summed(np.ones_like(counts))
+        ones = np.broadcast_to(1, len(counts))
+        ngrams, counts = Ngrams(ngrams.long_ids, ngrams.words[:order]).summed(ones)
         levels[order] = ngrams, counts
     return levels
 

@@ -6,7 +6,7 @@ from typing import Self
 
 import numpy as np
 
-from panelcast.llm.arrays import run_offsets
+from panelcast.llm.arrays import offsets_of, run_offsets
 from panelcast.llm.vocabulary import SHORT_IDS
 
 
@@ -31,8 +31,11 @@ class Ngrams:
     @classmethod
     def joined(cls, parts: Sequence[Self]) -> Self:
         """The n-grams of one part after another."""
-        long_ids = long_ids_of(parts)
-        return cls(long_ids, np.hstack([part.numbered_by(long_ids) for part in parts]))
+        long_ids, offsets = long_ids_of(parts), offsets_of([part.words.shape[1] for part in parts])
+        words = np.empty((len(parts[0].words), offsets[-1]), np.uint32)
+        for part, own in zip(parts, np.hsplit(words, offsets[1:-1])):
+            own[:] = part.numbered_by(long_ids)
+        return cls(long_ids, words)
 
     def ids(self, row: int | slice = slice(None)) -> np.ndarray:
         """The word ids of a row, or of all rows."""
@@ -61,8 +64,9 @@ class Ngrams:
         keys = self.sort_keys()
         order = np.argsort(keys)
         firsts = run_offsets(keys[order])[:-1]
-        distinct = type(self)(self.long_ids, self.words.take(order[firsts], axis=1))
-        return distinct, np.add.reduceat(counts[order], firsts)
+        del keys
+        sums, order = np.add.reduceat(counts[order], firsts), order[firsts]
+        return type(self)(self.long_ids, self.words.take(order, axis=1)), sums
 
 
 # Sorted n-grams of one order, and the count of each.
