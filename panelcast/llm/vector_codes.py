@@ -5,7 +5,7 @@ the codebook of its position. The codebooks are fitted on every row.
 
 A round is one pass without a shuffle of vectors. Each row keeps its code from the round before,
 which Ball k-means starts from, and each batch of rows reports its sums per entry. Only those sums
-are added across tasks, so the driver sees nothing larger than the codebooks.
+are added across tasks, so nothing larger than the codebooks is collected.
 """
 
 import hashlib
