@@ -48,6 +48,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "train": models.train_models,
     "export-leaves": models.export_leaves,
     "explain": serving.explain,
+    "explain-features": serving.explain_features,
     "predict-city": serving.predict_city,
     "predict": serving.predict_cities,
     "predict-batches": serving.predict_batches,

@@ -6,13 +6,17 @@ A column that is added to a matrix thus reaches the next model, and its forecast
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
 from panelcast.functions.names import quoted
 from panelcast.operators.ordering import as_of_join
 from panelcast.prices.snapshots import LABEL
+from panelcast.sources.csv_files import read_csv
+from panelcast.sources.outputs import read_parquet
+from panelcast.sources.scratch import materialize
+from panelcast.sources.tables import holds_parquet
 
 SNAPSHOT_KEYS = ("horizon", "city_norm", "snapshot_year")
 
@@ -49,6 +53,13 @@ def with_features_filled(rows: DataFrame) -> DataFrame:
     return rows.fillna(0.0, list(map(quoted, feature_columns(rows))))
 
 
+def read_figures(spark: SparkSession, path: str) -> DataFrame:
+    """Read yearly figures by city from Parquet, or from CSV with inferred types."""
+    if holds_parquet(spark, path, "the figures"):
+        return read_parquet(spark, path)
+    return materialize(read_csv(spark, path, infer_types=True))
+
+
 def with_yearly_figures(matrix: DataFrame, figures: DataFrame) -> DataFrame:
     """Add to each snapshot its city's newest figures that aren't from a later year.
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from panelcast.models import accuracy, backtest, experiments, inspection, jobs, split
 from panelcast.models.boosting import feature_order, predict
-from panelcast.models.features import SNAPSHOT_KEYS
-from panelcast.models.store import load_fitted
+from panelcast.models.effects import feature_effects
+from panelcast.models.features import SNAPSHOT_KEYS, training_features
+from panelcast.models.store import load_fitted, load_ranges
 from panelcast.operators.side_by_side import run_each
 from panelcast.plans.shared import (
     load_matrices,
@@ -37,6 +38,11 @@ def _load_five_year_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.split_by_year(load_matrices(spark, data_dir).where("horizon = 5"))
 
 
+def _load_school_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+    matrices, index = load_matrices(spark, data_dir), load_result_index(spark, data_dir)
+    return materialize(with_known_education(matrices, index).drop("edu_year"))
+
+
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each horizon's complete rows, divided into early training years and later test years."""
     return load_split(spark, data_dir).select(*SNAPSHOT_KEYS, "side", *FEATURES, LABEL)
@@ -130,8 +136,7 @@ def export_model_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serve_added_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts from matrices that gained school columns, beside those with the columns at 0."""
-    matrices, index = load_matrices(spark, data_dir), load_result_index(spark, data_dir)
-    enriched = materialize(with_known_education(matrices, index).drop("edu_year"))
+    enriched = _load_school_matrices(spark, data_dir)
     matrix_dir, model_dir = new_folder(spark, "matrices"), new_folder(spark, "models")
     nothing = summary_table(spark, [], _SERVED_SCHEMA)
 
@@ -150,6 +155,22 @@ def serve_added_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, run_each(spark, serve, HORIZONS).values())
 
 
+def explain_added_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each forecast by newly trained models is due to prices, and to schools."""
+    enriched = _load_school_matrices(spark, data_dir)
+    matrix_dir, model_dir = new_folder(spark, "matrices"), new_folder(spark, "models")
+    leaf_path = new_folder(spark, "leaves")
+
+    def train(horizon: int) -> int:
+        store_matrix(enriched, matrix_dir, horizon)
+        return jobs.train_horizon(spark, matrix_dir, model_dir, horizon).train_rows
+
+    trained = [horizon for horizon, rows in run_each(spark, train, HORIZONS).items() if rows]
+    jobs.export_leaves(spark, model_dir, matrix_dir, leaf_path, trained)
+    complete = split.split_by_year(enriched, features=training_features(enriched))
+    return feature_effects(enriched, complete.where(split.IS_TRAIN), load_ranges(spark, leaf_path))
+
+
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test rows scored by each new model as fitted, and as loaded from storage."""
     rows = load_split(spark, data_dir)

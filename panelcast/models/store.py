@@ -9,15 +9,18 @@ from typing import Protocol
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelcast.models.boosting import feature_order, predict
-from panelcast.models.leaves import LeafModel
-from panelcast.models.tree_ranges import saved_leaves
+from panelcast.models.leaves import LEAF_FEATURES, LeafModel
+from panelcast.models.range_model import RangeModel
+from panelcast.models.tree_ranges import as_price_leaves, as_ranged_leaves, saved_leaves
 from panelcast.operators.side_by_side import run_each
 from panelcast.prices.snapshots import HORIZONS
 from panelcast.sources import files
+from panelcast.sources.outputs import read_parquet
 from panelcast.sources.scratch import materialize
-from panelcast.sources.tables import MODEL_LEAVES
+from panelcast.sources.tables import MODEL_LEAVES, RANGED_LEAVES, Table
 from panelcast.sources.versions import current_path, replacing
 
 logger = logging.getLogger(__name__)
@@ -75,7 +78,7 @@ def load_fitted(spark: SparkSession, model_dir: str, horizon: int) -> PipelineMo
 def restate_fitted(
     spark: SparkSession, model_dir: str, horizon: int
 ) -> tuple[PipelineModel, DataFrame]:
-    """Load a horizon's model, and the same version of it as a table of leaves."""
+    """Load a horizon's model, and the same version of it as `RANGED_LEAVES`."""
     folder = _saved_folder(spark, model_dir, horizon)
     model = PipelineModel.load(folder)
     return model, materialize(saved_leaves(spark, folder, feature_order(model), horizon))
@@ -85,20 +88,56 @@ def load_model(spark: SparkSession, path: str, horizons: Sequence[int] = HORIZON
     """Load the given horizons from a folder of trained models or from a table of leaves."""
     if _holds_fitted(spark, path):
         return FittedModels(run_each(spark, partial(load_fitted, spark, path), horizons))
-    return load_leaves(spark, path, horizons)
+    if _leaf_layout(spark, path) is RANGED_LEAVES:
+        return RangeModel(_read_leaves(spark, RANGED_LEAVES, path, horizons))
+    return _grid_model(_read_leaves(spark, MODEL_LEAVES, path, horizons), path, horizons)
+
+
+def load_ranges(spark: SparkSession, path: str, horizons: Sequence[int] = HORIZONS) -> RangeModel:
+    """As `load_model`, but any model is restated as leaves, which can be explained."""
+    return RangeModel(_ranged_leaves(spark, path, horizons))
 
 
 def load_leaves(spark: SparkSession, path: str, horizons: Sequence[int] = HORIZONS) -> LeafModel:
-    """As `load_model`, but trained models are restated as leaves, which can be explained."""
-    if _holds_fitted(spark, path):
-        restated = run_each(spark, partial(restate_fitted, spark, path), horizons)
-        return LeafModel(reduce(DataFrame.union, (leaves for _, leaves in restated.values())))
-    model = LeafModel(MODEL_LEAVES.read(spark, path).where(F.col("horizon").isin(*horizons)))
+    """As `load_ranges`, but scored by grids. Features beyond price and momentum are an error."""
+    ranged = _ranged_leaves(spark, path, horizons)
+    added = F.array_except("features", F.lit(list(LEAF_FEATURES.values()))).alias("added")
+    if leaf := ranged.select("horizon", added).where(F.size("added") > 0).first():
+        raise ValueError(f"A grid has no ranges for {leaf.added} of the {leaf.horizon}-year model")
+    return _grid_model(as_price_leaves(ranged), path, horizons)
+
+
+def _grid_model(leaves: DataFrame, path: str, horizons: Sequence[int]) -> LeafModel:
+    model = LeafModel(leaves)
     for horizon in sorted(set(horizons) - model.horizons()):
         logger.warning("%s has no leaves for %d years, so those forecasts are 0", path, horizon)
     return model
 
 
+def _ranged_leaves(spark: SparkSession, path: str, horizons: Sequence[int]) -> DataFrame:
+    if _holds_fitted(spark, path):
+        restated = run_each(spark, partial(restate_fitted, spark, path), horizons)
+        return reduce(DataFrame.union, (leaves for _, leaves in restated.values()))
+    layout = _leaf_layout(spark, path)
+    leaves = _read_leaves(spark, layout, path, horizons)
+    return leaves if layout is RANGED_LEAVES else as_ranged_leaves(leaves)
+
+
+def _leaf_layout(spark: SparkSession, path: str) -> Table:
+    """Tell a leaf table by its columns. Read as the other kind, its ranges would all be open."""
+    columns = set(read_parquet(spark, path, "the saved model").columns)
+    for layout in (RANGED_LEAVES, MODEL_LEAVES):
+        if columns.issuperset(StructType.fromDDL(layout.schema).names):
+            return layout
+    raise ValueError(f"{path} is no table of leaves: its columns are {sorted(columns)}")
+
+
+def _read_leaves(
+    spark: SparkSession, layout: Table, path: str, horizons: Sequence[int]
+) -> DataFrame:
+    return layout.read(spark, path).where(F.col("horizon").isin(*horizons))
+
+
 def _holds_fitted(spark: SparkSession, path: str) -> bool:
     found = current_path(spark, path, "the saved model")
     has_models = files.count_entries(spark, found, "model_[0-9]*y") > 0

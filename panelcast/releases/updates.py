@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.dates import label_month, label_year, month_label, utc_day
+from panelcast.functions.names import city_key
 from panelcast.functions.numbers import finite_or_null
 from panelcast.operators.ordering import OrderedGroups, has_large_group, latest_per_key
 from panelcast.operators.skew import spread
@@ -58,6 +59,18 @@ def patch_years(base: DataFrame, winners: DataFrame) -> DataFrame:
     return _apply_patch(base.join(_patches(winners), _REGION_YEAR, "full"))
 
 
+def region_cities(wide: DataFrame, updates: DataFrame | None = None) -> DataFrame:
+    """Each named region's `city_norm`: from its last valid update, or else its last source row."""
+    names = wide.selectExpr("region_id", "region_name", "false AS is_update", "row_no AS update_id")
+    names = names.withColumn("published_at", F.lit(None).cast("timestamp"))
+    if updates is not None:
+        published = updates.where(is_valid()).withColumn("is_update", F.lit(True))
+        names = names.union(published.select(*names.columns))
+    named = names.where("region_name IS NOT NULL").groupBy("region_id")
+    latest = named.agg(F.max_by("region_name", F.struct("is_update", *VERSION)).alias("name"))
+    return latest.select("region_id", city_key("name").alias("city_norm"))
+
+
 def revision_history(updates: DataFrame) -> DataFrame:
     """Every version of each monthly price with the time it held. Unchanged values make none."""
     changes = valid_changes(updates)

@@ -11,17 +11,23 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.names import city_key
 from panelcast.models import attribution
-from panelcast.models.features import model_inputs, with_features_filled
+from panelcast.models.effects import feature_effects
+from panelcast.models.features import model_inputs, read_figures, with_features_filled
 from panelcast.models.split import IS_TRAIN, split_by_year
-from panelcast.models.store import GrowthModel, load_leaves, load_model
+from panelcast.models.store import GrowthModel, load_leaves, load_model, load_ranges
 from panelcast.places.coordinates import read_coordinates
 from panelcast.prices.annual import last_prices
 from panelcast.prices.matrices import in_asked_years, read_matrix, stacked
-from panelcast.prices.snapshots import FEATURES, HORIZONS, LABEL
+from panelcast.prices.snapshots import HORIZONS, LABEL
 from panelcast.prices.wide import read_wide
-from panelcast.releases.updates import base_years, patch_years, winning_changes
+from panelcast.releases.updates import base_years, patch_years, region_cities, winning_changes
 from panelcast.serving import maps, rankings, requests
-from panelcast.serving.published import ForecastTable, region_forecasts
+from panelcast.serving.published import (
+    ForecastTable,
+    region_forecasts,
+    region_snapshots,
+    with_city_figures,
+)
 from panelcast.sources import files
 from panelcast.sources.outputs import write_lines
 from panelcast.sources.scratch import materialize
@@ -102,6 +108,26 @@ def explain(
     return attribution.explain(model.score(_inputs(matrices, model, years)), background, model)
 
 
+def explain_features(
+    spark: SparkSession,
+    matrix_dir: str,
+    model_path: str,
+    years: Sequence[int] | None = None,
+    horizons: Sequence[int] = HORIZONS,
+) -> DataFrame:
+    """Explain a model of any features, with one row per forecast of the years and feature.
+
+    A forecast is the mean over its horizon's training rows plus the effects of its features.
+    """
+    matrices = _read_served(spark, matrix_dir, horizons)
+    model = load_ranges(spark, model_path, horizons)
+    background = stacked(
+        split_by_year(_inputs({horizon: matrix}, model), features=model.features(horizon))
+        for horizon, matrix in matrices.items()
+    )
+    return feature_effects(_inputs(matrices, model, years), background.where(IS_TRAIN), model)
+
+
 def rank(
     spark: SparkSession,
     matrix_dir: str,
@@ -171,21 +197,28 @@ def publish_forecasts(
     model_path: str,
     table_path: str,
     updates_path: str | None = None,
+    figures_path: str | None = None,
 ) -> int:
     """Forecast and rank every region, as a new version of the serving table; return its number.
 
-    The prices are those of a wide table, after the releases at `updates_path` if there are any.
+    The prices are those of a wide table, after the releases at `updates_path` if there are any. A
+    model with added features takes them from the yearly figures at `figures_path`, which a region
+    finds by its newest name.
     """
-    files.require_apart(spark, table_path, *filter(None, [prices_path, model_path, updates_path]))
-    model = load_model(spark, model_path)
-    if others := {name for years in HORIZONS for name in model.features(years)} - set(FEATURES):
-        raise ValueError(f"Prices alone don't give {sorted(others)}, which the model needs")
-    prices = base_years(read_wide(spark, prices_path))
+    inputs = filter(None, [prices_path, model_path, updates_path, figures_path])
+    files.require_apart(spark, table_path, *inputs)
+    model, wide = load_model(spark, model_path), read_wide(spark, prices_path)
+    prices, updates = base_years(wide), None
     if updates_path:
-        prices = patch_years(prices, winning_changes(PRICE_UPDATES.read(spark, updates_path)))
+        updates = PRICE_UPDATES.read(spark, updates_path)
+        prices = patch_years(prices, winning_changes(updates))
+    regions = region_snapshots(last_prices(prices))
+    if figures_path:
+        figures = read_figures(spark, figures_path)
+        regions = with_city_figures(regions, region_cities(wide, updates), figures)
 
     table = ForecastTable(spark, table_path)
-    version_no = table.publish(table.draft(region_forecasts(last_prices(prices), model)))
+    version_no = table.publish(table.draft(region_forecasts(regions, model)))
     logger.info("Published version %d of %s", version_no, table_path)
     return version_no
 

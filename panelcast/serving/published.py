@@ -10,9 +10,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.names import quoted
+from panelcast.models.features import with_yearly_figures
 from panelcast.models.store import GrowthModel
 from panelcast.operators.ordering import OrderedGroups
-from panelcast.prices.snapshots import FEATURES, snapshots
+from panelcast.operators.skew import salted_lookup
+from panelcast.prices.snapshots import FEATURES, HORIZONS, snapshots
 from panelcast.serving.rankings import LIST_KEYS, RANKING_LENGTH
 from panelcast.sources.outputs import LookupLayout, read_parquet
 from panelcast.sources.scratch import materialize
@@ -21,12 +24,33 @@ from panelcast.sources.versions import Version, VersionedFolder
 FORECAST_LAYOUT = LookupLayout(folders=LIST_KEYS, key="region_id")
 
 
-def region_forecasts(annual: DataFrame, model: GrowthModel) -> DataFrame:
-    """Every snapshot of yearly prices by region, with its forecast and its place in its year.
+def region_snapshots(annual: DataFrame) -> DataFrame:
+    """Every snapshot of yearly prices by region, with the features that prices give."""
+    return snapshots(annual, "region_id").select(*LIST_KEYS, "region_id", *FEATURES)
 
-    `rank_no` counts from 1 for the highest forecast, and ties go to the smaller `region_id`.
+
+def with_city_figures(regions: DataFrame, cities: DataFrame, figures: DataFrame) -> DataFrame:
+    """Add to `region_snapshots` the figures known by then for the `city_norm` in `cities`.
+
+    Regions of one name share their figures, and one without a name or figures gets nulls.
+    """
+    keys, values = ["city_norm", "snapshot_year"], figures.drop("city_norm", "year").columns
+    named = materialize(regions.join(cities, "region_id", "left"))
+    # Any share of the regions may have one name, so each name and year is looked up only once.
+    known = with_yearly_figures(named.select(*keys).distinct(), figures)
+    return salted_lookup(named.drop(*values), known, keys, ["region_id"]).drop("city_norm")
+
+
+def region_forecasts(regions: DataFrame, model: GrowthModel) -> DataFrame:
+    """`region_snapshots` with the model's features, their forecast and their place in their year.
+
+    `rank_no` counts from 1 for the highest forecast, and ties go to the smaller `region_id`. A
+    feature that the snapshots lack is an error.
     """
-    matrices = snapshots(annual, "region_id").select(*LIST_KEYS, "region_id", *FEATURES)
+    added = {name for horizon in HORIZONS for name in model.features(horizon)} - set(FEATURES)
+    if missing := added.difference(regions.columns):
+        raise ValueError(f"The model needs {sorted(missing)}, which no prices or figures give")
+    matrices = regions.select(*LIST_KEYS, "region_id", *FEATURES, *map(quoted, sorted(added)))
     order = [-F.col("predicted_cagr"), "region_id"]
     ranked = OrderedGroups.of(materialize(model.score(matrices)), LIST_KEYS, order)
     return ranked.number("rank_no").result()

@@ -79,6 +79,12 @@ MODEL_LEAVES = Table(
     "leaf_id bigint, horizon int, tree_no int, price_from double, price_to double,"
     " momentum_from double, momentum_to double, leaf_value double",
 )
+# Written for models with added features. A leaf has a range for each feature of its horizon.
+RANGED_LEAVES = Table(
+    "ranged_leaves",
+    "leaf_id bigint, horizon int, tree_no int, features array<string>, lows array<double>,"
+    " highs array<double>, leaf_value double",
+)
 FORECAST_REQUESTS = Table(
     "forecast_requests",
     "request_id bigint, endpoint string, city string, snapshot_year int, horizon int, top_n int,"

@@ -9,7 +9,12 @@ from panelcast import cli
 from panelcast.models.leaves import LeafModel
 from panelcast.prices.matrices import MATRIX_LAYOUT, matrix_path, read_matrix, store_matrix
 from panelcast.serving import jobs
-from panelcast.serving.published import FORECAST_LAYOUT, ForecastTable, region_forecasts
+from panelcast.serving.published import (
+    FORECAST_LAYOUT,
+    ForecastTable,
+    region_forecasts,
+    region_snapshots,
+)
 from panelcast.sources.tables import BATCH_REQUESTS, FORECAST_REQUESTS, MODEL_LEAVES, PRICE_UPDATES
 from tests.builders import arrow_table, city, save, steady_prices, wide_table
 from tests.comparison import rows_of
@@ -114,7 +119,8 @@ def published(spark, model, tmp_path_factory):
     for price in ("id", "1000 - id"):
         years = "explode(array(2000, 2001, 2005, 2006, 2010)) AS year"
         columns = "id AS region_id", years, f"double({price}) AS price_level"
-        forecasts = region_forecasts(spark.range(0, 1000, 2).selectExpr(*columns), leaves)
+        annual = spark.range(0, 1000, 2).selectExpr(*columns)
+        forecasts = region_forecasts(region_snapshots(annual), leaves)
         table.publish(table.draft(forecasts))
     return path
 
