@@ -9,13 +9,15 @@ are added across tasks, so nothing larger than the codebooks is collected.
 """
 
 import hashlib
+import json
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +26,7 @@ from panelcast.llm.arrays import binary_column, flat_values
 from panelcast.llm.ball_kmeans import reassign
 from panelcast.llm.integer_vectors import integer_points, point_matrix
 from panelcast.llm.tasks import map_batches
+from panelcast.sources import files
 from panelcast.sources.scratch import RollingTable
 
 _RESULTS = "code binary, error long, tally array<decimal(38, 0)>"
@@ -52,6 +55,19 @@ class Codebooks:
     entries: np.ndarray
     scale: int
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the codebooks as one JSON file, on any file system that Spark can reach."""
+        shape, values = self.entries.shape, self.entries.ravel().tolist()
+        content = {"scale": self.scale, "shape": shape, "entries": values}
+        files.write_text(spark, path, json.dumps(content))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read saved codebooks. Missing ones are an error."""
+        files.require_input(spark, path, "the codebooks")
+        saved = json.loads(files.read_text(spark, path))
+        return cls(np.array(saved["entries"], np.int64).reshape(saved["shape"]), saved["scale"])
+
     def sha256(self) -> str:
         """A digest of the components, written as decimals and joined by commas."""
         text = ",".join(map(str, self.entries.ravel().tolist()))
@@ -82,14 +98,11 @@ def compress_vectors(
     or is null; null ids sort last, and equal ones by their vectors. Other columns are ignored, a
     result replaces a carried column of its name, and an empty table gives no rows and no entries.
     """
-    others = [quoted(name) for name in carry if name.lower() not in ("vec_id", "code", "error")]
-    row = F.struct(F.col("vec_id").cast("long").alias("vec_id"), *others).alias("row")
     steps = RollingTable("vector-codes")
-    state = steps.advance(integer_points(vectors, settings.scale, row))
+    state = steps.advance(_points(vectors, settings.scale, carry))
     entries = _first_entries(state, settings)
 
-    # At first all points lie in the ball of entry 0.
-    state = state.withColumn("code", F.lit(bytes(settings.parts)))
+    state = _in_first_ball(state, settings.parts)
     for _ in range(settings.rounds):
         state = steps.advance(_assigned(state, entries))
         entries = _means(state, entries)
@@ -97,17 +110,59 @@ def compress_vectors(
     return codes, Codebooks(entries.astype(np.int64), settings.scale)
 
 
-def _first_entries(points: DataFrame, settings: CodeSettings) -> np.ndarray:
-    """The starting codebooks, as Python integers if 64 bits might not hold a distance."""
+def encode_vectors(
+    vectors: DataFrame, codebooks: Codebooks, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Code more vectors by codebooks that stay as they are, so that earlier codes remain valid.
+
+    Rows and columns are treated as by `compress_vectors`, and no vector is shuffled or stored. A
+    vector that is wider than the codebooks is an error, and so are codebooks without entries.
+    """
+    parts, size, part_width = codebooks.entries.shape
+    if not size:
+        raise ValueError("The codebooks have no entries, as they were fitted on no vectors")
+    points = _points(vectors, codebooks.scale, carry)
+    longest, largest = _extremes(points)
+    if longest > parts * part_width:
+        raise ValueError(f"A vector has {longest} components, the codebooks {parts * part_width}")
+    entries = _exactly_typed(codebooks.entries, largest)
+    return _assigned(_in_first_ball(points, parts), entries).select("row.*", "code", "error")
+
+
+def _points(vectors: DataFrame, scale: int, carry: Sequence[str]) -> DataFrame:
+    others = [quoted(name) for name in carry if name.lower() not in ("vec_id", "code", "error")]
+    row = F.struct(F.col("vec_id").cast("long").alias("vec_id"), *others).alias("row")
+    return integer_points(vectors, scale, row)
+
+
+def _in_first_ball(points: DataFrame, parts: int) -> DataFrame:
+    """Points that have no code yet start from entry 0."""
+    return points.withColumn("code", F.lit(bytes(parts)))
+
+
+def _extremes(points: DataFrame) -> tuple[int, int]:
+    """The most components of any point, and the greatest magnitude of any component."""
     extremes = F.max(F.size("point")), F.min(F.array_min("point")), F.max(F.array_max("point"))
     longest, least, greatest = points.agg(*map(F.zeroifnull, extremes)).first()
+    return longest, max(-least, greatest)
+
+
+def _first_entries(points: DataFrame, settings: CodeSettings) -> np.ndarray:
+    longest, largest = _extremes(points)
     part_width = math.ceil(longest / settings.parts)
-    width, largest = part_width * settings.parts, max(-least, greatest)
+    width = part_width * settings.parts
 
     first = points.orderBy(F.asc_nulls_last("row.vec_id"), "point").limit(settings.entries)
     seeds = point_matrix(first.select("point").toArrow()["point"].combine_chunks(), width)
     entries = seeds.reshape(len(seeds), settings.parts, part_width).transpose(1, 0, 2)
-    return entries.astype(np.int64 if 4 * width * (2 * largest) ** 2 < 2**63 else object)
+    return _exactly_typed(entries, largest)
+
+
+def _exactly_typed(entries: np.ndarray, largest: int) -> np.ndarray:
+    """The entries, as Python integers if 64 bits might not hold a distance to such a component."""
+    parts, _, part_width = entries.shape
+    farthest = 2 * max(largest, -int(entries.min(initial=0)), int(entries.max(initial=0)))
+    return entries.astype(np.int64 if 4 * parts * part_width * farthest**2 < 2**63 else object)
 
 
 def _assigned(state: DataFrame, entries: np.ndarray) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from panelcast.llm import queries
 from panelcast.llm.ball_kmeans import reassign
 from panelcast.llm.documents import EMBEDDINGS
-from panelcast.llm.vector_codes import CodeSettings, compress_vectors
+from panelcast.llm.vector_codes import Codebooks, CodeSettings, compress_vectors, encode_vectors
 from tests.builders import frame
 from tests.comparison import rows_of
 from tests.llm.corpora import ordered
@@ -130,3 +130,33 @@ def test_a_code_decodes_to_a_vector_at_the_distance_of_its_error(spark):
 def test_without_components_the_codebooks_are_empty(spark, rows, expected):
     codes, codebooks = compress_vectors(frame(spark, VECTORS, rows), CodeSettings(rounds=1))
     assert rows_of(codes) == expected and codebooks.sha256() == hashlib.sha256().hexdigest()
+
+
+def test_saved_codebooks_give_old_vectors_their_codes_and_new_ones_the_nearest(spark, tmp_path):
+    chance, path = np.random.default_rng(5), str(tmp_path / "codebooks.json")
+    old = frame(spark, VECTORS, enumerate(chance.normal(size=(200, 6)).tolist()))
+    codes, fitted = compress_vectors(old, CodeSettings(parts=2, entries=5, rounds=2, scale=100))
+    fitted.save(spark, path)
+    codebooks = Codebooks.load(spark, path)
+    assert rows_of(encode_vectors(old, codebooks)) == rows_of(codes)
+
+    usable = [(1, [3.0, -2.5, 0.25, 9.0, 1.0, -1.0]), (2, [0.5]), (2, [0.5]), (None, [])]
+    unusable = [(3, None), (4, [1.0, None]), (5, [math.inf])]
+    new = frame(spark, VECTORS, usable + unusable).withColumn("code", F.lit("clashes"))
+    expected = []
+    for vec_id, vector in usable:
+        pieces = np.floor(100 * np.r_[vector, np.zeros(6)][:6]).reshape(2, 1, 3)
+        distances = np.square(pieces - codebooks.entries).sum(axis=2)
+        expected.append((vec_id, bytes(distances.argmin(1).tolist()), int(distances.min(1).sum())))
+    assert rows_of(encode_vectors(new, codebooks, carry=["code"])) == ordered(expected)
+    assert encode_vectors(new.limit(0), codebooks).isEmpty()
+
+
+def test_new_vectors_far_beyond_the_codebooks_are_coded_exactly_or_refused(spark):
+    codebooks = Codebooks(np.array([[[0], [1], [-1]]]), scale=1)
+    far = frame(spark, VECTORS, [(1, [2.0**40]), (2, [-(2.0**40)])])
+    assert rows_of(encode_vectors(far, codebooks)) == [(1, b"\x01", None), (2, b"\x02", None)]
+    with pytest.raises(ValueError, match="has 2 components"):
+        encode_vectors(frame(spark, VECTORS, [(1, [0.0, 0.0])]), codebooks)
+    with pytest.raises(ValueError, match="no entries"):
+        encode_vectors(far, Codebooks(np.zeros((8, 0, 0), np.int64), scale=1))
