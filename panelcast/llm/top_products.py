@@ -13,7 +13,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.integer_vectors import integer_points, point_matrix
@@ -21,6 +21,7 @@ from panelcast.llm.length_buckets import HIGHEST, LOWEST, MARGIN, Leaders, Vecto
 from panelcast.operators.ordering import top_per_group
 from panelcast.operators.skew import shuffle_width
 from panelcast.sources.code import supply_package
+from panelcast.sources.outputs import read_parquet, write_parquet
 from panelcast.sources.scratch import RollingTable, stored
 from panelcast.sources.summaries import summary_table
 
@@ -54,6 +55,18 @@ class LengthIndex:
         by_length = rows.repartitionByRange(shards, F.desc("length"), "vec_id", F.xxhash64("point"))
         return cls(steps.advance(by_length.withColumn("shard", F.spark_partition_id())), scale)
 
+    def save(self, path: str) -> int:
+        """Publish the index at a path, where it outlasts the application; count its vectors."""
+        return write_parquet(self.rows.withMetadata("point", {"scale": self.scale}), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Open the index last saved at a path. Anything else there, or nothing, is an error."""
+        rows = read_parquet(spark, path, "the length index")
+        if "point" not in rows.columns or "scale" not in rows.schema["point"].metadata:
+            raise ValueError(f"The table at {path} is no saved length index")
+        return cls(rows, rows.schema["point"].metadata["scale"])
+
     def search(
         self, queries: DataFrame, count: int = 10, block_bytes: int = TASK_BYTES
     ) -> DataFrame:

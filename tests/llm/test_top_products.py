@@ -123,3 +123,22 @@ def test_without_another_vector_there_is_no_match(spark, rows):
     table = frame(spark, VECTORS, rows)
     found = LengthIndex.build(table).search(table)
     assert rows_of(found) == [] and found.columns == ["query_id", "rank", "vec_id", "score"]
+
+
+def test_a_saved_index_keeps_its_scale_and_its_matches(spark, tmp_path):
+    chance, path = np.random.default_rng(8), str(tmp_path / "index")
+    points = chance.normal(size=(300, 6)) * chance.lognormal(size=(300, 1))
+    vectors = frame(spark, "vec_id bigint, embedding array<float>", enumerate(points.tolist()))
+    built, asked = LengthIndex.build(vectors, 50, shard_bytes=8000), vectors.where("vec_id < 9")
+    assert built.save(path) == 300
+    loaded = LengthIndex.load(spark, path)
+
+    # A reader keeps its version while an empty index takes its place.
+    assert LengthIndex.build(vectors.limit(0), 7).save(path) == 0
+    assert rows_of(loaded.search(asked)) == rows_of(built.search(asked))
+    emptied = LengthIndex.load(spark, path)
+    assert (loaded.scale, emptied.scale) == (50, 7) and emptied.search(asked).isEmpty()
+
+    vectors.write.parquet(str(tmp_path / "plain"))
+    with pytest.raises(ValueError, match="no saved length index"):
+        LengthIndex.load(spark, str(tmp_path / "plain"))
