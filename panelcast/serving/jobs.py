@@ -101,7 +101,10 @@ def explain(
     years: Sequence[int] | None = None,
     horizons: Sequence[int] = HORIZONS,
 ) -> DataFrame:
-    """Split the forecasts of the years into the training mean and the effect of each feature."""
+    """Split the forecasts of the years into the training mean and the effect of each feature.
+
+    This takes models of price level and momentum. For any others, see `explain_features`.
+    """
     matrices = _read_served(spark, matrix_dir, horizons)
     model = load_leaves(spark, model_path, horizons)
     background = split_by_year(_inputs(matrices, model)).where(IS_TRAIN)

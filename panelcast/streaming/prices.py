@@ -9,6 +9,7 @@ from panelcast.functions.dates import label_month, label_year, month_label, utc_
 from panelcast.functions.numbers import finite_or_null
 from panelcast.models.store import load_model
 from panelcast.prices.annual import last_prices
+from panelcast.prices.snapshots import FEATURES
 from panelcast.prices.wide import read_wide
 from panelcast.releases.stores import BASE, change_table, quarantine_table
 from panelcast.releases.updates import (
@@ -112,6 +113,8 @@ def track_forecasts(
     """
     feed = PRICE_UPDATES.stream(spark, feed_path, pace.files_per_batch)
     model = load_model(spark, model_path, [horizon])
+    if added := [name for name in model.features(horizon) if name not in FEATURES]:
+        raise ValueError(f"The model needs {added}, which a feed of prices doesn't give")
     forecasts = forecast_table(spark, store_path)
     by_region = {"bucket_by": ["region_id"], "buckets": buckets}
     changes = replace(change_table(spark, join_path(store_path, "changes")), **by_region)
