@@ -43,13 +43,14 @@ from panelcast.llm.ngram_blocks import (
     by_shard,
     delivered,
     each_row,
+    in_steps,
     pack_counts,
     shard_counts,
     unpack_counts,
 )
 from panelcast.llm.ngram_layout import Layout
 from panelcast.llm.ngram_tables import Shard, Smoothing, adjusted_counts, count_histogram
-from panelcast.llm.ngrams import Counts, Ngrams, places_in
+from panelcast.llm.ngrams import Counts, Ngrams, places_in, sorting_order
 from panelcast.llm.tasks import freeing_shuffles, map_batches
 from panelcast.llm.vocabulary import CLASSES, ECHO, SHORT_IDS, Vocabulary
 from panelcast.operators.skew import shuffle_width
@@ -64,6 +65,8 @@ _MAX_ORDER = 4
 _MAX_BYTES_AT_ONCE = 64 * 1024 * 1024
 _WAVES = 4
 _SCORED_BYTES_PER_CELL = 256 * 1024 * 1024
+# Requests that are sorted together find their neighbours' parts of the tables in the CPU's cache.
+_NGRAMS_PER_LOOKUP = 200_000
 # What a block holds, in the order in which a shard reads them.
 _PAIRS, _NGRAMS, _WORDS, _REQUEST = _SIDES = range(4)
 
@@ -274,7 +277,8 @@ class _Router:
                 if side == _REQUEST:
                     shard = Shard(levels, smoothings[number // self.layout.shards], self.vocabulary)
                     levels.clear()
-                    yield from (self._costs(shard, row["block"]) for row in rows)
+                    for blocks in in_steps(rows, _NGRAMS_PER_LOOKUP):
+                        yield self._costs(shard, blocks)
                     del shard
                 else:
                     levels |= self._whole_levels(next(rows))
@@ -289,8 +293,8 @@ class _Router:
         """A block's counts by order, without those of which other shards hold a part."""
         return self._levels(row, lowest=3 if self._is_part(row) else 2)
 
-    def _costs(self, shard: Shard, block: Block) -> pa.RecordBatch:
-        request = Request.unpacked(block)
+    def _costs(self, shard: Shard, blocks: list[Block]) -> pa.RecordBatch:
+        request = Request.joined(list(map(Request.unpacked, blocks)))
         nats = (request.ngrams.words[0] == ECHO) * math.log(self.settings.words_per_class)
         nats -= np.log(shard.factors(request.ngrams))
         shares = run_offsets(*request.texts)
@@ -326,7 +330,7 @@ class _Router:
         """Each range's address with its n-grams and their places, ordered by the `sort_keys`."""
         ranges, fan_out = self.layout.homes(*ids[1:3]) // stride, self.layout.fan_out
         ways = folds * fan_out + ranges % fan_out
-        order = np.argsort(ways * (sort_keys.max(initial=0) + 1) + sort_keys)
+        order = sorting_order(ways * (sort_keys.max(initial=0) + 1) + sort_keys)
         for address, own in _runs(folds * self.layout.shards + ranges * stride, order):
             yield address, Ngrams.of(ids.take(own, axis=1)), own
 

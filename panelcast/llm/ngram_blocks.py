@@ -58,7 +58,7 @@ class Request:
         """As a block, which is small if the n-grams are sorted by text and then by routing word."""
         shares = run_offsets(*self.texts)
         last, routing, *earlier = self.ngrams.words
-        routers, turns = np.unique(routing, return_inverse=True)
+        routers, turns = _distinct_words(routing)
         steps = np.diff(turns, prepend=0) % len(routers)
         lists = map(_steps, (self.ngrams.long_ids, routers))
         return pack(*self.texts[:, shares[:-1]], np.diff(shares), *lists, last, steps, *earlier)
@@ -102,6 +102,28 @@ def block_rows(blocks: dict[int, Block]) -> pa.RecordBatch:
     return pa.record_batch({"shard": shards, "block": packed})
 
 
+def in_steps(rows: Iterable[dict], ngrams_per_step: int) -> Iterator[list[Block]]:
+    """The blocks of some rows, in lists that end as soon as they hold that many n-grams."""
+    blocks, ngrams = [], 0
+    for row in rows:
+        blocks.append(row["block"])
+        ngrams += length_of(row["block"][-1])
+        if ngrams >= ngrams_per_step:
+            yield blocks
+            blocks, ngrams = [], 0
+    if blocks:
+        yield blocks
+
+
+def _distinct_words(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers in order, and each word's place among them. Small ones need no sort."""
+    occurs = np.zeros(words.max() + 1, bool)
+    occurs.put(words, True)
+    distinct, places = np.flatnonzero(occurs), np.empty(len(occurs), np.int32)
+    places[distinct] = np.arange(len(distinct))
+    return distinct, places.take(words)
+
+
 def _steps(values: np.ndarray) -> np.ndarray:
     return np.diff(values, prepend=values.dtype.type(0))
 
@@ -166,11 +188,5 @@ def added(parts: Iterable[Counts]) -> Counts:
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[Block]]]:
     """Blocks that are sorted by address, in bounded lists of one address each."""
     for address, rows in groupby(each_row(batches), lambda row: row["shard"]):
-        blocks, ngrams = [], 0
-        for row in rows:
-            if ngrams >= _NGRAMS_PER_RELAY_STEP:
-                yield address, blocks
-                blocks, ngrams = [], 0
-            blocks.append(row["block"])
-            ngrams += length_of(row["block"][-1])
-        yield address, blocks
+        for blocks in in_steps(rows, _NGRAMS_PER_RELAY_STEP):
+            yield address, blocks

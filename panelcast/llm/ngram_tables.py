@@ -76,10 +76,11 @@ class Shard:
         contexts = self._context_keys(Ngrams(ngrams.long_ids, ngrams.words[1:].take(firsts, 1)))
         (last,) = Ngrams(ngrams.long_ids, ngrams.words[:1]).numbered_by(self._long_ids)
 
-        # The values at the end are those of unseen n-grams and contexts.
+        # The value at the end is that of unseen n-grams.
         lifts, totals = np.zeros(len(last) + 1), np.add.reduceat(adjusted, firsts)
         taken = discounts.take(adjusted, mode="clip", out=lifts[:-1])
-        left_over = np.append(np.add.reduceat(taken, firsts) / totals, 1)
+        left_over = np.add.reduceat(taken, firsts)
+        left_over /= totals
         np.subtract(adjusted, taken, out=lifts[:-1])
         lifts[:-1] /= totals.repeat(sizes)
         lifts[:-1] /= unigrams[last]
@@ -104,13 +105,16 @@ class Shard:
         routing[words[1] == BEGIN] = classes[words[1] == BEGIN] = END
         factors = self._smoothing.unigrams(self._predecessors[routing], classes)
 
-        last, *earlier = words.take(order, axis=1)
+        last, *earlier = words
         lift, places = np.ones(len(last)), np.zeros(len(last), np.int64)
         for word, (contexts, left_over, keys, lifts) in zip(earlier, self._orders):
-            places = places_in(contexts, places * self._base + word)
-            lift = lift * left_over[places] + lifts[places_in(keys, places * self._base + last)]
-        factors[order] *= lift
-        return factors
+            places = places_in(contexts, places * self._base + word[order])
+            # An unseen context leaves the lift as it is, and so do all longer ones.
+            seen = np.flatnonzero(places < len(contexts))
+            order, places = order[seen], places[seen]
+            found = places_in(keys, places * self._base + last[order])
+            lift[order] = lift[order] * left_over[places] + lifts[found]
+        return factors * lift
 
 
 def adjusted_counts(ngrams: Ngrams, counts: np.ndarray, lowest: int) -> dict[int, Counts]:

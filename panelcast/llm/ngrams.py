@@ -23,9 +23,9 @@ class Ngrams:
     @classmethod
     def of(cls, ids: np.ndarray) -> Self:
         """Number rows of word ids."""
-        is_long, words = ids >= SHORT_IDS, ids.astype(np.uint32)
-        long_ids, places = np.unique(ids[is_long], return_inverse=True)
-        words[is_long] = SHORT_IDS + places
+        long, words = np.flatnonzero(ids >= SHORT_IDS), ids.astype(np.uint32, order="C")
+        long_ids, places = np.unique(ids.take(long), return_inverse=True)
+        words.put(long, SHORT_IDS + places)
         return cls(long_ids, words)
 
     @classmethod
@@ -45,8 +45,9 @@ class Ngrams:
 
     def numbered_by(self, long_ids: np.ndarray) -> np.ndarray:
         """`words` by other sorted long ids. Words that are not among them get the next number."""
-        words, is_long = self.words.copy(), self.words >= SHORT_IDS
-        words[is_long] = SHORT_IDS + places_in(long_ids, self.long_ids)[words[is_long] - SHORT_IDS]
+        words, long = self.words.copy(), np.flatnonzero(self.words >= SHORT_IDS)
+        numbers = SHORT_IDS + places_in(long_ids, self.long_ids)
+        words.put(long, numbers.take(words.take(long) - SHORT_IDS))
         return words
 
     def sort_keys(self) -> np.ndarray:
@@ -62,7 +63,7 @@ class Ngrams:
     def summed(self, counts: np.ndarray) -> tuple[Self, np.ndarray]:
         """The distinct n-grams in order, and the sum of the counts of each."""
         keys = self.sort_keys()
-        order = np.argsort(keys)
+        order = sorting_order(keys)
         firsts = run_offsets(keys[order])[:-1]
         del keys
         sums, order = np.add.reduceat(counts[order], firsts), order[firsts]
@@ -79,6 +80,22 @@ def long_ids_of(parts: Sequence[Ngrams]) -> np.ndarray:
     return ids[run_offsets(ids)[:-1]]
 
 
+def sorting_order(keys: np.ndarray) -> np.ndarray:
+    """The places of non-negative keys, from the smallest key to the largest.
+
+    Where a key has room for its place in its lowest bits, plain numbers are sorted. That is several
+    times as quick as sorting places by their keys.
+    """
+    place_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + place_bits > 63:
+        return np.argsort(keys)
+    order = np.left_shift(keys, place_bits, dtype=np.int64)
+    order |= np.arange(len(keys), dtype=np.uint32)
+    order.sort()
+    order &= (1 << place_bits) - 1
+    return order
+
+
 def places_in(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Where each wanted value stands in the sorted keys, or their number if it is missing."""
     places = np.searchsorted(keys, wanted)

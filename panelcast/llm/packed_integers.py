@@ -17,7 +17,7 @@ def pack(*columns: np.ndarray) -> list[list[bytes]]:
     settings = zstandard.ZstdCompressionParameters(**_SETTINGS)
     compress, packed = zstandard.ZstdCompressor(compression_params=settings).compress, []
     for values in columns:
-        large = values[values >= _ESCAPE].astype("<u8")
+        large = values.compress(values >= _ESCAPE).astype("<u8")
         width = (int(large.max(initial=0)).bit_length() + 7) // 8
         planes = large.view(np.uint8).reshape(-1, 8).T[:width]
         small = np.minimum(values, _ESCAPE).astype(np.uint8)
@@ -30,8 +30,8 @@ def unpack(packed: list[list[bytes]]) -> list[np.ndarray]:
     decompress, columns = zstandard.ZstdDecompressor().decompress, []
     for column in packed:
         small, *planes = (np.frombuffer(decompress(plane), np.uint8) for plane in column)
-        values = small.astype(np.uint64)
-        values[small == _ESCAPE] = sum(p.astype(np.uint64) << 8 * n for n, p in enumerate(planes))
+        values, escaped = small.astype(np.uint64), np.flatnonzero(small == _ESCAPE)
+        values[escaped] = sum(plane.astype(np.uint64) << 8 * no for no, plane in enumerate(planes))
         columns.append(values)
     return columns
 

@@ -10,6 +10,7 @@ loop gets the id `ECHO`; otherwise 'the, the, the' would look like fluent text.
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -28,6 +29,7 @@ _SMALL, _CAPITALISED, _CAPITALS, _NUMBER, _SIGNS, _OTHER_SCRIPT = _SHAPES = rang
 _LENGTH_CLASSES = 8
 _LONGEST_LOOP = 4
 _HASH_BITS = 58
+_SLOTS = 8 * SHORT_IDS
 CLASSES = FIRST_WORD_ID = ECHO + 1 + len(_SHAPES) * _LENGTH_CLASSES
 
 _SHAPE_OF_BYTE = np.where(np.arange(256) < 0x80, _SIGNS, _OTHER_SCRIPT).astype(np.uint8)
@@ -66,8 +68,7 @@ class Vocabulary:
         fills the context of a text's first words. A text without words has no n-grams.
         """
         long_ids, word_counts = _words(texts)
-        ranks = pc.index_in(long_ids, pa.array(self.words)).fill_null(-1).to_numpy()
-        ids = np.where(ranks < 0, long_ids, FIRST_WORD_ID + ranks).view(np.uint64)
+        ids = self._shortened(long_ids).view(np.uint64)
 
         firsts = arrays.offsets_of(word_counts + order)
         places = arrays.ranges(firsts[:-1] + order - 1, word_counts)
@@ -76,16 +77,41 @@ class Vocabulary:
         padded[places], padded[firsts[1:] - 1] = ids, END
         counts = word_counts + (word_counts > 0)
         lasts = arrays.ranges(firsts[:-1] + order - 1, counts)
-        return np.stack([padded[lasts - step] for step in range(order)]), counts
+        ngrams = np.empty((order, len(lasts)), np.uint64)
+        for step, row in enumerate(ngrams):
+            padded.take(lasts - step, out=row, mode="clip")
+        return ngrams, counts
+
+    @cached_property
+    def _slots(self) -> tuple[np.ndarray, np.ndarray]:
+        """The rank of the first word whose hash ends in each slot, and the ranks of all others."""
+        slots, firsts = np.unique(self.words & _SLOTS - 1, return_index=True)
+        ranks = np.zeros(_SLOTS, np.uint16)
+        ranks[slots] = firsts
+        return ranks, np.delete(np.arange(len(self.words)), firsts)
+
+    def _shortened(self, long_ids: np.ndarray) -> np.ndarray:
+        """The ids, with the short one of each word that has one. Most are found in their slot."""
+        if not len(self.words):
+            return long_ids.copy()
+        by_slot, crowded_out = self._slots
+        ranks = by_slot[long_ids & _SLOTS - 1].astype(np.int64)
+        missed = np.flatnonzero(self.words[ranks] != long_ids)
+        ids, others = FIRST_WORD_ID + ranks, long_ids[missed]
+        places = pc.index_in(others, pa.array(self.words[crowded_out]))
+        ids[missed] = pc.coalesce(pc.take(FIRST_WORD_ID + crowded_out, places), others).to_numpy()
+        return ids
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The long id of every word as a signed number, and the number of words per text."""
     data, offsets = arrays.flat_values(texts, np.uint8)
     breaks = np.concatenate([offsets, np.flatnonzero(data >= 0xE0)])
-    starts, ends = arrays.word_spans(_KIND_OF_BYTE[data], breaks)
-    shapes = _SHAPE_OF_BYTE[data[starts]]
-    shapes[(shapes == _CAPITALISED) & (_SHAPE_OF_BYTE[data[ends - 1]] == _CAPITALISED)] = _CAPITALS
+    kinds = np.frombuffer(data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
+    starts, ends = arrays.word_spans(kinds, breaks)
+    shapes = _SHAPE_OF_BYTE.take(data.take(starts))
+    capitalised = np.flatnonzero(shapes == _CAPITALISED)
+    shapes[capitalised[_SHAPE_OF_BYTE[data[ends[capitalised] - 1]] == _CAPITALISED]] = _CAPITALS
     lengths = np.minimum((ends - starts) // 2, _LENGTH_CLASSES - 1).astype(np.uint8)
     hashes = arrays.hash_spans(data, starts, ends) >> 64 - _HASH_BITS
     classes = (ECHO + 1 + shapes * _LENGTH_CLASSES + lengths).astype(np.uint64)

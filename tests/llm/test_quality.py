@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.llm.kneser_ney import LanguageModel, ModelSettings
-from panelcast.llm.ngrams import Ngrams
-from panelcast.llm.packed_integers import unpack
+from panelcast.llm.ngram_blocks import in_steps
+from panelcast.llm.ngrams import Ngrams, sorting_order
+from panelcast.llm.packed_integers import pack, unpack
 from panelcast.llm.quality import Cutoff, drop_low_quality, score_quality, trusted_documents
-from panelcast.llm.vocabulary import BEGIN, CLASSES, ECHO, END, Vocabulary
+from panelcast.llm.vocabulary import BEGIN, CLASSES, ECHO, END, FIRST_WORD_ID, Vocabulary
 from panelcast.operators.skew import MAX_BROADCAST_SETTING
 from tests.builders import frame
 from tests.comparison import rows_of
@@ -179,6 +180,28 @@ def test_ngrams_too_wide_for_one_integer_are_counted_exactly():
     assert list(found) == sorted(Counter(zip(*ids[[1, 2, 3, 0]].tolist())).items())
 
 
+@pytest.mark.parametrize("size", [0, 1, 1023, 1024])
+@pytest.mark.parametrize("key_bits", [1, 52, 53, 54, 63])
+def test_keys_are_put_in_order_with_and_without_room_for_their_places(size, key_bits):
+    keys = np.random.default_rng(2).integers(0, 1 << key_bits, size)
+    order = sorting_order(keys)
+    assert sorted(order) == list(range(size)) and list(keys[order]) == sorted(keys)
+
+
+@pytest.mark.parametrize("size", [0, 1, 60_000])
+def test_every_listed_word_gets_its_short_id_even_if_its_slot_is_taken(size):
+    text = pa.array([" ".join(f"w{no}" for no in range(80_000))])
+    long_ids = Vocabulary(np.zeros(0, np.int64)).ngrams(text, 2)[0][0, :-1]
+    found = Vocabulary(long_ids[:size].view(np.int64)).ngrams(text, 2)[0][0, :-1]
+    assert list(found) == [*range(FIRST_WORD_ID, FIRST_WORD_ID + size), *long_ids[size:]]
+
+
+def test_blocks_are_taken_together_only_until_a_step_is_full():
+    rows = [{"block": pack(np.arange(size))} for size in (4, 5, 1, 30, 9, 9, 2)]
+    steps = [[len(unpack(block)[0]) for block in blocks] for blocks in in_steps(rows, 10)]
+    assert steps == [[4, 5, 1], [30], [9, 9], [2]] and list(in_steps([], 10)) == []
+
+
 def test_counts_that_are_added_in_parts_equal_those_added_at_once(spark):
     texts = documents(spark, [(no, prose(no % 40, 150)) for no in range(60)], partitions=12)
     at_once, in_parts = (LanguageModel.fit(texts, part_bytes=size) for size in (1 << 30, 2000))
