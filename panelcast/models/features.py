@@ -60,11 +60,10 @@ def read_figures(spark: SparkSession, path: str) -> DataFrame:
     return materialize(read_csv(spark, path, infer_types=True))
 
 
-def with_yearly_figures(matrix: DataFrame, figures: DataFrame) -> DataFrame:
-    """Add to each snapshot its city's newest figures that aren't from a later year.
+def checked_figures(figures: DataFrame) -> DataFrame:
+    """The rows that have a `city_norm` and a `year`.
 
-    `figures` has one row per `city_norm` and `year`. Its other columns must be able to serve as
-    features, and replace those of their names. A snapshot without figures gets nulls.
+    A city that has two rows for a year is an error, and so is a column that can't be a feature.
     """
     if not {"city_norm", "year"} < set(figures.columns):
         raise ValueError(f"Figures need city_norm, year and a value, not {figures.columns}")
@@ -72,12 +71,22 @@ def with_yearly_figures(matrix: DataFrame, figures: DataFrame) -> DataFrame:
     if unfit := [name for name in values.columns if name not in feature_columns(values)]:
         raise ValueError(f"These columns are no numbers, or are keys or labels: {unfit}")
 
-    year = F.col("year").cast("int").alias("_year")
+    year = F.col("year").cast("int").alias("year")
     history = figures.select("city_norm", year, *map(quoted, values.columns))
-    history = history.dropna(subset=["city_norm", "_year"])
-    if twice := history.groupBy("city_norm", "_year").count().where("count > 1").first():
+    history = history.dropna(subset=["city_norm", "year"])
+    if twice := history.groupBy("city_norm", "year").count().where("count > 1").first():
         raise ValueError(f"The figures list {twice[0]!r} more than once for {twice[1]}")
-    earlier = matrix.drop(*values.columns)
+    return history
+
+
+def with_yearly_figures(matrix: DataFrame, figures: DataFrame) -> DataFrame:
+    """Add to each snapshot its city's newest figures that aren't from a later year.
+
+    `figures` has one row per `city_norm` and `year`. Its other columns must be able to serve as
+    features, and replace those of their names. A snapshot without figures gets nulls.
+    """
+    history = checked_figures(figures).withColumnRenamed("year", "_year")
+    earlier = matrix.drop(*figures.drop("city_norm", "year").columns)
     return as_of_join(earlier, history, "city_norm", "snapshot_year", "_year").drop("_year")
 
 

@@ -24,6 +24,7 @@ from panelcast.sources.text_files import number_in_file_order
 _STORED_MONTH = re.compile(r"m_([0-9]{4})_([0-9]{2})")
 _EXPORTED_MONTH = re.compile(r"[0-9]{4}-[0-9]{2}")
 _ID_COLUMNS = {"row_no", "region_id"}
+_NAME_COLUMNS = ("region_name", "RegionName")
 
 
 @dataclass(frozen=True)
@@ -45,10 +46,15 @@ class WideLayout:
             raise ValueError("The price table has no month columns (m_YYYY_MM or YYYY-MM)")
         return cls(labels, [name for name in wide.columns if name not in labels])
 
+    @property
+    def has_names(self) -> bool:
+        """Whether there is a column with the city's name."""
+        return self._first_of(*_NAME_COLUMNS) is not None
+
     @property
     def name(self) -> str:
         """The column with the city's name."""
-        column = self._first_of("region_name", "RegionName")
+        column = self._first_of(*_NAME_COLUMNS)
         if column is None:
             raise ValueError("The price table has no name column (region_name or RegionName)")
         return column

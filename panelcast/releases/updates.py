@@ -25,6 +25,11 @@ VERSION = ("published_at", "update_id")
 CHANGE_SCHEMA = (
     "region_id bigint, month_label string, zhvi double, published_at timestamp, update_id bigint"
 )
+NAME_VERSION = ("is_update", *VERSION)
+NAME_SCHEMA = (
+    "region_id bigint, city_norm string, is_update boolean, published_at timestamp,"
+    " update_id bigint"
+)
 _REGION_YEAR = ["region_id", "year"]
 
 
@@ -59,16 +64,35 @@ def patch_years(base: DataFrame, winners: DataFrame) -> DataFrame:
     return _apply_patch(base.join(_patches(winners), _REGION_YEAR, "full"))
 
 
+def source_names(wide: DataFrame) -> DataFrame:
+    """The names in a wide table. By `NAME_VERSION` they follow its rows, and precede any update."""
+    layout = WideLayout.of(wide)
+    name = layout.name if layout.has_names else "NULL"
+    version = "false AS is_update", "timestamp(NULL) AS published_at", "bigint(row_no) AS update_id"
+    return wide.selectExpr(
+        "bigint(region_id) AS region_id", f"string({name}) AS region_name", *version
+    )
+
+
+def published_names(updates: DataFrame) -> DataFrame:
+    """The names in the valid updates, with their `NAME_VERSION`."""
+    valid = updates.where(is_valid())
+    return valid.selectExpr("region_id", "region_name", "true AS is_update", *VERSION)
+
+
+def newest_names(names: DataFrame) -> DataFrame:
+    """The last of each region's names that isn't null, as `NAME_SCHEMA`."""
+    named = names.where("region_name IS NOT NULL")
+    newest = latest_per_key(named, ["region_id"], NAME_VERSION)
+    return newest.select("region_id", city_key("region_name").alias("city_norm"), *NAME_VERSION)
+
+
 def region_cities(wide: DataFrame, updates: DataFrame | None = None) -> DataFrame:
     """Each named region's `city_norm`: from its last valid update, or else its last source row."""
-    names = wide.selectExpr("region_id", "region_name", "false AS is_update", "row_no AS update_id")
-    names = names.withColumn("published_at", F.lit(None).cast("timestamp"))
+    names = source_names(wide)
     if updates is not None:
-        published = updates.where(is_valid()).withColumn("is_update", F.lit(True))
-        names = names.union(published.select(*names.columns))
-    named = names.where("region_name IS NOT NULL").groupBy("region_id")
-    latest = named.agg(F.max_by("region_name", F.struct("is_update", *VERSION)).alias("name"))
-    return latest.select("region_id", city_key("name").alias("city_norm"))
+        names = names.union(published_names(updates))
+    return newest_names(names).select("region_id", "city_norm")
 
 
 def revision_history(updates: DataFrame) -> DataFrame:

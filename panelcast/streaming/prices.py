@@ -1,5 +1,6 @@
 """Streams over the feed of price releases. Every row counts, however late it comes."""
 
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,23 +8,25 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.dates import label_month, label_year, month_label, utc_day
 from panelcast.functions.numbers import finite_or_null
-from panelcast.models.store import load_model
-from panelcast.prices.annual import last_prices
-from panelcast.prices.snapshots import FEATURES
 from panelcast.prices.wide import read_wide
 from panelcast.releases.stores import BASE, change_table, quarantine_table
 from panelcast.releases.updates import (
+    NAME_SCHEMA,
+    NAME_VERSION,
     base_years,
     is_valid,
+    newest_names,
     patch_years,
+    published_names,
+    source_names,
     valid_changes,
     winning_changes,
 )
-from panelcast.serving.outlook import forecast_latest
-from panelcast.sources.files import join_path
+from panelcast.sources.files import join_path, read_text, write_text
 from panelcast.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable
 from panelcast.sources.scratch import materialize
 from panelcast.sources.tables import PRICE_UPDATES
+from panelcast.streaming.forecaster import Forecaster
 from panelcast.streaming.runner import CATCH_UP, Pace, into, start, wait_for
 
 
@@ -105,16 +108,19 @@ def track_forecasts(
     horizon: int = 5,
     pace: Pace = CATCH_UP,
     buckets: int = DEFAULT_BUCKETS,
+    figures_path: str | None = None,
 ) -> DataFrame:
     """Keep one forecast per region current, starting from those of a wide base table.
 
     A batch forecasts only the regions it touches, and removes those it leaves without a price.
     Prices are stored in `buckets` by region, of which it reads only those that hold its regions.
+
+    A model with added features takes them from the yearly figures at `figures_path`, which a region
+    finds by its newest name. Model and figures are read once per start. If either has changed since
+    the last one, every region is forecast again before the stream goes on.
     """
     feed = PRICE_UPDATES.stream(spark, feed_path, pace.files_per_batch)
-    model = load_model(spark, model_path, [horizon])
-    if added := [name for name in model.features(horizon) if name not in FEATURES]:
-        raise ValueError(f"The model needs {added}, which a feed of prices doesn't give")
+    forecaster = Forecaster.load(spark, model_path, figures_path, horizon, buckets)
     forecasts = forecast_table(spark, store_path)
     by_region = {"bucket_by": ["region_id"], "buckets": buckets}
     changes = replace(change_table(spark, join_path(store_path, "changes")), **by_region)
@@ -125,19 +131,29 @@ def track_forecasts(
         ["region_id", "year"],
         **by_region,
     )
-
-    def forecast(years: DataFrame) -> DataFrame:
-        return forecast_latest(last_prices(years), model, [horizon], "region_id")
+    names = KeyedTable(
+        spark, join_path(store_path, "names"), NAME_SCHEMA, ["region_id"], NAME_VERSION, **by_region
+    )
 
     def apply_batch(name: str, updates: DataFrame) -> None:
         into(changes)(name, winning_changes(updates))
+        names.apply(name, newest_names(published_names(updates)))
         regions = materialize(valid_changes(updates).select("region_id").distinct())
-        fresh = forecast(patch_years(base.matching(regions), changes.matching(regions)))
+        years = patch_years(base.matching(regions), changes.matching(regions))
+        fresh = forecaster.forecast(years, names.matching(regions))
         into(forecasts)(name, fresh.join(regions, "region_id", "right"))
 
-    if not forecasts.has(BASE):
-        base.apply(BASE, base_years(read_wide(spark, base_path)))
-        forecasts.apply(BASE, forecast(base.read()))
+    if not names.has(BASE):
+        wide = read_wide(spark, base_path)
+        base.apply(BASE, base_years(wide))
+        names.apply(BASE, newest_names(source_names(wide)))
+    origin_file = join_path(store_path, "forecast_origin.txt")
+    if read_text(spark, origin_file) != forecaster.origin:
+        # Emptied first, so that after a stop it never names the origin of other forecasts.
+        write_text(spark, origin_file, "")
+        all_years = patch_years(base.read(), changes.read())
+        forecasts.apply(f"all-{uuid.uuid4().hex}", forecaster.forecast(all_years, names.read()))
+        write_text(spark, origin_file, forecaster.origin)
     wait_for(start(feed, apply_batch, store_path, "forecasts", pace))
     return forecasts.read()
 
