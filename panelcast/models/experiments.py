@@ -20,6 +20,7 @@ from panelcast.models.split import IS_TEST, IS_TRAIN, label_year, split_by_year
 from panelcast.models.store import load_fitted, save_fitted
 from panelcast.operators.side_by_side import run_each
 from panelcast.prices.snapshots import HORIZONS
+from panelcast.sources.scratch import stored
 from panelcast.sources.summaries import summary_table
 
 _TUNING_SCHEMA = (
@@ -67,6 +68,8 @@ def compare_feature_sets(
 
 def walk_forward(split: DataFrame, settings: BoostingSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Measure each test year of one horizon with a model fitted on the outcomes known by then."""
+    # Every year reads the rows several times, and mostly just a few of their columns.
+    split = stored(split, "split")
 
     def measure(year: int) -> dict[str, object]:
         known, test = split.where(label_year() <= year), split.where(F.col("snapshot_year") == year)
