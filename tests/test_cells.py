@@ -5,10 +5,11 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from panelcast.models import experiments
+from panelcast.models import experiments, jobs
 from panelcast.models.boosting import BoostingSettings, fit_trees, predict
 from panelcast.models.cells import WEIGHT, weighted_cells
 from panelcast.models.split import split_by_year
+from panelcast.prices.matrices import store_matrix
 from panelcast.prices.snapshots import FEATURES
 from tests.comparison import rows_of
 
@@ -89,3 +90,12 @@ def test_walking_forward_merges_the_known_rows_of_each_year(crowd, fits):
     assert_merged(fits, [18_000, 24_000, 30_000])
     assert [row[:3] for row in years] == [(2004 + n, n * 6_000, 6_000) for n in (3, 4, 5)]
     assert all(mae <= rmse < 0.4 * baseline for *_, baseline, rmse, mae in years)
+
+
+def test_training_on_a_stored_matrix_merges_all_its_training_rows(spark, crowd, fits, tmp_path):
+    matrices, models = str(tmp_path / "matrices"), str(tmp_path / "models")
+    store_matrix(crowd, matrices, 5)
+    (errors,) = jobs.train_models(spark, matrices, models, [5], FEW_BINS).collect()
+    assert_merged(fits, [42_000])
+    assert (errors.train_rows, errors.test_rows) == (42_000, 18_000)
+    assert errors.mae <= errors.rmse < 0.4 * errors.baseline_rmse
