@@ -9,8 +9,11 @@ from panelcast.models import experiments, jobs
 from panelcast.models.boosting import BoostingSettings, fit_trees, predict
 from panelcast.models.cells import WEIGHT, weighted_cells
 from panelcast.models.split import split_by_year
+from panelcast.plans.ranking_run import run_ranking
+from panelcast.prices.eligibility import EligibilityRules
 from panelcast.prices.matrices import store_matrix
 from panelcast.prices.snapshots import FEATURES
+from tests.builders import city, save, wide_table
 from tests.comparison import rows_of
 
 FEW_BINS = BoostingSettings(trees=3, feature_share=1.0, bins=16)
@@ -99,3 +102,16 @@ def test_training_on_a_stored_matrix_merges_all_its_training_rows(spark, crowd,
     assert_merged(fits, [42_000])
     assert (errors.train_rows, errors.test_rows) == (42_000, 18_000)
     assert errors.mae <= errors.rmse < 0.4 * errors.baseline_rmse
+
+
+def test_a_run_ranks_every_city_by_a_model_of_merged_rows(spark, fits, tmp_path):
+    years = range(2008, 2021)
+    cities = [
+        city(f"City {no}", {f"{year}-12": 1e5 * (1 + no / 1e5) ** (year - 2008) for year in years})
+        for no in range(4_000)
+    ]
+    prices = save(wide_table(cities, years), tmp_path / "prices.parquet")
+    rules = EligibilityRules(min_months=len(years))
+    ranking = run_ranking(spark, prices, str(tmp_path / "work"), 2015, [5], rules, FEW_BINS)
+    assert_merged(fits, [12_000])
+    assert ranking.count() == 4_000 and ranking.corr("rank_no", "y_cagr") < -0.9
