@@ -6,7 +6,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from panelcast.models import experiments, jobs
-from panelcast.models.boosting import BoostingSettings, fit_trees, predict
+from panelcast.models.boosting import BoostingSettings, fit_trees, holdout_errors, predict
 from panelcast.models.cells import WEIGHT, weighted_cells
 from panelcast.models.split import split_by_year
 from panelcast.plans.ranking_run import run_ranking
@@ -115,3 +115,13 @@ def test_a_run_ranks_every_city_by_a_model_of_merged_rows(spark, fits, tmp_path)
     ranking = run_ranking(spark, prices, str(tmp_path / "work"), 2015, [5], rules, FEW_BINS)
     assert_merged(fits, [12_000])
     assert ranking.count() == 4_000 and ranking.corr("rank_no", "y_cagr") < -0.9
+
+
+def test_tuning_merges_the_fit_rows_and_weighs_validation_rows_alike(crowd, fits):
+    split = split_by_year(crowd)
+    (trial,) = experiments.tune(split, [4], [3], FEW_BINS).collect()
+    assert_merged(fits, [24_000])
+    early = split.where("snapshot_year < 2004")
+    late = split.where("snapshot_year BETWEEN 2004 AND 2006")
+    alone = holdout_errors(fit_trees(early, settings=FEW_BINS), early, late)
+    assert (trial.validation_rows, trial.validation_rmse) == (18_000, pytest.approx(alone.rmse))
