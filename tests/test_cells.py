@@ -125,3 +125,10 @@ def test_tuning_merges_the_fit_rows_and_weighs_validation_rows_alike(crowd, fits
     late = split.where("snapshot_year BETWEEN 2004 AND 2006")
     alone = holdout_errors(fit_trees(early, settings=FEW_BINS), early, late)
     assert (trial.validation_rows, trial.validation_rmse) == (18_000, pytest.approx(alone.rmse))
+
+
+def test_a_model_of_merged_rows_scores_raw_rows_alike_after_loading(crowd, fits, tmp_path):
+    split = split_by_year(crowd)
+    scored = experiments.score_before_and_after_saving(split, str(tmp_path), [5], FEW_BINS)
+    assert_merged(fits, [42_000])
+    assert scored.where("fitted_cagr = loaded_cagr").count() == 18_000
