@@ -13,6 +13,7 @@ from panelcast.plans.ranking_run import run_ranking
 from panelcast.prices.eligibility import EligibilityRules
 from panelcast.prices.matrices import store_matrix
 from panelcast.prices.snapshots import FEATURES
+from panelcast.sources.tables import MODEL_LEAVES
 from tests.builders import city, save, wide_table
 from tests.comparison import rows_of
 
@@ -132,3 +133,13 @@ def test_a_model_of_merged_rows_scores_raw_rows_alike_after_loading(crowd, fits,
     scored = experiments.score_before_and_after_saving(split, str(tmp_path), [5], FEW_BINS)
     assert_merged(fits, [42_000])
     assert scored.where("fitted_cagr = loaded_cagr").count() == 18_000
+
+
+def test_a_model_of_merged_rows_is_exported_as_leaves(spark, crowd, fits, tmp_path):
+    matrices, models, output = (str(tmp_path / name) for name in ("matrices", "models", "leaves"))
+    store_matrix(crowd, matrices, 5)
+    jobs.train_horizon(spark, matrices, models, 5, FEW_BINS)
+    assert_merged(fits, [42_000])
+    jobs.export_leaves(spark, models, matrices, output, [5])
+    trees = MODEL_LEAVES.read(spark, output).select("tree_no").distinct()
+    assert rows_of(trees) == [(0,), (1,), (2,), (3,)]
