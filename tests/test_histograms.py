@@ -7,9 +7,10 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from panelcast.models import histograms, jobs
+from panelcast.models import experiments, histograms, jobs
 from panelcast.models.boosting import BoostingSettings, feature_order, fit_trees, predict
 from panelcast.models.cells import bin_rows
+from panelcast.models.split import split_by_year
 from panelcast.models.store import load_fitted
 from panelcast.prices.matrices import store_matrix
 from tests.builders import frame
@@ -141,3 +142,12 @@ def test_bulk_scoring_equals_the_trees_on_and_beside_every_threshold(spark, crow
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
     both = rows_of(scored, "predicted_cagr", "tree_cagr")
     np.testing.assert_allclose(*zip(*both), rtol=0, atol=1e-15)
+
+
+def test_neither_compared_feature_set_is_learned_row_by_row(crowd, mllib_inputs):
+    sets = {"price": FEATURES[:2], "price_education": FEATURES[:3]}
+    compared = experiments.compare_feature_sets(split_by_year(crowd), sets, UNSAMPLED)
+    assert len(mllib_inputs) == 1 and mllib_inputs[0] <= 40 * 40 + 10_000
+    assert rows_of(compared, "train_rows", "test_rows") == [(42_000, 18_000)] * 2
+    rmse = dict(rows_of(compared, "feature_set", "rmse"))
+    assert rmse["price_education"] < 0.6 * rmse["price"]
