@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from panelcast.models.effects import MAX_LEAF_FEATURES, MAX_TABLE_CELLS, feature_effects
-from panelcast.models.range_model import RangeModel
+from panelcast.models.range_model import LeafBlock, RangeModel, map_points
 from panelcast.models.split import IS_TRAIN
 from panelcast.models.store import load_model, load_ranges
 from panelcast.plans.shared import load_split
@@ -116,6 +116,22 @@ def test_effects_do_not_depend_on_partitions_and_shuffle_no_forecast(spark, mode
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
 
 
+def test_effects_are_looked_up_without_testing_a_row_against_a_leaf(
+    spark, boxes, model, monkeypatch
+):
+    points, background, sent = as_seen(some_points(1, 3)), some_points(2, 50), []
+
+    def record(session, work, point):
+        sent.append(work)
+        return map_points(session, work, point)
+
+    monkeypatch.setattr("panelcast.models.effects.map_points", record)
+    feature_effects(table(spark, background), table(spark, background), model, ["row_id"])
+    monkeypatch.delattr(LeafBlock, "patterns")
+    expected = [shapley_values(boxes, point, as_seen(background)) for point in points]
+    np.testing.assert_allclose([work(points) for work in sent], [expected], atol=1e-12)
+
+
 def test_no_rows_or_no_background_give_an_empty_table(spark, model):
     rows, nothing = table(spark, ODD_POINTS), table(spark, [])
     usual = feature_effects(rows, rows, model, ["row_id"]).dtypes
