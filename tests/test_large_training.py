@@ -5,11 +5,11 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import functions as F
 
 from panelcast.models import boosting, cell_boosting, histograms
-from panelcast.models.boosting import BoostingSettings, fit_trees, predict
+from panelcast.models.boosting import BoostingSettings, fit_trees, holdout_errors, predict
 from panelcast.prices.snapshots import FEATURES
 
 FEW_BINS = BoostingSettings(trees=4, bins=24)
@@ -29,6 +29,19 @@ def crowd(spark):
     return rows.withColumn("y_cagr", F.expr(growth)).localCheckpoint()
 
 
+@pytest.fixture
+def walked(monkeypatch):
+    """The tables whose rows were sent through MLlib's trees one by one."""
+    seen, transform = [], GBTRegressionModel.transform
+
+    def record(trees, rows):
+        seen.append(rows)
+        return transform(trees, rows)
+
+    monkeypatch.setattr(GBTRegressionModel, "transform", record)
+    return seen
+
+
 def forecasts(model, rows):
     return predict(model, rows).select("predicted_cagr").toArrow()[0].to_numpy()
 
@@ -61,3 +74,13 @@ def test_a_pass_over_bins_spares_its_worker_the_search_of_all_modules(spark):
     histograms.boost(spark.range(100).selectExpr("double(id)", "id % 7"), BoostingSettings(1))
     workers = spark.sparkContext.range(64, numSlices=64)
     assert workers.map(lambda _: gc.get_freeze_count()).max() > 10_000
+
+
+def test_the_errors_on_many_rows_are_looked_up(crowd, walked):
+    train, test = crowd.where("snapshot_year < 2002"), crowd.where("snapshot_year = 2002")
+    model = fit_trees(train, settings=FEW_BINS)
+    errors = holdout_errors(model, train, test)
+    assert not walked and (errors.train_rows, errors.test_rows) == (100_000, 50_000)
+    misses = forecasts(model, test) - test.toArrow()["y_cagr"].to_numpy()
+    expected = np.sqrt(np.mean(misses**2)), np.mean(np.abs(misses))
+    np.testing.assert_allclose((errors.rmse, errors.mae), expected, rtol=1e-12)
