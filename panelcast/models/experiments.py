@@ -11,6 +11,8 @@ from panelcast.models.boosting import (
     DEFAULT_SETTINGS,
     ERRORS_SCHEMA,
     BoostingSettings,
+    baseline_errors,
+    fit_depths,
     fit_trees,
     holdout_errors,
     predict,
@@ -94,13 +96,11 @@ def tune(
     """
     inner = split_by_year(split.where(IS_TRAIN))
     early, late = inner.where(IS_TRAIN), inner.where(IS_TEST)
+    models = fit_depths(early, depths, settings=replace(settings, trees=max(tree_counts)))
+    errors = baseline_errors(early, late)
 
     def try_depth(depth: int) -> list[dict[str, object]]:
-        longest = replace(settings, max_depth=depth, trees=max(tree_counts))
-        model = fit_trees(early, settings=longest)
-        if model is None:
-            return []
-        errors, curve = holdout_errors(model, early, late), rmse_by_tree_count(model, late)
+        curve = rmse_by_tree_count(models[depth], late)
         return [
             {
                 "max_depth": depth,
@@ -113,7 +113,7 @@ def tune(
             for trees in tree_counts
         ]
 
-    trials = sum(run_each(split.sparkSession, try_depth, depths).values(), [])
+    trials = sum(run_each(split.sparkSession, try_depth, models).values(), [])
     trials.sort(key=lambda trial: (trial["validation_rmse"], trial["trees"], trial["max_depth"]))
     records = [{**trial, "chosen": place == 0} for place, trial in enumerate(trials)]
     return summary_table(split.sparkSession, records, _TUNING_SCHEMA)

@@ -2,14 +2,16 @@
 
 import gc
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import functions as F
 
-from panelcast.models import boosting, cell_boosting, histograms
+from panelcast.models import boosting, cell_boosting, experiments, histograms
 from panelcast.models.boosting import BoostingSettings, fit_trees, holdout_errors, predict
+from panelcast.models.split import split_by_year
 from panelcast.prices.snapshots import FEATURES
 
 FEW_BINS = BoostingSettings(trees=4, bins=24)
@@ -84,3 +86,16 @@ def test_the_errors_on_many_rows_are_looked_up(crowd, walked):
     misses = forecasts(model, test) - test.toArrow()["y_cagr"].to_numpy()
     expected = np.sqrt(np.mean(misses**2)), np.mean(np.abs(misses))
     np.testing.assert_allclose((errors.rmse, errors.mae), expected, rtol=1e-12)
+
+
+def test_tuning_merges_the_rows_once_for_all_depths(crowd, walked, monkeypatch):
+    merge = Mock(wraps=boosting.weighted_cells)
+    monkeypatch.setattr(boosting, "weighted_cells", merge)
+    trials = experiments.tune(split_by_year(crowd), [2, 5], [4], FEW_BINS).collect()
+    assert (merge.call_count, len(trials), walked) == (1, 2, [])
+    early, late = (split_by_year(crowd).where(f"snapshot_year = {year}") for year in (2000, 2001))
+    for trial in trials:
+        model = fit_trees(early, settings=replace(FEW_BINS, max_depth=trial.max_depth))
+        alone = holdout_errors(model, early, late)
+        expected = 50_000, 50_000, alone.baseline_rmse, alone.rmse
+        np.testing.assert_allclose(trial[2:6], expected, rtol=1e-12)
