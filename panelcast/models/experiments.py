@@ -15,6 +15,7 @@ from panelcast.models.boosting import (
     fit_depths,
     fit_trees,
     holdout_errors,
+    is_bulk,
     predict,
     rmse_by_tree_count,
 )
@@ -46,8 +47,10 @@ def score_before_and_after_saving(
         if fitted is None:
             return rows.limit(0).selectExpr("*", "0d AS fitted_cagr", "0d AS loaded_cagr")
         save_fitted(spark, fitted, model_dir, horizon)
-        scored = predict(fitted, rows.where(IS_TEST), "fitted_cagr")
-        return predict(load_fitted(spark, model_dir, horizon), scored, "loaded_cagr")
+        test = rows.where(IS_TEST)
+        in_bulk = is_bulk(test)
+        scored = predict(fitted, test, "fitted_cagr", in_bulk)
+        return predict(load_fitted(spark, model_dir, horizon), scored, "loaded_cagr", in_bulk)
 
     return reduce(DataFrame.union, run_each(spark, score_twice, horizons).values())
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from panelcast.models import boosting, cell_boosting, experiments, histograms
 from panelcast.models.boosting import BoostingSettings, fit_trees, holdout_errors, predict
 from panelcast.models.split import split_by_year
+from panelcast.models.store import load_fitted
 from panelcast.prices.snapshots import FEATURES
 
 FEW_BINS = BoostingSettings(trees=4, bins=24)
@@ -99,3 +100,11 @@ def test_tuning_merges_the_rows_once_for_all_depths(crowd, walked, monkeypatch):
         alone = holdout_errors(model, early, late)
         expected = 50_000, 50_000, alone.baseline_rmse, alone.rmse
         np.testing.assert_allclose(trial[2:6], expected, rtol=1e-12)
+
+
+def test_many_rows_are_looked_up_alike_before_and_after_saving(spark, crowd, walked, tmp_path):
+    split, models = split_by_year(crowd), str(tmp_path)
+    scored = experiments.score_before_and_after_saving(split, models, [5], FEW_BINS)
+    assert not walked
+    alike = "fitted_cagr = loaded_cagr AND abs(loaded_cagr - predicted_cagr) < 1e-15"
+    assert predict(load_fitted(spark, models, 5), scored).where(alike).count() == 50_000
