@@ -9,10 +9,11 @@ import pytest
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import functions as F
 
-from panelcast.models import boosting, cell_boosting, experiments, histograms
+from panelcast.models import boosting, cell_boosting, experiments, histograms, jobs
 from panelcast.models.boosting import BoostingSettings, fit_trees, holdout_errors, predict
 from panelcast.models.split import split_by_year
 from panelcast.models.store import load_fitted
+from panelcast.prices.matrices import matrix_path
 from panelcast.prices.snapshots import FEATURES
 
 FEW_BINS = BoostingSettings(trees=4, bins=24)
@@ -108,3 +109,15 @@ def test_many_rows_are_looked_up_alike_before_and_after_saving(spark, crowd, wal
     assert not walked
     alike = "fitted_cagr = loaded_cagr AND abs(loaded_cagr - predicted_cagr) < 1e-15"
     assert predict(load_fitted(spark, models, 5), scored).where(alike).count() == 50_000
+
+
+def test_leaves_are_checked_on_all_test_rows_in_several_tasks(
+    spark, crowd, walked, configure, tmp_path
+):
+    matrices, models, output = (str(tmp_path / name) for name in ("matrices", "models", "leaves"))
+    crowd.coalesce(1).write.parquet(matrix_path(matrices, 5))
+    jobs.train_horizon(spark, matrices, models, 5, FEW_BINS)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    jobs.export_leaves(spark, models, matrices, output, [5])
+    sizes = [row["count"] for row in walked[-1].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 50_000 and max(sizes) < 10_000
