upsert_school_results: shuffle only what a delivery can change

Symptom: Upserting 15 MB of school results shuffled 665 MB, and each delivery cost more than the one before.
Evidence: Both lookups shuffled stored results of all school years up to twice (307 MB), the delivery's own rows read back among them, and finding the current result shuffled each delivery twice (136 MB).
Fix: Lookups drop other school years in the scan, one shuffle by key both ranks a delivery and joins it to the results it replaces, and the index takes the new rows directly instead of reading them back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1240 -> 932 s, shuffle 6.91 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 0.97 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 278 -> 201 MB; at 6 GB of input CPU 4468 -> 3146 s, shuffle 41.37 -> 17.62 GB, spill 0.00 -> 0.00 GB, read 8.71 -> 6.00 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 705 -> 604 MB; with hot keys, at 1 GB of input CPU 1162 -> 854 s, shuffle 5.82 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 0.81 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 244 -> 168 MB.

@@ -1,6 +1,6 @@
 """Stored school results that later deliveries correct, with an index kept in step."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.names import city_key
@@ -26,7 +26,8 @@ class SchoolStore:
     """The current result of each school and year in `results`, and their index in `index`.
 
     The results are kept twice, in `buckets` by school and by city and year. A delivery reads only
-    the buckets of its schools, and of the city years that these leave or enter.
+    the buckets of its schools, and of the city years that these leave or enter. Stored results of
+    school years that it doesn't name are dropped in the scan.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
@@ -58,19 +59,60 @@ class SchoolStore:
         """
         if self.results.has(delivery):
             return
+        years = results.agg(F.collect_set("school_year")).first()[0]
+        in_years = F.col("school_year").isin(years) | F.col("school_year").isNull()
         unassigned_id = F.when(F.col("school_id").isNull(), F.col("result_id"))
-        keyed = results.withColumns({"unassigned_id": unassigned_id, "city_norm": city_key("city")})
-        earlier = self.results.matching(keyed.select(*_RESULT_KEYS))
-        # The newest result of a school in each of its cities, of which only one is current.
-        versions = latest_per_key(earlier.unionByName(keyed), self.by_city.keys, _VERSION)
-        newest_first = Window.partitionBy(*_RESULT_KEYS).orderBy(*map(F.desc, _VERSION))
-        is_current = F.row_number().over(newest_first) == 1
-        changes = materialize(versions.withColumn("is_current", is_current))
-        self.by_city.apply(delivery, changes)
+        keyed = results.withColumn("unassigned_id", unassigned_id)
+        earlier = self.results.matching(keyed.select(*_RESULT_KEYS)).where(in_years)
+        changes = materialize(_changes(keyed, earlier))
 
-        touched = changes.select(*_CITY_YEAR).where("school_year IS NOT NULL").distinct()
-        fresh = weighted_index(clean_results(self.by_city.matching(touched)))
-        # A touched city year without fresh figures gets a row of nulls, which deletes it.
-        self.index.apply(delivery, fresh.join(touched.toDF(*INDEX_KEYS), list(INDEX_KEYS), "right"))
+        touched = changes.select(*_CITY_YEAR).where("school_year IS NOT NULL")
+        # Looked up before the write, so that the delivery's own rows aren't read back.
+        neighbors = self.by_city.matching(touched).where(in_years)
+        self.by_city.apply(delivery, changes)
+        self.index.apply(delivery, _index_changes(changes, neighbors))
         # Last, so that a repeat after a stop still sees where the schools were before.
         self.results.apply(delivery, changes.where("is_current"))
+
+
+def _changes(delivered: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The delivered results that become current, and another row for a city that a school leaves.
+
+    `was_current` marks the city in which the school had its earlier result.
+    """
+    key, version = _result_key().alias("key"), F.struct(*_VERSION)
+    rows = delivered.select("*", key).drop(*_RESULT_KEYS)
+    # Computed first, so that no task sorts for the lookup and for the delivery at once.
+    stored = materialize(
+        earlier.select(key, version.alias("old_version"), F.col("city_norm").alias("old_city"))
+    )
+    newer = (
+        latest_per_key(rows, ["key"], _VERSION)
+        .join(stored, "key", "left")
+        .where(F.col("old_version").isNull() | (version >= F.col("old_version")))
+        .withColumn("new_city", city_key("city"))
+    )
+    cities = F.array_distinct(F.array("new_city", F.coalesce("old_city", "new_city")))
+    return newer.withColumn("city_norm", F.explode_outer(cities)).selectExpr(
+        "key.*",
+        *rows.drop("key").columns,
+        "city_norm",
+        "city_norm = new_city AS is_current",
+        "city_norm <=> old_city AS was_current",
+    )
+
+
+def _index_changes(changes: DataFrame, neighbors: DataFrame) -> DataFrame:
+    """The new index rows of the city years in `changes`, whose stored results are `neighbors`."""
+    changed = changes.select(_result_key().alias("key"))
+    kept = neighbors.join(changed, _result_key() == F.col("key"), "left_anti")
+    added = changes.where("is_current").select(*kept.columns)
+    fresh = weighted_index(clean_results(kept).unionByName(clean_results(added)))
+    # Only a city year that lost a result can be emptied. It gets a row of nulls, which deletes it.
+    lost = changes.where("was_current AND school_year IS NOT NULL").select(*_CITY_YEAR).distinct()
+    return fresh.join(lost.toDF(*INDEX_KEYS), list(INDEX_KEYS), "full")
+
+
+def _result_key() -> Column:
+    """The key as one value, in which null equals null, so a window and a join share a shuffle."""
+    return F.struct(*_RESULT_KEYS)

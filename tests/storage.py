@@ -1,10 +1,13 @@
-"""What jobs leave on storage, and how much of it a query reads."""
+"""What jobs leave on storage, and how much of it a query reads or shuffles."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.versions import current_path
 
 
@@ -24,18 +27,49 @@ class Reading:
 
 def reading(result: DataFrame, folder: Path) -> Reading:
     """Run a query and take the counters of those of its scans that lie in a folder."""
-    rows, scans = result.collect(), []
+    rows = result.collect()
+    scans = [
+        node.metrics()
+        for node in _plan_nodes(result, "FileSourceScanExec")
+        if str(folder) in node.relation().location().rootPaths().toString()
+    ]
+    counts = (sum(scan.apply(n).value() for scan in scans) for n in ("numFiles", "numOutputRows"))
+    return Reading(rows, *counts)
+
+
+def shuffles(result: DataFrame) -> list[tuple[list[str], int]]:
+    """Run a query and list the columns and the row count of each of its shuffles."""
+    result.collect()
+    return [
+        (list(node.schema().fieldNames()), node.metrics().apply("shuffleRecordsWritten").value())
+        for node in _plan_nodes(result, "ShuffleExchangeExec")
+    ]
+
+
+def record_shuffles(spark: SparkSession, patch: pytest.MonkeyPatch) -> list[tuple[list[str], int]]:
+    """A list that gains the `shuffles` of all rows that are materialized or upserted from now."""
+    frame_type, recorded = type(spark.range(0)), []
+    checkpoint, apply = frame_type.checkpoint, KeyedTable.apply
+
+    def noted(rows: DataFrame) -> DataFrame:
+        recorded.extend(shuffles(rows))
+        return rows
+
+    patch.setattr(frame_type, "checkpoint", lambda rows: checkpoint(noted(rows)))
+    patch.setattr(KeyedTable, "apply", lambda table, name, rows: apply(table, name, noted(rows)))
+    return recorded
+
+
+def _plan_nodes(result: DataFrame, wanted: str) -> Iterator:
     pending = [result._jdf.queryExecution().executedPlan()]
     while pending:
         node = pending.pop()
         kind = node.getClass().getSimpleName()
+        if kind == wanted:
+            yield node
         if kind == "AdaptiveSparkPlanExec":
             pending.append(node.executedPlan())
         elif kind.endswith("QueryStageExec"):
             pending.append(node.plan())
-        elif kind != "FileSourceScanExec":
+        else:
             pending += [node.children().apply(no) for no in range(node.children().size())]
-        elif str(folder) in node.relation().location().rootPaths().toString():
-            scans.append(node.metrics())
-    counts = (sum(scan.apply(n).value() for scan in scans) for n in ("numFiles", "numOutputRows"))
-    return Reading(rows, *counts)

@@ -13,7 +13,7 @@ from panelcast.sources.outputs import read_parquet
 from panelcast.sources.tables import SCHOOL_RESULTS
 from tests.builders import arrow_table, frame, save
 from tests.comparison import rows_of
-from tests.storage import current
+from tests.storage import current, record_shuffles
 
 FILES = {
     "scores_2019_campus.csv": [
@@ -131,3 +131,55 @@ def test_a_stopped_fix_rewrites_only_its_city_years(spark, tmp_path, monkeypatch
     assert rows_of(store.index.read(), "city_norm", "result_count") == [("NEW", 2), ("OTHER", 1)]
     (rewritten,) = (tmp_path / "index").glob("000000002-*")
     assert rows_of(spark.read.parquet(str(rewritten)), "city_norm") == [("NEW",), ("OLD",)]
+
+
+def test_a_delivery_shuffles_its_results_once_and_other_years_not_at_all(
+    spark, tmp_path, monkeypatch, configure
+):
+    def results(year, schools):
+        figures = year, "10", "50", "30", datetime(2025, 1, 1, tzinfo=UTC)
+        return [(1000 * year + no, no, "campus", f"City {no % 5}", *figures) for no in schools]
+
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    store = SchoolStore(spark, str(tmp_path), buckets=2)
+    stored = results(2019, range(500)) + results(2020, [99])
+    store.apply("first", frame(spark, SCHOOL_RESULTS.schema, stored))
+    shuffled = record_shuffles(spark, monkeypatch)
+    store.apply("second", frame(spark, SCHOOL_RESULTS.schema, results(2020, range(100))))
+    assert max(rows for _, rows in shuffled) == 100
+    assert [rows for columns, rows in shuffled if "pct_meets" in columns and rows > 1] == [100]
+
+
+@pytest.mark.parametrize("order", [("first", "empty", "fix"), ("fix", "first", "empty")])
+def test_corrections_cope_with_null_keys_repeats_and_unusable_rows(spark, tmp_path, order):
+    def result(no, school, city, year=2020, pupils="10"):
+        loaded_at = datetime(2021 + no // 10, 1, 1, tzinfo=UTC)
+        return (no, school, "campus", city, year, pupils, "50", "30", loaded_at)
+
+    first = [
+        result(1, 1, "Spoilt"),
+        result(2, 2, None),
+        result(3, 3, "Undated", year=None),
+        result(4, None, "Kept"),
+        result(5, 5, "Kept"),
+        result(6, 5, "Kept", year=2019),
+    ]
+    fix = [
+        result(11, 1, "Spoilt", pupils="*"),
+        result(12, 2, "Passed"),
+        result(13, 2, "Kept", pupils="20"),
+        result(14, 3, "Dated", year=None),
+        result(15, None, None),
+        result(4, None, "Kept"),
+    ]
+    deliveries = {"first": 2 * first, "empty": [], "fix": 2 * fix}
+    store = SchoolStore(spark, str(tmp_path), buckets=2)
+    for name in order:
+        store.apply(name, frame(spark, SCHOOL_RESULTS.schema, deliveries[name]))
+    assert rows_of(store.index.read(), "city_norm", "year", "enrollment", "result_count") == [
+        ("", 2020, 10, 1),
+        ("KEPT", 2019, 10, 1),
+        ("KEPT", 2020, 40, 3),
+    ]
+    for table in (store.results, store.by_city):
+        assert rows_of(table.read(), "result_id") == [(no,) for no in (4, 5, 6, 11, 13, 14, 15)]
