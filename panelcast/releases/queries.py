@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators.side_by_side import together
+from panelcast.operators.skew import shuffle_width
 from panelcast.prices.wide import split_months
 from panelcast.releases import drawdowns, jobs, updates
 from panelcast.releases.stores import PriceStore
@@ -57,4 +58,7 @@ def price_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's worst fall from a price peak, its recovery, and how far down it is now."""
     winners = updates.winning_changes(PRICE_UPDATES.load(spark, data_dir))
     years = updates.patch_years(updates.base_years(HOME_VALUES.load(spark, data_dir)), winners)
-    return drawdowns.region_drawdowns(split_months(years))
+    # A year travels as one row, and the windows then need no shuffle of their own. With a count
+    # given, Spark doesn't merge these compact partitions into tasks with more months to sort.
+    by_region = years.repartition(shuffle_width(spark), "region_id")
+    return drawdowns.region_drawdowns(split_months(by_region))

@@ -12,13 +12,14 @@ from panelcast.prices.snapshots import snapshots
 from panelcast.prices.wide import WideLayout
 from panelcast.releases import jobs
 from panelcast.releases.drawdowns import region_drawdowns
-from panelcast.releases.queries import republish_price_table
+from panelcast.releases.queries import price_drawdowns, republish_price_table
 from panelcast.releases.stores import MatrixStore, PriceStore
 from panelcast.releases.updates import base_years, patch_years, winning_changes
 from panelcast.sources.tables import HOME_VALUES, PRICE_UPDATES
 from tests.awkward_tables import write_tables
-from tests.builders import arrow_table, frame, save
+from tests.builders import arrow_table, city, frame, save, steady_prices, wide_table
 from tests.comparison import assert_same_table, defined_result, rows_of
+from tests.storage import shuffles
 
 
 @pytest.fixture
@@ -31,6 +32,18 @@ def newest_first(data_dir):
     return [feed.slice(0, 5), feed.slice(5, 15), feed.slice(18)]
 
 
+def price_tables(folder, cities, years, changes):
+    """A folder of made-up prices, and of updates given as id, region, month and price."""
+    published_at = datetime(2026, 2, 1, tzinfo=UTC)
+    updates = [
+        (no, region, None, None, None, month, price, published_at)
+        for no, region, month, price in changes
+    ]
+    save(wide_table(cities, years), folder / "home_values.parquet")
+    save(arrow_table(PRICE_UPDATES.schema, updates), folder / "price_updates.parquet")
+    return str(folder)
+
+
 def test_releases_merge_alike_in_any_order(spark, data_dir, tmp_path):
     store, releases = str(tmp_path / "store"), newest_first(data_dir)
     for no, release in enumerate([*releases, releases[-1]]):
@@ -105,3 +118,33 @@ def test_drawdowns_skip_spikes_and_name_their_months(spark):
         (2, 2, 0, None, None, None, 0),
         (3, 2, 0.5, "2020-01", "2020-03", None, 0.5),
     ]
+
+
+def test_drawdowns_shuffle_years_rather_than_months(spark, tmp_path):
+    years = range(2010, 2020)
+    cities = [city(name, steady_prices(1000, 0.05, years)) for name in "ABC"]
+    folder = price_tables(tmp_path, cities, years, [(1, 101, "2015-06", 500.0)])
+    shuffled = shuffles(price_drawdowns(spark, folder))
+    assert max(rows for _, rows in shuffled) == len(cities) * len(years)
+
+
+def test_drawdowns_cope_with_null_regions_repeats_and_unpriced_rows(spark, tmp_path):
+    cities = [
+        city("Twice", {"2019-11": 50, "2019-12": 100, "2020-01": 90}),
+        city("Twice", {"2019-11": 100, "2020-03": 10}, region_id=101),
+        city(None, {"2019-12": 8}, region_id=None),
+        city("Unpriced", {}),
+    ]
+    changes = [
+        (1, 101, "2020-03", None),
+        (2, 101, "2021-01", 100.0),
+        (3, None, "2020-05", 6.0),
+        (4, 900, "2020-01", 7.0),
+        (5, 101, None, 1.0),
+    ]
+    folder = price_tables(tmp_path, cities, range(2019, 2021), 2 * changes)
+    assert rows_of(price_drawdowns(spark, folder)) == [
+        (None, 2, 0.25, "2019-12", "2020-05", None, 0.25),
+        (101, 4, pytest.approx(0.1), "2019-12", "2020-01", "2021-01", 0),
+        (900, 1, 0, None, None, None, 0),
+    ]
