refresh_snapshot_matrices: shuffle the monthly prices only once

Symptom: Refreshing the matrices from 79 MB of prices and updates shuffled 352 MB.
Evidence: The monthly prices were shuffled three times (63, 62 and 59 MB): to merge them, to pick the updated regions and to patch them; the comparison then moved 65 MB of rebuilt rows with their growth rates.
Fix: The checkpoint of the merged prices keeps its partitioning, so they are patched in place; updated regions are picked in the shuffle that the yearly windows need anyway, and growth is computed after the comparison.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 678 -> 698 s, shuffle 3.68 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2296 -> 2159 s, shuffle 22.24 -> 12.64 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 5.15 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 442 -> 442 MB; with hot keys, at 1 GB of input CPU 661 -> 677 s, shuffle 3.62 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.operators.side_by_side import together
 from panelcast.prices.annual import last_prices
@@ -12,7 +13,7 @@ from panelcast.releases.stores import BASE, MatrixStore, PriceStore
 from panelcast.releases.updates import base_years, patch_years, winning_changes
 from panelcast.sources import files
 from panelcast.sources.outputs import write_parquet
-from panelcast.sources.scratch import materialize
+from panelcast.sources.scratch import materialize, materialize_partitioned
 from panelcast.sources.tables import PRICE_UPDATES
 
 logger = logging.getLogger(__name__)
@@ -37,17 +38,18 @@ def refresh_matrices(
     The first call stores the matrices of the wide base. Regions without updates aren't rebuilt.
     """
     updates = PRICE_UPDATES.read(spark, updates_path)
-    base, winners = together(
+    base = materialize_partitioned(base_years(read_wide(spark, base_path)))
+    store = MatrixStore(spark, store_path)
+    _, winners = together(
         spark,
-        lambda: materialize(base_years(read_wide(spark, base_path))),
+        lambda: store.store_base(last_prices(base)),
         lambda: materialize(winning_changes(updates)),
     )
-    store = MatrixStore(spark, store_path)
-    store.store_base(last_prices(base))
 
     regions = winners.select("region_id").distinct()
-    patched = patch_years(base.join(regions, "region_id", "left_semi"), winners)
-    return store.refresh(last_prices(patched), regions)
+    # Patched where they lie, the years are down to one price each when they are next shuffled.
+    annual = last_prices(patch_years(base.where("region_id IS NOT NULL"), winners))
+    return store.refresh(_only_updated(annual, regions), regions)
 
 
 def republish_prices(
@@ -59,3 +61,14 @@ def republish_prices(
     regions = write_parquet(current_wide_table(base, updates), output_path)
     logger.info("Wrote %d regions to %s", regions, output_path)
     return regions
+
+
+def _only_updated(annual: DataFrame, regions: DataFrame) -> DataFrame:
+    """The yearly prices of the distinct `regions`, and those of updates that name no region.
+
+    The snapshots' windows share this shuffle. A task hashes only its own share of the ids, which
+    spares sorting its prices twice.
+    """
+    updated = regions.withColumn("is_updated", F.lit(True)).hint("shuffle_hash")
+    marked = annual.join(updated, "region_id", "left")
+    return marked.where("is_updated OR region_id IS NULL").drop("is_updated")

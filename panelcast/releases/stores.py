@@ -5,8 +5,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.growth import compound_growth
 from panelcast.operators.side_by_side import together
-from panelcast.prices.snapshots import FEATURES, LABEL, snapshots
+from panelcast.prices.snapshots import FEATURES, LABEL, momentum, snapshots
 from panelcast.prices.wide import split_months
 from panelcast.releases.updates import (
     CHANGE_SCHEMA,
@@ -94,16 +95,19 @@ class MatrixStore:
         behind = F.struct(*_PRICES_BEHIND)
         stored = self.table.read().join(regions, "region_id", "left_semi")
         before = stored.select(*_SNAPSHOT_KEYS, behind.alias("before"))
-        after = snapshots(annual, "region_id").withColumn("after", behind)
+        after = snapshots(annual, "region_id").select(*_SNAPSHOT_KEYS, behind.alias("after"))
         kind = (
             F.when(F.col("before").isNull(), "insert")
             .when(F.col("after").isNull(), "delete")
             .otherwise("update")
         )
+        # Only prices are shuffled for the comparison; the changed rows get their growth after it.
+        label = compound_growth(F.col("price_level"), F.col("price_after"), F.col("horizon"))
         changes = materialize(
             after.join(before, _SNAPSHOT_KEYS, "full")
             .where("NOT before <=> after")
-            .select(*stored.columns, kind.alias("change_kind"))
+            .select(*_SNAPSHOT_KEYS, "after.*", kind.alias("change_kind"))
+            .withColumns({"price_momentum_3y": momentum(F.col("price_before")), LABEL: label})
         )
         if not changes.isEmpty():
             self.table.apply(f"refresh-{uuid.uuid4().hex}", changes)

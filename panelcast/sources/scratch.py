@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.session import temporary_settings
 from panelcast.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -48,6 +49,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_partitioned(rows: DataFrame) -> DataFrame:
+    """As `materialize`, but a later join on the keys of the rows' last shuffle doesn't repeat it.
+
+    An adaptive plan hides its partitioning from the checkpoint, so these rows get a fixed plan.
+    Meant for aggregates; a join among them would lose Spark's handling of skew.
+    """
+    with temporary_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows._jdf.queryExecution().executedPlan()
+    return materialize(rows)
+
+
 def stored(rows: DataFrame, label: str, **options: str) -> DataFrame:
     """As `materialize`, but as a Parquet table: compressed, read by column and of known size."""
     return _write_and_read(rows, new_path(rows.sparkSession, label), options)

@@ -19,7 +19,7 @@ from panelcast.sources.tables import HOME_VALUES, PRICE_UPDATES
 from tests.awkward_tables import write_tables
 from tests.builders import arrow_table, city, frame, save, steady_prices, wide_table
 from tests.comparison import assert_same_table, defined_result, rows_of
-from tests.storage import shuffles
+from tests.storage import record_shuffles, shuffles
 
 
 @pytest.fixture
@@ -69,6 +69,49 @@ def test_refreshing_step_by_step_equals_a_rebuild(spark, data_dir, tmp_path):
     assert sorted(store.rglob("*")) == before
 
 
+def refresh(spark, folder):
+    paths = HOME_VALUES.path(folder), PRICE_UPDATES.path(folder)
+    return jobs.refresh_matrices(spark, *paths, f"{folder}/store")
+
+
+def test_a_refresh_shuffles_neither_merged_months_nor_growth_rates(
+    spark, tmp_path, monkeypatch, configure
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    years = range(2010, 2020)
+    cities = [city(name, steady_prices(1000, 0.05, years)) for name in "ABC"]
+    shuffled = record_shuffles(spark, monkeypatch)
+    for price in (500.0, 600.0):
+        folder = price_tables(tmp_path, cities, years, [(1, 101, "2019-12", price)])
+        assert rows_of(refresh(spark, folder), "snapshot_year", "change_kind") == [(2014, "update")]
+    columns = {name for names, _ in shuffled for name in names}
+    assert "price_level" in columns and not columns & {"prices", "price_momentum_3y", "y_cagr"}
+
+
+def test_a_refresh_copes_with_null_regions_repeats_and_withdrawals(spark, tmp_path):
+    cities = [
+        city("Twice", {"2010-12": 9, "2015-06": 320, "2015-12": 1}),
+        city("Twice", {"2010-12": 10}, region_id=101),
+        city("Withdrawn", {"2010-12": 10, "2015-12": 20}),
+        city("Untouched", {"2010-12": 10, "2015-12": 20}),
+        city(None, {"2010-12": 10, "2015-12": 20}, region_id=None),
+    ]
+    years = range(2010, 2016)
+    assert refresh(spark, price_tables(tmp_path, cities, years, [])).count() == 0
+    changes = [
+        (1, 101, "2015-12", None),
+        (2, 103, "2010-12", None),
+        (3, None, "2020-01", 4.0),
+        (4, None, "2025-01", 4.0),
+        (5, 104, None, 1.0),
+    ]
+    assert rows_of(refresh(spark, price_tables(tmp_path, cities, years, 2 * changes))) == [
+        (5, None, 2020, "insert", 4, None, 0),
+        (5, 101, 2010, "update", 10, None, pytest.approx(1)),
+        (5, 103, 2010, "delete", None, None, None),
+    ]
+
+
 @pytest.mark.parametrize("tables", ["data_dir", "sample_dir"])
 def test_the_republished_table_holds_exactly_the_merged_prices(spark, request, tables):
     folder = request.getfixturevalue(tables)
